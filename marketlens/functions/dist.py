@@ -43,6 +43,17 @@ _ACK_LOW = 0.02425
 _SQRT_2PI = math.sqrt(2.0 * math.pi)
 
 
+def _bind(x: Column, body) -> Column:
+    """Evaluate ``body`` on ``x`` with ``x`` computed once.
+
+    The closed forms below use their argument many times; nesting them
+    (a quantile refined by a CDF, a p-value of a likelihood ratio) would
+    otherwise copy the argument's expression tree at every use and grow the
+    generated code exponentially. A one-element lambda binds the value once.
+    """
+    return F.element_at(F.transform(F.array(x), body), 1)
+
+
 def _poly(x: Column, coeffs) -> Column:
     acc = F.lit(coeffs[0])
     for c in coeffs[1:]:
@@ -61,11 +72,15 @@ def _lower_tail_abs(a: Column) -> Column:
     return F.when(a > 37.0, F.lit(0.0)).when(a < 7.07106781186547, near).otherwise(far)
 
 
+def _norm_cdf_body(x: Column) -> Column:
+    tail = _lower_tail_abs(F.abs(x))
+    return F.when(x > 0, F.lit(1.0) - tail).otherwise(tail)
+
+
 def norm_cdf(x) -> Column:
     """Standard normal CDF of a Column (NULL stays NULL)."""
     x = F.col(x) if isinstance(x, str) else x
-    tail = _lower_tail_abs(F.abs(x))
-    return F.when(x > 0, F.lit(1.0) - tail).otherwise(tail)
+    return _bind(x, _norm_cdf_body)
 
 
 def norm_sf(x) -> Column:
@@ -85,6 +100,10 @@ def norm_pdf(x, mean=0.0, sd=1.0) -> Column:
 def norm_ppf(p) -> Column:
     """Standard normal quantile of a Column of probabilities in (0, 1)."""
     p = F.col(p) if isinstance(p, str) else (p if isinstance(p, Column) else F.lit(float(p)))
+    return _bind(p, _norm_ppf_body)
+
+
+def _norm_ppf_body(p: Column) -> Column:
     q_lo = F.sqrt(-2.0 * F.log(p))
     lo = _poly(q_lo, _ACK_C) / (_poly(q_lo, _ACK_D) * q_lo + F.lit(1.0))
     q_hi = F.sqrt(-2.0 * F.log(F.lit(1.0) - p))
@@ -93,10 +112,14 @@ def norm_ppf(p) -> Column:
     r = q * q
     mid = _poly(r, _ACK_A) * q / (_poly(r, _ACK_B) * r + F.lit(1.0))
     x0 = F.when(p < _ACK_LOW, lo).when(p > 1.0 - _ACK_LOW, hi).otherwise(mid)
-    # One Halley refinement against the double-precision CDF.
-    e = norm_cdf(x0) - p
-    u = e * F.lit(_SQRT_2PI) * F.exp(x0 * x0 / 2.0)
-    x1 = x0 - u / (F.lit(1.0) + x0 * u / 2.0)
+
+    def halley(x: Column) -> Column:
+        # One Halley refinement against the double-precision CDF.
+        e = _norm_cdf_body(x) - p
+        u = e * F.lit(_SQRT_2PI) * F.exp(x * x / 2.0)
+        return x - u / (F.lit(1.0) + x * u / 2.0)
+
+    x1 = _bind(x0, halley)
     return F.when((p <= 0.0) | (p >= 1.0), F.lit(None).cast("double")).otherwise(x1)
 
 
@@ -121,12 +144,15 @@ def kolmogorov_pvalue(n, d, terms: int = 100) -> Column:
     """Asymptotic two-sided Kolmogorov p-value for statistic d on n points, in [0, 1]."""
     n = F.col(n) if isinstance(n, str) else n
     d = F.col(d) if isinstance(d, str) else d
-    t = F.lit(2.0) * n * d * d
-    s = F.lit(0.0)
-    for k in range(1, terms + 1):
-        s = s + F.lit(1.0 if k % 2 else -1.0) * F.exp(-F.lit(float(k * k)) * t)
-    p = F.lit(2.0) * s
-    return F.when(d <= 0, F.lit(1.0)).otherwise(F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0)))
+
+    def series(t: Column) -> Column:
+        s = F.lit(0.0)
+        for k in range(1, terms + 1):
+            s = s + F.lit(1.0 if k % 2 else -1.0) * F.exp(-F.lit(float(k * k)) * t)
+        return F.least(F.greatest(F.lit(2.0) * s, F.lit(0.0)), F.lit(1.0))
+
+    p = _bind(F.lit(2.0) * n * d * d, series)
+    return F.when(d <= 0, F.lit(1.0)).otherwise(p)
 
 
 def _betacf(a, b, x, iters: int = 300):
@@ -189,3 +215,30 @@ def student_t_pvalue(t: pd.Series, df: pd.Series) -> pd.Series:
     """Two-sided Student t p-value; used only on aggregated test statistics."""
     return pd.Series(student_t_two_sided(t.to_numpy(dtype=float, na_value=np.nan),
                                          df.to_numpy(dtype=float, na_value=np.nan)))
+
+
+def _poly_sql(x: str, coeffs) -> str:
+    acc = repr(float(coeffs[0]))
+    for c in coeffs[1:]:
+        acc = f"({acc}) * ({x}) + {float(c)!r}"
+    return acc
+
+
+def norm_cdf_sql(x: str) -> str:
+    """The same normal CDF as :func:`norm_cdf`, as SQL text for checking queries in another engine."""
+    a = f"abs({x})"
+    e = f"exp(-({a}) * ({a}) / 2.0)"
+    near = f"{e} * ({_poly_sql(a, _HART_NUM)}) / ({_poly_sql(a, _HART_DEN)})"
+    frac = f"({a} + 0.65)"
+    for k in (4.0, 3.0, 2.0, 1.0):
+        frac = f"({a} + {k} / {frac})"
+    far = f"{e} / {frac} / 2.506628274631"
+    tail = f"(CASE WHEN {a} > 37.0 THEN 0.0 WHEN {a} < 7.07106781186547 THEN {near} ELSE {far} END)"
+    return f"(CASE WHEN ({x}) > 0 THEN 1.0 - {tail} ELSE {tail} END)"
+
+
+def chi2_sf_sql(x: str, df: int) -> str:
+    """SQL text of :func:`chi2_sf`."""
+    if df == 1:
+        return f"(2.0 * {norm_cdf_sql(f'-sqrt(greatest({x}, 0.0))')})"
+    return f"exp(-greatest({x}, 0.0) / 2.0)"

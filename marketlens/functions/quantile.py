@@ -97,3 +97,11 @@ def hazen_quantiles_of_column(df: DataFrame, col: str, probs) -> tuple[int, dict
     for p, (lo, hi, f) in plan.items():
         res[p] = stats[lo] + f * (stats[hi] - stats[lo])
     return n, res
+
+
+def hazen_sql(xs: str, n: str, p: str) -> str:
+    """SQL text of the Hazen p-quantile of a sorted 1-based list ``xs`` of length ``n``."""
+    h = f"least(greatest(({n}) * ({p}) + 0.5, 1.0), ({n}))"
+    lo = f"CAST(floor({h}) AS INTEGER)"
+    return (f"({xs}[{lo}] + ({h} - floor({h})) * "
+            f"({xs}[least({lo} + 1, CAST({n} AS INTEGER))] - {xs}[{lo}]))")

@@ -6,14 +6,19 @@ persist tables take an output folder as well.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.dist import chi2_sf_sql, norm_cdf_sql, norm_ppf_value
+from marketlens.functions.quantile import hazen_sql
 from marketlens.operators import portfolio as pf
 from marketlens.operators import returns as rt
 from marketlens.operators import var as vr
 from marketlens.sources.ingest import (filter_trading_range, merge_equity_closes, merge_audit,
                                        split_equity_closes, write_equity_closes)
+from marketlens.session import checkpoint_base
 from marketlens.sources.tables import read_table
 
 CONF3 = (0.90, 0.95, 0.99)
@@ -32,8 +37,14 @@ def portfolio_returns(spark, sf_dir) -> DataFrame:
     return rt.equal_weight_portfolio(asset_log_returns(spark, sf_dir))
 
 
-def ingest_equity_closes(spark: SparkSession, sf_dir: str, out_dir: str) -> DataFrame:
-    """Clean closes written partitioned by year plus a quarantine of rejects; rerunning overwrites."""
+def ingest_equity_closes(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean closes written partitioned by year plus a quarantine of rejects; rerunning overwrites.
+
+    ``out_dir`` defaults to a fixed folder under the session's checkpoint folder,
+    so a rerun replaces the previous tables rather than adding to them.
+    """
+    if out_dir is None:
+        out_dir = os.path.join(checkpoint_base(spark), "marketlens", "tables", "equity_closes")
     clean, quarantine = split_equity_closes(read_table(spark, sf_dir, "equity_closes"))
     clean_path, _ = write_equity_closes(clean, quarantine, out_dir)
     return spark.read.parquet(clean_path).select(
@@ -312,3 +323,184 @@ def portfolio_performance(spark, sf_dir):
     port = portfolio_returns(spark, sf_dir).withColumn("year", F.year("trade_date"))
     perf = pf.performance(port, ["year"], value="portfolio_return", growth="log")
     return perf.where(F.col("n") >= 2).select("year", "n", "sharpe", "max_drawdown", "breaches")
+
+
+# ---- checking SQL over the raw tables (DuckDB dialect) -----------------------------
+
+
+# Clean closes, asset log returns and the equal-weight portfolio, shared by the checks below.
+CLEAN_CLOSES_CTE = """
+dated AS (
+  SELECT asset_id, ticker, adj_close, loaded_at,
+         try(make_date(try_cast(trim(year) AS INTEGER), try_cast(trim(month) AS INTEGER),
+                       try_cast(trim(day) AS INTEGER))) AS trade_date
+  FROM equity_closes),
+versions AS (
+  SELECT asset_id, trade_date, CAST(count(DISTINCT loaded_at) AS INTEGER) AS n_versions
+  FROM dated WHERE trade_date IS NOT NULL GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY asset_id, trade_date
+                            ORDER BY loaded_at DESC, adj_close IS NULL, adj_close DESC) AS rn
+  FROM dated WHERE trade_date IS NOT NULL),
+clean AS (
+  SELECT r.asset_id, r.trade_date, r.ticker, r.adj_close, r.loaded_at, v.n_versions
+  FROM ranked r JOIN versions v USING (asset_id, trade_date)
+  WHERE r.rn = 1 AND r.adj_close IS NOT NULL),
+rets_all AS (
+  SELECT asset_id, trade_date, lag(trade_date) OVER w AS prev_date,
+         adj_close / lag(adj_close) OVER w - 1.0 AS simple_return,
+         ln(adj_close) - ln(lag(adj_close) OVER w) AS log_return
+  FROM clean WINDOW w AS (PARTITION BY asset_id ORDER BY trade_date)),
+rets AS (SELECT * FROM rets_all WHERE prev_date IS NOT NULL),
+port AS (
+  SELECT trade_date, count(*) AS n_assets, avg(log_return) AS portfolio_return
+  FROM rets GROUP BY trade_date)
+"""
+
+INGEST_EQUITY_CLOSES_SQL = "WITH " + CLEAN_CLOSES_CTE + """
+SELECT asset_id, trade_date, ticker, adj_close, loaded_at, n_versions FROM clean"""
+
+FILTER_TRADING_RANGE_SQL = "WITH " + CLEAN_CLOSES_CTE + """
+SELECT asset_id, trade_date, adj_close FROM clean
+WHERE trade_date BETWEEN DATE '2014-01-01' AND DATE '2024-12-31'"""
+
+LOG_RETURNS_SQL = "WITH " + CLEAN_CLOSES_CTE + "SELECT asset_id, trade_date, prev_date, log_return FROM rets"
+
+SIMPLE_RETURNS_SQL = "WITH " + CLEAN_CLOSES_CTE + "SELECT asset_id, trade_date, simple_return FROM rets"
+
+EQUAL_WEIGHT_PORTFOLIO_RETURNS_SQL = "WITH " + CLEAN_CLOSES_CTE + "SELECT * FROM port"
+
+WEALTH_INDEX_SQL = "WITH " + CLEAN_CLOSES_CTE + """
+SELECT asset_id, trade_date,
+       exp(sum(log_return) OVER (PARTITION BY asset_id ORDER BY trade_date
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS wealth
+FROM rets"""
+
+TIME_SPLIT_SQL = "WITH " + CLEAN_CLOSES_CTE + """,
+cal AS (SELECT DISTINCT trade_date FROM clean),
+num AS (SELECT trade_date, row_number() OVER (ORDER BY trade_date) AS i, count(*) OVER () AS t FROM cal)
+SELECT trade_date, CASE WHEN i <= floor(t / 2) THEN 'in' ELSE 'out' END AS sample FROM num"""
+
+RETURN_MOMENTS_SQL = "WITH " + CLEAN_CLOSES_CTE + """,
+m AS (SELECT asset_id, count(*) AS n, avg(log_return) AS mean FROM rets GROUP BY asset_id),
+c AS (
+  SELECT r.asset_id, m.n, m.mean, stddev_samp(r.log_return) AS sd, min(r.log_return) AS mn,
+         max(r.log_return) AS mx, median(r.log_return) AS med,
+         avg(pow(r.log_return - m.mean, 2)) AS m2, avg(pow(r.log_return - m.mean, 3)) AS m3,
+         avg(pow(r.log_return - m.mean, 4)) AS m4
+  FROM rets r JOIN m USING (asset_id) GROUP BY r.asset_id, m.n, m.mean)
+SELECT asset_id, n, mean, sd, mn AS min, mx AS max, med AS median,
+       CASE WHEN m2 > 0 THEN m3 / pow(m2, 1.5) END AS skewness,
+       CASE WHEN m2 > 0 THEN m4 / (m2 * m2) - 3.0 END AS kurtosis
+FROM c WHERE n >= 2"""
+
+JARQUE_BERA_TEST_SQL = "WITH mom AS (" + RETURN_MOMENTS_SQL + """),
+jb AS (SELECT asset_id, n, n / 6.0 * (skewness * skewness + kurtosis * kurtosis / 4.0) AS jb
+       FROM mom WHERE skewness IS NOT NULL)
+SELECT asset_id, n, jb, exp(-jb / 2.0) AS p_value, exp(-jb / 2.0) < 0.05 AS reject FROM jb"""
+
+HAZEN_QUANTILES_SQL = "WITH " + CLEAN_CLOSES_CTE + """,
+arr AS (SELECT asset_id, list_sort(list(log_return)) AS xs, count(*) AS n FROM rets GROUP BY asset_id),
+probs AS (SELECT unnest([0.01, 0.05, 0.10, 0.25, 0.50, 0.75, 0.90, 0.95, 0.99]::DOUBLE[]) AS p)
+SELECT asset_id, p, """ + hazen_sql("xs", "n", "p") + """ AS quantile FROM arr, probs"""
+
+ASSET_COVARIANCE_SQL = "WITH " + CLEAN_CLOSES_CTE + """,
+pairs AS (
+  SELECT a.asset_id AS asset_i, b.asset_id AS asset_j, a.simple_return AS x, b.simple_return AS y
+  FROM rets a JOIN rets b USING (trade_date)),
+g AS (SELECT asset_i, asset_j, count(*) AS n_common, covar_samp(x, y) AS cov,
+             stddev_samp(x) AS sx, stddev_samp(y) AS sy FROM pairs GROUP BY ALL)
+SELECT asset_i, asset_j, n_common, CASE WHEN n_common >= 2 THEN cov END AS cov,
+       CASE WHEN n_common >= 2 AND sx > 0 AND sy > 0 THEN cov / (sx * sy) END AS corr FROM g"""
+
+EMPIRICAL_CDF_SQL = "WITH " + CLEAN_CLOSES_CTE + """,
+st AS (SELECT asset_id, count(*) AS n, avg(log_return) AS mu, stddev_samp(log_return) AS sd FROM rets GROUP BY 1),
+byv AS (SELECT asset_id, log_return AS value, count(*) AS c FROM rets GROUP BY 1, 2)
+SELECT asset_id, value,
+       sum(c) OVER (PARTITION BY asset_id ORDER BY value ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / n AS ecdf,
+       CASE WHEN sd > 0 THEN """ + norm_cdf_sql("(value - mu) / sd") + """ END AS normal_cdf
+FROM byv JOIN st USING (asset_id)"""
+
+PORTFOLIO_WINDOWS_CTE = """,
+ordered AS (SELECT trade_date, portfolio_return AS r, row_number() OVER (ORDER BY trade_date) AS i FROM port),
+wins AS (
+  SELECT trade_date AS forecast_date, r, i,
+         list(r) OVER (ORDER BY i ROWS BETWEEN 120 PRECEDING AND 1 PRECEDING) AS win
+  FROM ordered),
+full_wins AS (SELECT forecast_date, r, list_sort(win) AS xs, 120 AS n,
+                     list_avg(win) AS mu, list_stddev_samp(win) AS sd
+              FROM wins WHERE i > 120),
+levels AS (SELECT unnest([0.90, 0.95, 0.99]::DOUBLE[]) AS confidence)
+"""
+
+
+def _hist_var_sql() -> str:
+    return "-" + hazen_sql("xs", "n", "(1.0 - confidence)")
+
+
+HISTORICAL_VAR_ROLLING_SQL = "WITH " + CLEAN_CLOSES_CTE + PORTFOLIO_WINDOWS_CTE + """
+SELECT forecast_date, confidence, """ + _hist_var_sql() + """ AS var FROM full_wins, levels"""
+
+GAUSSIAN_VAR_ROLLING_SQL = "WITH " + CLEAN_CLOSES_CTE + PORTFOLIO_WINDOWS_CTE + """
+SELECT forecast_date, confidence,
+       -(mu + sd * CASE confidence WHEN 0.90 THEN """ + repr(norm_ppf_value(1.0 - 0.90)) + """
+                                   WHEN 0.95 THEN """ + repr(norm_ppf_value(1.0 - 0.95)) + """
+                                   ELSE """ + repr(norm_ppf_value(1.0 - 0.99)) + """ END) AS var
+FROM full_wins, levels"""
+
+VAR_VIOLATIONS_SQL = "WITH " + CLEAN_CLOSES_CTE + PORTFOLIO_WINDOWS_CTE + """,
+fc AS (SELECT forecast_date, confidence, r AS portfolio_return, """ + _hist_var_sql() + """ AS var
+       FROM full_wins, levels)
+SELECT forecast_date, confidence, portfolio_return, var, portfolio_return <= -var AS hit,
+       sum(CASE WHEN portfolio_return <= -var THEN 1 ELSE 0 END)
+         OVER (PARTITION BY confidence ORDER BY forecast_date
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_hits
+FROM fc"""
+
+
+def _kupiec_sql(days: str, hits: str, alpha: str) -> str:
+    def xlogy(x, p):
+        return f"(CASE WHEN {x} = 0 THEN 0.0 ELSE {x} * ln({p}) END)"
+    ph = f"({hits} / {days})"
+    l_a = f"{xlogy(hits, alpha)} + {xlogy(f'({days} - {hits})', f'(1.0 - {alpha})')}"
+    l_h = f"{xlogy(hits, ph)} + {xlogy(f'({days} - {hits})', f'(1.0 - {ph})')}"
+    return f"(-2.0 * (({l_a}) - ({l_h})))"
+
+
+EQUITY_VAR_BACKTEST_SQL = "WITH " + CLEAN_CLOSES_CTE + PORTFOLIO_WINDOWS_CTE + """,
+fc AS (SELECT r, """ + _hist_var_sql() + """ AS var FROM full_wins, (SELECT 0.95 AS confidence)),
+agg AS (SELECT count(*) AS days, count_if(r <= -var) AS hits FROM fc),
+lr AS (SELECT days, hits, hits / days AS hit_rate,
+              """ + _kupiec_sql("CAST(days AS DOUBLE)", "CAST(hits AS DOUBLE)", "(1.0 - 0.95)") + """ AS lr_uc
+       FROM agg)
+SELECT days, hits, hit_rate, lr_uc, """ + chi2_sf_sql("lr_uc", 1) + """ AS p_value,
+       """ + chi2_sf_sql("lr_uc", 1) + """ < 0.05 AS reject FROM lr"""
+
+KUPIEC_TEST_SQL = "WITH " + CLEAN_CLOSES_CTE + """,
+ordered AS (SELECT asset_id, trade_date, log_return AS r,
+                   row_number() OVER (PARTITION BY asset_id ORDER BY trade_date) AS i FROM rets),
+wins AS (SELECT asset_id, r, i, list(r) OVER (PARTITION BY asset_id ORDER BY i
+                                              ROWS BETWEEN 120 PRECEDING AND 1 PRECEDING) AS win
+         FROM ordered),
+full_wins AS (SELECT asset_id, r, list_sort(win) AS xs, 120 AS n FROM wins WHERE i > 120),
+levels AS (SELECT unnest([0.95, 0.99]::DOUBLE[]) AS confidence),
+fc AS (SELECT asset_id, confidence, r, """ + _hist_var_sql() + """ AS var FROM full_wins, levels),
+agg AS (SELECT asset_id, confidence, count(*) AS days, count_if(r <= -var) AS hits FROM fc GROUP BY ALL),
+lr AS (SELECT *, """ + _kupiec_sql("CAST(days AS DOUBLE)", "CAST(hits AS DOUBLE)", "(1.0 - confidence)") + """ AS lr_uc
+       FROM agg)
+SELECT asset_id, confidence, days, hits, lr_uc, """ + chi2_sf_sql("lr_uc", 1) + """ AS p_value,
+       """ + chi2_sf_sql("lr_uc", 1) + """ < 0.05 AS reject FROM lr"""
+
+PORTFOLIO_PERFORMANCE_SQL = "WITH " + CLEAN_CLOSES_CTE + """,
+y AS (SELECT year(trade_date) AS year, trade_date, portfolio_return AS r FROM port),
+w AS (SELECT *, exp(sum(r) OVER (PARTITION BY year ORDER BY trade_date
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS wealth FROM y),
+d AS (SELECT *, (max(wealth) OVER (PARTITION BY year ORDER BY trade_date
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - wealth)
+                / max(wealth) OVER (PARTITION BY year ORDER BY trade_date
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS dd,
+               stddev_samp(r) OVER (PARTITION BY year) AS sd_all FROM w)
+SELECT CAST(year AS INTEGER) AS year, count(*) AS n,
+       CASE WHEN stddev_samp(r) > 0 THEN avg(r) / stddev_samp(r) END AS sharpe,
+       max(dd) AS max_drawdown, count_if(r <= -1.6448536 * sd_all) AS breaches
+FROM d GROUP BY year HAVING count(*) >= 2"""

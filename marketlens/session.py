@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -13,24 +14,31 @@ def table_path(sf_dir: str, name: str) -> str:
     return os.path.join(sf_dir, f"{name}.parquet")
 
 
-def work_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the session's checkpoint folder.
+def checkpoint_base(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    The checkpoint folder is the cluster's shared storage (``spark.checkpoint.dir``);
-    every executor can read what another one wrote there, so written tables and
-    streaming checkpoints survive the loss of an executor.
+    On a cluster this must name shared storage that every executor can read,
+    so written tables and streaming checkpoints survive a lost executor. Only
+    a local-mode session without the setting gets a fresh folder of its own.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
+    if base:
+        return base
+    master = spark.sparkContext.master
+    if not master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    path = os.path.join(base, "marketlens", job, uuid.uuid4().hex[:12])
-    return path
+    base = tempfile.mkdtemp(prefix="marketlens-")
+    spark.conf.set("spark.checkpoint.dir", base)
+    return base
+
+
+def work_dir(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job`` under the session's checkpoint folder."""
+    return os.path.join(checkpoint_base(spark), "marketlens", job, uuid.uuid4().hex[:12])
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Register the session's checkpoint folder with the SparkContext for ``checkpoint()``."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+    base = checkpoint_base(spark)
     spark.sparkContext.setCheckpointDir(os.path.join(base, "marketlens", "rdd-checkpoints"))
     return base

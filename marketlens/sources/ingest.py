@@ -13,11 +13,18 @@ def parse_trade_date(year: str = "year", month: str = "month", day: str = "day")
     return F.when(ok, F.try_to_date(F.concat_ws("-", *parts), "yyyy-M-d"))
 
 
+def _latest():
+    """Ordering of deliveries of one pair: latest load, then a present close, then the larger close."""
+    return F.struct("loaded_at", F.col("adj_close").isNotNull(), "adj_close")
+
+
 def split_equity_closes(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Clean closes and quarantined rows from raw close deliveries.
 
     Per (asset_id, trade_date) the delivery with the latest ``loaded_at`` wins, so
-    exact repeats collapse and revisions replace older closes. The winner is
+    exact repeats collapse and revisions replace older closes. Should two
+    different rows share the latest ``loaded_at``, a present close beats a
+    missing one and then the larger close wins, so reruns agree. The winner is
     picked with a partial (map-side) ``max_by`` aggregate, so a pair delivered
     many times never gathers its rows in one place. A winning NULL close drops
     the pair; rows whose text parts are not a date are rejected.
@@ -29,7 +36,7 @@ def split_equity_closes(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     win = (dated.where(F.col("trade_date").isNotNull())
            .groupBy("asset_id", "trade_date")
            .agg(F.max_by(F.struct("ticker", "adj_close", "loaded_at", "month", "day", "year"),
-                         "loaded_at").alias("w"),
+                         _latest()).alias("w"),
                 F.count_distinct("loaded_at").cast("int").alias("n_versions")))
     win = win.select("asset_id", "trade_date", "w.*", "n_versions")
     null_close = (win.where(F.col("adj_close").isNull())
@@ -71,7 +78,7 @@ def merge_equity_closes(target: DataFrame, batch_raw: DataFrame) -> DataFrame:
     """
     dated = batch_raw.withColumn("trade_date", parse_trade_date()).where(F.col("trade_date").isNotNull())
     b = (dated.groupBy("asset_id", "trade_date")
-         .agg(F.max_by(F.struct("adj_close", "loaded_at"), "loaded_at").alias("w"))
+         .agg(F.max_by(F.struct("adj_close", "loaded_at"), _latest()).alias("w"))
          .select("asset_id", "trade_date", F.col("w.adj_close").alias("b_close"),
                  F.col("w.loaded_at").alias("b_loaded")))
     t = target.select("asset_id", "trade_date", F.col("adj_close").alias("t_close"),

@@ -42,3 +42,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     base = checkpoint_base(spark)
     spark.sparkContext.setCheckpointDir(os.path.join(base, "marketlens", "rdd-checkpoints"))
     return base
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+
+    Used where a derived table is read several times in one job: later stages
+    read the checkpoint instead of re-planning and recomputing the whole chain,
+    and a lost executor does not force recomputation from the raw tables.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

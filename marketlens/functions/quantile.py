@@ -36,7 +36,7 @@ def hazen_ranks(n: int, p: float) -> tuple[int, int, float]:
 
 
 def order_statistics(df: DataFrame, col: str, ranks, buckets: int = 4096,
-                     collect_limit: int = 100_000) -> tuple[int, dict[int, float]]:
+                     collect_limit: int = 20_000) -> tuple[int, dict[int, float]]:
     """Exact k-th smallest values of a column for the given 1-based ranks.
 
     Works by repeated equal-width bucketing: each pass is one distributed

@@ -101,3 +101,42 @@ def kmeans_sweep(spark, sf_dir):
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def silhouette_scores(spark, sf_dir, k: int = 3):
+    """Silhouette of every film under the best k-means labelling for k = 3."""
+    from marketlens.operators.clustering import silhouette
+
+    z = standardized_films(spark, sf_dir)
+    data, best = kmeans_runs(z, ks=[k])
+    labels = best[k][2].transform(data).select("movie_rank", F.col("prediction").cast("int").alias("cluster"))
+    pts = materialize(z.join(labels, "movie_rank"))
+    return silhouette(pts, "movie_rank", "cluster", FEATURES)
+
+
+def movie_segmentation(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Impute, standardise, project on two components and cluster films, choosing k by mean silhouette."""
+    import os
+
+    from marketlens.operators.clustering import silhouette
+    from marketlens.session import checkpoint_base
+
+    if out_dir is None:
+        out_dir = os.path.join(checkpoint_base(spark), "marketlens", "tables", "movie_segmentation")
+    z = standardized_films(spark, sf_dir)
+    _, vecs, _ = dc.components(z, FEATURES)
+    data, best = kmeans_runs(z)
+    summary, labels = [], {}
+    for k, (cost, seed, m) in sorted(best.items()):
+        lab = materialize(m.transform(data).select("movie_rank", F.col("prediction").cast("int").alias("cluster")))
+        sil = silhouette(z.join(lab, "movie_rank"), "movie_rank", "cluster", FEATURES)
+        mean = sil.agg(F.avg("silhouette")).first()[0]
+        summary.append((k, float(cost), float(mean)))
+        labels[k] = lab
+    spark.createDataFrame(summary, "k INT, wcss DOUBLE, mean_silhouette DOUBLE").write.mode("overwrite").parquet(
+        f"{out_dir}/cluster_summary")
+    k_best = max(summary, key=lambda r: (r[2], -r[0]))[0]
+    pcs = dc.scores(FEATURES, vecs, 2)
+    return z.join(labels[k_best], "movie_rank").select(
+        "movie_rank", "imputed", F.col("revenue_raw").alias("revenue_millions"),
+        pcs[0].alias("pc1"), pcs[1].alias("pc2"), "cluster")

@@ -118,3 +118,63 @@ def merge_insert_only(target: DataFrame, batch: DataFrame, key: str = "txn_id")
     new = batch.join(target.select(key), key, "left_anti").withColumn("source", F.lit("batch"))
     kept = target.withColumn("source", F.lit("target")) if "source" not in target.columns else target
     return kept.unionByName(new)
+
+
+SCORING_FEATURES = ["distance_from_home", "distance_from_last_transaction", "ratio_to_median_purchase_price",
+                    "repeat_retailer", "used_chip", "used_pin_number", "online_order"]
+
+
+def scoring_features(df: DataFrame) -> DataFrame:
+    return (df.withColumn("distance_from_home", F.log1p("distance_from_home"))
+            .withColumn("distance_from_last_transaction", F.log1p("distance_from_last_transaction")))
+
+
+def train_fraud_model(spark: SparkSession, sf_dir: str, path: str, cutoff: str = "2026-03-01") -> str:
+    """Fit a random forest on payments before the cut-off and save it where streams can load it."""
+    from pyspark.ml.classification import RandomForestClassifier
+    from pyspark.ml.feature import VectorAssembler
+
+    p = dedupe_by_id(read_table(spark, sf_dir, "card_payments"), "txn_id").where(
+        F.col("txn_time") < F.to_timestamp(F.lit(cutoff))).dropna(subset=SCORING_FEATURES)
+    data = VectorAssembler(inputCols=SCORING_FEATURES, outputCol="features").transform(scoring_features(p))
+    RandomForestClassifier(featuresCol="features", labelCol="fraud", numTrees=50, maxDepth=8, seed=42) \
+        .fit(data).write().overwrite().save(path)
+    return path
+
+
+def run_scoring(spark: SparkSession, source: str, model_path: str, scores: str, alerts: str, checkpoint: str,
+                cutoff: str = "2026-03-01", pattern: str = "card_payments*.parquet") -> None:
+    """Score each new txn_id once with the saved model; alerts also go to their own table."""
+    from pyspark.ml.classification import RandomForestClassificationModel
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    model = RandomForestClassificationModel.load(model_path)
+    later = (payment_stream(spark, source, pattern).where(F.col("txn_time") >= F.to_timestamp(F.lit(cutoff)))
+             .withWatermark("ingested_at", "72 hours").dropDuplicatesWithinWatermark(["txn_id"]))
+
+    def score_batch(batch: DataFrame, batch_id: int) -> None:
+        feats = scoring_features(batch)
+        ok = feats.dropna(subset=SCORING_FEATURES)
+        bad = feats.join(ok.select("txn_id"), "txn_id", "left_anti")
+        scored = model.transform(VectorAssembler(inputCols=SCORING_FEATURES, outputCol="features").transform(ok))
+        scored = scored.select("txn_id", vector_to_array("probability")[1].alias("score"), "fraud")
+        out = scored.unionByName(bad.select("txn_id", F.lit(None).cast("double").alias("score"), "fraud"))
+        out = out.withColumn("alert", F.coalesce(F.col("score") >= 0.5, F.lit(False))).withColumn(
+            "batch_id", F.lit(batch_id))
+        out.write.mode("overwrite").parquet(os.path.join(scores, f"batch={batch_id:012d}"))
+        out.where("alert").write.mode("overwrite").parquet(os.path.join(alerts, f"batch={batch_id:012d}"))
+
+    q = (later.writeStream.option("checkpointLocation", checkpoint).foreachBatch(score_batch)
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+
+
+def fraud_stream_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
+    base = work_dir(spark, "fraud_stream_scoring")
+    model = train_fraud_model(spark, sf_dir, os.path.join(base, "model"))
+    scores = os.path.join(base, "scores")
+    run_scoring(spark, sf_dir, model, scores, os.path.join(base, "alerts"), os.path.join(base, "checkpoint"))
+    t = spark.read.parquet(scores)
+    latest = t.groupBy("txn_id").agg(F.max_by(F.struct("score", "alert", "fraud"), "batch_id").alias("v"))
+    return latest.select("txn_id", "v.score", "v.alert", "v.fraud")

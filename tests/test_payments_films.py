@@ -69,3 +69,22 @@ def test_profile_counts(spark, sf001):
     n, d, med = con.execute("SELECT count(*), count(DISTINCT ldl), median(ldl) FROM heart_patients").fetchone()
     r = prof.loc[("heart_patients", "ldl")]
     assert (r.n_rows, r.distinct_values) == (n, d) and abs(r["median"] - med) < 1e-12
+
+
+def test_silhouette_blocked_matches_brute_force(spark):
+    from marketlens.operators.clustering import silhouette
+    rng = np.random.default_rng(3)
+    x = np.vstack([rng.normal(0, 1, (20, 2)), rng.normal(4, 1, (15, 2)), [[9.0, 9.0]]])
+    lab = np.array([0] * 20 + [1] * 15 + [2])
+    df = spark.createDataFrame([(i, int(c), float(a), float(b)) for i, (c, (a, b)) in enumerate(zip(lab, x))],
+                               "id BIGINT, cl INT, f1 DOUBLE, f2 DOUBLE")
+    got = silhouette(df, "id", "cl", ["f1", "f2"], block_rows=7).toPandas().set_index("id").silhouette
+    d = np.sqrt(((x[:, None] - x[None]) ** 2).sum(-1))
+    for i in range(len(x)):
+        own = (lab == lab[i]) & (np.arange(len(x)) != i)
+        if not own.any():
+            assert got[i] == 0.0
+            continue
+        a = d[i, own].mean()
+        b = min(d[i, lab == c].mean() for c in set(lab) if c != lab[i])
+        assert abs(got[i] - (b - a) / max(a, b)) < 1e-12

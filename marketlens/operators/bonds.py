@@ -190,6 +190,9 @@ def scenario_var_es(priced: DataFrame, shocks: DataFrame, confidence: float = 0.
               .groupBy(*keys).agg(F.count(F.lit(1)).alias("n_tail"), F.avg("_l").alias("es")))
         parts.append(easy.select(*keys, "method", "var").join(es, keys, "left"))
         hard = rows.where(~F.col("mono"))
+        if m == "delta_gamma" and plan["n"] <= max_broadcast_draws:
+            parts.append(_parabola_var_es(hard, shocks, col, plan, confidence))
+            continue
         every = hard.join(shocks.select(F.col(col).alias("_z"))).withColumn("_l", loss(m, F.col("_z")))
         hv = _hazen_by_group(every, keys, "_l", confidence)
         hes = (every.join(hv, keys).where(F.col("_l") >= F.col("var"))
@@ -241,3 +244,49 @@ def barrier_breach_rate(priced: DataFrame, shocks: DataFrame, drop: float = 0.1,
     g = b.join(side).select("bond_id", hit.alias("hit"))
     agg = g.groupBy("bond_id").agg(F.count(F.lit(1)).alias("paths"), F.count_if("hit").alias("breaches"))
     return agg.select("bond_id", "paths", "breaches", (F.col("breaches") / F.col("paths")).alias("rate"))
+
+
+def _parabola_var_es(hard: DataFrame, shocks: DataFrame, col: str, plan: dict, confidence: float) -> DataFrame:
+    """Delta-gamma VaR and ES where the loss a*z - b*z^2 turns down inside the shock range.
+
+    The loss falls with the distance from the vertex z* = a / (2b), so the
+    largest losses belong to the draws nearest z*. With the sorted draws
+    broadcast (their count was checked by the caller), each row reads only a
+    window of about twice the tail size around z*; if ties reach the window's
+    edge the row falls back to all draws.
+    """
+    import numpy as np
+    import pandas as pd
+
+    spark = hard.sparkSession
+    zs = np.sort(np.array([r[0] for r in shocks.select(col).collect()], dtype=float))
+    bz = spark.sparkContext.broadcast(zs)
+    n, lo, hi, frac = plan["n"], plan["lo"], plan["hi"], plan["frac"]
+    k = n - lo + 1
+
+    def run(batches):
+        z = bz.value
+        for pdf in batches:
+            out = []
+            for r in pdf.itertuples(index=False):
+                a, b = -r.delta * r.s, 0.5 * r.gamma * r.s * r.s
+                zc = a / (2 * b)
+                pos = int(np.searchsorted(z, zc))
+                i0, i1 = max(0, pos - k - 2), min(n, pos + k + 2)
+                cand = z[i0:i1]
+                losses = np.sort(a * cand - b * cand * cand)[::-1]
+                edge = max(a * z[i0 - 1] - b * z[i0 - 1] ** 2 if i0 > 0 else -np.inf,
+                           a * z[i1] - b * z[i1] ** 2 if i1 < n else -np.inf)
+                if len(losses) < k + 1 or edge >= losses[k]:
+                    losses = np.sort(a * z - b * z * z)[::-1]
+                x_lo, x_hi = losses[n - lo], losses[n - hi]
+                var = x_lo + frac * (x_hi - x_lo)
+                tail = losses[losses >= var]
+                if edge >= var:
+                    full = a * z - b * z * z
+                    tail = full[full >= var]
+                out.append((r.bond_id, r.horizon_days, "delta_gamma", float(var), int(len(tail)), float(tail.mean())))
+            yield pd.DataFrame(out, columns=["bond_id", "horizon_days", "method", "var", "n_tail", "es"])
+
+    return hard.select("bond_id", "horizon_days", "delta", "gamma", "s").mapInPandas(
+        run, "bond_id BIGINT, horizon_days INT, method STRING, var DOUBLE, n_tail BIGINT, es DOUBLE")

@@ -137,7 +137,7 @@ def fit_gaussian_nb(df: DataFrame, cols: list[str], label: str, var_smoothing: f
 
 
 def knn_scores(train: DataFrame, test: DataFrame, cols: list[str], label: str, id_col: str,
-               ks=(1, 3, 5, 7, 9)) -> DataFrame:
+               ks=(1, 3, 5, 7, 9), max_broadcast_rows: int = 500_000) -> DataFrame:
     """Share of class 1 among the k nearest training rows (Euclidean; ties by smaller id).
 
     The training side of this vote is a labelled model table, broadcast to
@@ -148,7 +148,8 @@ def knn_scores(train: DataFrame, test: DataFrame, cols: list[str], label: str, i
     tr = train.select(*[F.col(c).alias(f"t_{c}") for c in cols], F.col(id_col).alias("t_id"),
                       F.col(label).alias("t_y"))
     dist = F.sqrt(sum(((F.col(c) - F.col(f"t_{c}")) ** 2 for c in cols), F.lit(0.0)))
-    pairs = test.select(id_col, *cols).join(F.broadcast(tr)).select(id_col, dist.alias("d"), "t_id", "t_y")
+    side = F.broadcast(tr) if train.count() <= max_broadcast_rows else tr
+    pairs = test.select(id_col, *cols).join(side).select(id_col, dist.alias("d"), "t_id", "t_y")
     w = Window.partitionBy(id_col).orderBy("d", "t_id")
     near = pairs.withColumn("r", F.row_number().over(w)).where(F.col("r") <= kmax)
     kk = F.explode(F.array(*[F.lit(int(k)) for k in ks])).alias("k")

@@ -89,14 +89,33 @@ def stratified_undersample(df: DataFrame, label: str, stratum: str, id_col: str,
     return r2.where(F.col("_rank") <= target).drop("_rank", "picked")
 
 
+def ordered_rank(df: DataFrame, parts: list[str], order: str, buckets: int = 64) -> DataFrame:
+    """Add ``_rank`` (1-based) within ``parts`` in ``order``, ranking inside value-range buckets.
+
+    Bucket boundaries are approximate quantiles of ``order`` (a few dozen
+    values); each bucket is ranked in its own task and shifted by the
+    broadcast counts of the lower buckets, so a large class is never ranked in
+    one task. The result is exact whatever the boundaries are.
+    """
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = sorted(set(df.approxQuantile(order, probs, 0.001)))
+    b = sum(((F.col(order) > F.lit(v)).cast("int") for v in bounds), F.lit(0))
+    d = df.withColumn("_bucket", b)
+    counts = d.groupBy(*parts, "_bucket").agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*parts, "_bucket", F.coalesce(F.sum("_c").over(w), F.lit(0)).alias("_off"))
+    inner = Window.partitionBy(*parts, "_bucket").orderBy(order)
+    return (d.join(F.broadcast(offsets), [*parts, "_bucket"])
+            .withColumn("_rank", F.row_number().over(inner) + F.col("_off")).drop("_bucket", "_off"))
+
+
 def stratified_folds(df: DataFrame, label: str, id_col: str, k: int = 5) -> DataFrame:
     """Fold 1..k per class: rows in id order cut into k consecutive near-equal parts, larger first."""
-    w = Window.partitionBy(label).orderBy(id_col)
-    n = F.count(F.lit(1)).over(Window.partitionBy(label))
-    r = df.withColumn("_i", F.row_number().over(w) - 1).withColumn("_n", n)
+    sizes = df.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
+    r = ordered_rank(df, [label], id_col).join(F.broadcast(sizes), label).withColumn("_i", F.col("_rank") - 1)
     base = F.floor(F.col("_n") / k)
     extra = F.col("_n") % k
     big = extra * (base + 1)
     fold = F.when(F.col("_i") < big, F.floor(F.col("_i") / (base + 1)) + 1).otherwise(
         extra + F.floor((F.col("_i") - big) / F.greatest(base, F.lit(1))) + 1)
-    return r.withColumn("fold", fold.cast("int")).drop("_i", "_n")
+    return r.withColumn("fold", fold.cast("int")).drop("_i", "_n", "_rank")

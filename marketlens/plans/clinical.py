@@ -178,3 +178,24 @@ def pca_replace(spark, sf_dir, variance: float = 0.70):
     k = int(np.argmax(np.cumsum(share) > variance)) + 1
     return z.select("patient_id", F.array(*dc.scores(PCA_INPUTS, vecs, k)).alias("pc"),
                     "sbp", "famhist", "typea", "alcohol", "chd")
+
+
+# ---- checking SQL over the raw tables (DuckDB dialect) -----------------------------
+
+_PATIENTS = "(SELECT DISTINCT ON (patient_id) * FROM heart_patients ORDER BY patient_id)"
+
+ENCODE_FAMHIST_SQL = """
+SELECT patient_id, famhist,
+       CAST(CASE lower(trim(famhist)) WHEN 'present' THEN 1 WHEN 'absent' THEN 0 END AS INTEGER) AS famhist_code
+FROM """ + _PATIENTS
+
+STANDARD_SCALE_FEATURES_SQL = "WITH p AS " + _PATIENTS + ", m AS (SELECT " + ", ".join(
+    f"avg({c}) AS m_{c}, stddev_pop({c}) AS s_{c}" for c in NUMERIC) + " FROM p) SELECT patient_id, " + ", ".join(
+    f"CASE WHEN {c} IS NULL THEN NULL WHEN s_{c} = 0 THEN 0.0 ELSE ({c} - m_{c}) / s_{c} END AS {c}"
+    for c in NUMERIC) + ", chd FROM p, m"
+
+MINMAX_SCALE_FEATURES_SQL = "WITH p AS " + _PATIENTS + ", m AS (SELECT " + ", ".join(
+    f"min({c}) AS lo_{c}, max({c}) AS hi_{c}" for c in NUMERIC) + " FROM p) SELECT patient_id, " + ", ".join(
+    f"CASE WHEN {c} IS NULL THEN NULL WHEN hi_{c} = lo_{c} THEN 0.0 "
+    f"ELSE CAST({c} - lo_{c} AS DOUBLE) / (hi_{c} - lo_{c}) END AS {c}"
+    for c in NUMERIC) + ", chd FROM p, m"

@@ -504,3 +504,104 @@ SELECT CAST(year AS INTEGER) AS year, count(*) AS n,
        CASE WHEN stddev_samp(r) > 0 THEN avg(r) / stddev_samp(r) END AS sharpe,
        max(dd) AS max_drawdown, count_if(r <= -1.6448536 * sd_all) AS breaches
 FROM d GROUP BY year HAVING count(*) >= 2"""
+
+CHRISTOFFERSEN_TEST_SQL = "WITH " + CLEAN_CLOSES_CTE + """,
+ordered AS (SELECT asset_id, trade_date, log_return AS r,
+                   row_number() OVER (PARTITION BY asset_id ORDER BY trade_date) AS i FROM rets),
+wins AS (SELECT asset_id, trade_date, r, i, list(r) OVER (PARTITION BY asset_id ORDER BY i
+                                              ROWS BETWEEN 120 PRECEDING AND 1 PRECEDING) AS win
+         FROM ordered),
+full_wins AS (SELECT asset_id, trade_date, r, list_sort(win) AS xs, 120 AS n FROM wins WHERE i > 120),
+levels AS (SELECT unnest([0.95, 0.99]::DOUBLE[]) AS confidence),
+fc AS (SELECT asset_id, confidence, trade_date, CAST(r <= """ + _hist_var_sql() + """ * -1 AS INTEGER) AS h
+       FROM full_wins, levels),
+tr AS (SELECT *, lag(h) OVER (PARTITION BY asset_id, confidence ORDER BY trade_date) AS p FROM fc),
+agg AS (SELECT asset_id, confidence, count(*) AS days, sum(h) AS hits,
+               count_if(p = 0 AND h = 0) AS n00, count_if(p = 0 AND h = 1) AS n01,
+               count_if(p = 1 AND h = 0) AS n10, count_if(p = 1 AND h = 1) AS n11
+        FROM tr GROUP BY ALL),
+lr AS (SELECT *, """ + _kupiec_sql("CAST(days AS DOUBLE)", "CAST(hits AS DOUBLE)", "(1.0 - confidence)") + """ AS lr_uc,
+              CASE WHEN n00 + n01 > 0 AND n10 + n11 > 0 THEN -2.0 * (
+                (CASE WHEN n00 + n10 = 0 THEN 0.0 ELSE (n00 + n10) * ln(1.0 - (n01 + n11) / (n00 + n01 + n10 + n11)) END
+                 + CASE WHEN n01 + n11 = 0 THEN 0.0 ELSE (n01 + n11) * ln((n01 + n11) / (n00 + n01 + n10 + n11)) END)
+                - (CASE WHEN n00 = 0 THEN 0.0 ELSE n00 * ln(1.0 - n01 / (n00 + n01)) END
+                 + CASE WHEN n01 = 0 THEN 0.0 ELSE n01 * ln(n01 / (n00 + n01)) END
+                 + CASE WHEN n10 = 0 THEN 0.0 ELSE n10 * ln(1.0 - n11 / (n10 + n11)) END
+                 + CASE WHEN n11 = 0 THEN 0.0 ELSE n11 * ln(n11 / (n10 + n11)) END)) END AS lr_ind
+       FROM agg)
+SELECT asset_id, confidence, n00, n01, n10, n11, lr_ind, lr_uc + lr_ind AS lr_cc,
+       """ + chi2_sf_sql("lr_uc + lr_ind", 2) + """ AS p_cc FROM lr"""
+
+MAX_DRAWDOWN_SQL = "WITH " + CLEAN_CLOSES_CTE + """,
+w AS (SELECT asset_id, trade_date,
+             exp(sum(log_return) OVER (PARTITION BY asset_id ORDER BY trade_date
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS wealth FROM rets),
+pk AS (SELECT *, max(wealth) OVER (PARTITION BY asset_id ORDER BY trade_date
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak FROM w),
+dd AS (SELECT *, (peak - wealth) / peak AS d FROM pk),
+trough AS (SELECT asset_id, max(d) AS max_drawdown, arg_min(trade_date, (-d, trade_date)) AS trough_date
+           FROM dd GROUP BY asset_id),
+peak_at AS (SELECT t.asset_id, t.max_drawdown, t.trough_date,
+                   (SELECT min(p.trade_date) FROM dd p WHERE p.asset_id = t.asset_id AND p.trade_date <= t.trough_date
+                      AND p.wealth = (SELECT q.peak FROM dd q WHERE q.asset_id = t.asset_id
+                                      AND q.trade_date = t.trough_date)) AS peak_date
+            FROM trough t)
+SELECT asset_id, max_drawdown, peak_date, trough_date FROM peak_at"""
+
+RETURN_HISTOGRAM_SQL = "WITH " + CLEAN_CLOSES_CTE + """,
+st AS (SELECT asset_id, count(*) AS n, min(log_return) AS lo, max(log_return) AS hi, avg(log_return) AS mu,
+              stddev_samp(log_return) AS sd FROM rets GROUP BY 1 HAVING max(log_return) > min(log_return)),
+b AS (SELECT r.asset_id, CAST(least(floor((r.log_return - s.lo) / ((s.hi - s.lo) / 50.0)) + 1, 50) AS INTEGER) AS bin
+      FROM rets r JOIN st s USING (asset_id)),
+c AS (SELECT asset_id, bin, count(*) AS cnt FROM b GROUP BY ALL),
+g AS (SELECT s.*, CAST(unnest(range(1, 51)) AS INTEGER) AS bin, (s.hi - s.lo) / 50.0 AS w FROM st s)
+SELECT g.asset_id, g.bin, g.lo + (g.bin - 1) * g.w AS lower, g.lo + g.bin * g.w AS upper,
+       coalesce(c.cnt, 0) AS count, coalesce(c.cnt, 0) / (g.n * g.w) AS density,
+       exp(-pow(((g.lo + (g.bin - 1) * g.w + g.lo + g.bin * g.w) / 2.0 - g.mu) / g.sd, 2) / 2.0)
+         / (g.sd * sqrt(2 * pi())) AS normal_density
+FROM g LEFT JOIN c USING (asset_id, bin)"""
+
+LEFT_TAIL_HISTOGRAM_SQL = "WITH " + CLEAN_CLOSES_CTE + """,
+fit AS (SELECT asset_id, avg(log_return) AS mu, stddev_samp(log_return) AS sd FROM rets GROUP BY 1),
+tail AS (SELECT r.asset_id, r.log_return AS x FROM rets r JOIN fit f USING (asset_id) WHERE r.log_return < f.mu - 2 * f.sd),
+st AS (SELECT asset_id, count(*) AS n, min(x) AS lo, max(x) AS hi FROM tail GROUP BY 1 HAVING max(x) > min(x)),
+b AS (SELECT t.asset_id, CAST(least(floor((t.x - s.lo) / ((s.hi - s.lo) / 50.0)) + 1, 50) AS INTEGER) AS bin
+      FROM tail t JOIN st s USING (asset_id)),
+c AS (SELECT asset_id, bin, count(*) AS cnt FROM b GROUP BY ALL),
+g AS (SELECT s.*, CAST(unnest(range(1, 51)) AS INTEGER) AS bin, (s.hi - s.lo) / 50.0 AS w FROM st s)
+SELECT g.asset_id, g.bin, g.lo + (g.bin - 1) * g.w AS lower, g.lo + g.bin * g.w AS upper,
+       coalesce(c.cnt, 0) AS count, coalesce(c.cnt, 0) / (g.n * g.w) AS density
+FROM g LEFT JOIN c USING (asset_id, bin)"""
+
+RETURN_AUTOCORRELATION_SQL = "WITH " + CLEAN_CLOSES_CTE + """,
+s AS (SELECT asset_id, trade_date, 'r' AS series, log_return AS v FROM rets
+      UNION ALL SELECT asset_id, trade_date, 'abs', abs(log_return) FROM rets
+      UNION ALL SELECT asset_id, trade_date, 'sq', log_return * log_return FROM rets),
+d AS (SELECT asset_id, series, trade_date, v - avg(v) OVER (PARTITION BY asset_id, series) AS d,
+             count(*) OVER (PARTITION BY asset_id, series) AS n,
+             row_number() OVER (PARTITION BY asset_id, series ORDER BY trade_date) AS i FROM s),
+lags AS (SELECT CAST(unnest(range(1, 21)) AS INTEGER) AS lag),
+den AS (SELECT asset_id, series, sum(d * d) AS den, max(n) AS n FROM d GROUP BY ALL),
+num AS (SELECT a.asset_id, a.series, l.lag, sum(a.d * b.d) AS num
+        FROM d a CROSS JOIN lags l JOIN d b ON b.asset_id = a.asset_id AND b.series = a.series AND b.i = a.i - l.lag
+        GROUP BY ALL)
+SELECT n0.asset_id, n0.series, l.lag,
+       CASE WHEN n0.den <> 0 AND n0.n > l.lag THEN coalesce(num.num, 0.0) / n0.den END AS acf,
+       2.0 / sqrt(n0.n) AS bound
+FROM den n0 CROSS JOIN lags l LEFT JOIN num USING (asset_id, series, lag)"""
+
+
+def _kolmogorov_sql(n: str, d: str, terms: int = 100) -> str:
+    t = f"(2.0 * {n} * {d} * {d})"
+    series = " + ".join(f"{1.0 if k % 2 else -1.0} * exp(-{float(k * k)} * {t})" for k in range(1, terms + 1))
+    return f"(CASE WHEN {d} <= 0 THEN 1.0 ELSE least(greatest(2.0 * ({series}), 0.0), 1.0) END)"
+
+
+KS_NORMAL_TEST_SQL = "WITH " + CLEAN_CLOSES_CTE + """,
+fit AS (SELECT asset_id, count(*) AS n, avg(log_return) AS mu, stddev_samp(log_return) AS sd FROM rets GROUP BY 1),
+u AS (SELECT r.asset_id, f.n, """ + norm_cdf_sql("(r.log_return - f.mu) / f.sd") + """ AS f,
+             row_number() OVER (PARTITION BY r.asset_id ORDER BY r.log_return) AS i
+      FROM rets r JOIN fit f USING (asset_id) WHERE f.n >= 2 AND f.sd > 0),
+d AS (SELECT asset_id, max(n) AS n, max(greatest(i / n - f, f - (i - 1) / n)) AS d FROM u GROUP BY 1)
+SELECT asset_id, n, d, """ + _kolmogorov_sql("n", "d") + """ AS p_value,
+       """ + _kolmogorov_sql("n", "d") + """ < 0.05 AS reject FROM d"""

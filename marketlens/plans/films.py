@@ -140,3 +140,13 @@ def movie_segmentation(spark: SparkSession, sf_dir: str, out_dir: str | None = N
     return z.join(labels[k_best], "movie_rank").select(
         "movie_rank", "imputed", F.col("revenue_raw").alias("revenue_millions"),
         pcs[0].alias("pc1"), pcs[1].alias("pc2"), "cluster")
+
+
+# ---- checking SQL over the raw tables (DuckDB dialect) -----------------------------
+
+REGRESSION_IMPUTE_REVENUE_SQL = """
+WITH m AS (SELECT DISTINCT ON (movie_rank) * FROM movies ORDER BY movie_rank),
+fit AS (SELECT regr_slope(revenue_millions, votes) AS b, regr_intercept(revenue_millions, votes) AS a FROM m)
+SELECT movie_rank, votes, coalesce(revenue_millions, a + b * votes) AS revenue_millions,
+       revenue_millions IS NULL AS imputed
+FROM m, fit"""

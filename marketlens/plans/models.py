@@ -275,9 +275,8 @@ def decision_grid(spark, sf_dir, n: int = 200, pad: float = 1.0):
     pts = materialize(s.where(F.col("x").isNotNull() & F.col("y").isNotNull()).select("txn_id", "x", "y", "fraud"))
     b = pts.agg(F.min("x"), F.max("x"), F.min("y"), F.max("y")).first()
     x0, x1, y0, y1 = b[0] - pad, b[1] + pad, b[2] - pad, b[3] + pad
-    idx = spark.range(n).select(F.col("id").cast("int").alias("i"))
-    grid = idx.select(F.col("i").alias("gx")).crossJoin(idx.select(F.col("i").alias("gy")))
-    grid = grid.select("gx", "gy", (F.lit(x0) + F.col("gx") * F.lit((x1 - x0) / (n - 1))).alias("x"),
+    cells = spark.range(n * n).select((F.col("id") / n).cast("int").alias("gx"), (F.col("id") % n).cast("int").alias("gy"))
+    grid = cells.select("gx", "gy", (F.lit(x0) + F.col("gx") * F.lit((x1 - x0) / (n - 1))).alias("x"),
                        (F.lit(y0) + F.col("gy") * F.lit((y1 - y0) / (n - 1))).alias("y"))
     ref = pts.select("txn_id", F.col("x").alias("px"), F.col("y").alias("py"), "fraud")
     d = grid.join(F.broadcast(ref)).withColumn("d2", (F.col("x") - F.col("px")) ** 2 + (F.col("y") - F.col("py")) ** 2)

@@ -133,3 +133,47 @@ def stratified_undersample(spark, sf_dir, target: int = 200, seed=SEED):
     strat = with_strata(cand, feats)
     return sp.stratified_undersample(strat, "class", "stratum", "txn_id", target, seed).select(
         "txn_id", "class", "stratum")
+
+
+# ---- checking SQL over the raw tables (DuckDB dialect) -----------------------------
+
+_PAYMENTS = "(SELECT DISTINCT ON (txn_id) * FROM card_payments ORDER BY txn_id)"
+
+CLASS_BALANCE_SQL = """
+WITH t AS (
+  SELECT 'card_payments' AS table_name, CAST(fraud AS INTEGER) AS label FROM """ + _PAYMENTS + """
+  UNION ALL SELECT 'pca_card_txns', class FROM (SELECT DISTINCT ON (txn_id) * FROM pca_card_txns ORDER BY txn_id)
+  UNION ALL SELECT 'heart_patients', chd FROM (SELECT DISTINCT ON (patient_id) * FROM heart_patients ORDER BY patient_id))
+SELECT table_name, label, n_rows, n_rows / sum(n_rows) OVER (PARTITION BY table_name) AS share
+FROM (SELECT table_name, label, count(*) AS n_rows FROM t GROUP BY table_name, label)"""
+
+FEATURE_SKEWNESS_SQL = "WITH p AS " + _PAYMENTS + """,
+long AS (""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, CAST(CAST(fraud AS INTEGER) AS VARCHAR) AS cls, {c} AS x FROM p WHERE {c} IS NOT NULL"
+    for c in SKEWED) + """),
+grouped AS (SELECT feature, cls AS label_group, x FROM long UNION ALL SELECT feature, 'all', x FROM long),
+m AS (SELECT feature, label_group, avg(x) AS mu FROM grouped GROUP BY ALL),
+c AS (SELECT b.feature, b.label_group, count(*) AS n, avg(pow(b.x - m.mu, 2)) AS m2, avg(pow(b.x - m.mu, 3)) AS m3
+      FROM grouped b JOIN m USING (feature, label_group) GROUP BY ALL)
+SELECT feature, label_group, n, CASE WHEN m2 > 0 THEN m3 / pow(m2, 1.5) END AS skewness FROM c"""
+
+LOG1P_CARD_FEATURES_SQL = "WITH p AS " + _PAYMENTS + """,
+m AS (SELECT avg(ratio_to_median_purchase_price) AS mu, stddev_pop(ratio_to_median_purchase_price) AS sd FROM p)
+SELECT txn_id, ln(1 + distance_from_home) AS distance_from_home,
+       ln(1 + distance_from_last_transaction) AS distance_from_last_transaction,
+       CASE WHEN sd = 0 THEN 0.0 ELSE (ratio_to_median_purchase_price - mu) / sd END AS ratio_to_median_purchase_price,
+       fraud
+FROM p, m"""
+
+SELECT_K_BEST_SQL = "WITH t AS (SELECT DISTINCT ON (txn_id) * FROM pca_card_txns ORDER BY txn_id), long AS (" + \
+    " UNION ALL ".join(f"SELECT '{c}' AS feature, {i + 1} AS position, class, {c} AS x FROM t"
+                       for i, c in enumerate(PCA_FEATURES)) + """),
+g AS (SELECT feature, position, avg(x) AS gm, count(*) AS n FROM long GROUP BY ALL),
+c AS (SELECT feature, class, count(*) AS nc, avg(x) AS cm, var_pop(x) AS cv FROM long GROUP BY ALL),
+f AS (SELECT g.feature, g.position,
+             (sum(c.nc * pow(c.cm - g.gm, 2)) / (count(*) - 1)) / (sum(c.nc * c.cv) / (max(g.n) - count(*))) AS f
+      FROM g JOIN c USING (feature) GROUP BY g.feature, g.position)
+SELECT feature, CAST(position AS INTEGER) AS position, f,
+       CAST(row_number() OVER (ORDER BY f DESC NULLS LAST, position) AS INTEGER) AS rank,
+       row_number() OVER (ORDER BY f DESC NULLS LAST, position) <= 10 AS selected
+FROM f"""

@@ -19,6 +19,13 @@ from marketlens.sources.tables import SCHEMAS, dedupe_by_id, read_table
 SCHEMA = SCHEMAS["card_payments"]
 
 
+def utc_instant(text: str):
+    """A timestamp literal for a UTC wall-clock time, whatever the session time zone."""
+    import datetime
+    t = datetime.datetime.fromisoformat(text).replace(tzinfo=datetime.timezone.utc)
+    return F.timestamp_seconds(F.lit(int(t.timestamp())))
+
+
 def payment_stream(spark: SparkSession, folder: str, pattern: str = "card_payments*.parquet",
                    max_files: int | None = None) -> DataFrame:
     """Payment files arriving in ``folder`` (names matching ``pattern``) as a stream."""
@@ -107,7 +114,7 @@ def card_payments_upsert(spark: SparkSession, sf_dir: str, cutoff: str = "2026-0
     txn_ids are left unchanged, so applying the batch again changes nothing.
     """
     raw = read_table(spark, sf_dir, "card_payments")
-    cut = F.to_timestamp(F.lit(cutoff))
+    cut = utc_instant(cutoff)
     cols = ["txn_id", "txn_time", "merchant_id", "fraud"]
     target = dedupe_by_id(raw.where(F.col("ingested_at") < cut), "txn_id").select(*cols)
     batch = dedupe_by_id(raw.where(F.col("ingested_at") >= cut), "txn_id").select(*cols)
@@ -135,7 +142,7 @@ def train_fraud_model(spark: SparkSession, sf_dir: str, path: str, cutoff: str =
     from pyspark.ml.feature import VectorAssembler
 
     p = dedupe_by_id(read_table(spark, sf_dir, "card_payments"), "txn_id").where(
-        F.col("txn_time") < F.to_timestamp(F.lit(cutoff))).dropna(subset=SCORING_FEATURES)
+        F.col("txn_time") < utc_instant(cutoff)).dropna(subset=SCORING_FEATURES)
     data = VectorAssembler(inputCols=SCORING_FEATURES, outputCol="features").transform(scoring_features(p))
     RandomForestClassifier(featuresCol="features", labelCol="fraud", numTrees=50, maxDepth=8, seed=42) \
         .fit(data).write().overwrite().save(path)
@@ -150,7 +157,7 @@ def run_scoring(spark: SparkSession, source: str, model_path: str, scores: str,
     from pyspark.ml.functions import vector_to_array
 
     model = RandomForestClassificationModel.load(model_path)
-    later = (payment_stream(spark, source, pattern).where(F.col("txn_time") >= F.to_timestamp(F.lit(cutoff)))
+    later = (payment_stream(spark, source, pattern).where(F.col("txn_time") >= utc_instant(cutoff))
              .withWatermark("ingested_at", "72 hours").dropDuplicatesWithinWatermark(["txn_id"]))
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
@@ -178,3 +185,14 @@ def fraud_stream_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     t = spark.read.parquet(scores)
     latest = t.groupBy("txn_id").agg(F.max_by(F.struct("score", "alert", "fraud"), "batch_id").alias("v"))
     return latest.select("txn_id", "v.score", "v.alert", "v.fraud")
+
+
+# ---- checking SQL over the raw tables (DuckDB dialect) -----------------------------
+
+CARD_PAYMENTS_UPSERT_SQL = """
+WITH t AS (SELECT DISTINCT ON (txn_id) txn_id, txn_time, merchant_id, fraud FROM card_payments
+           WHERE ingested_at < TIMESTAMPTZ '2026-02-15 00:00:00+00' ORDER BY txn_id),
+b AS (SELECT DISTINCT ON (txn_id) txn_id, txn_time, merchant_id, fraud FROM card_payments
+      WHERE ingested_at >= TIMESTAMPTZ '2026-02-15 00:00:00+00' ORDER BY txn_id)
+SELECT *, 'target' AS source FROM t
+UNION ALL SELECT *, 'batch' AS source FROM b WHERE txn_id NOT IN (SELECT txn_id FROM t)"""

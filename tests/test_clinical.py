@@ -110,3 +110,18 @@ def test_knn_matches_brute_force(spark, sf001):
         for k in (1, 3, 5, 7, 9):
             want = tr.chd.to_numpy()[order[:k]].mean()
             assert abs(got.loc[(r.patient_id, k), "score"] - want) < 1e-12
+
+
+SQL_CASES = [
+    ("encode_famhist", cp.encode_famhist, cp.ENCODE_FAMHIST_SQL, ["patient_id"]),
+    ("standard_scale", cp.standard_scale_features, cp.STANDARD_SCALE_FEATURES_SQL, ["patient_id"]),
+    ("minmax_scale", cp.minmax_scale_features, cp.MINMAX_SCALE_FEATURES_SQL, ["patient_id"]),
+]
+
+
+@pytest.mark.parametrize("name,job,sql,key", SQL_CASES, ids=[c[0] for c in SQL_CASES])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_matches_sql(spark, request, name, job, sql, key, which):
+    from conftest import assert_frames_match
+    folder = request.getfixturevalue(which)
+    assert_frames_match(job(spark, folder), sql, folder, key)

@@ -25,6 +25,12 @@ CASES = [
     ("equity_var_backtest", eq.equity_var_backtest, eq.EQUITY_VAR_BACKTEST_SQL, ["days"]),
     ("kupiec_test", eq.kupiec_test, eq.KUPIEC_TEST_SQL, ["asset_id", "confidence"]),
     ("portfolio_performance", eq.portfolio_performance, eq.PORTFOLIO_PERFORMANCE_SQL, ["year"]),
+    ("christoffersen", eq.christoffersen_test, eq.CHRISTOFFERSEN_TEST_SQL, ["asset_id", "confidence"]),
+    ("max_drawdown", eq.max_drawdown, eq.MAX_DRAWDOWN_SQL, ["asset_id"]),
+    ("return_histogram", eq.return_histogram, eq.RETURN_HISTOGRAM_SQL, ["asset_id", "bin"]),
+    ("left_tail_histogram", eq.left_tail_histogram, eq.LEFT_TAIL_HISTOGRAM_SQL, ["asset_id", "bin"]),
+    ("autocorrelation", eq.return_autocorrelation, eq.RETURN_AUTOCORRELATION_SQL, ["asset_id", "series", "lag"]),
+    ("ks_normal", eq.ks_normal_test, eq.KS_NORMAL_TEST_SQL, ["asset_id"]),
 ]
 
 

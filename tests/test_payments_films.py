@@ -88,3 +88,18 @@ def test_silhouette_blocked_matches_brute_force(spark):
         a = d[i, own].mean()
         b = min(d[i, lab == c].mean() for c in set(lab) if c != lab[i])
         assert abs(got[i] - (b - a) / max(a, b)) < 1e-12
+
+
+SQL_CASES = [
+    ("class_balance", pm.class_balance, pm.CLASS_BALANCE_SQL, ["table_name", "label"]),
+    ("feature_skewness", pm.feature_skewness, pm.FEATURE_SKEWNESS_SQL, ["feature", "label_group"]),
+    ("log1p", pm.log1p_card_features, pm.LOG1P_CARD_FEATURES_SQL, ["txn_id"]),
+    ("select_k_best", pm.select_k_best, pm.SELECT_K_BEST_SQL, ["feature"]),
+    ("impute", fm.regression_impute_revenue, fm.REGRESSION_IMPUTE_REVENUE_SQL, ["movie_rank"]),
+]
+
+
+@pytest.mark.parametrize("name,job,sql,key", SQL_CASES, ids=[c[0] for c in SQL_CASES])
+def test_matches_sql(spark, sf001, name, job, sql, key):
+    from conftest import assert_frames_match
+    assert_frames_match(job(spark, sf001), sql, sf001, key)

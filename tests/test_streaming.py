@@ -42,3 +42,8 @@ def test_upsert_is_idempotent(spark, sf0001):
         "txn_id", "txn_time", "merchant_id", "fraud")
     again = sp.merge_insert_only(merged, batch)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
+
+
+def test_upsert_matches_sql(spark, sf001):
+    from conftest import assert_frames_match
+    assert_frames_match(sp.card_payments_upsert(spark, sf001), sp.CARD_PAYMENTS_UPSERT_SQL, sf001, ["txn_id"])

@@ -36,13 +36,15 @@ def hazen_ranks(n: int, p: float) -> tuple[int, int, float]:
 
 
 def order_statistics(df: DataFrame, col: str, ranks, buckets: int = 4096,
-                     collect_limit: int = 20_000) -> tuple[int, dict[int, float]]:
+                     collect_limit: int = 200_000) -> tuple[int, dict[int, float]]:
     """Exact k-th smallest values of a column for the given 1-based ranks.
 
-    Works by repeated equal-width bucketing: each pass is one distributed
-    aggregation returning at most ``buckets`` rows, and only a bucket holding a
-    wanted rank is refined. A bucket whose values are all equal answers at once,
-    so a hot value does not make any task or the driver hold its rows. Returns
+    Works by equal-width bucketing: each pass is one distributed aggregation
+    over every interval still open, returning at most ``buckets`` rows per
+    interval. Buckets holding wanted ranks are then either read in one job
+    (when together they hold at most ``collect_limit`` values) or refined in
+    the next pass. A bucket whose values are all equal answers at once, so a
+    hot value never makes a task or the driver hold its rows. Returns
     (n, {rank: value}).
     """
     base = df.select(F.col(col).cast("double").alias("v")).where(
@@ -55,33 +57,55 @@ def order_statistics(df: DataFrame, col: str, ranks, buckets: int = 4096,
         return n, out
     pending = [(float(st["lo"]), float(st["hi"]), 0, want)]
     while pending:
-        lo, hi, below, rs = pending.pop()
-        if lo == hi:
+        fixed = [p for p in pending if p[0] == p[1]]
+        for lo, _, _, rs in fixed:
             for r in rs:
                 out[r] = lo
-            continue
-        sub = base.where(F.col("v").between(lo, hi))
-        width = (hi - lo) / buckets
-        b = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1)).cast("int")
-        rows = sorted(sub.groupBy(b.alias("b")).agg(
-            F.count("v").alias("c"), F.min("v").alias("mn"), F.max("v").alias("mx")).collect(),
-            key=lambda r: r["b"])
-        cum = below
-        for row in rows:
-            c = int(row["c"])
-            inside = [r for r in rs if cum < r <= cum + c]
-            if inside:
-                if row["mn"] == row["mx"]:
-                    for r in inside:
-                        out[r] = float(row["mn"])
-                elif c <= collect_limit:
-                    vals = sorted(x["v"] for x in sub.where(
-                        F.col("v").between(row["mn"], row["mx"])).collect())
-                    for r in inside:
-                        out[r] = float(vals[r - cum - 1])
-                else:
-                    pending.append((float(row["mn"]), float(row["mx"]), cum, inside))
-            cum += c
+        pending = [p for p in pending if p[0] != p[1]]
+        if not pending:
+            break
+        # One aggregate for all open intervals: (interval, bucket) -> count, min, max.
+        iv = F.lit(None).cast("int")
+        bk = F.lit(None).cast("int")
+        for i, (lo, hi, _, _) in reversed(list(enumerate(pending))):
+            inside = F.col("v").between(lo, hi)
+            width = (hi - lo) / buckets
+            b = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1)).cast("int")
+            iv = F.when(inside, F.lit(i)).otherwise(iv)
+            bk = F.when(inside, b).otherwise(bk)
+        rows = (base.select(iv.alias("i"), bk.alias("b"), "v").where(F.col("i").isNotNull())
+                .groupBy("i", "b").agg(F.count("v").alias("c"), F.min("v").alias("mn"), F.max("v").alias("mx"))
+                .collect())
+        by_iv: dict[int, list] = {}
+        for r in rows:
+            by_iv.setdefault(r["i"], []).append(r)
+        reads, nxt = [], []
+        for i, (lo, hi, below, rs) in enumerate(pending):
+            cum = below
+            for row in sorted(by_iv.get(i, []), key=lambda r: r["b"]):
+                c = int(row["c"])
+                inside = [r for r in rs if cum < r <= cum + c]
+                if inside:
+                    if row["mn"] == row["mx"]:
+                        for r in inside:
+                            out[r] = float(row["mn"])
+                    else:
+                        reads.append((float(row["mn"]), float(row["mx"]), cum, inside, c))
+                cum += c
+        if reads and sum(r[4] for r in reads) <= collect_limit:
+            cond = None
+            for mn, mx, _, _, _ in reads:
+                cnd = F.col("v").between(mn, mx)
+                cond = cnd if cond is None else (cond | cnd)
+            vals = sorted(x["v"] for x in base.where(cond).collect())
+            import bisect
+            for mn, mx, cum, inside, _ in reads:
+                a = bisect.bisect_left(vals, mn)
+                for r in inside:
+                    out[r] = float(vals[a + r - cum - 1])
+        else:
+            nxt = [(mn, mx, cum, inside) for mn, mx, cum, inside, _ in reads]
+        pending = nxt
     return n, out
 
 

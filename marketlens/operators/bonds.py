@@ -91,8 +91,13 @@ def sensitivities(bonds: DataFrame) -> DataFrame:
 
 
 def priced_bonds(bonds: DataFrame) -> DataFrame:
-    """Bonds with a price and a yield in [0, 1], with their sensitivities."""
-    return sensitivities(with_yield(bonds).where(F.col("yield").isNotNull()))
+    """Bonds with a price and a yield in [0, 1], with their sensitivities.
+
+    The yields are checkpointed first: the root-finding expression is costly
+    and the optimizer would otherwise evaluate it again in the filter and in
+    every sensitivity that reads the yield.
+    """
+    return sensitivities(materialize(with_yield(bonds)).where(F.col("yield").isNotNull()))
 
 
 def horizon_grid(df: DataFrame, horizons=HORIZONS) -> DataFrame:
@@ -214,36 +219,73 @@ def decline_probability(priced: DataFrame, drop: float = 0.1, days: int = 30) ->
 
 
 def barrier_breach_rate(priced: DataFrame, shocks: DataFrame, drop: float = 0.1, days: int = 30,
-                        max_broadcast_paths: int = 200_000) -> DataFrame:
+                        max_broadcast_paths: int = 2_000_000) -> DataFrame:
     """Share of yield paths on which the price reaches (1 - drop) of its quote on any day.
 
     Price falls as the yield rises, so a path breaches on day s exactly when
-    its cumulative shock reaches the bond's day-s threshold
-    (y*_s - y) / sd, with y*_s the yield pricing the bond at the barrier on
-    that day (bisection on a wide bracket). Paths become one 30-element array
-    of running shock sums; each bond carries 30 thresholds; the breach test is
-    an array comparison per (bond, path).
+    its cumulative shock reaches the bond's day-s threshold (y*_s - y) / sd,
+    with y*_s the yield pricing the bond at the barrier on that day (bisection
+    on a wide bracket). The running shock sums are computed by a window per
+    path; the paths x days matrix is broadcast after a check of its size, and
+    each task compares a batch of bonds' thresholds with every path at once.
     """
+    import numpy as np
+    import pandas as pd
+
     w = Window.partitionBy("scenario_id").orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
     walk = shocks.where(F.col("step").between(1, days)).select(
         "scenario_id", "step", F.sum("z").over(w).alias("cz"))
-    paths = walk.groupBy("scenario_id").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("step", "cz"))), lambda e: e["cz"]).alias("walk"))
-    target = F.lit(1.0 - drop) * F.col("price")
+    n_paths = walk.select("scenario_id").distinct().count()
+    if n_paths > max_broadcast_paths:
+        raise ValueError(f"{n_paths} paths exceed the broadcast limit {max_broadcast_paths}")
+    rows = walk.collect()
+    ids = sorted({r["scenario_id"] for r in rows})
+    pos = {k: i for i, k in enumerate(ids)}
+    mat = np.full((len(ids), days), np.nan)
+    for r in rows:
+        mat[pos[r["scenario_id"]], r["step"] - 1] = r["cz"]
+    bmat = priced.sparkSession.sparkContext.broadcast(mat)
     lo, hi = -0.9, 5.0
-    thresholds = []
-    for s in range(1, days + 1):
-        ys = bisect_yield(target, s, lo, hi)
-        below = target > price(F.lit(lo), s)
-        thresholds.append(F.when(ys.isNotNull(), (ys - F.col("yield")) / F.col("daily_yield_sd"))
-                          .when(below, F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
-    b = materialize(priced.select("bond_id", F.array(*thresholds).alias("cut")))
-    n_paths = paths.count()
-    side = F.broadcast(paths) if n_paths <= max_broadcast_paths else paths
-    hit = F.exists(F.zip_with("walk", "cut", lambda a, c: a >= c), lambda x: x)
-    g = b.join(side).select("bond_id", hit.alias("hit"))
-    agg = g.groupBy("bond_id").agg(F.count(F.lit(1)).alias("paths"), F.count_if("hit").alias("breaches"))
-    return agg.select("bond_id", "paths", "breaches", (F.col("breaches") / F.col("paths")).alias("rate"))
+    steps = np.arange(1, days + 1, dtype=float)
+
+    def run(batches):
+        m = bmat.value
+        for pdf in batches:
+            face = pdf["face"].to_numpy(float)[:, None]
+            cpn = pdf["coupon_rate"].to_numpy(float)[:, None] * face
+            mat_y = pdf["maturity_years"].to_numpy(float)[:, None]
+            target = (1.0 - drop) * pdf["price"].to_numpy(float)[:, None]
+            tau = np.broadcast_to(steps[None, :] / YEAR_DAYS, (len(pdf), days))
+            a = np.full(tau.shape, lo)
+            b_ = np.full(tau.shape, hi)
+            for _ in range(60):
+                mid = (a + b_) / 2.0
+                above = _price_np(mid, tau, cpn, face, mat_y) > target
+                a, b_ = np.where(above, mid, a), np.where(above, b_, mid)
+            ystar = (a + b_) / 2.0
+            p_lo, p_hi = _price_np(np.full(tau.shape, lo), tau, cpn, face, mat_y), _price_np(
+                np.full(tau.shape, hi), tau, cpn, face, mat_y)
+            cut = (ystar - pdf["yield"].to_numpy(float)[:, None]) / pdf["daily_yield_sd"].to_numpy(float)[:, None]
+            cut = np.where(target > p_lo, -np.inf, np.where(target < p_hi, np.inf, cut))
+            hits = (m[None, :, :] >= cut[:, None, :]).any(axis=2).sum(axis=1)
+            yield pd.DataFrame({"bond_id": pdf["bond_id"].to_numpy(), "paths": np.full(len(pdf), m.shape[0]),
+                                "breaches": hits.astype(np.int64)})
+
+    b = priced.select("bond_id", "price", "yield", "daily_yield_sd", "coupon_rate", "face", "maturity_years")
+    out = b.mapInPandas(run, "bond_id BIGINT, paths BIGINT, breaches BIGINT")
+    return out.select("bond_id", "paths", "breaches", (F.col("breaches") / F.col("paths")).alias("rate"))
+
+
+def _price_np(y, tau, cpn, face, mat):
+    """NumPy twin of :func:`price` for vectorised root finding inside tasks."""
+    import numpy as np
+
+    v = 1.0 / (1.0 + y)
+    t0 = np.floor(tau) + 1.0
+    nrem = np.maximum(mat - t0 + 1.0, 0.0)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        ann = np.where(np.abs(y) < 1e-12, nrem, v ** (t0 - tau) * (1.0 - v ** nrem) / (1.0 - v))
+    return cpn * ann + face * v ** (mat - tau)
 
 
 def _parabola_var_es(hard: DataFrame, shocks: DataFrame, col: str, plan: dict, confidence: float) -> DataFrame:

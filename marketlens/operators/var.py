@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens.functions.dist import chi2_sf, norm_ppf_value
 from marketlens.functions.quantile import hazen_from_sorted, hazen_quantiles_of_column
@@ -111,39 +112,53 @@ def window_var(windows: DataFrame, keys: list[str], methods, levels,
 def age_weighted_var(windows: DataFrame, keys: list[str], levels, decay: float = 0.94) -> DataFrame:
     """Minus the smallest return whose normalised cumulative age weight reaches alpha.
 
-    Weights are decay^age with the newest return at age 0. Each window is
-    exploded to rows and a running sum in return order gives the cumulative
-    weight; every level is then answered by the one row where the running sum
-    first reaches its alpha, so the output is exactly windows x levels rows.
+    Weights are decay^age with the newest return at age 0. Every window is a
+    bounded array already on its row, so this is a row-wise map: each Arrow
+    batch of windows is stacked into a matrix, sorted along the rows, and all
+    levels are answered from one cumulative-weight matrix. No shuffle, and
+    no window is ever split into rows.
     """
+    import numpy as np
+    import pandas as pd
+
     wk = [*keys, "forecast_date"]
-    rows = windows.select(*wk, F.array_max(F.transform("win", lambda e: e["pos"])).alias("newest"),
-                          F.explode("win").alias("e"))
-    rows = rows.select(*wk, F.col("e.r").alias("r"),
-                       F.pow(F.lit(decay), (F.col("newest") - F.col("e.pos")).cast("double")).alias("w"))
-    part = Window.partitionBy(*wk)
-    run = part.orderBy("r").rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.select(*wk, "r", (F.sum("w").over(run) / F.sum("w").over(part)).alias("cum"))
-    rows = rows.withColumn("cum_prev", F.coalesce(F.lag("cum").over(part.orderBy("cum", "r")), F.lit(0.0)))
     levels = [float(c) for c in levels]
-    grid = _arithmetic(levels)
-    if grid is None:
-        lv = rows.select(*wk, "r", "cum", "cum_prev", _levels_frame(levels).alias("L"))
-        hit = (F.col("L.alpha") > F.col("cum_prev")) & (F.col("L.alpha") <= F.col("cum"))
-        out = lv.where(hit).select(*wk, F.col("L.level").alias("level"), F.col("L.confidence").alias("confidence"),
-                                   (-F.col("r")).alias("var"))
-    else:
-        c0, step, count = grid
-        # alpha_k = 1 - (c0 + k*step) falls as k grows; the levels answered by a row are
-        # those with alpha in (cum_prev, cum], found from a few candidate k per row.
-        k_lo = F.greatest(F.floor((F.lit(1.0 - c0) - F.col("cum")) / step) - 1, F.lit(0))
-        k_hi = F.least(F.ceil((F.lit(1.0 - c0) - F.col("cum_prev")) / step) + 1, F.lit(count - 1))
-        cand = rows.where(k_lo <= k_hi).select(*wk, "r", "cum", "cum_prev",
-                                               F.explode(F.sequence(k_lo.cast("int"), k_hi.cast("int"))).alias("level"))
-        conf = F.lit(c0) + F.col("level") * F.lit(step * (count - 1)) / F.lit(float(count - 1))
-        cand = cand.withColumn("confidence", conf).withColumn("alpha", F.lit(1.0) - F.col("confidence"))
-        out = cand.where((F.col("alpha") > F.col("cum_prev")) & (F.col("alpha") <= F.col("cum"))).select(
-            *wk, "level", "confidence", (-F.col("r")).alias("var"))
+    alphas = np.array([1.0 - c for c in levels])
+    src = windows.where(F.size("win") > 0).select(
+        *wk, F.transform("win", lambda e: e["r"]).alias("rs"),
+        F.transform("win", lambda e: e["pos"].cast("double")).alias("ps"))
+    key_fields = [f for f in src.schema.fields if f.name in wk]
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            lens = pdf["rs"].map(len).to_numpy()
+            parts = []
+            for m in np.unique(lens):
+                sub = pdf[lens == m]
+                r = np.stack(sub["rs"].to_numpy()).astype(float)
+                p = np.stack(sub["ps"].to_numpy()).astype(float)
+                w = decay ** (p.max(axis=1, keepdims=True) - p)
+                w = w / w.sum(axis=1, keepdims=True)
+                order = np.argsort(r, axis=1, kind="stable")
+                rs = np.take_along_axis(r, order, axis=1)
+                cum = np.cumsum(np.take_along_axis(w, order, axis=1), axis=1)
+                reach = cum[None, :, :] >= alphas[:, None, None]
+                idx = np.where(reach.any(axis=2), reach.argmax(axis=2), m - 1)
+                var = -np.take_along_axis(np.broadcast_to(rs, (len(alphas),) + rs.shape), idx[:, :, None], 2)[:, :, 0]
+                for k, c in enumerate(levels):
+                    part = sub[wk].copy()
+                    part["level"] = k
+                    part["confidence"] = c
+                    part["var"] = var[k]
+                    parts.append(part)
+            yield pd.concat(parts, ignore_index=True)
+
+    schema = T.StructType(key_fields + [T.StructField("level", T.IntegerType()),
+                                        T.StructField("confidence", T.DoubleType()),
+                                        T.StructField("var", T.DoubleType())])
+    out = src.mapInPandas(run, schema)
     return out.select(*wk, F.lit("age_weighted").alias("method"), "level", "confidence", "var")
 
 

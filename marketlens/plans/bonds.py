@@ -97,5 +97,6 @@ def bond_risk_report(spark: SparkSession, sf_dir: str, out_dir: str | None = Non
               .join(scen, ["bond_id", "horizon_days"], "left")
               .select("bond_id", "horizon_days", "yield", "exact_var", "delta_var", "dgamma_var",
                       "scenario_var", "scenario_es"))
+    report = materialize(report)
     report.write.mode("overwrite").option("header", True).csv(out_dir)
     return report

@@ -18,7 +18,7 @@ from marketlens.operators import returns as rt
 from marketlens.operators import var as vr
 from marketlens.sources.ingest import (filter_trading_range, merge_equity_closes, merge_audit,
                                        split_equity_closes, write_equity_closes)
-from marketlens.session import checkpoint_base
+from marketlens.session import checkpoint_base, materialize
 from marketlens.sources.tables import read_table
 
 CONF3 = (0.90, 0.95, 0.99)
@@ -137,7 +137,9 @@ def asset_covariance(spark, sf_dir):
 # ---- rolling VaR of the equal-weight portfolio ---------------------------------
 
 def _portfolio_windows(spark, sf_dir):
-    return vr.trailing_row_windows(portfolio_returns(spark, sf_dir), [], "trade_date", "portfolio_return", WINDOW)
+    """Trailing 120-return windows of the portfolio, checkpointed: every method reads them."""
+    return materialize(vr.trailing_row_windows(portfolio_returns(spark, sf_dir), [], "trade_date",
+                                               "portfolio_return", WINDOW))
 
 
 def _rolling(spark, sf_dir, method, levels=CONF3, q=None):
@@ -212,7 +214,7 @@ def equity_var_backtest(spark, sf_dir, confidence: float = 0.95):
 
 def _asset_hits(spark, sf_dir, levels=(0.95, 0.99)):
     rets = asset_log_returns(spark, sf_dir)
-    wins = vr.trailing_row_windows(rets, ["asset_id"], "trade_date", "log_return", WINDOW)
+    wins = materialize(vr.trailing_row_windows(rets, ["asset_id"], "trade_date", "log_return", WINDOW))
     fc = vr.window_var(wins, ["asset_id"], ["historical"], levels)
     return (wins.select("asset_id", "forecast_date", "r").join(fc, ["asset_id", "forecast_date"])
             .withColumn("hit", F.col("r") <= -F.col("var")))
@@ -232,7 +234,7 @@ def christoffersen_test(spark, sf_dir):
 def calendar_var_backtest_report(spark, sf_dir, start: str = "2014-07-02", levels=(0.90, 0.99)):
     """Six-month calendar-window VaR by four methods, scored on every return day from ``start``."""
     port = portfolio_returns(spark, sf_dir)
-    wins = vr.trailing_calendar_windows(port, "trade_date", "portfolio_return", 6, start)
+    wins = materialize(vr.trailing_calendar_windows(port, "trade_date", "portfolio_return", 6, start))
     q = vr.scenario_quantiles(read_table(spark, sf_dir, "yield_shocks"), levels)
     fc = vr.window_var(wins, [], list(vr.METHODS), levels, q)
     days = wins.select("forecast_date", "r")
@@ -249,7 +251,7 @@ def rolling_var_surface(spark, sf_dir):
     levels = vr.surface_levels()
     q = vr.scenario_quantiles(read_table(spark, sf_dir, "yield_shocks"), levels)
     rets = asset_log_returns(spark, sf_dir)
-    wins = vr.trailing_row_windows(rets, ["asset_id"], "trade_date", "log_return", WINDOW)
+    wins = materialize(vr.trailing_row_windows(rets, ["asset_id"], "trade_date", "log_return", WINDOW))
     out = vr.window_var(wins, ["asset_id"], list(vr.METHODS), levels, q)
     return out.select("asset_id", "forecast_date", "method", "level", "confidence", "var")
 

@@ -60,3 +60,84 @@ def silhouette(points: DataFrame, id_col: str, cluster: str, features: list[str]
     s = F.when(F.coalesce(F.col("n_own"), F.lit(0)) == 0, F.lit(0.0)).otherwise(
         (F.col("b") - F.col("a")) / F.greatest(F.col("a"), F.col("b")))
     return g.select(F.col("pid").alias(id_col), F.col("c").alias(cluster), s.alias("silhouette"))
+
+
+MAX_SCHEMA = "pid BIGINT, other_cluster INT, dist_max DOUBLE"
+
+
+def cluster_max_distances(points: DataFrame, id_col: str, cluster: str, features: list[str],
+                          block_rows: int = 2000) -> DataFrame:
+    """Largest Euclidean distance between members of every pair of clusters (cluster_a, cluster_b, d).
+
+    The same blocked pass as :func:`silhouette`, keeping maxima instead of sums.
+    """
+    n = points.count()
+    blocks = max(1, math.ceil(n / block_rows))
+    base = points.select(F.col(id_col).cast("long").alias("pid"), F.col(cluster).cast("int").alias("c"),
+                         F.array(*[F.col(f).cast("double") for f in features]).alias("x"),
+                         (F.abs(F.xxhash64(id_col)) % blocks).cast("int").alias("blk"))
+    others = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    left = base.select("pid", "c", "x", F.col("blk").alias("a"), others.alias("b"))
+    right = base.select(F.col("pid").alias("rpid"), F.col("c").alias("rc"), F.col("x").alias("rx"),
+                        others.alias("a"), F.col("blk").alias("b"))
+
+    def block_max(lp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
+        if lp.empty or rp.empty:
+            return pd.DataFrame({"pid": [], "other_cluster": [], "dist_max": []})
+        xa = np.stack(lp["x"].to_numpy())
+        xb = np.stack(rp["rx"].to_numpy())
+        d = np.sqrt(np.maximum(((xa[:, None, :] - xb[None, :, :]) ** 2).sum(-1), 0.0))
+        out = []
+        for c in np.unique(rp["rc"].to_numpy()):
+            m = rp["rc"].to_numpy() == c
+            out.append(pd.DataFrame({"pid": lp["pid"].to_numpy(), "other_cluster": int(c),
+                                     "dist_max": d[:, m].max(1)}))
+        return pd.concat(out, ignore_index=True)
+
+    per = left.groupBy("a", "b").cogroup(right.groupBy("a", "b")).applyInPandas(block_max, MAX_SCHEMA)
+    j = per.join(base.select("pid", "c"), "pid")
+    return j.groupBy(F.col("c").alias("cluster_a"), F.col("other_cluster").alias("cluster_b")).agg(
+        F.max("dist_max").alias("d"))
+
+
+def complete_linkage_merges(dist: np.ndarray, sizes: np.ndarray):
+    """Agglomerate with complete linkage from a start partition; returns merges and a label function.
+
+    ``dist`` holds the complete-linkage distances between the starting groups.
+    Each merge is (step, left, right, height, size), ids numbered as usual:
+    starting groups 0..m-1, the group formed at step s gets id m + s - 1.
+    """
+    m = len(sizes)
+    d = dist.astype(float).copy()
+    np.fill_diagonal(d, np.inf)
+    active = list(range(m))
+    ids = list(range(m))
+    size = list(sizes.astype(int))
+    members = [[i] for i in range(m)]
+    merges, history = [], []
+    for step in range(1, m):
+        sub = d[np.ix_(active, active)]
+        flat = int(np.argmin(sub))
+        i, j = divmod(flat, len(active))
+        a, b = active[i], active[j]
+        if a > b:
+            a, b = b, a
+        h = d[a, b]
+        new_size = size[a] + size[b]
+        merges.append((step, int(min(ids[a], ids[b])), int(max(ids[a], ids[b])), float(h), int(new_size)))
+        d[a, :] = np.maximum(d[a, :], d[b, :])
+        d[:, a] = d[a, :]
+        d[a, a] = np.inf
+        size[a] = new_size
+        ids[a] = m + step - 1
+        members[a] = members[a] + members[b]
+        active.remove(b)
+        history.append([sorted(members[k]) for k in active])
+    return merges, history
+
+
+def cut_labels(history, m: int, k: int) -> dict[int, int]:
+    """Start group -> cluster label (0..k-1, ordered by smallest member) when k clusters remain."""
+    groups = history[m - k - 1] if m > k else [[i] for i in range(m)]
+    groups = sorted(groups, key=lambda g: g[0])
+    return {g: lab for lab, grp in enumerate(groups) for g in grp}

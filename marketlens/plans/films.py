@@ -150,3 +150,47 @@ fit AS (SELECT regr_slope(revenue_millions, votes) AS b, regr_intercept(revenue_
 SELECT movie_rank, votes, coalesce(revenue_millions, a + b * votes) AS revenue_millions,
        revenue_millions IS NULL AS imputed
 FROM m, fit"""
+
+
+def complete_linkage(spark: SparkSession, sf_dir: str, start_groups: int = 200, out_dir: str | None = None
+                     ) -> DataFrame:
+    """Complete-linkage clustering of the standardised films, labels for 2 to 5 clusters.
+
+    Films are first grouped into ``start_groups`` k-means groups (MLlib, on
+    the cluster); the complete-linkage distance between two groups (their
+    farthest pair of members) is computed exactly by a blocked distance pass;
+    the agglomeration then runs on that groups x groups matrix. The merge
+    table is written beside the labels.
+    """
+    import os
+
+    import numpy as np
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    from marketlens.operators.clustering import cluster_max_distances, complete_linkage_merges, cut_labels
+    from marketlens.session import checkpoint_base
+
+    if out_dir is None:
+        out_dir = os.path.join(checkpoint_base(spark), "marketlens", "tables", "complete_linkage")
+    z = standardized_films(spark, sf_dir)
+    n = z.count()
+    m = int(min(start_groups, n))
+    data = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(z)
+    km = KMeans(k=m, seed=1, maxIter=50, featuresCol="features").fit(data)
+    grp = materialize(km.transform(data).select("movie_rank", *FEATURES, F.col("prediction").cast("int").alias("g")))
+    used = sorted(r["g"] for r in grp.select("g").distinct().collect())
+    pos = {g: i for i, g in enumerate(used)}
+    sizes = np.zeros(len(used))
+    for r in grp.groupBy("g").count().collect():
+        sizes[pos[r["g"]]] = r["count"]
+    dist = np.zeros((len(used), len(used)))
+    for r in cluster_max_distances(grp, "movie_rank", "g", FEATURES).collect():
+        dist[pos[r["cluster_a"]], pos[r["cluster_b"]]] = r["d"]
+    dist = np.maximum(dist, dist.T)
+    merges, history = complete_linkage_merges(dist, sizes)
+    spark.createDataFrame(merges, "step INT, left_id INT, right_id INT, height DOUBLE, size INT") \
+        .write.mode("overwrite").parquet(f"{out_dir}/merges")
+    rows = [(g, k, cut_labels(history, len(used), k)[pos[g]]) for g in used for k in range(2, 6)]
+    lab = spark.createDataFrame(rows, "g INT, k INT, cluster INT")
+    return grp.join(F.broadcast(lab), "g").select("movie_rank", "k", "cluster")

@@ -103,3 +103,30 @@ SQL_CASES = [
 def test_matches_sql(spark, sf001, name, job, sql, key):
     from conftest import assert_frames_match
     assert_frames_match(job(spark, sf001), sql, sf001, key)
+
+
+def test_complete_linkage_pieces_brute_force(spark):
+    from marketlens.operators.clustering import cluster_max_distances, complete_linkage_merges, cut_labels
+    rng = np.random.default_rng(11)
+    x = rng.normal(size=(30, 2))
+    g = rng.integers(0, 6, size=30)
+    df = spark.createDataFrame([(i, int(c), float(a), float(b)) for i, (c, (a, b)) in enumerate(zip(g, x))],
+                               "id BIGINT, g INT, f1 DOUBLE, f2 DOUBLE")
+    got = {(r["cluster_a"], r["cluster_b"]): r["d"] for r in
+           cluster_max_distances(df, "id", "g", ["f1", "f2"], block_rows=8).collect()}
+    d = np.sqrt(((x[:, None] - x[None]) ** 2).sum(-1))
+    for (a, b), v in got.items():
+        assert abs(v - d[np.ix_(g == a, g == b)].max()) < 1e-12
+    # singleton start groups: compare with a naive complete-linkage agglomeration
+    merges, history = complete_linkage_merges(d, np.ones(30))
+    clusters = [[i] for i in range(30)]
+    for step, _, _, h, size in merges:
+        best = min(((d[np.ix_(p, q)].max(), i, j) for i, p in enumerate(clusters)
+                    for j, q in enumerate(clusters) if i < j))
+        assert abs(best[0] - h) < 1e-12
+        _, i, j = best
+        clusters[i] = clusters[i] + clusters[j]
+        del clusters[j]
+        assert len(clusters[i]) == size
+    labels = cut_labels(history, 30, 3)
+    assert len(set(labels.values())) == 3

@@ -56,7 +56,7 @@ def _logistic(d, f, label, c: float = 1.0):
 
 
 def cross_val_f1(fit, train: DataFrame, features, label, id_col, folds: int = 5) -> float:
-    f = sp.stratified_folds(train, label, id_col, folds)
+    f = materialize(sp.stratified_folds(train, label, id_col, folds))
     scores = []
     for k in range(1, folds + 1):
         m = fit(f.where(F.col("fold") != k).drop("fold"), features)
@@ -65,32 +65,53 @@ def cross_val_f1(fit, train: DataFrame, features, label, id_col, folds: int = 5)
 
 
 def leaderboard(train: DataFrame, test: DataFrame, features: list[str], label: str, id_col: str,
-                fams: dict, parallel: int = 4):
-    """CV F1 and test metrics per family; the single highest CV F1 is chosen (missing scores last)."""
-    train, test = materialize(train), materialize(test)
+                fams: dict, folds: int = 5, parallel: int = 12):
+    """CV F1 and test metrics per family; the single highest CV F1 is chosen (missing scores last).
 
-    def run(item):
-        name, fit = item
+    Every (family, fold) fit and every final refit is submitted as its own
+    Spark job from a thread pool, so the many small fits overlap on the cluster.
+    """
+    train = materialize(train)
+    test = materialize(test)
+    f = materialize(sp.stratified_folds(train, label, id_col, folds))
+
+    def run(task):
+        name, k = task
+        fit = fams[name]
+        if k == 0:
+            model = fit(train, features)
+            scored = model.transform(test)
+            m = mt.binary_metrics(scored, label).first()
+            auc = mt.roc_auc(scored, label).first()["auc"]
+            return name, k, (m, auc, model)
         try:
-            cv = cross_val_f1(fit, train, features, label, id_col)
+            model = fit(f.where(F.col("fold") != k).drop("fold"), features)
+            sc = model.transform(f.where(F.col("fold") == k).drop("fold"))
+            return name, k, mt.binary_metrics(sc, label).first()["f1"]
         except Exception:
-            cv = None
-        model = fit(train, features)
-        scored = model.transform(test)
-        m = mt.binary_metrics(scored, label).first()
-        auc = mt.roc_auc(scored, label).first()["auc"]
-        return name, cv, m, auc, model
+            return name, k, None
 
+    tasks = [(n, k) for n in fams for k in range(folds + 1)]
     with ThreadPoolExecutor(parallel) as pool:
-        res = list(pool.map(run, fams.items()))
-    order = sorted(res, key=lambda r: (r[1] is None, -(r[1] or 0.0), r[0]))
-    chosen = order[0][0]
-    rows = [(n, cv, float(m["accuracy"]), float(m["precision"]), float(m["recall"]), float(m["f1"]),
-             None if auc is None else float(auc), n == chosen) for n, cv, m, auc, _ in res]
+        done = list(pool.map(run, tasks))
+    cv, final = {}, {}
+    for name, k, v in done:
+        if k == 0:
+            final[name] = v
+        else:
+            cv.setdefault(name, []).append(v)
+    cv_f1 = {n: (None if any(x is None for x in v) else float(np.mean(v))) for n, v in cv.items()}
+    order = sorted(fams, key=lambda n: (cv_f1[n] is None, -(cv_f1[n] or 0.0), n))
+    chosen = order[0]
+    rows = []
+    for n in fams:
+        m, auc, _ = final[n]
+        rows.append((n, cv_f1[n], float(m["accuracy"]), float(m["precision"]), float(m["recall"]), float(m["f1"]),
+                     None if auc is None else float(auc), n == chosen))
     board = train.sparkSession.createDataFrame(
         rows, "family STRING, cv_f1 DOUBLE, accuracy DOUBLE, precision DOUBLE, recall DOUBLE, f1 DOUBLE, "
               "roc_auc DOUBLE, chosen BOOLEAN")
-    return board, {n: model for n, _, _, _, model in res}[chosen]
+    return board, final[chosen][2]
 
 
 def model_leaderboard(spark, sf_dir):

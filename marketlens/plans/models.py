@@ -68,43 +68,53 @@ def leaderboard(train: DataFrame, test: DataFrame, features: list[str], label: s
                 fams: dict, folds: int = 5, parallel: int = 12):
     """CV F1 and test metrics per family; the single highest CV F1 is chosen (missing scores last).
 
-    Every (family, fold) fit and every final refit is submitted as its own
-    Spark job from a thread pool, so the many small fits overlap on the cluster.
+    ``fams`` maps a family to a fit function, or to a list of (setting, fit)
+    pairs that are tuned: each setting gets its own stratified CV F1 and the
+    best one is refitted on all training rows. Every (family, setting, fold)
+    fit is submitted as its own Spark job from a thread pool, so the many
+    small fits overlap on the cluster.
     """
+    grids = {n: (v if isinstance(v, list) else [("default", v)]) for n, v in fams.items()}
     train = materialize(train)
     test = materialize(test)
     f = materialize(sp.stratified_folds(train, label, id_col, folds))
 
-    def run(task):
-        name, k = task
-        fit = fams[name]
-        if k == 0:
-            model = fit(train, features)
-            scored = model.transform(test)
-            m = mt.binary_metrics(scored, label).first()
-            auc = mt.roc_auc(scored, label).first()["auc"]
-            return name, k, (m, auc, model)
+    def cv_task(task):
+        name, i, k = task
         try:
-            model = fit(f.where(F.col("fold") != k).drop("fold"), features)
+            model = grids[name][i][1](f.where(F.col("fold") != k).drop("fold"), features)
             sc = model.transform(f.where(F.col("fold") == k).drop("fold"))
-            return name, k, mt.binary_metrics(sc, label).first()["f1"]
+            return name, i, mt.binary_metrics(sc, label).first()["f1"]
         except Exception:
-            return name, k, None
+            return name, i, None
 
-    tasks = [(n, k) for n in fams for k in range(folds + 1)]
+    tasks = [(n, i, k) for n, g in grids.items() for i in range(len(g)) for k in range(1, folds + 1)]
     with ThreadPoolExecutor(parallel) as pool:
-        done = list(pool.map(run, tasks))
-    cv, final = {}, {}
-    for name, k, v in done:
-        if k == 0:
-            final[name] = v
-        else:
-            cv.setdefault(name, []).append(v)
-    cv_f1 = {n: (None if any(x is None for x in v) else float(np.mean(v))) for n, v in cv.items()}
-    order = sorted(fams, key=lambda n: (cv_f1[n] is None, -(cv_f1[n] or 0.0), n))
+        done = list(pool.map(cv_task, tasks))
+    scores: dict = {}
+    for name, i, v in done:
+        scores.setdefault((name, i), []).append(v)
+    cv = {key: (None if any(x is None for x in v) else float(np.mean(v))) for key, v in scores.items()}
+    best = {}
+    for n, g in grids.items():
+        ok = [(cv[(n, i)], -i) for i in range(len(g)) if cv[(n, i)] is not None]
+        best[n] = -max(ok)[1] if ok else 0
+
+    def refit(name):
+        i = best[name]
+        model = grids[name][i][1](train, features)
+        scored = model.transform(test)
+        m = mt.binary_metrics(scored, label).first()
+        auc = mt.roc_auc(scored, label).first()["auc"]
+        return name, m, auc, model
+
+    with ThreadPoolExecutor(parallel) as pool:
+        final = {n: (m, auc, model) for n, m, auc, model in pool.map(refit, list(grids))}
+    cv_f1 = {n: cv[(n, best[n])] for n in grids}
+    order = sorted(grids, key=lambda n: (cv_f1[n] is None, -(cv_f1[n] or 0.0), n))
     chosen = order[0]
     rows = []
-    for n in fams:
+    for n in grids:
         m, auc, _ = final[n]
         rows.append((n, cv_f1[n], float(m["accuracy"]), float(m["precision"]), float(m["recall"]), float(m["f1"]),
                      None if auc is None else float(auc), n == chosen))
@@ -114,6 +124,19 @@ def leaderboard(train: DataFrame, test: DataFrame, features: list[str], label: s
     return board, final[chosen][2]
 
 
+def tuned_families(label: str = "chd", n_features: int = 9) -> dict:
+    """Families with their tuning grids: tree complexity, forest features per split and neighbours;
+    boosting, the SVM and the closed-form models keep one setting each."""
+    fams = families(label)
+    max_feats = sorted({min(n_features, v) for v in (5, 10, 20, 30, 40, 50)})
+    fams["tree"] = [(f"ccp_alpha={a}", (lambda a: lambda d, f: tr.fit_pruned_tree(d, f, label, 5, a))(a))
+                    for a in (1.0, 0.1, 0.01, 0.001, 0.0001)]
+    fams["forest"] = [(f"max_features={m}", (lambda m: lambda d, f: tr.fit_forest(d, f, label, 100, per_split=m))(m))
+                      for m in max_feats] + [("max_features=sqrt", lambda d, f: tr.fit_forest(d, f, label, 100))]
+    fams["knn"] = [(f"k={k}", (lambda k: lambda d, f: KnnModel(d, f, label, k))(k)) for k in (3, 5, 7, 9)]
+    return fams
+
+
 def model_leaderboard(spark, sf_dir):
     train, test = cp._split_rows(spark, sf_dir)
     return leaderboard(train, test, cp.FEATURES, "chd", "patient_id", families())[0]
@@ -155,7 +178,7 @@ def heart_model_selection(spark: SparkSession, sf_dir: str, out_dir: str | None
         out_dir = os.path.join(checkpoint_base(spark), "marketlens", "tables", "heart_model_selection")
     train, test, feats, bad = _heart_prepared(spark, sf_dir)
     bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    board, model = leaderboard(train, test, feats, "chd", "patient_id", families())
+    board, model = leaderboard(train, test, feats, "chd", "patient_id", tuned_families("chd", len(feats)))
     scored = model.transform(test)
     mt.classification_report(scored, "chd").write.mode("overwrite").parquet(f"{out_dir}/classification_report")
     mt.confusion_matrix(scored, "chd").write.mode("overwrite").parquet(f"{out_dir}/confusion_matrix")

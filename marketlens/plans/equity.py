@@ -607,3 +607,48 @@ u AS (SELECT r.asset_id, f.n, """ + norm_cdf_sql("(r.log_return - f.mu) / f.sd")
 d AS (SELECT asset_id, max(n) AS n, max(greatest(i / n - f, f - (i - 1) / n)) AS d FROM u GROUP BY 1)
 SELECT asset_id, n, d, """ + _kolmogorov_sql("n", "d") + """ AS p_value,
        """ + _kolmogorov_sql("n", "d") + """ < 0.05 AS reject FROM d"""
+
+
+def _shock_quantile_sql(alpha: str) -> str:
+    return ("(SELECT " + hazen_sql("zs", "n", alpha) + " FROM (SELECT list_sort(list(z)) AS zs, count(*) AS n "
+            "FROM yield_shocks))")
+
+
+SCENARIO_VAR_ROLLING_SQL = "WITH " + CLEAN_CLOSES_CTE + PORTFOLIO_WINDOWS_CTE + """,
+q AS (SELECT confidence, """ + _shock_quantile_sql("(1.0 - confidence)") + """ AS qz FROM levels)
+SELECT forecast_date, confidence, -(mu + sd * qz) AS var FROM full_wins, q"""
+
+PIT_UNIFORMITY_SQL = "WITH " + CLEAN_CLOSES_CTE + """,
+fit AS (SELECT asset_id, count(*) AS n, avg(log_return) AS mu, stddev_samp(log_return) AS sd FROM rets GROUP BY 1),
+u AS (SELECT r.asset_id, f.n, """ + norm_cdf_sql("(r.log_return - f.mu) / f.sd") + """ AS u
+      FROM rets r JOIN fit f USING (asset_id) WHERE f.n >= 2 AND f.sd > 0),
+pit_ranked AS (SELECT *, row_number() OVER (PARTITION BY asset_id ORDER BY u) AS i,
+                          CAST(least(floor(u * 10), 9) AS INTEGER) AS b FROM u),
+g AS (SELECT asset_id, max(n) AS n, max(greatest(i / n - u, u - (i - 1) / n)) AS d,
+             [""" + ", ".join(f"count_if(b = {k})" for k in range(10)) + """] AS bins
+      FROM pit_ranked GROUP BY 1)
+SELECT asset_id, n, d, """ + _kolmogorov_sql("n", "d") + """ AS p_value, bins AS bin_counts FROM g"""
+
+EQUITY_CLOSES_MERGE_SQL = """
+WITH dated AS (
+  SELECT asset_id, adj_close, loaded_at,
+         try(make_date(try_cast(trim(year) AS INTEGER), try_cast(trim(month) AS INTEGER),
+                       try_cast(trim(day) AS INTEGER))) AS trade_date
+  FROM equity_closes),
+ranked AS (
+  SELECT *, loaded_at < TIMESTAMPTZ '2024-01-01 00:00:00+00' AS early,
+         row_number() OVER (PARTITION BY asset_id, trade_date, loaded_at < TIMESTAMPTZ '2024-01-01 00:00:00+00'
+                            ORDER BY loaded_at DESC, adj_close IS NULL, adj_close DESC) AS rn
+  FROM dated WHERE trade_date IS NOT NULL),
+t AS (SELECT asset_id, trade_date, adj_close AS t_close, loaded_at AS t_loaded FROM ranked
+      WHERE early AND rn = 1 AND adj_close IS NOT NULL),
+b AS (SELECT asset_id, trade_date, adj_close AS b_close, loaded_at AS b_loaded FROM ranked WHERE NOT early AND rn = 1),
+j AS (SELECT * FROM t FULL OUTER JOIN b USING (asset_id, trade_date)),
+a AS (SELECT *, b_loaded IS NOT NULL AND (t_loaded IS NULL OR b_loaded > t_loaded) AS newer FROM j)
+SELECT asset_id, trade_date,
+       CASE WHEN newer THEN b_close ELSE t_close END AS adj_close,
+       CASE WHEN newer AND b_close IS NOT NULL THEN b_loaded WHEN newer THEN NULL ELSE t_loaded END AS loaded_at,
+       CASE WHEN NOT newer THEN (CASE WHEN t_loaded IS NOT NULL THEN 'kept' ELSE 'ignored' END)
+            WHEN b_close IS NULL THEN (CASE WHEN t_loaded IS NOT NULL THEN 'deleted' ELSE 'ignored' END)
+            WHEN t_loaded IS NOT NULL THEN 'updated' ELSE 'inserted' END AS action
+FROM a"""

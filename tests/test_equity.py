@@ -31,6 +31,9 @@ CASES = [
     ("left_tail_histogram", eq.left_tail_histogram, eq.LEFT_TAIL_HISTOGRAM_SQL, ["asset_id", "bin"]),
     ("autocorrelation", eq.return_autocorrelation, eq.RETURN_AUTOCORRELATION_SQL, ["asset_id", "series", "lag"]),
     ("ks_normal", eq.ks_normal_test, eq.KS_NORMAL_TEST_SQL, ["asset_id"]),
+    ("scenario_var", eq.scenario_var_rolling, eq.SCENARIO_VAR_ROLLING_SQL, ["forecast_date", "confidence"]),
+    ("pit_uniformity", eq.pit_uniformity, eq.PIT_UNIFORMITY_SQL, ["asset_id"]),
+    ("closes_merge", eq.equity_closes_merge, eq.EQUITY_CLOSES_MERGE_SQL, ["asset_id", "trade_date"]),
 ]
 
 

@@ -100,3 +100,63 @@ def bond_risk_report(spark: SparkSession, sf_dir: str, out_dir: str | None = Non
     report = materialize(report)
     report.write.mode("overwrite").option("header", True).csv(out_dir)
     return report
+
+
+# ---- checking SQL over the raw tables (DuckDB dialect) -----------------------------
+
+
+def _price_sql(y: str, days: str) -> str:
+    """Full price as an explicit sum over the remaining cash flows."""
+    tau = f"(({days}) / 360.0)"
+    return (f"(list_sum(list_transform(list_filter(range(1, maturity_years + 1), lambda t: t > {tau}), "
+            f"lambda t: face * coupon_rate / pow(1 + ({y}), t - {tau}))) + face / pow(1 + ({y}), maturity_years - {tau}))")
+
+
+YIELDS_CTE = """
+RECURSIVE bis AS (
+  SELECT bond_id, 0 AS it, 0.0::DOUBLE AS a, 1.0::DOUBLE AS b FROM bond_book
+  UNION ALL
+  SELECT s.bond_id, s.it + 1,
+         CASE WHEN """ + _price_sql("(s.a + s.b) / 2", "0").replace("face", "k.face").replace(
+            "coupon_rate", "k.coupon_rate").replace("maturity_years", "k.maturity_years") + """ > k.price
+              THEN (s.a + s.b) / 2 ELSE s.a END,
+         CASE WHEN """ + _price_sql("(s.a + s.b) / 2", "0").replace("face", "k.face").replace(
+            "coupon_rate", "k.coupon_rate").replace("maturity_years", "k.maturity_years") + """ > k.price
+              THEN s.b ELSE (s.a + s.b) / 2 END
+  FROM bis s JOIN bond_book k USING (bond_id) WHERE s.it < 60),
+ylds AS (
+  SELECT k.*, CASE WHEN k.price IS NOT NULL AND k.price <= """ + _price_sql("0.0", "0") + """
+                    AND k.price >= """ + _price_sql("1.0", "0") + """ THEN (s.a + s.b) / 2 END AS yield
+  FROM bond_book k JOIN bis s ON s.bond_id = k.bond_id AND s.it = 60)
+"""
+
+BOND_YIELD_SQL = "WITH " + YIELDS_CTE + "SELECT bond_id, yield FROM ylds"
+
+BOND_PRICE_AT_HORIZON_SQL = "WITH " + YIELDS_CTE + """,
+g AS (SELECT *, unnest([0, 1, 10, 20, 30, 40, 50, 60, 70, 80, 90]) AS horizon_days FROM ylds WHERE yield IS NOT NULL),
+h AS (SELECT *, unnest([-0.01, 0.0, 0.01]::DOUBLE[]) AS shift FROM g)
+SELECT bond_id, CAST(horizon_days AS INTEGER) AS horizon_days, shift, """ + _price_sql("yield + shift", "horizon_days") + """ AS price
+FROM h"""
+
+SENS_CTE = """,
+sens AS (
+  SELECT *,
+         list_sum(list_transform(range(1, maturity_years + 1), lambda t: t * (face * coupon_rate + CASE WHEN t = maturity_years THEN face ELSE 0 END)
+                                 / pow(1 + yield, t))) / price AS macaulay,
+         list_sum(list_transform(range(1, maturity_years + 1), lambda t: t * (t + 1) * (face * coupon_rate + CASE WHEN t = maturity_years THEN face ELSE 0 END)
+                                 / pow(1 + yield, t + 2))) / price AS convexity
+  FROM ylds WHERE yield IS NOT NULL)
+"""
+
+BOND_DURATION_CONVEXITY_SQL = "WITH " + YIELDS_CTE + SENS_CTE + """
+SELECT bond_id, yield, macaulay, macaulay / (1 + yield) AS modified, convexity,
+       -price * macaulay / (1 + yield) AS delta, price * convexity AS gamma FROM sens"""
+
+BOND_VAR_HORIZONS_SQL = "WITH " + YIELDS_CTE + SENS_CTE + """,
+g AS (SELECT *, unnest([1, 10, 20, 30, 40, 50, 60, 70, 80, 90]) AS horizon_days FROM sens),
+v AS (SELECT *, 2.326 * daily_yield_sd * sqrt(horizon_days) AS dy FROM g),
+w AS (SELECT bond_id, horizon_days, price - """ + _price_sql("yield + dy", "horizon_days") + """ AS exact,
+             price * macaulay / (1 + yield) * dy AS delta_var,
+             price * macaulay / (1 + yield) * dy - 0.5 * price * convexity * dy * dy AS dgamma_var FROM v)
+SELECT bond_id, CAST(horizon_days AS INTEGER) AS horizon_days, exact, delta_var, dgamma_var,
+       delta_var > exact AND exact > dgamma_var AS ordered FROM w"""

@@ -98,3 +98,17 @@ def test_risk_report_written_with_header(spark, sf0001, tmp_path):
     rep = bp.bond_risk_report(spark, sf0001, out)
     back = spark.read.option("header", True).option("inferSchema", True).csv(out)
     assert back.count() == rep.count() and "scenario_es" in back.columns
+
+
+SQL_CASES = [
+    ("bond_yield", bp.bond_yield, bp.BOND_YIELD_SQL, ["bond_id"]),
+    ("price_at_horizon", bp.bond_price_at_horizon, bp.BOND_PRICE_AT_HORIZON_SQL, ["bond_id", "horizon_days", "shift"]),
+    ("duration_convexity", bp.bond_duration_convexity, bp.BOND_DURATION_CONVEXITY_SQL, ["bond_id"]),
+    ("var_horizons", bp.bond_var_horizons, bp.BOND_VAR_HORIZONS_SQL, ["bond_id", "horizon_days"]),
+]
+
+
+@pytest.mark.parametrize("name,job,sql,key", SQL_CASES, ids=[c[0] for c in SQL_CASES])
+def test_matches_sql(spark, sf001, name, job, sql, key):
+    from conftest import assert_frames_match
+    assert_frames_match(job(spark, sf001), sql, sf001, key)

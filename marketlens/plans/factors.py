@@ -224,3 +224,79 @@ SELECT w.stock_id, strptime(CAST(w.week_end AS VARCHAR), '%Y%m%d')::DATE AS week
        f.mkt_rf, f.smb, f.hml
 FROM weekly_returns w LEFT JOIN stock_names n USING (stock_id) LEFT JOIN ff_factors f USING (week_end)
 WHERE w.live IN (0, 1)"""
+
+
+def _det3_sql(a: list[str]) -> str:
+    return (f"({a[0]} * ({a[4]} * {a[8]} - {a[5]} * {a[7]}) - {a[1]} * ({a[3]} * {a[8]} - {a[5]} * {a[6]})"
+            f" + {a[2]} * ({a[3]} * {a[7]} - {a[4]} * {a[6]}))")
+
+
+_S = ["c11", "c12", "c13", "c12", "c22", "c23", "c13", "c23", "c33"]
+_V = ["c1y", "c2y", "c3y"]
+
+
+def _replace_column(m: list[str], j: int) -> list[str]:
+    out = list(m)
+    for i in range(3):
+        out[3 * i + j] = _V[i]
+    return out
+
+
+RESIDUALS_CTE = CLEAN_PANEL_CTE + """,
+rk AS (SELECT week_date, stock_id, count(*) OVER (PARTITION BY week_date) AS n,
+              row_number() OVER (PARTITION BY week_date ORDER BY momentum DESC, stock_id) AS rw,
+              row_number() OVER (PARTITION BY week_date ORDER BY momentum ASC, stock_id) AS rl
+       FROM mom WHERE momentum IS NOT NULL),
+members AS (SELECT week_date, 'winner' AS leg, stock_id FROM rk WHERE n >= 10 AND rw <= greatest(floor(n * 0.1), 1)
+            UNION ALL
+            SELECT week_date, 'loser' AS leg, stock_id FROM rk WHERE n >= 10 AND rl <= greatest(floor(n * 0.1), 1)),
+widx AS (SELECT week_date, row_number() OVER (ORDER BY week_date) AS wi FROM (SELECT DISTINCT week_date FROM panel)),
+fx AS (SELECT strptime(CAST(week_end AS VARCHAR), '%Y%m%d')::DATE AS week_date, mkt_rf, smb, hml FROM ff_factors),
+obs AS (
+  SELECT m.week_date, m.leg, m.stock_id, b.week_date AS window_week, c.ret_clean AS y,
+         f.mkt_rf AS x1, f.smb AS x2, f.hml AS x3
+  FROM members m JOIN widx a ON a.week_date = m.week_date
+  JOIN widx b ON b.wi BETWEEN a.wi - 52 AND a.wi - 1
+  JOIN clean c ON c.stock_id = m.stock_id AND c.week_date = b.week_date
+  JOIN fx f ON f.week_date = b.week_date
+  WHERE c.ret_clean IS NOT NULL),
+sums AS (
+  SELECT week_date, leg, count(*) AS n, avg(y) AS my, avg(x1) AS m1, avg(x2) AS m2, avg(x3) AS m3,
+         covar_pop(x1, x1) AS c11, covar_pop(x1, x2) AS c12, covar_pop(x1, x3) AS c13,
+         covar_pop(x2, x2) AS c22, covar_pop(x2, x3) AS c23, covar_pop(x3, x3) AS c33,
+         covar_pop(x1, y) AS c1y, covar_pop(x2, y) AS c2y, covar_pop(x3, y) AS c3y
+  FROM obs GROUP BY week_date, leg),
+coef AS (
+  SELECT week_date, leg, my, m1, m2, m3,
+         """ + _det3_sql(_replace_column(_S, 0)) + " / " + _det3_sql(_S) + """ AS b1,
+         """ + _det3_sql(_replace_column(_S, 1)) + " / " + _det3_sql(_S) + """ AS b2,
+         """ + _det3_sql(_replace_column(_S, 2)) + " / " + _det3_sql(_S) + """ AS b3
+  FROM sums
+  WHERE n >= 4 AND c11 * c22 * c33 > 0 AND abs(""" + _det3_sql(_S) + """) > 1e-12 * c11 * c22 * c33),
+resid AS (
+  SELECT o.week_date, o.leg, o.stock_id, o.window_week,
+         o.y - ((k.my - k.b1 * k.m1 - k.b2 * k.m2 - k.b3 * k.m3) + k.b1 * o.x1 + k.b2 * o.x2 + k.b3 * o.x3) AS residual
+  FROM obs o JOIN coef k USING (week_date, leg)),
+pairs AS (
+  SELECT a.week_date, a.leg, a.stock_id AS s1, b.stock_id AS s2, count(*) AS nc,
+         stddev_samp(a.residual) AS sa, stddev_samp(b.residual) AS sb, corr(a.residual, b.residual) AS rho
+  FROM resid a JOIN resid b ON a.week_date = b.week_date AND a.leg = b.leg AND a.window_week = b.window_week
+                            AND a.stock_id < b.stock_id
+  GROUP BY ALL),
+legcorr AS (
+  SELECT r.week_date, r.leg, count(DISTINCT r.stock_id) AS n_members,
+         (SELECT avg(p.rho) FROM pairs p WHERE p.week_date = r.week_date AND p.leg = r.leg
+            AND p.nc >= 2 AND p.sa > 0 AND p.sb > 0) AS mean_corr
+  FROM resid r GROUP BY r.week_date, r.leg)
+"""
+
+POOLED_FACTOR_RESIDUALS_SQL = "WITH " + RESIDUALS_CTE + "SELECT week_date, leg, stock_id, window_week, residual FROM resid"
+
+MEAN_PAIRWISE_CORRELATION_SQL = "WITH " + RESIDUALS_CTE + "SELECT week_date, leg, n_members, mean_corr FROM legcorr"
+
+COMOMENTUM_SERIES_SQL = "WITH " + RESIDUALS_CTE + """,
+legs AS (SELECT week_date, max(CASE WHEN leg = 'winner' THEN mean_corr END) AS winners,
+                max(CASE WHEN leg = 'loser' THEN mean_corr END) AS losers FROM legcorr GROUP BY week_date)
+SELECT w.week_date, l.winners, l.losers,
+       CASE WHEN l.winners IS NOT NULL AND l.losers IS NOT NULL THEN (l.winners + l.losers) / 2 END AS comom
+FROM widx w LEFT JOIN legs l USING (week_date) WHERE w.wi > 52"""

@@ -17,6 +17,10 @@ CASES = [
     ("fama_macbeth", fp.momentum_fama_macbeth, fp.MOMENTUM_FAMA_MACBETH_SQL, ["week_date"]),
     ("cumulative_premium", fp.cumulative_premium, fp.CUMULATIVE_PREMIUM_SQL, ["week_date"]),
     ("annualised_stats", fp.annualised_stats, fp.ANNUALISED_STATS_SQL, ["stock_id"]),
+    ("pooled_residuals", fp.pooled_factor_residuals, fp.POOLED_FACTOR_RESIDUALS_SQL,
+     ["week_date", "leg", "stock_id", "window_week"]),
+    ("pairwise_correlation", fp.mean_pairwise_correlation, fp.MEAN_PAIRWISE_CORRELATION_SQL, ["week_date", "leg"]),
+    ("comomentum", fp.comomentum_series, fp.COMOMENTUM_SERIES_SQL, ["week_date"]),
 ]
 
 

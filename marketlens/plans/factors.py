@@ -300,3 +300,30 @@ legs AS (SELECT week_date, max(CASE WHEN leg = 'winner' THEN mean_corr END) AS w
 SELECT w.week_date, l.winners, l.losers,
        CASE WHEN l.winners IS NOT NULL AND l.losers IS NOT NULL THEN (l.winners + l.losers) / 2 END AS comom
 FROM widx w LEFT JOIN legs l USING (week_date) WHERE w.wi > 52"""
+
+ADJUSTED_MOMENTUM_PREMIUM_SQL = "WITH " + RESIDUALS_CTE + """,
+legs AS (SELECT week_date, max(CASE WHEN leg = 'winner' THEN mean_corr END) AS winners,
+                max(CASE WHEN leg = 'loser' THEN mean_corr END) AS losers FROM legcorr GROUP BY week_date),
+cm AS (SELECT w.week_date, CASE WHEN l.winners IS NOT NULL AND l.losers IS NOT NULL
+                                THEN (l.winners + l.losers) / 2 END AS comom
+       FROM widx w LEFT JOIN legs l USING (week_date) WHERE w.wi > 52),
+common AS (SELECT week_date, comom, lag(comom, 1) OVER w AS c1, lag(comom, 2) OVER w AS c2, lag(comom, 3) OVER w AS c3
+           FROM cm WHERE comom IS NOT NULL WINDOW w AS (ORDER BY week_date)),
+sm AS (SELECT m.stock_id, m.week_date, m.live, m.ret_clean, m.momentum,
+              lag(m.momentum, 1) OVER s AS k1, lag(m.momentum, 2) OVER s AS k2, lag(m.momentum, 3) OVER s AS k3
+       FROM mom m SEMI JOIN common c USING (week_date) WINDOW s AS (PARTITION BY m.stock_id ORDER BY m.week_date)),
+adj AS (SELECT sm.stock_id, sm.week_date, sm.live, sm.ret_clean,
+               sign(1 - c.comom) * pow(abs(1 - c.comom), 0.5) * sm.momentum
+               + sign(c.comom - c.c1) * pow(abs(c.comom - c.c1), 1.0) * sm.k1
+               + sign(c.comom - c.c2) * pow(abs(c.comom - c.c2), 1.5) * sm.k2
+               + sign(c.comom - c.c3) * pow(abs(c.comom - c.c3), 2.0) * sm.k3 AS adjusted
+        FROM sm JOIN common c USING (week_date)),
+za AS (SELECT *, CASE WHEN count(adjusted) OVER (PARTITION BY week_date) >= 2
+                       AND stddev_samp(adjusted) OVER (PARTITION BY week_date) > 0
+                      THEN (adjusted - avg(adjusted) OVER (PARTITION BY week_date))
+                           / stddev_samp(adjusted) OVER (PARTITION BY week_date) END AS z
+       FROM adj),
+fa AS (SELECT week_date, ret_clean, live, lag(z) OVER (PARTITION BY stock_id ORDER BY week_date) AS zl FROM za)
+SELECT week_date, count(*) AS n_stocks, regr_slope(ret_clean, zl) AS slope, regr_intercept(ret_clean, zl) AS intercept
+FROM fa WHERE live = 1 AND ret_clean IS NOT NULL AND zl IS NOT NULL
+GROUP BY week_date HAVING count(*) >= 2 AND var_pop(zl) > 0"""

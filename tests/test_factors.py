@@ -21,6 +21,7 @@ CASES = [
      ["week_date", "leg", "stock_id", "window_week"]),
     ("pairwise_correlation", fp.mean_pairwise_correlation, fp.MEAN_PAIRWISE_CORRELATION_SQL, ["week_date", "leg"]),
     ("comomentum", fp.comomentum_series, fp.COMOMENTUM_SERIES_SQL, ["week_date"]),
+    ("adjusted_premium", fp.adjusted_momentum_premium, fp.ADJUSTED_MOMENTUM_PREMIUM_SQL, ["week_date"]),
 ]
 
 

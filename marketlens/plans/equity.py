@@ -652,3 +652,39 @@ SELECT asset_id, trade_date,
             WHEN b_close IS NULL THEN (CASE WHEN t_loaded IS NOT NULL THEN 'deleted' ELSE 'ignored' END)
             WHEN t_loaded IS NOT NULL THEN 'updated' ELSE 'inserted' END AS action
 FROM a"""
+
+AGE_WEIGHTED_WINDOWS_CTE = """,
+aw AS (
+  SELECT trade_date AS forecast_date, r, i,
+         list(struct_pack(r := r, p := i)) OVER (ORDER BY i ROWS BETWEEN 120 PRECEDING AND 1 PRECEDING) AS win
+  FROM ordered),
+aw_sorted AS (
+  SELECT forecast_date, list_sort(list_transform(win, lambda e: struct_pack(r := e.r, w := pow(0.94, (i - 1) - e.p))))
+           AS sw,
+         list_sum(list_transform(win, lambda e: pow(0.94, (i - 1) - e.p))) AS tw
+  FROM aw WHERE i > 120),
+aw_cum AS (
+  SELECT forecast_date, sw,
+         list_transform(range(1, 121), lambda k: list_sum(list_transform(list_slice(sw, 1, k), lambda e: e.w)) / tw) AS cw
+  FROM aw_sorted),
+age_weighted AS (
+  SELECT forecast_date, confidence,
+         -(sw[list_position(list_transform(cw, lambda c: c >= 1.0 - confidence), true)].r) AS var
+  FROM aw_cum, levels)
+"""
+
+AGE_WEIGHTED_VAR_ROLLING_SQL = ("WITH " + CLEAN_CLOSES_CTE + PORTFOLIO_WINDOWS_CTE + AGE_WEIGHTED_WINDOWS_CTE
+                                + "SELECT forecast_date, confidence, var FROM age_weighted")
+
+VAR_FORECAST_PIVOT_SQL = ("WITH " + CLEAN_CLOSES_CTE + PORTFOLIO_WINDOWS_CTE + AGE_WEIGHTED_WINDOWS_CTE + """,
+hist AS (SELECT forecast_date, confidence, """ + _hist_var_sql() + """ AS var FROM full_wins, levels),
+gauss AS (SELECT forecast_date, confidence,
+                 -(mu + sd * CASE confidence WHEN 0.90 THEN """ + repr(norm_ppf_value(1.0 - 0.90)) + """
+                                             WHEN 0.95 THEN """ + repr(norm_ppf_value(1.0 - 0.95)) + """
+                                             ELSE """ + repr(norm_ppf_value(1.0 - 0.99)) + """ END) AS var
+          FROM full_wins, levels),
+q AS (SELECT confidence, """ + _shock_quantile_sql("(1.0 - confidence)") + """ AS qz FROM levels),
+scen AS (SELECT forecast_date, confidence, -(mu + sd * qz) AS var FROM full_wins, q)
+SELECT h.forecast_date, h.confidence, h.var AS historical, g.var AS gaussian, a.var AS age_weighted, s.var AS scenario
+FROM hist h JOIN gauss g USING (forecast_date, confidence) JOIN age_weighted a USING (forecast_date, confidence)
+JOIN scen s USING (forecast_date, confidence)""")

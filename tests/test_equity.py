@@ -34,6 +34,8 @@ CASES = [
     ("scenario_var", eq.scenario_var_rolling, eq.SCENARIO_VAR_ROLLING_SQL, ["forecast_date", "confidence"]),
     ("pit_uniformity", eq.pit_uniformity, eq.PIT_UNIFORMITY_SQL, ["asset_id"]),
     ("closes_merge", eq.equity_closes_merge, eq.EQUITY_CLOSES_MERGE_SQL, ["asset_id", "trade_date"]),
+    ("age_weighted_var", eq.age_weighted_var_rolling, eq.AGE_WEIGHTED_VAR_ROLLING_SQL, ["forecast_date", "confidence"]),
+    ("var_forecast_pivot", eq.var_forecast_pivot, eq.VAR_FORECAST_PIVOT_SQL, ["forecast_date", "confidence"]),
 ]
 
 

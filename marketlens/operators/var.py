@@ -44,13 +44,15 @@ def trailing_calendar_windows(series: DataFrame, order: str, value: str, months:
     """Windows of values dated in [d - months, d) for each date d of a single series.
 
     The series is one row per date (calendar-bounded), so an unpartitioned
-    range frame is fine. Subtracting months clamps to month end.
+    range frame is fine. Subtracting months clamps to month end. Each element
+    keeps its row position, so age weights count observations, newest first.
     """
     frame = (f"OVER (ORDER BY {order} RANGE BETWEEN INTERVAL {int(months)} MONTHS PRECEDING "
              f"AND CURRENT ROW)")
-    w = series.select(
+    numbered = series.withColumn("_pos", F.row_number().over(Window.orderBy(order)))
+    w = numbered.select(
         F.col(order).alias("forecast_date"), F.col(value).alias("r"),
-        F.expr(f"collect_list(struct(datediff({order}, DATE'1970-01-01') AS pos, {value} AS r, {order} AS d)) {frame}").alias("all"))
+        F.expr(f"collect_list(struct(_pos AS pos, {value} AS r, {order} AS d)) {frame}").alias("all"))
     w = w.select("forecast_date", "r",
                  F.expr("transform(filter(all, x -> x.d < forecast_date), x -> struct(x.pos AS pos, x.r AS r))").alias("win"))
     if start:

@@ -688,3 +688,57 @@ scen AS (SELECT forecast_date, confidence, -(mu + sd * qz) AS var FROM full_wins
 SELECT h.forecast_date, h.confidence, h.var AS historical, g.var AS gaussian, a.var AS age_weighted, s.var AS scenario
 FROM hist h JOIN gauss g USING (forecast_date, confidence) JOIN age_weighted a USING (forecast_date, confidence)
 JOIN scen s USING (forecast_date, confidence)""")
+
+
+def _coverage_sql(src: str, keys: str) -> str:
+    """Days, hits, Kupiec and Christoffersen statistics per key over (key, date, h) rows of ``src``."""
+    return """,
+tr AS (SELECT *, lag(h) OVER (PARTITION BY """ + keys + """ ORDER BY forecast_date) AS p FROM """ + src + """),
+agg AS (SELECT """ + keys + """, count(*) AS days, sum(h) AS hits,
+               count_if(p = 0 AND h = 0) AS n00, count_if(p = 0 AND h = 1) AS n01,
+               count_if(p = 1 AND h = 0) AS n10, count_if(p = 1 AND h = 1) AS n11
+        FROM tr GROUP BY ALL),
+lr AS (SELECT *, """ + _kupiec_sql("CAST(days AS DOUBLE)", "CAST(hits AS DOUBLE)", "(1.0 - confidence)") + """ AS lr_uc,
+              CASE WHEN n00 + n01 > 0 AND n10 + n11 > 0 THEN -2.0 * (
+                (CASE WHEN n00 + n10 = 0 THEN 0.0 ELSE (n00 + n10) * ln(1.0 - (n01 + n11) / (n00 + n01 + n10 + n11)) END
+                 + CASE WHEN n01 + n11 = 0 THEN 0.0 ELSE (n01 + n11) * ln((n01 + n11) / (n00 + n01 + n10 + n11)) END)
+                - (CASE WHEN n00 = 0 THEN 0.0 ELSE n00 * ln(1.0 - n01 / (n00 + n01)) END
+                 + CASE WHEN n01 = 0 THEN 0.0 ELSE n01 * ln(n01 / (n00 + n01)) END
+                 + CASE WHEN n10 = 0 THEN 0.0 ELSE n10 * ln(1.0 - n11 / (n10 + n11)) END
+                 + CASE WHEN n11 = 0 THEN 0.0 ELSE n11 * ln(n11 / (n10 + n11)) END)) END AS lr_ind
+       FROM agg)
+"""
+
+
+CALENDAR_VAR_BACKTEST_REPORT_SQL = "WITH " + CLEAN_CLOSES_CTE + """,
+ordered AS (SELECT trade_date, portfolio_return AS r, row_number() OVER (ORDER BY trade_date) AS i FROM port),
+cw AS (SELECT trade_date AS forecast_date, r, i,
+              list(struct_pack(r := r, p := i, d := trade_date)) OVER (ORDER BY trade_date
+                   RANGE BETWEEN INTERVAL 6 MONTHS PRECEDING AND CURRENT ROW) AS allw
+       FROM ordered),
+win AS (SELECT forecast_date, r, i, list_filter(allw, lambda e: e.d < forecast_date) AS w
+        FROM cw WHERE forecast_date >= DATE '2014-07-02'),
+st AS (SELECT forecast_date, r, w, len(w) AS n, list_sort(list_transform(w, lambda e: e.r)) AS xs,
+              list_avg(list_transform(w, lambda e: e.r)) AS mu,
+              CASE WHEN len(w) > 1 THEN list_stddev_samp(list_transform(w, lambda e: e.r)) ELSE 0.0 END AS sd,
+              list_sort(list_transform(w, lambda e: struct_pack(r := e.r, wt := pow(0.94, list_max(list_transform(w, lambda x: x.p)) - e.p)))) AS sw
+       FROM win),
+cum AS (SELECT *, list_transform(range(1, n + 1), lambda k: list_sum(list_transform(list_slice(sw, 1, k), lambda e: e.wt))
+                                                      / list_sum(list_transform(sw, lambda e: e.wt))) AS cwt
+        FROM st),
+levels AS (SELECT unnest([0.90, 0.99]::DOUBLE[]) AS confidence),
+methods AS (SELECT unnest(['historical', 'gaussian', 'age_weighted', 'scenario']) AS method),
+q AS (SELECT confidence, """ + _shock_quantile_sql("(1.0 - confidence)") + """ AS qz FROM levels),
+fc AS (
+  SELECT c.forecast_date, c.r, l.confidence, m.method,
+         CASE WHEN c.n = 0 THEN NULL
+              WHEN m.method = 'historical' THEN -""" + hazen_sql("c.xs", "c.n", "(1.0 - l.confidence)") + """
+              WHEN m.method = 'gaussian' THEN -(c.mu + c.sd * CASE l.confidence WHEN 0.90 THEN """ + repr(
+    norm_ppf_value(1.0 - 0.90)) + """ ELSE """ + repr(norm_ppf_value(1.0 - 0.99)) + """ END)
+              WHEN m.method = 'scenario' THEN -(c.mu + c.sd * q.qz)
+              ELSE -(c.sw[list_position(list_transform(c.cwt, lambda x: x >= 1.0 - l.confidence), true)].r) END AS var
+  FROM cum c, levels l, methods m, q WHERE q.confidence = l.confidence),
+hits AS (SELECT method, confidence, forecast_date, CAST(coalesce(r <= -var, false) AS INTEGER) AS h FROM fc)
+""" + _coverage_sql("hits", "method, confidence") + """
+SELECT method, confidence, days, hits, lr_uc, """ + chi2_sf_sql("lr_uc", 1) + """ AS p_uc, lr_ind,
+       lr_uc + lr_ind AS lr_cc, """ + chi2_sf_sql("lr_uc + lr_ind", 2) + """ AS p_cc FROM lr"""

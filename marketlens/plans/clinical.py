@@ -199,3 +199,14 @@ MINMAX_SCALE_FEATURES_SQL = "WITH p AS " + _PATIENTS + ", m AS (SELECT " + ", ".
     f"CASE WHEN {c} IS NULL THEN NULL WHEN hi_{c} = lo_{c} THEN 0.0 "
     f"ELSE CAST({c} - lo_{c} AS DOUBLE) / (hi_{c} - lo_{c}) END AS {c}"
     for c in NUMERIC) + ", chd FROM p, m"
+
+STRATIFIED_SPLIT_SQL = "WITH p AS " + _PATIENTS + """,
+c AS (SELECT chd, count(*) AS n_c FROM p GROUP BY chd),
+t AS (SELECT sum(n_c) AS n, ceil(CAST(0.3 AS DOUBLE) * sum(n_c)) AS m FROM c),
+q AS (SELECT chd, CAST(n_c AS DOUBLE) * m / n AS raw, floor(CAST(n_c AS DOUBLE) * m / n) AS fl, m FROM c, t),
+o AS (SELECT *, row_number() OVER (ORDER BY raw - fl DESC, chd) AS o, m - sum(fl) OVER () AS rest FROM q),
+quota AS (SELECT chd, fl + CASE WHEN o <= rest THEN 1 ELSE 0 END AS quota FROM o),
+r AS (SELECT patient_id, chd, row_number() OVER (PARTITION BY chd ORDER BY md5('42:' || CAST(patient_id AS VARCHAR)))
+               AS k FROM p)
+SELECT r.patient_id, r.chd, CASE WHEN r.k <= q.quota THEN 'test' ELSE 'train' END AS split
+FROM r JOIN quota q USING (chd)"""

@@ -177,3 +177,14 @@ SELECT feature, CAST(position AS INTEGER) AS position, f,
        CAST(row_number() OVER (ORDER BY f DESC NULLS LAST, position) AS INTEGER) AS rank,
        row_number() OVER (ORDER BY f DESC NULLS LAST, position) <= 10 AS selected
 FROM f"""
+
+BALANCED_SAMPLE_SQL = "WITH p AS " + _PAYMENTS + """,
+r AS (SELECT txn_id, fraud, row_number() OVER (PARTITION BY fraud ORDER BY md5('42:' || CAST(txn_id AS VARCHAR))) AS k
+      FROM p)
+SELECT txn_id, fraud FROM r WHERE k <= 200"""
+
+HOLDOUT_PER_CLASS_SQL = """
+WITH t AS (SELECT DISTINCT ON (txn_id) * FROM pca_card_txns ORDER BY txn_id),
+r AS (SELECT txn_id, class, row_number() OVER (PARTITION BY class ORDER BY md5('42:' || CAST(txn_id AS VARCHAR))) AS k
+      FROM t)
+SELECT txn_id, class, CASE WHEN k <= 50 THEN 'test' ELSE 'candidate' END AS role FROM r"""

@@ -116,6 +116,7 @@ SQL_CASES = [
     ("encode_famhist", cp.encode_famhist, cp.ENCODE_FAMHIST_SQL, ["patient_id"]),
     ("standard_scale", cp.standard_scale_features, cp.STANDARD_SCALE_FEATURES_SQL, ["patient_id"]),
     ("minmax_scale", cp.minmax_scale_features, cp.MINMAX_SCALE_FEATURES_SQL, ["patient_id"]),
+    ("stratified_split", cp.stratified_split, cp.STRATIFIED_SPLIT_SQL, ["patient_id"]),
 ]
 
 

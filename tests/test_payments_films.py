@@ -96,6 +96,8 @@ SQL_CASES = [
     ("log1p", pm.log1p_card_features, pm.LOG1P_CARD_FEATURES_SQL, ["txn_id"]),
     ("select_k_best", pm.select_k_best, pm.SELECT_K_BEST_SQL, ["feature"]),
     ("impute", fm.regression_impute_revenue, fm.REGRESSION_IMPUTE_REVENUE_SQL, ["movie_rank"]),
+    ("balanced_sample", pm.balanced_sample, pm.BALANCED_SAMPLE_SQL, ["txn_id"]),
+    ("holdout_per_class", pm.holdout_per_class, pm.HOLDOUT_PER_CLASS_SQL, ["txn_id"]),
 ]
 
 

@@ -742,3 +742,36 @@ hits AS (SELECT method, confidence, forecast_date, CAST(coalesce(r <= -var, fals
 """ + _coverage_sql("hits", "method, confidence") + """
 SELECT method, confidence, days, hits, lr_uc, """ + chi2_sf_sql("lr_uc", 1) + """ AS p_uc, lr_ind,
        lr_uc + lr_ind AS lr_cc, """ + chi2_sf_sql("lr_uc + lr_ind", 2) + """ AS p_cc FROM lr"""
+
+
+def _surface_levels_sql() -> str:
+    levels = vr.surface_levels()
+    confs = ", ".join(repr(c) for c in levels)
+    zs = ", ".join(repr(norm_ppf_value(1.0 - c)) for c in levels)
+    return (f"SELECT unnest(range(100)) AS level, unnest([{confs}]::DOUBLE[]) AS confidence, "
+            f"unnest([{zs}]::DOUBLE[]) AS z")
+
+
+ROLLING_VAR_SURFACE_SQL = "WITH " + CLEAN_CLOSES_CTE + """,
+ordered AS (SELECT asset_id, trade_date, log_return AS r,
+                   row_number() OVER (PARTITION BY asset_id ORDER BY trade_date) AS i FROM rets),
+aw AS (SELECT asset_id, trade_date AS forecast_date, i,
+              list(struct_pack(r := r, p := i)) OVER (PARTITION BY asset_id ORDER BY i
+                                                      ROWS BETWEEN 120 PRECEDING AND 1 PRECEDING) AS win
+       FROM ordered),
+st AS (SELECT asset_id, forecast_date, 120 AS n, list_sort(list_transform(win, lambda e: e.r)) AS xs,
+              list_avg(list_transform(win, lambda e: e.r)) AS mu, list_stddev_samp(list_transform(win, lambda e: e.r)) AS sd,
+              list_sort(list_transform(win, lambda e: struct_pack(r := e.r, w := pow(0.94, (i - 1) - e.p)))) AS sw,
+              list_sum(list_transform(win, lambda e: pow(0.94, (i - 1) - e.p))) AS tw
+       FROM aw WHERE i > 120),
+cum AS (SELECT *, list_transform(range(1, 121), lambda k: list_sum(list_transform(list_slice(sw, 1, k), lambda e: e.w)) / tw)
+                    AS cw FROM st),
+lv AS (""" + _surface_levels_sql() + """),
+shocks AS (SELECT list_sort(list(z)) AS zs, count(*) AS nz FROM yield_shocks),
+lq AS (SELECT lv.*, """ + hazen_sql("zs", "nz", "(1.0 - confidence)") + """ AS qz FROM lv, shocks)
+SELECT asset_id, forecast_date, 'historical' AS method, CAST(level AS INTEGER) AS level, confidence,
+       -""" + hazen_sql("xs", "n", "(1.0 - confidence)") + """ AS var FROM cum, lq
+UNION ALL SELECT asset_id, forecast_date, 'gaussian', CAST(level AS INTEGER), confidence, -(mu + sd * z) FROM cum, lq
+UNION ALL SELECT asset_id, forecast_date, 'scenario', CAST(level AS INTEGER), confidence, -(mu + sd * qz) FROM cum, lq
+UNION ALL SELECT asset_id, forecast_date, 'age_weighted', CAST(level AS INTEGER), confidence,
+       -(sw[list_position(list_transform(cw, lambda x: x >= 1.0 - confidence), true)].r) FROM cum, lq"""

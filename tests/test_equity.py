@@ -75,3 +75,21 @@ def test_component_var_sums_to_total(spark, sf001):
     total = sum(r["component"] for r in rows)
     assert abs(sum(r["share"] for r in rows) - 1.0) < 1e-9
     assert total > 0
+
+
+def test_var_surface_fingerprints_match_sql(spark, sf0001):
+    """Every surface row enters per-(asset, method, level) count, sum, min and max in both engines."""
+    from conftest import duck
+    got = (eq.rolling_var_surface(spark, sf0001).groupBy("asset_id", "method", "level")
+           .agg(F.count("var").alias("n"), F.sum("var").alias("s"), F.min("var").alias("lo"), F.max("var").alias("hi"))
+           .collect())
+    con = duck(sf0001)
+    want = con.execute("SELECT asset_id, method, level, count(var) AS n, sum(var) AS s, min(var) AS lo, max(var) AS hi "
+                       "FROM (" + eq.ROLLING_VAR_SURFACE_SQL + ") GROUP BY ALL").fetchall()
+    w = {(a, m, lv): (n, s, lo, hi) for a, m, lv, n, s, lo, hi in want}
+    assert len(got) == len(w) == len({(r["asset_id"], r["method"]) for r in got}) * 100
+    for r in got:
+        n, s, lo, hi = w[(r["asset_id"], r["method"], r["level"])]
+        assert r["n"] == n
+        assert abs(r["s"] - s) <= 1e-9 * max(1.0, abs(s))
+        assert abs(r["lo"] - lo) <= 1e-12 and abs(r["hi"] - hi) <= 1e-12

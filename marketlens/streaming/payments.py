@@ -196,3 +196,16 @@ b AS (SELECT DISTINCT ON (txn_id) txn_id, txn_time, merchant_id, fraud FROM card
       WHERE ingested_at >= TIMESTAMPTZ '2026-02-15 00:00:00+00' ORDER BY txn_id)
 SELECT *, 'target' AS source FROM t
 UNION ALL SELECT *, 'batch' AS source FROM b WHERE txn_id NOT IN (SELECT txn_id FROM t)"""
+
+CARD_PAYMENTS_STREAM_INGEST_SQL = """
+SELECT txn_id, card_id, merchant_id, txn_time, ingested_at,
+       CAST(floor(epoch(ingested_at)) AS BIGINT) - CAST(floor(epoch(txn_time)) AS BIGINT) AS lateness_s,
+       distance_from_home IS NULL OR distance_from_last_transaction IS NULL AS incomplete, fraud
+FROM (SELECT DISTINCT ON (txn_id) * FROM card_payments ORDER BY txn_id)"""
+
+MERCHANT_HOURLY_FRAUD_STREAM_SQL = """
+SELECT merchant_id, time_bucket(INTERVAL 1 HOUR, txn_time AT TIME ZONE 'UTC') AS window_start,
+       count(*) AS payments, CAST(sum(fraud) AS BIGINT) AS frauds, CAST(sum(fraud) AS BIGINT) / count(*) AS fraud_share,
+       avg(online_order) AS online_share
+FROM (SELECT DISTINCT ON (txn_id) * FROM card_payments ORDER BY txn_id)
+GROUP BY merchant_id, time_bucket(INTERVAL 1 HOUR, txn_time AT TIME ZONE 'UTC')"""

@@ -47,3 +47,15 @@ def test_upsert_is_idempotent(spark, sf0001):
 def test_upsert_matches_sql(spark, sf001):
     from conftest import assert_frames_match
     assert_frames_match(sp.card_payments_upsert(spark, sf001), sp.CARD_PAYMENTS_UPSERT_SQL, sf001, ["txn_id"])
+
+
+def test_stream_ingest_matches_sql(spark, sf001):
+    from conftest import assert_frames_match
+    assert_frames_match(sp.card_payments_stream_ingest(spark, sf001), sp.CARD_PAYMENTS_STREAM_INGEST_SQL, sf001,
+                        ["txn_id"])
+
+
+def test_hourly_fraud_matches_sql(spark, sf001):
+    from conftest import assert_frames_match
+    assert_frames_match(sp.merchant_hourly_fraud_stream(spark, sf001), sp.MERCHANT_HOURLY_FRAUD_STREAM_SQL, sf001,
+                        ["merchant_id", "window_start"])

@@ -47,3 +47,27 @@ def profile(df: DataFrame, table_name: str) -> DataFrame:
 def table_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     return profile(read_table(spark, sf_dir, "heart_patients"), "heart_patients").unionByName(
         profile(read_table(spark, sf_dir, "movies"), "movies"))
+
+
+# ---- checking SQL over the raw tables (DuckDB dialect) -----------------------------
+
+def _profile_sql(table: str) -> str:
+    from marketlens.sources.tables import SCHEMAS
+
+    parts = []
+    for f in SCHEMAS[table].fields:
+        c = f.name
+        numeric = isinstance(f.dataType, T.NumericType)
+        floating = isinstance(f.dataType, (T.DoubleType, T.FloatType))
+        x = f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END" if floating else c
+        stats = ("avg(x) AS mean, stddev_samp(x) AS sd, CAST(min(x) AS DOUBLE) AS min, CAST(max(x) AS DOUBLE) AS max, "
+                 "CAST(median(x) AS DOUBLE) AS median" if numeric else
+                 "NULL::DOUBLE AS mean, NULL::DOUBLE AS sd, NULL::DOUBLE AS min, NULL::DOUBLE AS max, NULL::DOUBLE AS median")
+        parts.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS n_rows, "
+                     f"count(*) - count(x) AS nulls, count(DISTINCT x) AS distinct_values, {stats}, "
+                     f"(SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) "
+                     f"AS duplicate_rows FROM (SELECT {x} AS x FROM {table})")
+    return " UNION ALL ".join(parts)
+
+
+TABLE_PROFILE_SQL = _profile_sql("heart_patients") + " UNION ALL " + _profile_sql("movies")

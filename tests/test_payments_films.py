@@ -98,6 +98,7 @@ SQL_CASES = [
     ("impute", fm.regression_impute_revenue, fm.REGRESSION_IMPUTE_REVENUE_SQL, ["movie_rank"]),
     ("balanced_sample", pm.balanced_sample, pm.BALANCED_SAMPLE_SQL, ["txn_id"]),
     ("holdout_per_class", pm.holdout_per_class, pm.HOLDOUT_PER_CLASS_SQL, ["txn_id"]),
+    ("table_profile", pr.table_profile, pr.TABLE_PROFILE_SQL, ["table_name", "column_name"]),
 ]
 
 

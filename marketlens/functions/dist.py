@@ -242,3 +242,21 @@ def chi2_sf_sql(x: str, df: int) -> str:
     if df == 1:
         return f"(2.0 * {norm_cdf_sql(f'-sqrt(greatest({x}, 0.0))')})"
     return f"exp(-greatest({x}, 0.0) / 2.0)"
+
+
+def norm_ppf_start_sql(p: str) -> str:
+    """SQL text of the rational starting point of :func:`norm_ppf` (refine with :func:`norm_ppf_step_sql`)."""
+    q_lo = f"sqrt(-2.0 * ln({p}))"
+    lo = f"({_poly_sql(q_lo, _ACK_C)}) / (({_poly_sql(q_lo, _ACK_D)}) * {q_lo} + 1.0)"
+    q_hi = f"sqrt(-2.0 * ln(1.0 - {p}))"
+    hi = f"-({_poly_sql(q_hi, _ACK_C)}) / (({_poly_sql(q_hi, _ACK_D)}) * {q_hi} + 1.0)"
+    r = f"(({p}) - 0.5) * (({p}) - 0.5)"
+    mid = f"({_poly_sql(r, _ACK_A)}) * (({p}) - 0.5) / (({_poly_sql(r, _ACK_B)}) * {r} + 1.0)"
+    return (f"(CASE WHEN {p} <= 0 OR {p} >= 1 THEN NULL WHEN {p} < {_ACK_LOW!r} THEN {lo} "
+            f"WHEN {p} > {1.0 - _ACK_LOW!r} THEN {hi} ELSE {mid} END)")
+
+
+def norm_ppf_step_sql(x: str, p: str) -> str:
+    """SQL text of the Halley refinement used by :func:`norm_ppf`."""
+    u = f"(({norm_cdf_sql(x)} - {p}) * {_SQRT_2PI!r} * exp({x} * {x} / 2.0))"
+    return f"({x} - {u} / (1.0 + {x} * {u} / 2.0))"

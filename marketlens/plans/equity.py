@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.dist import chi2_sf_sql, norm_cdf_sql, norm_ppf_value
+from marketlens.functions.dist import (chi2_sf_sql, norm_cdf_sql, norm_ppf_start_sql, norm_ppf_step_sql,
+                                       norm_ppf_value)
 from marketlens.functions.quantile import hazen_sql
 from marketlens.operators import portfolio as pf
 from marketlens.operators import returns as rt
@@ -775,3 +776,10 @@ UNION ALL SELECT asset_id, forecast_date, 'gaussian', CAST(level AS INTEGER), co
 UNION ALL SELECT asset_id, forecast_date, 'scenario', CAST(level AS INTEGER), confidence, -(mu + sd * qz) FROM cum, lq
 UNION ALL SELECT asset_id, forecast_date, 'age_weighted', CAST(level AS INTEGER), confidence,
        -(sw[list_position(list_transform(cw, lambda x: x >= 1.0 - confidence), true)].r) FROM cum, lq"""
+
+QQ_POINTS_SQL = "WITH " + CLEAN_CLOSES_CTE + """,
+qq AS (SELECT asset_id, row_number() OVER (PARTITION BY asset_id ORDER BY log_return) AS position, log_return AS sample,
+              count(*) OVER (PARTITION BY asset_id) AS n FROM rets),
+pp AS (SELECT *, (position - 0.5) / n AS p FROM qq),
+x0 AS (SELECT *, """ + norm_ppf_start_sql("p") + """ AS x FROM pp)
+SELECT asset_id, position, sample, """ + norm_ppf_step_sql("x", "p") + """ AS theoretical FROM x0"""

@@ -37,6 +37,7 @@ CASES = [
     ("age_weighted_var", eq.age_weighted_var_rolling, eq.AGE_WEIGHTED_VAR_ROLLING_SQL, ["forecast_date", "confidence"]),
     ("var_forecast_pivot", eq.var_forecast_pivot, eq.VAR_FORECAST_PIVOT_SQL, ["forecast_date", "confidence"]),
     ("calendar_report", eq.calendar_var_backtest_report, eq.CALENDAR_VAR_BACKTEST_REPORT_SQL, ["method", "confidence"]),
+    ("qq_points", eq.qq_points, eq.QQ_POINTS_SQL, ["asset_id", "position"]),
 ]
 
 

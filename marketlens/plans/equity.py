@@ -308,6 +308,11 @@ def allocation_weights(spark, sf_dir):
     return rets, split, spark.createDataFrame(rows, "strategy STRING, asset_id BIGINT, weight DOUBLE")
 
 
+def allocation_weight_table(spark, sf_dir):
+    """Weights of every strategy and asset fitted on the in-sample half (the allocation step)."""
+    return allocation_weights(spark, sf_dir)[2]
+
+
 def allocation_backtest(spark, sf_dir):
     rets, split, weights = allocation_weights(spark, sf_dir)
     oos = rets.join(F.broadcast(split.where(F.col("sample") == "out")), "trade_date")
@@ -783,3 +788,5 @@ qq AS (SELECT asset_id, row_number() OVER (PARTITION BY asset_id ORDER BY log_re
 pp AS (SELECT *, (position - 0.5) / n AS p FROM qq),
 x0 AS (SELECT *, """ + norm_ppf_start_sql("p") + """ AS x FROM pp)
 SELECT asset_id, position, sample, """ + norm_ppf_step_sql("x", "p") + """ AS theoretical FROM x0"""
+
+EQUITY_CLOSES_MERGE_AUDIT_SQL = "SELECT action, count(*) AS n_rows FROM (" + EQUITY_CLOSES_MERGE_SQL + ") GROUP BY action"

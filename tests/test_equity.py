@@ -38,6 +38,7 @@ CASES = [
     ("var_forecast_pivot", eq.var_forecast_pivot, eq.VAR_FORECAST_PIVOT_SQL, ["forecast_date", "confidence"]),
     ("calendar_report", eq.calendar_var_backtest_report, eq.CALENDAR_VAR_BACKTEST_REPORT_SQL, ["method", "confidence"]),
     ("qq_points", eq.qq_points, eq.QQ_POINTS_SQL, ["asset_id", "position"]),
+    ("merge_audit", eq.equity_closes_merge_audit, eq.EQUITY_CLOSES_MERGE_AUDIT_SQL, ["action"]),
 ]
 
 

@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def standardize(df: DataFrame, cols: list[str], ref: DataFrame | None = None, keep_const_zero: bool = True
-                ) -> DataFrame:
+def standardize(df: DataFrame, cols: list[str], ref: DataFrame | None = None) -> DataFrame:
     """(x - mean) / population sd per column, moments from ``ref`` (default ``df``); sd 0 gives 0."""
     ref = df if ref is None else ref
     st = ref.agg(*[F.avg(c).alias(f"m_{c}") for c in cols], *[F.stddev_pop(c).alias(f"s_{c}") for c in cols]).first()

@@ -298,7 +298,6 @@ def validation_curve(spark, sf_dir):
     """Train and test accuracy of pruned trees across complexity 0 to 0.2 on the balanced fraud sample."""
     s = _fraud_sample(spark, sf_dir)
     train, test = materialize(s.where("split = 'train'")), materialize(s.where("split = 'test'"))
-    from pyspark.ml.classification import DecisionTreeClassifier
     full = tr.fit_pruned_tree(train, pm.CARD_FEATURES, "fraud", 30, 0.0)
     rows = []
     import copy

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import metrics as mt
 from marketlens.operators import trees as tr
-from marketlens.plans import clinical as cp
 from marketlens.plans import models as md
 from marketlens.plans import payments as pm
 

@@ -790,3 +790,27 @@ x0 AS (SELECT *, """ + norm_ppf_start_sql("p") + """ AS x FROM pp)
 SELECT asset_id, position, sample, """ + norm_ppf_step_sql("x", "p") + """ AS theoretical FROM x0"""
 
 EQUITY_CLOSES_MERGE_AUDIT_SQL = "SELECT action, count(*) AS n_rows FROM (" + EQUITY_CLOSES_MERGE_SQL + ") GROUP BY action"
+
+FILLED_RETURNS_CTE = """,
+cal AS (SELECT DISTINCT trade_date FROM clean),
+kept AS (SELECT asset_id FROM clean WHERE trade_date = (SELECT min(trade_date) FROM cal)),
+grid AS (SELECT k.asset_id, c.trade_date, cl.adj_close
+         FROM kept k CROSS JOIN cal c LEFT JOIN clean cl ON cl.asset_id = k.asset_id AND cl.trade_date = c.trade_date),
+filled AS (SELECT asset_id, trade_date,
+                  last_value(adj_close IGNORE NULLS) OVER (PARTITION BY asset_id ORDER BY trade_date
+                                                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS px
+           FROM grid),
+frets AS (SELECT asset_id, trade_date, px / lag(px) OVER (PARTITION BY asset_id ORDER BY trade_date) - 1.0 AS r
+          FROM filled QUALIFY lag(trade_date) OVER (PARTITION BY asset_id ORDER BY trade_date) IS NOT NULL)
+"""
+
+COMPONENT_VAR_SQL = "WITH " + CLEAN_CLOSES_CTE + FILLED_RETURNS_CTE + """,
+cov AS (SELECT a.asset_id AS i, b.asset_id AS j, covar_samp(a.r, b.r) AS c
+        FROM frets a JOIN frets b USING (trade_date) GROUP BY ALL),
+nn AS (SELECT count(*) AS n FROM kept),
+sw AS (SELECT i AS asset_id, sum(c) / (SELECT n FROM nn) AS swi FROM cov GROUP BY i),
+tot AS (SELECT sqrt(sum(swi) / (SELECT n FROM nn)) AS sp FROM sw)
+SELECT asset_id, 1.0 / (SELECT n FROM nn) AS weight, 1.6448536 * swi / sp AS marginal,
+       1.6448536 * swi / sp / (SELECT n FROM nn) AS component,
+       (1.6448536 * swi / sp / (SELECT n FROM nn)) / (1.6448536 * sp) AS share
+FROM sw, tot"""

@@ -39,6 +39,7 @@ CASES = [
     ("calendar_report", eq.calendar_var_backtest_report, eq.CALENDAR_VAR_BACKTEST_REPORT_SQL, ["method", "confidence"]),
     ("qq_points", eq.qq_points, eq.QQ_POINTS_SQL, ["asset_id", "position"]),
     ("merge_audit", eq.equity_closes_merge_audit, eq.EQUITY_CLOSES_MERGE_AUDIT_SQL, ["action"]),
+    ("component_var", eq.component_var, eq.COMPONENT_VAR_SQL, ["asset_id"]),
 ]
 
 

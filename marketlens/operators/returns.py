@@ -228,19 +228,57 @@ def hazen_quantiles(df: DataFrame, keys: list[str], value: str, probs) -> DataFr
     return out.select(*keys, "p", hazen_from_sorted(F.col("xs"), F.col("n"), F.col("p")).alias("quantile"))
 
 
-def pair_covariance(rets: DataFrame, value: str = "simple_return") -> DataFrame:
-    """Sample covariance and correlation for every ordered asset pair over common dates.
-
-    A self-join on the date: each date contributes assets^2 pairs, so this is
-    meant for portfolios of modest width; the aggregation is partial per pair.
+def pair_moments(rets: DataFrame, value: str, date_chunks: int = 64) -> DataFrame:
+    """Pairwise-complete sums for every ordered asset pair, from per-partition Gram products.
+
+    Rows are grouped into chunks of dates (a hash of the date); inside each
+    chunk NumPy forms the dates x assets matrix with a presence mask and emits
+    one N x N block of sums (count, sum x, sum y, sum x^2, sum y^2, sum xy over
+    dates where both assets have a value). Blocks are then added up by pair.
+    The work per chunk is a few matrix products instead of N^2 joined rows
+    per date.
     """
-    a = rets.select(F.col("asset_id").alias("asset_i"), "trade_date", F.col(value).alias("x"))
-    b = rets.select(F.col("asset_id").alias("asset_j"), "trade_date", F.col(value).alias("y"))
-    j = a.join(b, "trade_date").where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    g = j.groupBy("asset_i", "asset_j").agg(
-        F.count(F.lit(1)).alias("n_common"), F.covar_samp("x", "y").alias("cov"),
-        F.stddev_samp("x").alias("sx"), F.stddev_samp("y").alias("sy"))
-    corr = F.when((F.col("n_common") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0),
-                  F.col("cov") / (F.col("sx") * F.col("sy")))
-    return g.select("asset_i", "asset_j", "n_common",
-                    F.when(F.col("n_common") >= 2, F.col("cov")).alias("cov"), corr.alias("corr"))
+    import numpy as np
+    import pandas as pd
+
+    d = rets.select(F.col("asset_id").cast("long").alias("a"), F.col("trade_date").alias("d"),
+                    F.col(value).cast("double").alias("x")).where(F.col("x").isNotNull())
+    d = d.repartition(date_chunks, F.col("d"))
+
+    def run(batches):
+        frames = [b for b in batches if not b.empty]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        wide = pdf.pivot_table(index="d", columns="a", values="x", aggfunc="first")
+        ids = wide.columns.to_numpy()
+        x = wide.to_numpy(dtype=float)
+        m = (~np.isnan(x)).astype(float)
+        x0 = np.nan_to_num(x)
+        n = m.T @ m
+        sx = x0.T @ m
+        sxx = (x0 * x0).T @ m
+        sxy = x0.T @ x0
+        ii, jj = np.meshgrid(np.arange(len(ids)), np.arange(len(ids)), indexing="ij")
+        keep = n.ravel() > 0
+        yield pd.DataFrame({"asset_i": ids[ii.ravel()][keep], "asset_j": ids[jj.ravel()][keep],
+                            "n": n.ravel()[keep].astype(np.int64), "sx": sx.ravel()[keep],
+                            "sy": sx.T.ravel()[keep], "sxx": sxx.ravel()[keep], "syy": sxx.T.ravel()[keep],
+                            "sxy": sxy.ravel()[keep]})
+
+    schema = ("asset_i BIGINT, asset_j BIGINT, n BIGINT, sx DOUBLE, sy DOUBLE, sxx DOUBLE, syy DOUBLE, "
+              "sxy DOUBLE")
+    parts = d.mapInPandas(run, schema)
+    return parts.groupBy("asset_i", "asset_j").agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")])
+
+
+def pair_covariance(rets: DataFrame, value: str = "simple_return") -> DataFrame:
+    """Sample covariance and correlation for every ordered asset pair over common dates."""
+    g = pair_moments(rets, value)
+    n = F.col("n").cast("double")
+    cov = (F.col("sxy") - F.col("sx") * F.col("sy") / n) / (n - 1)
+    vx = (F.col("sxx") - F.col("sx") * F.col("sx") / n) / (n - 1)
+    vy = (F.col("syy") - F.col("sy") * F.col("sy") / n) / (n - 1)
+    ok = F.col("n") >= 2
+    corr = F.when(ok & (vx > 0) & (vy > 0), cov / F.sqrt(vx * vy))
+    return g.select("asset_i", "asset_j", F.col("n").alias("n_common"), F.when(ok, cov).alias("cov"), corr.alias("corr"))

@@ -17,7 +17,7 @@ from marketlens.functions.quantile import hazen_sql
 from marketlens.operators import portfolio as pf
 from marketlens.operators import returns as rt
 from marketlens.operators import var as vr
-from marketlens.sources.ingest import (filter_trading_range, merge_equity_closes, merge_audit,
+from marketlens.sources.ingest import (filter_trading_range, latest_closes, merge_equity_closes, merge_audit,
                                        split_equity_closes, write_equity_closes)
 from marketlens.session import checkpoint_base, materialize
 from marketlens.sources.tables import read_table
@@ -27,7 +27,8 @@ WINDOW = 120
 
 
 def clean_closes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return split_equity_closes(read_table(spark, sf_dir, "equity_closes"))[0]
+    """Winning close per asset and trading date (analytics need only the close)."""
+    return latest_closes(read_table(spark, sf_dir, "equity_closes"))
 
 
 def asset_log_returns(spark, sf_dir) -> DataFrame:

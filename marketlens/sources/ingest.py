@@ -51,6 +51,19 @@ def clean_equity_closes(raw: DataFrame) -> DataFrame:
     return split_equity_closes(raw)[0]
 
 
+def latest_closes(raw: DataFrame) -> DataFrame:
+    """(asset_id, trade_date, adj_close) of the winning delivery of each pair, for analytics.
+
+    Same winner as :func:`split_equity_closes`, but the aggregate carries only
+    the close and the load time, so the scan reads neither the ticker nor the
+    currency and no distinct-version count is computed.
+    """
+    dated = raw.select("asset_id", "adj_close", "loaded_at", parse_trade_date().alias("trade_date"))
+    win = (dated.where(F.col("trade_date").isNotNull()).groupBy("asset_id", "trade_date")
+           .agg(F.max_by(F.col("adj_close"), _latest()).alias("adj_close")))
+    return win.where(F.col("adj_close").isNotNull())
+
+
 def write_equity_closes(clean: DataFrame, quarantine: DataFrame, path: str) -> tuple[str, str]:
     """Write clean closes partitioned by year and the quarantine; overwriting makes reruns idempotent."""
     clean_path, quarantine_path = f"{path}/clean_closes", f"{path}/quarantine"

@@ -237,7 +237,7 @@ def barrier_breach_rate(priced: DataFrame, shocks: DataFrame, drop: float = 0.1,
         "scenario_id", "step", F.sum("z").over(w).alias("cz"))
     n_paths = walk.select("scenario_id").distinct().count()
     if n_paths > max_broadcast_paths:
-        raise ValueError(f"{n_paths} paths exceed the broadcast limit {max_broadcast_paths}")
+        return _barrier_by_join(priced, walk, drop, days)
     rows = walk.collect()
     ids = sorted({r["scenario_id"] for r in rows})
     pos = {k: i for i, k in enumerate(ids)}
@@ -276,6 +276,29 @@ def barrier_breach_rate(priced: DataFrame, shocks: DataFrame, drop: float = 0.1,
     return out.select("bond_id", "paths", "breaches", (F.col("breaches") / F.col("paths")).alias("rate"))
 
 
+def _barrier_by_join(priced: DataFrame, walk: DataFrame, drop: float, days: int) -> DataFrame:
+    """Breach counts when the path walks are too many to broadcast: a shuffled join of bonds and paths.
+
+    Thresholds come from the column-expression bisection; each path is one
+    array of running shock sums, compared element-wise with the bond's array.
+    """
+    paths = walk.groupBy("scenario_id").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("step", "cz"))), lambda e: e["cz"]).alias("walk"))
+    target = F.lit(1.0 - drop) * F.col("price")
+    lo, hi = -0.9, 5.0
+    cuts = []
+    for s_ in range(1, days + 1):
+        ys = bisect_yield(target, s_, lo, hi)
+        below = target > price(F.lit(lo), s_)
+        cuts.append(F.when(ys.isNotNull(), (ys - F.col("yield")) / F.col("daily_yield_sd"))
+                    .when(below, F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
+    b = materialize(priced.select("bond_id", F.array(*cuts).alias("cut")))
+    hit = F.exists(F.zip_with("walk", "cut", lambda a, c: a >= c), lambda x: x)
+    g = b.join(paths).select("bond_id", hit.alias("hit"))
+    agg = g.groupBy("bond_id").agg(F.count(F.lit(1)).alias("paths"), F.count_if("hit").alias("breaches"))
+    return agg.select("bond_id", "paths", "breaches", (F.col("breaches") / F.col("paths")).alias("rate"))
+
+
 def _price_np(y, tau, cpn, face, mat):
     """NumPy twin of :func:`price` for vectorised root finding inside tasks."""
     import numpy as np

@@ -112,3 +112,14 @@ SQL_CASES = [
 def test_matches_sql(spark, sf001, name, job, sql, key):
     from conftest import assert_frames_match
     assert_frames_match(job(spark, sf001), sql, sf001, key)
+
+
+def test_barrier_join_path_matches_broadcast_path(spark, sf0001):
+    from marketlens.operators import bonds as bd
+    from marketlens.sources.tables import read_table
+    priced = bp._priced(spark, sf0001)
+    shocks = read_table(spark, sf0001, "yield_shocks")
+    a = {r["bond_id"]: (r["paths"], r["breaches"]) for r in bd.barrier_breach_rate(priced, shocks).collect()}
+    b = {r["bond_id"]: (r["paths"], r["breaches"]) for r in
+         bd.barrier_breach_rate(priced, shocks, max_broadcast_paths=1).collect()}
+    assert a == b

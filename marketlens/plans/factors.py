@@ -327,3 +327,15 @@ fa AS (SELECT week_date, ret_clean, live, lag(z) OVER (PARTITION BY stock_id ORD
 SELECT week_date, count(*) AS n_stocks, regr_slope(ret_clean, zl) AS slope, regr_intercept(ret_clean, zl) AS intercept
 FROM fa WHERE live = 1 AND ret_clean IS NOT NULL AND zl IS NOT NULL
 GROUP BY week_date HAVING count(*) >= 2 AND var_pop(zl) > 0"""
+
+
+def momentum_premium_summary(spark, sf_dir):
+    """Annualised mean, volatility and ratio of the weekly momentum premium (one row)."""
+    return premium_summary(momentum_fama_macbeth(spark, sf_dir))
+
+
+MOMENTUM_PREMIUM_SUMMARY_SQL = "WITH " + CLEAN_PANEL_CTE + """
+SELECT count(slope) AS n, avg(slope) * 52 AS ann_mean,
+       CASE WHEN count(slope) >= 2 THEN stddev_samp(slope) * sqrt(52) END AS ann_vol,
+       CASE WHEN stddev_samp(slope) > 0 THEN avg(slope) * 52 / (stddev_samp(slope) * sqrt(52)) END AS ratio
+FROM slopes"""

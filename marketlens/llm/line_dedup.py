@@ -6,47 +6,77 @@ import hashlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.frames import BLANKS, UPPER, ascii_lower, table, without
-from marketlens.llm.repeats import MAX_WORDS, filter_words, suspected_values, twice_seen
+from marketlens.llm.frames import BLANKS, UPPER, stored, table, without
+from marketlens.llm.repeats import MAX_WORDS, filter_words, seen_filter, suspected, suspected_values
+from marketlens.session import materialize
 
 #: Shorter keys (in code points) are never dropped.
 MIN_KEY = 10
 RESULT = ("n_lines", "n_dropped")
+_LOWER = bytes.maketrans(UPPER.encode(), UPPER.lower().encode())
 
 
-def line_key(line: Column) -> Column:
-    """A line without blanks at its ends and with A to Z in lower case."""
-    return ascii_lower(F.btrim(line, F.lit(BLANKS)))
+def line_key(line: bytes, min_key: int = MIN_KEY) -> bytes | None:
+    """A line without blanks at its ends and with A to Z in lower case, or None if that is too short to count."""
+    key = line.strip(BLANKS.encode())
+    # A code point has at most four bytes.
+    return key.translate(_LOWER) if len(key) >= 4 * min_key or len(key.decode()) >= min_key else None
 
 
-def _lines(text_col: str) -> Column:
-    return F.split(F.coalesce(F.col(text_col), F.lit("")), "\n", -1)
+def _keys(text: str | None, min_key: int) -> list[bytes]:
+    """The distinct keys of a text that are long enough to count."""
+    return list({k for line in (text or "").encode().split(b"\n") if (k := line_key(line, min_key)) is not None})
 
 
-def _long_keys(text_col: str, min_key: int) -> Column:
-    """The distinct keys of a text that are long enough to count."""
-    return F.array_distinct(F.filter(F.transform(_lines(text_col), line_key), lambda k: F.length(k) >= min_key))
+def _hashes(keys: list[bytes]) -> np.ndarray:
+    return np.fromiter((xxhash.xxh64_intdigest(k, 42) for k in keys), np.uint64, len(keys))
+
+
+def _key_hashes(min_key: int):
+    @F.pandas_udf("array<long>")
+    def hashes(texts: pd.Series) -> pd.Series:
+        return pd.Series([_hashes(_keys(x, min_key)).view(np.int64) for x in texts], dtype=object)
+
+    return hashes
 
 
-def _doubtful_keys(seen, min_key: int):
-    """A function giving the SHA-256 digests of a text's keys that may lie in two documents."""
-    lower = str.maketrans(UPPER, UPPER.lower())
+def _suspected_keys(seen, min_key: int):
+    """Id and SHA-256 digest of every key that may lie in two documents."""
+    def keys(batches):
+        for batch in batches:
+            rows, found = [], []
+            for row, text in enumerate(batch.column("text").to_pylist()):
+                own = _keys(text, min_key)
+                hits = np.flatnonzero(suspected_values(seen.value, _hashes(own)))
+                rows += [row] * len(hits)
+                found += [hashlib.sha256(own[h]).digest() for h in hits]
+            ids = batch.column("id").take(pa.array(rows, pa.int64()))
+            yield pa.RecordBatch.from_arrays([ids, pa.array(found, pa.binary())], ["id", "key"])
 
-    @F.pandas_udf("array<binary>")
-    def doubtful(texts: pd.Series) -> pd.Series:
+    return keys
+
+
+def _without_lines(min_key: int):
+    """The text less the lines whose keys have one of the digests, and how many those were."""
+    @F.pandas_udf("text string, dropped long")
+    def rest(texts: pd.Series, lost: pd.Series) -> pd.DataFrame:
         out = []
-        for text in texts:
-            keys = {x.strip(BLANKS).translate(lower) for x in (text or "").split("\n")}
-            keys = [k.encode() for k in keys if len(k) >= min_key]
-            hashes = np.fromiter((xxhash.xxh64_intdigest(k, 42) for k in keys), np.uint64, len(keys))
-            out.append([hashlib.sha256(keys[i]).digest() for i in np.flatnonzero(suspected_values(seen.value, hashes))])
-        return pd.Series(out, dtype=object)
+        for text, gone in zip(texts, lost):
+            if gone is None:
+                out.append((text, 0))
+                continue
+            gone, lines = set(gone), text.encode().split(b"\n")
+            keys = (line_key(line, min_key) for line in lines)
+            kept = [x for x, k in zip(lines, keys) if k is None or hashlib.sha256(k).digest() not in gone]
+            out.append((b"\n".join(kept).decode(), len(lines) - len(kept)))
+        return pd.DataFrame(out, columns=["text", "dropped"])
 
-    return doubtful
+    return rest
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -54,10 +84,11 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """Remove every line whose key is also held by a document with a smaller id.
 
     Two Bloom filters over the distinct line keys of each document, once-seen
-    and twice-seen, find the keys that may lie in two documents. Documents
-    without such a key pass straight through. For the others only the digests
-    of suspected keys are shuffled, to confirm that two documents hold the key
-    and to choose the first; the lines to drop then meet their texts by id.
+    and twice-seen, find the keys that may lie in two documents. Only digests
+    of those are shuffled, to confirm that two documents hold the key and to
+    choose the first. A third filter, of the ids that lose lines, lets all
+    other documents pass straight through; only the rest meet their lost lines
+    by id and are written anew.
 
     Replaces ``text_col`` by the remaining lines and adds ``n_lines`` (before
     dropping) and ``n_dropped``; input columns of those names are replaced. A
@@ -66,43 +97,40 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     its lines is dropped for the other row's sake. A null id counts as larger
     than every other. An empty table gives an empty result.
     """
-    spark_id = F.col(id_col)
     rows = without(docs, *RESULT)
-    hashes = docs.select(F.explode(F.transform(_long_keys(text_col, min_key), lambda k: F.xxhash64(k))).alias("h"))
-    seen = twice_seen(hashes, "h", filter_words(8 * docs.count(), max_words)).first()["words"]
-    seen = docs.sparkSession.sparkContext.broadcast(np.array(seen, dtype=np.int64).view(np.uint64))
-    tagged = rows.withColumn("__doubtful", _doubtful_keys(seen, min_key)(text_col))
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    spark = docs.sparkSession
+    hashes = docs.select(F.explode(_key_hashes(min_key)(F.col(text_col))).alias("h"))
+    seen = seen_filter(hashes, "h", filter_words(8 * docs.count(), max_words)).first()["words"]
+    seen = spark.sparkContext.broadcast(np.array(seen, dtype=np.int64).view(np.uint64))
+    held = stored(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+                  .mapInArrow(_suspected_keys(seen, min_key), f"id {docs.schema[id_col].dataType.simpleString()}, key binary"),
+                  "line-keys")
 
-    held = tagged.select(spark_id.alias("__id"), F.explode("__doubtful").alias("__key"))
     # A key in two documents has two different ids; the null id counts as one more.
-    first = (held.groupBy("__key")
-             .agg(F.min("__id").alias("__first"), F.max("__id").alias("__last"),
-                  F.max(F.col("__id").isNull()).alias("__none"))
-             .where("__first < __last OR (__none AND __first IS NOT NULL)").select("__key", "__first"))
-    lost = (held.join(first, "__key").where(~F.col("__id").eqNullSafe(F.col("__first")))
-            .groupBy("__id").agg(F.collect_set("__key").alias("__lost")))
-
-    lines = _lines(text_col)
-    straight = tagged.where(F.size("__doubtful") == 0).select(
-        *_replaced(rows, text_col, F.coalesce(F.col(text_col), F.lit(""))),
-        F.size(lines).cast("long").alias("n_lines"), F.lit(0).cast("long").alias("n_dropped"))
-    none = F.array().cast("array<binary>")
-    kept = F.filter(lines, lambda x: (F.length(line_key(x)) < min_key)
-                    | ~F.array_contains(F.col("__lost"), F.unhex(F.sha2(line_key(x), 256))))
-    checked = (tagged.where(F.size("__doubtful") > 0)
-               .join(lost, spark_id.eqNullSafe(F.col("__id")), "left")
-               .withColumn("__lost", F.coalesce("__lost", none))
-               .withColumn("__kept", F.when(F.size("__lost") == 0, lines).otherwise(kept))
-               .select(*_replaced(rows, text_col, F.array_join("__kept", "\n")),
-                       F.size(lines).cast("long").alias("n_lines"),
-                       (F.size(lines) - F.size("__kept")).cast("long").alias("n_dropped")))
+    first = materialize(held.groupBy("key")
+                        .agg(F.min("id").alias("first"), F.max("id").alias("last"), F.max(F.col("id").isNull()).alias("none"))
+                        .where("first < last OR (none AND first IS NOT NULL)").select("key", "first"))
+    lost = stored(held.join(first, "key").where(~F.col("id").eqNullSafe(F.col("first")))
+                  .groupBy("id").agg(F.collect_set("key").alias("__lost"))
+                  .withColumnRenamed("id", "__id"), "lost-lines")
+    words = filter_words(lost.count(), max_words)
+    losing = seen_filter(lost.select(F.xxhash64("__id").alias("h")), "h", words, times=1).scalar()
+    may_lose = suspected(losing, F.xxhash64(id_col), words)
+
+    n_lines = (F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1).cast("long").alias("n_lines")
+
+    def with_text(value: str) -> list:
+        return [F.col(value).alias(c) if c == text_col else F.col(f"`{c}`") for c in rows.columns]
+
+    straight = (rows.where(~may_lose).withColumn("__text", text)
+                .select(*with_text("__text"), n_lines, F.lit(0).cast("long").alias("n_dropped")))
+    checked = (rows.where(may_lose).join(lost, F.col(id_col).eqNullSafe(F.col("__id")), "left")
+               .withColumn("__rest", _without_lines(min_key)(text, F.col("__lost")))
+               .select(*with_text("__rest.text"), n_lines, F.col("__rest.dropped").alias("n_dropped")))
     return straight.unionByName(checked)
 
 
-def _replaced(rows: DataFrame, name: str, value: Column) -> list[Column]:
-    return [value.alias(c) if c == name else F.col(f"`{c}`") for c in rows.columns]
-
-
 def document_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Per document of the corpus: its lines, how many were dropped, and the digest of what remains."""
     done = drop_repeated_lines(table(spark, folder, "documents"))

@@ -1,4 +1,4 @@
-"""A Bloom filter of hashes that occur more than once, built and read by Spark expressions.
+"""Bloom filters of hashes that occur, or occur more than once, built and read by Spark expressions.
 
 The filter is blocked: the bits of one hash lie in one 64-bit word, so a test
 reads a single array element. A first pass counts how many rows set each bit.
@@ -39,8 +39,8 @@ def _word(h: Column, words: int) -> Column:
     return h.bitwiseAND(F.lit(words - 1).cast("long"))
 
 
-def twice_seen(hashes: DataFrame, col: str, words: int) -> DataFrame:
-    """The filter of hashes that may occur twice in ``hashes[col]``: one row holding the array of its words.
+def seen_filter(hashes: DataFrame, col: str, words: int, times: int = 2) -> DataFrame:
+    """The filter of hashes that may occur ``times`` times in ``hashes[col]``: one row holding the array of its words.
 
     What shuffles is one counter per bit that was set, summed on the map side
     first; the rows themselves stay where they are.
@@ -50,7 +50,7 @@ def twice_seen(hashes: DataFrame, col: str, words: int) -> DataFrame:
     word = _word(h, words)
     counts = (hashes.where(h.isNotNull())
               .select(F.explode(F.array(word * 64 + first, word * 64 + second)).alias("bit"))
-              .groupBy("bit").count().where("count > 1"))
+              .groupBy("bit").count().where(F.col("count") >= times))
     masks = (counts.groupBy(F.shiftright("bit", 6).alias("word"))
              .agg(F.expr("bit_or(shiftleft(1L, cast(bit % 64 as int)))").alias("mask")))
     every = hashes.sparkSession.range(words).withColumnRenamed("id", "word").withColumn("mask", F.lit(0).cast("long"))
@@ -61,7 +61,7 @@ def twice_seen(hashes: DataFrame, col: str, words: int) -> DataFrame:
 
 
 def suspected(words: Column, h: Column, n_words: int) -> Column:
-    """Whether the hash ``h`` may occur more than once, by the filter's array ``words``."""
+    """Whether the hash ``h`` may be in the filter, by the filter's array ``words``."""
     first, second = _bits(h)
     one = F.lit(1).cast("long")
     mask = F.call_function("shiftleft", one, first.cast("int")).bitwiseOR(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components
@@ -86,6 +86,15 @@ def _links_of_groups(max_bits: int):
     return links
 
 
+def _ball(shift: int, bits: int) -> Column:
+    """A segment's value, and the values left when one of its set bits is cleared."""
+    ones = [F.lit(1 << b if b < 63 else -(1 << 63)).cast("long") for b in range(bits)]
+    mask = F.lit((1 << bits) - 1 if bits < 64 else -1).cast("long")
+    value = F.shiftrightunsigned("fp", shift).bitwiseAND(mask)
+    near = F.transform(F.filter(F.array(*ones), lambda one: value.bitwiseAND(one) != 0), lambda one: value.bitwiseXOR(one))
+    return F.concat(F.array(value), near)
+
+
 def hamming_links(prints: DataFrame, max_bits: int = MAX_BITS, block: int = BLOCK) -> DataFrame:
     """Links connecting distinct fingerprints (``fp``) that differ in at most ``max_bits`` bits.
 
@@ -101,14 +110,8 @@ def hamming_links(prints: DataFrame, max_bits: int = MAX_BITS, block: int = BLOC
     """
     segments = max(1, (max_bits + 2) // 2)
     width = -(-64 // segments)
-    filed = []
-    for s in range(segments):
-        bits = min(width, 64 - s * width)
-        mask = (1 << bits) - 1
-        value = F.shiftrightunsigned("fp", s * width).bitwiseAND(F.lit(mask - (1 << 64) if mask >= 1 << 63 else mask))
-        flips = F.array(*[F.lit(1 << b if b < 63 else -(1 << 63)).cast("long") for b in range(bits)])
-        near = F.transform(F.filter(flips, lambda b, v=value: v.bitwiseAND(b) != 0), lambda b, v=value: v.bitwiseXOR(b))
-        filed.append(F.struct(F.lit(s).alias("seg"), F.concat(F.array(value), near).alias("vals")))
+    filed = [F.struct(F.lit(s).alias("seg"), _ball(s * width, min(width, 64 - s * width)).alias("vals"))
+             for s in range(segments)]
     looked = (prints.select("fp", F.explode(F.array(*filed)).alias("f"))
               .select("fp", "f.seg", F.posexplode("f.vals").alias("pos", "val")))
     shared = (looked.groupBy("seg", "val").agg(F.count("*").alias("n"), F.min("pos").alias("own"))

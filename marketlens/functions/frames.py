@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,3 +68,28 @@ def stack(df: DataFrame, keys: list[str], columns: list[str], name: str = "name"
 def signed_power(x: Column, p: float) -> Column:
     """sign(x) * |x|^p."""
     return F.signum(x) * F.pow(F.abs(x), F.lit(float(p)))
+
+
+def compare_in_blocks(left: DataFrame, right: DataFrame, left_key: str, right_key: str, compare, schema: str,
+                      left_block: int = 4096, right_block: int = 4096) -> DataFrame:
+    """Apply ``compare`` to every pair of a block of ``left`` and a block of ``right``.
+
+    For work that needs each row of one table against each row of another:
+    rows are dealt into blocks of about the given sizes by a hash of their key,
+    a task holds one block of each table, and ``compare`` (two pandas frames to
+    one) should return sums or a few rows per row, never all pairs.
+    """
+    blocks = {"_a": -(-left.count() // left_block) or 1, "_b": -(-right.count() // right_block) or 1}
+
+    def dealt(df: DataFrame, key: str, own: str, other: str) -> DataFrame:
+        # Aliases keep the two sides apart when both come from one table.
+        return df.select(*[F.col(c).alias(c) for c in df.columns], F.pmod(F.xxhash64(key), F.lit(blocks[own])).cast("int").alias(own),
+                         F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))).alias(other))
+
+    def both(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        if len(a) and len(b):
+            return compare(a, b)
+        return pd.DataFrame({part.split()[0]: [] for part in schema.split(", ")})
+
+    return (dealt(left, left_key, "_a", "_b").groupBy("_a", "_b")
+            .cogroup(dealt(right, right_key, "_b", "_a").groupBy("_a", "_b")).applyInPandas(both, schema))

@@ -35,92 +35,81 @@ def hazen_ranks(n: int, p: float) -> tuple[int, int, float]:
     return lo, min(lo + 1, n), h - lo
 
 
-def order_statistics(df: DataFrame, col: str, ranks, buckets: int = 4096,
-                     collect_limit: int = 200_000) -> tuple[int, dict[int, float]]:
-    """Exact k-th smallest values of a column for the given 1-based ranks.
+def order_statistics_of(df: DataFrame, wanted: dict, buckets: int = 4096) -> dict[str, tuple[int, dict[int, float]]]:
+    """Exact k-th smallest values of several columns, for 1-based ranks or a function of n giving them.
 
     Works by equal-width bucketing: each pass is one distributed aggregation
-    over every interval still open, returning at most ``buckets`` rows per
-    interval. Buckets holding wanted ranks are then either read in one job
-    (when together they hold at most ``collect_limit`` values) or refined in
-    the next pass. A bucket whose values are all equal answers at once, so a
-    hot value never makes a task or the driver hold its rows. Returns
-    (n, {rank: value}).
+    over every interval still open in any column, returning at most ``buckets``
+    rows per interval, and buckets holding wanted ranks become the next
+    intervals. A bucket whose values are all equal gives the answer, so neither
+    a task nor the driver ever holds the values themselves. Nulls and NaN do
+    not count. Returns {column: (n, {rank: value})}.
     """
-    base = df.select(F.col(col).cast("double").alias("v")).where(
-        F.col("v").isNotNull() & ~F.isnan("v"))
-    st = base.agg(F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
-    n = int(st["n"])
-    out: dict[int, float] = {}
-    want = sorted({int(r) for r in ranks if 1 <= int(r) <= n})
-    if n == 0 or not want:
-        return n, out
-    pending = [(float(st["lo"]), float(st["hi"]), 0, want)]
+    cells = [F.struct(F.lit(i).alias("c"), F.col(c).cast("double").alias("v")) for i, c in enumerate(wanted)]
+    base = df.select((F.explode(F.array(*cells)) if len(cells) > 1 else cells[0]).alias("e")).select("e.c", "e.v")
+    base = base.where(F.col("v").isNotNull() & ~F.isnan("v"))
+    ends = {r["c"]: r for r in base.groupBy("c").agg(F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()}
+    out, pending = {}, []
+    for i, (name, ranks) in enumerate(wanted.items()):
+        n = int(ends[i]["n"]) if i in ends else 0
+        out[name] = (n, {})
+        want = sorted({int(r) for r in (ranks(n) if callable(ranks) else ranks) if 1 <= int(r) <= n})
+        if want:
+            pending.append((i, float(ends[i]["lo"]), float(ends[i]["hi"]), 0, want))
+    names = list(wanted)
     while pending:
-        fixed = [p for p in pending if p[0] == p[1]]
-        for lo, _, _, rs in fixed:
-            for r in rs:
-                out[r] = lo
-        pending = [p for p in pending if p[0] != p[1]]
+        for i, lo, hi, _, rs in pending:
+            if lo == hi:
+                out[names[i]][1].update(dict.fromkeys(rs, lo))
+        pending = [p for p in pending if p[1] != p[2]]
         if not pending:
             break
         # One aggregate for all open intervals: (interval, bucket) -> count, min, max.
         iv = F.lit(None).cast("int")
         bk = F.lit(None).cast("int")
-        for i, (lo, hi, _, _) in reversed(list(enumerate(pending))):
-            inside = F.col("v").between(lo, hi)
+        for k, (i, lo, hi, _, _) in reversed(list(enumerate(pending))):
+            inside = (F.col("c") == i) & F.col("v").between(lo, hi)
             width = (hi - lo) / buckets
             b = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1)).cast("int")
-            iv = F.when(inside, F.lit(i)).otherwise(iv)
+            iv = F.when(inside, F.lit(k)).otherwise(iv)
             bk = F.when(inside, b).otherwise(bk)
         rows = (base.select(iv.alias("i"), bk.alias("b"), "v").where(F.col("i").isNotNull())
                 .groupBy("i", "b").agg(F.count("v").alias("c"), F.min("v").alias("mn"), F.max("v").alias("mx"))
                 .collect())
-        by_iv: dict[int, list] = {}
+        found: dict[int, list] = {}
         for r in rows:
-            by_iv.setdefault(r["i"], []).append(r)
-        reads, nxt = [], []
-        for i, (lo, hi, below, rs) in enumerate(pending):
-            cum = below
-            for row in sorted(by_iv.get(i, []), key=lambda r: r["b"]):
-                c = int(row["c"])
-                inside = [r for r in rs if cum < r <= cum + c]
+            found.setdefault(r["i"], []).append(r)
+        ahead = []
+        for k, (i, _, _, below, rs) in enumerate(pending):
+            for row in sorted(found.get(k, []), key=lambda r: r["b"]):
+                inside = [r for r in rs if below < r <= below + row["c"]]
                 if inside:
-                    if row["mn"] == row["mx"]:
-                        for r in inside:
-                            out[r] = float(row["mn"])
-                    else:
-                        reads.append((float(row["mn"]), float(row["mx"]), cum, inside, c))
-                cum += c
-        if reads and sum(r[4] for r in reads) <= collect_limit:
-            cond = None
-            for mn, mx, _, _, _ in reads:
-                cnd = F.col("v").between(mn, mx)
-                cond = cnd if cond is None else (cond | cnd)
-            vals = sorted(x["v"] for x in base.where(cond).collect())
-            import bisect
-            for mn, mx, cum, inside, _ in reads:
-                a = bisect.bisect_left(vals, mn)
-                for r in inside:
-                    out[r] = float(vals[a + r - cum - 1])
-        else:
-            nxt = [(mn, mx, cum, inside) for mn, mx, cum, inside, _ in reads]
-        pending = nxt
-    return n, out
+                    ahead.append((i, float(row["mn"]), float(row["mx"]), below, inside))
+                below += int(row["c"])
+        pending = ahead
+    return out
+
+
+def order_statistics(df: DataFrame, col: str, ranks, buckets: int = 4096) -> tuple[int, dict[int, float]]:
+    """(n, {rank: value}) of one column; see :func:`order_statistics_of`."""
+    return order_statistics_of(df, {col: ranks}, buckets)[col]
 
 
 def hazen_quantiles_of_column(df: DataFrame, col: str, probs) -> tuple[int, dict[float, float]]:
     """Exact Hazen quantiles of one (possibly huge) column, one value per probability."""
-    n = df.where(F.col(col).isNotNull()).count()
-    if n == 0:
-        return 0, {p: None for p in probs}
-    plan = {p: hazen_ranks(n, p) for p in probs}
-    ranks = {r for lo, hi, _ in plan.values() for r in (lo, hi)}
-    _, stats = order_statistics(df, col, ranks)
-    res = {}
-    for p, (lo, hi, f) in plan.items():
-        res[p] = stats[lo] + f * (stats[hi] - stats[lo])
-    return n, res
+    return hazen_quantiles_of(df, [col], probs)[col]
+
+
+def hazen_quantiles_of(df: DataFrame, cols: list[str], probs) -> dict[str, tuple[int, dict[float, float]]]:
+    """The same for several columns, in as many passes as one takes."""
+    def ranks(n: int) -> set[int]:
+        return {r for p in probs for r in hazen_ranks(n, p)[:2]}
+
+    out = {}
+    for c, (n, at) in order_statistics_of(df, dict.fromkeys(cols, ranks)).items():
+        plan = {p: hazen_ranks(n, p) for p in probs} if n else {}
+        out[c] = n, {p: at[lo] + f * (at[hi] - at[lo]) for p, (lo, hi, f) in plan.items()} or dict.fromkeys(probs)
+    return out
 
 
 def hazen_sql(xs: str, n: str, p: str) -> str:

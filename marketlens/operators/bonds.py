@@ -11,10 +11,13 @@ bonds, instead of revaluing every bond under every draw.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.dist import norm_cdf
+from marketlens.functions.frames import compare_in_blocks
 from marketlens.functions.quantile import hazen_ranks, order_statistics
 from marketlens.session import materialize
 
@@ -141,73 +144,70 @@ def _monotone(method: str, z_max: float) -> Column:
 
 def shock_quantile_plan(shocks: DataFrame, confidence: float, col: str = "z") -> dict:
     """n, the two order statistics and weight of the Hazen quantile of every shock, and the extremes."""
-    n, _ = order_statistics(shocks, col, [])
+    n, stats = order_statistics(shocks, col, lambda n: {*hazen_ranks(n, confidence)[:2], 1, n})
     lo, hi, frac = hazen_ranks(n, confidence)
-    _, stats = order_statistics(shocks, col, [lo, hi, 1, n])
     return {"n": n, "lo": lo, "hi": hi, "frac": frac, "z_lo": stats[lo], "z_hi": stats[hi],
             "z_min": stats[1], "z_max": stats[n]}
 
 
-def _hazen_by_group(df: DataFrame, keys: list[str], value: str, p: float) -> DataFrame:
-    """Hazen p-quantile per group by ranking rows (a sort per group that can spill; no arrays)."""
-    w = Window.partitionBy(*keys).orderBy(value)
-    r = df.select(*keys, value, F.row_number().over(w).alias("i"),
-                  F.count(F.lit(1)).over(Window.partitionBy(*keys)).alias("n"))
-    h = F.least(F.greatest(F.col("n") * p + 0.5, F.lit(1.0)), F.col("n").cast("double"))
-    r = r.withColumn("lo", F.floor(h)).withColumn("fr", h - F.floor(h))
-    r = r.where((F.col("i") == F.col("lo")) | (F.col("i") == F.least(F.col("lo") + 1, F.col("n"))))
-    g = r.groupBy(*keys).agg(F.min_by(value, "i").alias("a"), F.max_by(value, "i").alias("b"),
-                             F.first("fr").alias("fr"))
-    return g.select(*keys, (F.col("a") + F.col("fr") * (F.col("b") - F.col("a"))).alias("var"))
-
-
 def scenario_var_es(priced: DataFrame, shocks: DataFrame, confidence: float = 0.99,
-                    horizons=HORIZONS, methods=METHODS, col: str = "z",
-                    max_broadcast_draws: int = 2_000_000) -> DataFrame:
+                    horizons=HORIZONS, methods=METHODS, col: str = "z") -> DataFrame:
     """Per bond, horizon and method: Hazen VaR of losses over all shocks and the mean loss at or beyond it.
 
-    Where the loss increases with the shock, VaR comes straight from the two
-    shock order statistics; the expected shortfall revalues only the draws at
-    or above the lower one (about 1 - confidence of them), broadcast after
-    their count is checked. A (bond, horizon) whose delta-gamma loss turns
-    down within the shock range is revalued under every draw instead.
+    Where the loss increases with the shock, VaR comes straight from two order
+    statistics of the shocks, and the tail is the same set of draws for every
+    bond. Delta and delta-gamma shortfalls then follow from the tail's mean and
+    mean square; full revaluation prices blocks of bonds under blocks of tail
+    draws and adds up the losses. Where the delta-gamma loss turns down within
+    the shock range, the tail surrounds the turning point; see
+    :func:`_parabola_var_es`. No table of shocks leaves the cluster.
     Output: bond_id, horizon_days, method, var, n_tail, es.
     """
     plan = shock_quantile_plan(shocks, confidence, col)
     g = materialize(horizon_grid(priced, horizons).withColumn(
         "s", F.col("daily_yield_sd") * F.sqrt(F.col("horizon_days").cast("double"))))
     keys = ["bond_id", "horizon_days"]
-    base_cols = ["bond_id", "horizon_days", "price", "yield", "delta", "gamma", "s",
-                 "coupon_rate", "face", "maturity_years"]
     z_lo, z_hi, frac = F.lit(plan["z_lo"]), F.lit(plan["z_hi"]), F.lit(plan["frac"])
-    tail = shocks.where(F.col(col) >= F.lit(plan["z_lo"])).select(F.col(col).alias("_z"))
-    n_tail = tail.count()
-    tail_side = F.broadcast(tail) if n_tail <= max_broadcast_draws else tail
+    first = plan["z_lo"] if plan["frac"] == 0 else plan["z_hi"]
+    tail = shocks.where(F.col(col) >= F.lit(first)).select(F.col(col).alias("z"))
+    sums = tail.agg(F.count("z").alias("n"), F.avg("z").alias("m1"), F.avg(F.col("z") * F.col("z")).alias("m2")).first()
     parts = []
     for m in methods:
         mono = _monotone(m, max(abs(plan["z_max"]), abs(plan["z_min"])))
-        rows = g.select(*base_cols, mono.alias("mono"))
-        easy = rows.where(F.col("mono")).withColumn("method", F.lit(m))
+        easy = g.where(mono)
         f_lo, f_hi = loss(m, z_lo), loss(m, z_hi)
-        easy = easy.withColumn("var", f_lo + frac * (f_hi - f_lo))
-        es = (easy.join(tail_side).withColumn("_l", loss(m, F.col("_z")))
-              .where(F.col("_l") >= F.col("var"))
-              .groupBy(*keys).agg(F.count(F.lit(1)).alias("n_tail"), F.avg("_l").alias("es")))
-        parts.append(easy.select(*keys, "method", "var").join(es, keys, "left"))
-        hard = rows.where(~F.col("mono"))
-        if m == "delta_gamma" and plan["n"] <= max_broadcast_draws:
-            parts.append(_parabola_var_es(hard, shocks, col, plan, confidence))
-            continue
-        every = hard.join(shocks.select(F.col(col).alias("_z"))).withColumn("_l", loss(m, F.col("_z")))
-        hv = _hazen_by_group(every, keys, "_l", confidence)
-        hes = (every.join(hv, keys).where(F.col("_l") >= F.col("var"))
-               .groupBy(*keys).agg(F.count(F.lit(1)).alias("n_tail"), F.avg("_l").alias("es")))
-        parts.append(hv.join(hes, keys, "left").select(*keys, F.lit(m).alias("method"), "var", "n_tail", "es"))
+        easy = easy.withColumn("var", f_lo + frac * (f_hi - f_lo)).withColumn("method", F.lit(m))
+        if m == "full":
+            total = compare_in_blocks(easy.select(*keys, *_PRICE_INPUTS), tail, "bond_id", "z", _tail_losses,
+                                      "bond_id bigint, horizon_days int, loss double").groupBy(*keys).agg(F.sum("loss").alias("t"))
+            easy = easy.join(total, keys).withColumn("es", F.col("t") / F.lit(sums["n"]))
+        else:
+            curve = F.lit(0.5 * sums["m2"]) * F.col("gamma") * F.col("s") ** 2 if m == "delta_gamma" else F.lit(0.0)
+            easy = easy.withColumn("es", -F.col("delta") * F.col("s") * F.lit(sums["m1"]) - curve)
+        parts.append(easy.select(*keys, "method", "var", F.lit(sums["n"]).cast("long").alias("n_tail"), "es"))
+        hard = g.where(~mono)
+        if m == "delta_gamma":
+            parts.append(_parabola_var_es(hard, shocks, col, plan))
+        elif m == "full" and not hard.isEmpty():
+            raise ValueError("a shock moves a yield below -100%; full revaluation is undefined")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select("bond_id", "horizon_days", "method", "var",
-                      F.coalesce(F.col("n_tail"), F.lit(0)).cast("long").alias("n_tail"), "es")
+    return out.select("bond_id", "horizon_days", "method", "var", "n_tail", "es")
+
+
+_PRICE_INPUTS = ["price", "yield", "s", "coupon_rate", "face", "maturity_years"]
+
+
+def _tail_losses(bonds: pd.DataFrame, draws: pd.DataFrame) -> pd.DataFrame:
+    """Sum of full-revaluation losses of each bond and horizon over a block of draws."""
+    z, total = draws["z"].to_numpy(float), np.zeros(len(bonds))
+    price_, y, s, rate, face, years = (bonds[c].to_numpy(float)[:, None] for c in _PRICE_INPUTS)
+    tau = bonds["horizon_days"].to_numpy(float)[:, None] / YEAR_DAYS
+    for at in range(0, len(z), 256):
+        part = z[None, at:at + 256]
+        total += (price_ - _price_np(y + s * part, tau, rate * face, face, years)).sum(1)
+    return pd.DataFrame({"bond_id": bonds["bond_id"], "horizon_days": bonds["horizon_days"], "loss": total})
 
 
 def decline_probability(priced: DataFrame, drop: float = 0.1, days: int = 30) -> DataFrame:
@@ -218,91 +218,56 @@ def decline_probability(priced: DataFrame, drop: float = 0.1, days: int = 30) ->
     return out.withColumn("probability", F.lit(1.0) - norm_cdf(zz))
 
 
-def barrier_breach_rate(priced: DataFrame, shocks: DataFrame, drop: float = 0.1, days: int = 30,
-                        max_broadcast_paths: int = 2_000_000) -> DataFrame:
+def barrier_breach_rate(priced: DataFrame, shocks: DataFrame, drop: float = 0.1, days: int = 30) -> DataFrame:
     """Share of yield paths on which the price reaches (1 - drop) of its quote on any day.
 
     Price falls as the yield rises, so a path breaches on day s exactly when
     its cumulative shock reaches the bond's day-s threshold (y*_s - y) / sd,
     with y*_s the yield pricing the bond at the barrier on that day (bisection
     on a wide bracket). The running shock sums are computed by a window per
-    path; the paths x days matrix is broadcast after a check of its size, and
-    each task compares a batch of bonds' thresholds with every path at once.
+    path. Blocks of bonds meet blocks of paths, and each pair of blocks gives
+    one count per bond.
     """
-    import numpy as np
-    import pandas as pd
-
     w = Window.partitionBy("scenario_id").orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
-    walk = shocks.where(F.col("step").between(1, days)).select(
-        "scenario_id", "step", F.sum("z").over(w).alias("cz"))
-    n_paths = walk.select("scenario_id").distinct().count()
-    if n_paths > max_broadcast_paths:
-        return _barrier_by_join(priced, walk, drop, days)
-    rows = walk.collect()
-    ids = sorted({r["scenario_id"] for r in rows})
-    pos = {k: i for i, k in enumerate(ids)}
-    mat = np.full((len(ids), days), np.nan)
-    for r in rows:
-        mat[pos[r["scenario_id"]], r["step"] - 1] = r["cz"]
-    bmat = priced.sparkSession.sparkContext.broadcast(mat)
-    lo, hi = -0.9, 5.0
-    steps = np.arange(1, days + 1, dtype=float)
-
-    def run(batches):
-        m = bmat.value
-        for pdf in batches:
-            face = pdf["face"].to_numpy(float)[:, None]
-            cpn = pdf["coupon_rate"].to_numpy(float)[:, None] * face
-            mat_y = pdf["maturity_years"].to_numpy(float)[:, None]
-            target = (1.0 - drop) * pdf["price"].to_numpy(float)[:, None]
-            tau = np.broadcast_to(steps[None, :] / YEAR_DAYS, (len(pdf), days))
-            a = np.full(tau.shape, lo)
-            b_ = np.full(tau.shape, hi)
-            for _ in range(60):
-                mid = (a + b_) / 2.0
-                above = _price_np(mid, tau, cpn, face, mat_y) > target
-                a, b_ = np.where(above, mid, a), np.where(above, b_, mid)
-            ystar = (a + b_) / 2.0
-            p_lo, p_hi = _price_np(np.full(tau.shape, lo), tau, cpn, face, mat_y), _price_np(
-                np.full(tau.shape, hi), tau, cpn, face, mat_y)
-            cut = (ystar - pdf["yield"].to_numpy(float)[:, None]) / pdf["daily_yield_sd"].to_numpy(float)[:, None]
-            cut = np.where(target > p_lo, -np.inf, np.where(target < p_hi, np.inf, cut))
-            hits = (m[None, :, :] >= cut[:, None, :]).any(axis=2).sum(axis=1)
-            yield pd.DataFrame({"bond_id": pdf["bond_id"].to_numpy(), "paths": np.full(len(pdf), m.shape[0]),
-                                "breaches": hits.astype(np.int64)})
-
-    b = priced.select("bond_id", "price", "yield", "daily_yield_sd", "coupon_rate", "face", "maturity_years")
-    out = b.mapInPandas(run, "bond_id BIGINT, paths BIGINT, breaches BIGINT")
+    walks = materialize(shocks.where(F.col("step").between(1, days))
+                        .select("scenario_id", "step", F.sum("z").over(w).alias("cz")).groupBy("scenario_id")
+                        .agg(F.transform(F.array_sort(F.collect_list(F.struct("step", "cz"))), lambda e: e["cz"]).alias("walk")))
+    book = priced.select("bond_id", "price", "yield", "daily_yield_sd", "coupon_rate", "face", "maturity_years")
+    counted = compare_in_blocks(book, walks, "bond_id", "scenario_id", _breaches(drop, days),
+                                "bond_id bigint, paths bigint, breaches bigint", 2048, 1024)
+    out = counted.groupBy("bond_id").agg(F.sum("paths").alias("paths"), F.sum("breaches").alias("breaches"))
     return out.select("bond_id", "paths", "breaches", (F.col("breaches") / F.col("paths")).alias("rate"))
 
 
-def _barrier_by_join(priced: DataFrame, walk: DataFrame, drop: float, days: int) -> DataFrame:
-    """Breach counts when the path walks are too many to broadcast: a shuffled join of bonds and paths.
-
-    Thresholds come from the column-expression bisection; each path is one
-    array of running shock sums, compared element-wise with the bond's array.
-    """
-    paths = walk.groupBy("scenario_id").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("step", "cz"))), lambda e: e["cz"]).alias("walk"))
-    target = F.lit(1.0 - drop) * F.col("price")
+def _breaches(drop: float, days: int):
+    """Number of a block's paths that breach each bond's barrier."""
     lo, hi = -0.9, 5.0
-    cuts = []
-    for s_ in range(1, days + 1):
-        ys = bisect_yield(target, s_, lo, hi)
-        below = target > price(F.lit(lo), s_)
-        cuts.append(F.when(ys.isNotNull(), (ys - F.col("yield")) / F.col("daily_yield_sd"))
-                    .when(below, F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
-    b = materialize(priced.select("bond_id", F.array(*cuts).alias("cut")))
-    hit = F.exists(F.zip_with("walk", "cut", lambda a, c: a >= c), lambda x: x)
-    g = b.join(paths).select("bond_id", hit.alias("hit"))
-    agg = g.groupBy("bond_id").agg(F.count(F.lit(1)).alias("paths"), F.count_if("hit").alias("breaches"))
-    return agg.select("bond_id", "paths", "breaches", (F.col("breaches") / F.col("paths")).alias("rate"))
 
+    def count(bonds: pd.DataFrame, paths: pd.DataFrame) -> pd.DataFrame:
+        walk = np.stack(paths["walk"].to_numpy())
+        price_, y, sd, rate, face, years = (bonds[c].to_numpy(float)[:, None] for c in
+                                            ("price", "yield", "daily_yield_sd", "coupon_rate", "face", "maturity_years"))
+        target = (1.0 - drop) * price_
+        tau = np.broadcast_to(np.arange(1, days + 1, dtype=float)[None, :] / YEAR_DAYS, (len(bonds), days))
+
+        def value(x):
+            return _price_np(x, tau, rate * face, face, years)
+
+        a, b = np.full(tau.shape, lo), np.full(tau.shape, hi)
+        for _ in range(60):
+            mid = (a + b) / 2.0
+            above = value(mid) > target
+            a, b = np.where(above, mid, a), np.where(above, b, mid)
+        cut = ((a + b) / 2.0 - y) / sd
+        cut = np.where(target > value(np.full(tau.shape, lo)), -np.inf, np.where(target < value(np.full(tau.shape, hi)), np.inf, cut))
+        hits = np.concatenate([(walk[None, :, :] >= cut[i:i + 64, None, :]).any(2).sum(1) for i in range(0, len(cut), 64)])
+        return pd.DataFrame({"bond_id": bonds["bond_id"], "paths": len(walk), "breaches": hits})
+
+    return count
 
-def _price_np(y, tau, cpn, face, mat):
-    """NumPy twin of :func:`price` for vectorised root finding inside tasks."""
-    import numpy as np
 
+def _price_np(y, tau, cpn, face, mat):
+    """NumPy twin of :func:`price` for vectorised work inside tasks."""
     v = 1.0 / (1.0 + y)
     t0 = np.floor(tau) + 1.0
     nrem = np.maximum(mat - t0 + 1.0, 0.0)
@@ -311,47 +276,48 @@ def _price_np(y, tau, cpn, face, mat):
     return cpn * ann + face * v ** (mat - tau)
 
 
-def _parabola_var_es(hard: DataFrame, shocks: DataFrame, col: str, plan: dict, confidence: float) -> DataFrame:
+#: Ranges of shocks that turning points are sorted into, and bonds of one range handled in a task.
+TURNING_RANGES, TURNING_ROWS = 50, 5000
+
+
+def _parabola_var_es(hard: DataFrame, shocks: DataFrame, col: str, plan: dict) -> DataFrame:
     """Delta-gamma VaR and ES where the loss a*z - b*z^2 turns down inside the shock range.
 
-    The loss falls with the distance from the vertex z* = a / (2b), so the
-    largest losses belong to the draws nearest z*. With the sorted draws
-    broadcast (their count was checked by the caller), each row reads only a
-    window of about twice the tail size around z*; if ties reach the window's
-    edge the row falls back to all draws.
+    The loss falls with the distance from the turning point a / (2b), so the
+    largest losses belong to the draws nearest to it. Rows are sorted into
+    ranges of the shocks by their turning point, and each range gets the draws
+    that can be in the tail of any of its rows: its own and as many on either
+    side as the tail is long. That is a few hundredths of all draws.
     """
-    import numpy as np
-    import pandas as pd
-
+    n, k = plan["n"], plan["n"] - plan["lo"] + 1
+    edges = [round(j * n / TURNING_RANGES) for j in range(TURNING_RANGES + 1)]
+    spans = [(max(1, a - k - 2), min(n, b + k + 2)) for a, b in zip(edges, edges[1:])]
+    _, at = order_statistics(shocks, col, {max(e, 1) for e in edges} | {r for span in spans for r in span})
+    inner = [at[e] for e in edges[1:-1] if e >= 1]
+    rows = hard.select("bond_id", "horizon_days", (-F.col("delta") * F.col("s")).alias("a"),
+                       (0.5 * F.col("gamma") * F.col("s") ** 2).alias("b"))
+    turn = F.col("a") / (2 * F.col("b"))
+    rows = materialize(rows.withColumn("part", sum((F.when(turn > F.lit(v), 1).otherwise(0) for v in inner), F.lit(0))))
+    crowd = rows.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / TURNING_ROWS).cast("int").alias("shares"))
     spark = hard.sparkSession
-    zs = np.sort(np.array([r[0] for r in shocks.select(col).collect()], dtype=float))
-    bz = spark.sparkContext.broadcast(zs)
-    n, lo, hi, frac = plan["n"], plan["lo"], plan["hi"], plan["frac"]
-    k = n - lo + 1
-
-    def run(batches):
-        z = bz.value
-        for pdf in batches:
-            out = []
-            for r in pdf.itertuples(index=False):
-                a, b = -r.delta * r.s, 0.5 * r.gamma * r.s * r.s
-                zc = a / (2 * b)
-                pos = int(np.searchsorted(z, zc))
-                i0, i1 = max(0, pos - k - 2), min(n, pos + k + 2)
-                cand = z[i0:i1]
-                losses = np.sort(a * cand - b * cand * cand)[::-1]
-                edge = max(a * z[i0 - 1] - b * z[i0 - 1] ** 2 if i0 > 0 else -np.inf,
-                           a * z[i1] - b * z[i1] ** 2 if i1 < n else -np.inf)
-                if len(losses) < k + 1 or edge >= losses[k]:
-                    losses = np.sort(a * z - b * z * z)[::-1]
-                x_lo, x_hi = losses[n - lo], losses[n - hi]
-                var = x_lo + frac * (x_hi - x_lo)
-                tail = losses[losses >= var]
-                if edge >= var:
-                    full = a * z - b * z * z
-                    tail = full[full >= var]
-                out.append((r.bond_id, r.horizon_days, "delta_gamma", float(var), int(len(tail)), float(tail.mean())))
-            yield pd.DataFrame(out, columns=["bond_id", "horizon_days", "method", "var", "n_tail", "es"])
-
-    return hard.select("bond_id", "horizon_days", "delta", "gamma", "s").mapInPandas(
-        run, "bond_id BIGINT, horizon_days INT, method STRING, var DOUBLE, n_tail BIGINT, es DOUBLE")
+    table = F.broadcast(spark.createDataFrame([(j, float(at[lo]), float(at[hi])) for j, (lo, hi) in enumerate(spans)],
+                                              "part int, low double, high double").join(crowd, "part"))
+    draws = (shocks.select(F.col(col).cast("double").alias("z")).join(table, F.col("z").between(F.col("low"), F.col("high")))
+             .select("z", "part", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share")))
+    rows = rows.join(F.broadcast(crowd), "part").withColumn("share", F.pmod(F.xxhash64("bond_id"), F.col("shares")).cast("int"))
+    frac, top, next_ = plan["frac"], n - plan["lo"], n - plan["hi"]
+
+    def tails(bonds: pd.DataFrame, near: pd.DataFrame) -> pd.DataFrame:
+        z, out = np.sort(near["z"].to_numpy(float)), []
+        for bond, days, a, b in zip(bonds["bond_id"], bonds["horizon_days"], bonds["a"], bonds["b"]):
+            losses = a * z - b * z * z
+            highest = -np.partition(-losses, top)[:top + 1]
+            x_lo = highest.min()
+            x_hi = np.sort(highest)[::-1][next_]
+            var = x_lo + frac * (x_hi - x_lo)
+            tail = losses[losses >= var]
+            out.append((bond, days, "delta_gamma", var, len(tail), tail.mean()))
+        return pd.DataFrame(out, columns=["bond_id", "horizon_days", "method", "var", "n_tail", "es"])
+
+    return rows.groupBy("part", "share").cogroup(draws.groupBy("part", "share")).applyInPandas(
+        tails, "bond_id bigint, horizon_days int, method string, var double, n_tail bigint, es double")

@@ -11,9 +11,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.functions.frames import compare_in_blocks
+
 
 def standardize(df: DataFrame, cols: list[str], ref: DataFrame | None = None) -> DataFrame:
     """(x - mean) / population sd per column, moments from ``ref`` (default ``df``); sd 0 gives 0."""
@@ -135,22 +138,46 @@ def fit_gaussian_nb(df: DataFrame, cols: list[str], label: str, var_smoothing: f
     return BinaryScorer(loglik(rows[1]) - loglik(rows[0]))
 
 
+def _nearest_rows(cols: list[str], kmax: int):
+    """The ``kmax`` nearest training rows of a block for each test row of a block."""
+    def nearest(test: pd.DataFrame, train: pd.DataFrame) -> pd.DataFrame:
+        ids, labels, out = train["id"].to_numpy(), train["y"].to_numpy(), []
+        x = [train[c].to_numpy(float) for c in cols]
+        points = [test[c].to_numpy(float) for c in cols]
+        for i, row in enumerate(test["id"].to_numpy()):
+            d = np.zeros(len(ids))
+            for c in range(len(cols)):
+                d += (points[c][i] - x[c]) ** 2
+            d = np.sqrt(d)
+            k = min(kmax, len(d))
+            near = np.flatnonzero(d <= np.partition(d, k - 1)[k - 1])
+            near = near[np.lexsort((ids[near], d[near]))][:k]
+            out.append(pd.DataFrame({"id": row, "d": d[near], "t_id": ids[near], "t_y": labels[near]}))
+        return pd.concat(out, ignore_index=True)
+
+    return nearest
+
+
 def knn_scores(train: DataFrame, test: DataFrame, cols: list[str], label: str, id_col: str,
-               ks=(1, 3, 5, 7, 9), max_broadcast_rows: int = 500_000) -> DataFrame:
+               ks=(1, 3, 5, 7, 9), block: int = 4096) -> DataFrame:
     """Share of class 1 among the k nearest training rows (Euclidean; ties by smaller id).
 
-    The training side of this vote is a labelled model table, broadcast to
-    the test rows; each test row keeps only its max(ks) nearest neighbours
-    (a window limit per test row), so no test row gathers more than that.
+    Both tables are dealt into blocks by a hash of the id, and every pair of
+    blocks is compared in a task of its own that keeps max(ks) rows per test
+    row. No task holds more than two blocks, and only those nearest rows are
+    shuffled to be ranked again.
     """
     kmax = max(ks)
-    tr = train.select(*[F.col(c).alias(f"t_{c}") for c in cols], F.col(id_col).alias("t_id"),
-                      F.col(label).alias("t_y"))
-    dist = F.sqrt(sum(((F.col(c) - F.col(f"t_{c}")) ** 2 for c in cols), F.lit(0.0)))
-    side = F.broadcast(tr) if train.count() <= max_broadcast_rows else tr
-    pairs = test.select(id_col, *cols).join(side).select(id_col, dist.alias("d"), "t_id", "t_y")
+
+    def rows(df: DataFrame, *more) -> DataFrame:
+        return df.select(F.col(id_col).alias("id"), *[F.col(c).cast("double").alias(c) for c in cols], *more)
+
+    near = compare_in_blocks(rows(test), rows(train, F.col(label).cast("int").alias("y")), "id", "id",
+                             _nearest_rows(cols, kmax),
+                             f"id {test.schema[id_col].dataType.simpleString()}, d double, "
+                             f"t_id {train.schema[id_col].dataType.simpleString()}, t_y int", block, block)
     w = Window.partitionBy(id_col).orderBy("d", "t_id")
-    near = pairs.withColumn("r", F.row_number().over(w)).where(F.col("r") <= kmax)
+    near = near.withColumnRenamed("id", id_col).withColumn("r", F.row_number().over(w)).where(F.col("r") <= kmax)
     kk = F.explode(F.array(*[F.lit(int(k)) for k in ks])).alias("k")
     per = near.select(id_col, "r", "t_y", kk).where(F.col("r") <= F.col("k"))
     g = per.groupBy(id_col, "k").agg((F.sum("t_y") / F.col("k")).alias("score"))

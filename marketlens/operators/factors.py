@@ -1,13 +1,15 @@
 """Factor research on a long weekly stock panel (stock, week, return, listing flag).
 
 Per-stock steps (forward fill, delisting, momentum, lags) are windows
-partitioned by stock; per-week steps (cross-sectional moments, regressions)
-are partial aggregates by week joined back, so the panel is shuffled by stock
-once and never gathered by week. Nothing here collects rows to the driver.
+partitioned by stock; cross-sectional moments and regressions are partial
+aggregates by week joined back. Only the ranking of a week's stocks and the
+correlations within a leg gather one week's rows in a task.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,7 +51,7 @@ def clean_returns(panel: DataFrame) -> DataFrame:
                        F.coalesce(after, F.lit(False)).alias("delisted"))
 
 
-def momentum(clean: DataFrame, window: int = 48, skip: int = 4) -> DataFrame:
+def momentum(clean: DataFrame, window: int = 48, skip: int = 4, keep: tuple[str, ...] = ()) -> DataFrame:
     """Product of (1 + r) over the stock's rows t-(window+skip) .. t-(skip+1), minus 1.
 
     All ``window`` rows must exist with a return; a -1 return gives exactly -1.
@@ -57,7 +59,7 @@ def momentum(clean: DataFrame, window: int = 48, skip: int = 4) -> DataFrame:
     frame = _by_stock().rowsBetween(-(window + skip), -(skip + 1))
     growth = F.product(F.lit(1.0) + F.col("ret_clean")).over(frame)
     full = F.count("ret_clean").over(frame) == window
-    return clean.select("stock_id", "week_date", "live", "ret_clean",
+    return clean.select("stock_id", "week_date", "live", "ret_clean", *keep,
                         F.when(full, growth - F.lit(1.0)).alias("momentum"))
 
 
@@ -113,6 +115,26 @@ def fama_macbeth(clean: DataFrame, signal: str) -> DataFrame:
         "week_date", "n_stocks", "slope", "intercept")
 
 
+def spread_backtest(panel: DataFrame) -> DataFrame:
+    """Weekly return of holding the tradable winners and selling the tradable losers of the week before.
+
+    ``panel`` has clean returns, ``momentum``, ``live`` and ``delisted``. Only stocks
+    listed in the formation week are ranked. Both legs are held over the
+    panel's next week, so a stock delisted in it counts with its loss.
+    """
+    weeks = week_index(panel)
+    legs = winners_losers(panel.where("live = 1 AND NOT delisted"))
+    held = (legs.join(F.broadcast(weeks), "week_date").select("leg", "rank", "stock_id", (F.col("wi") + 1).alias("wi"))
+            .join(F.broadcast(weeks), "wi"))
+    rets = held.join(panel.select("stock_id", "week_date", "ret_clean"), ["stock_id", "week_date"], "left")
+    week = rets.groupBy("week_date").agg(
+        F.max("rank").cast("long").alias("k"), F.avg(F.when(F.col("leg") == "winner", F.col("ret_clean"))).alias("winners"),
+        F.avg(F.when(F.col("leg") == "loser", F.col("ret_clean"))).alias("losers"))
+    week = week.withColumn("spread", F.col("winners") - F.col("losers"))
+    return week.withColumn("wealth", F.product(F.lit(1.0) + F.col("spread")).over(
+        Window.orderBy("week_date").rowsBetween(Window.unboundedPreceding, 0)))
+
+
 def annualised(df: DataFrame, keys: list[str], value: str, periods: int = 52) -> DataFrame:
     """n, periods*mean, sample sd*sqrt(periods) and their ratio (null if sd is 0 or n < 2)."""
     g = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(
@@ -181,33 +203,55 @@ def pooled_residuals(members: DataFrame, clean: DataFrame, factors: DataFrame, w
         "week_date", "leg", "stock_id", "window_week", (F.col("y") - fit).alias("residual"))
 
 
+def _pair_correlations(x: np.ndarray) -> tuple[float, int]:
+    """Sum of the correlations of all pairs of rows over the columns both have, and the number of such pairs.
+
+    Rows with the same missing columns are taken together. For two such sets
+    with T common columns, z-scored there, the sum over pairs is the product of
+    the sets' column sums over T - 1, so no pair is formed.
+    """
+    there = ~np.isnan(x)
+    patterns, member = np.unique(there, axis=0, return_inverse=True)
+    member = member.ravel()
+    total, pairs = 0.0, 0
+
+    def scores(group: int, common: np.ndarray) -> np.ndarray:
+        part = x[member == group][:, common]
+        part = part[np.ptp(part, axis=1) > 0]
+        return (part - part.mean(1, keepdims=True)) / part.std(1, ddof=1, keepdims=True)
+
+    for a in range(len(patterns)):
+        for b in range(a, len(patterns)):
+            common = patterns[a] & patterns[b]
+            t = int(common.sum())
+            if t < 2:
+                continue
+            za = scores(a, common)
+            if a == b:
+                total += ((za.sum(0) ** 2).sum() / (t - 1) - len(za)) / 2
+                pairs += len(za) * (len(za) - 1) // 2
+            else:
+                zb = scores(b, common)
+                total += float(za.sum(0) @ zb.sum(0)) / (t - 1)
+                pairs += len(za) * len(zb)
+    return total, pairs
+
+
 def mean_pairwise_correlation(resid: DataFrame) -> DataFrame:
-    """Mean off-diagonal Pearson correlation of members' residual series, per (week, leg).
-
-    With each non-constant series z-scored (sample sd) over the window weeks,
-    sum_t (sum_i z_it)^2 = (T-1) * (n + sum_{i != j} r_ij), so the mean over
-    pairs is a few aggregates and no pair is ever formed. Members of one
-    (week, leg) share the same window weeks (their momentum needs every row of
-    the window, and factors are joined by week for all members alike); a
-    member with a week the others lack is scored on the weeks all share.
+    """Mean Pearson correlation over pairs of members' residual series, per (week, leg).
+
+    Each pair uses the window weeks that both have; pairs with a series that is
+    constant there, or with fewer than two common weeks, are skipped. A leg is
+    a tenth of one week's stocks over a bounded window, so it fits one task.
     """
-    keys = ["week_date", "leg"]
-    n_all = resid.groupBy(*keys).agg(F.count_distinct("stock_id").alias("n_members"))
-    per_week = resid.groupBy(*keys, "window_week").agg(F.count(F.lit(1)).alias("cnt"))
-    full = per_week.join(n_all, keys).where(F.col("cnt") == F.col("n_members")).select(*keys, "window_week")
-    common = resid.join(full, keys + ["window_week"], "left_semi")
-    st = common.groupBy(*keys, "stock_id").agg(F.count(F.lit(1)).alias("t"), F.avg("residual").alias("mu"),
-                                               F.stddev_samp("residual").alias("sd"))
-    st = st.where((F.col("t") >= 2) & (F.col("sd") > 0))
-    z = common.join(st, keys + ["stock_id"]).select(
-        *keys, "window_week", "t", ((F.col("residual") - F.col("mu")) / F.col("sd")).alias("z"))
-    wk = z.groupBy(*keys, "window_week").agg(F.sum("z").alias("sz"), F.first("t").alias("t"))
-    g = wk.groupBy(*keys).agg(F.sum(F.col("sz") * F.col("sz")).alias("ss"), F.first("t").alias("t"))
-    nn = st.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    g = g.join(nn, keys)
-    mean = F.when(F.col("n") >= 2, (F.col("ss") / (F.col("t") - 1) - F.col("n")) / (F.col("n") * (F.col("n") - 1)))
-    out = n_all.join(g.select(*keys, mean.alias("mean_corr")), keys, "left")
-    return out.select("week_date", "leg", "n_members", "mean_corr")
+    def leg_mean(rows: pd.DataFrame) -> pd.DataFrame:
+        x = rows.pivot(index="stock_id", columns="window_week", values="residual").to_numpy(float)
+        total, pairs = _pair_correlations(x)
+        return pd.DataFrame({"week_date": rows["week_date"].iloc[:1], "leg": rows["leg"].iloc[:1],
+                             "n_members": [len(x)], "mean_corr": [total / pairs if pairs else None]})
+
+    return (resid.select("week_date", "leg", "stock_id", "window_week", "residual").groupBy("week_date", "leg")
+            .applyInPandas(leg_mean, "week_date date, leg string, n_members long, mean_corr double"))
 
 
 def signed_power(x: Column, p: float) -> Column:
@@ -220,17 +264,19 @@ def adjusted_momentum(mom: DataFrame, comom: DataFrame, lags: int = 3) -> DataFr
 
     adjusted = sp(1 - m0, 1/2) M0 + sum_k sp(m0 - mk, (k+1)/2) Mk for k = 1..lags,
     with sp the signed power, m the comomentum and M the stock's momentum, both
-    k common weeks back. Null when any term is null.
+    k common weeks back. Null when any term is null, and in weeks without
+    comomentum, which keep their place in the panel.
     """
     common = comom.where(F.col("comom").isNotNull()).select("week_date", "comom")
     cw = Window.orderBy("week_date")
     cl = common.select("week_date", "comom", *[F.lag("comom", k).over(cw).alias(f"comom_lag{k}") for k in range(1, lags + 1)])
     base = mom.join(F.broadcast(cl.select("week_date")), "week_date", "left_semi")
     w = _by_stock()
-    lagged = base.select("stock_id", "week_date", "live", "ret_clean", "momentum",
+    lagged = base.select("stock_id", "week_date", "momentum",
                          *[F.lag("momentum", k).over(w).alias(f"mom_lag{k}") for k in range(1, lags + 1)])
     j = lagged.join(F.broadcast(cl), "week_date")
     adj = signed_power(F.lit(1.0) - F.col("comom"), 0.5) * F.col("momentum")
     for k in range(1, lags + 1):
         adj = adj + signed_power(F.col("comom") - F.col(f"comom_lag{k}"), (k + 1) / 2.0) * F.col(f"mom_lag{k}")
-    return j.select("stock_id", "week_date", "live", "ret_clean", adj.alias("adjusted"))
+    return mom.select("stock_id", "week_date", "live", "ret_clean").join(
+        j.select("stock_id", "week_date", adj.alias("adjusted")), ["stock_id", "week_date"], "left")

@@ -3,8 +3,8 @@
 Rows are ordered by md5(seed ':' id), the same in any engine and for any
 partitioning. Ranking a large table that has only a few classes would put a
 whole class in one task, so the rank is computed inside hash buckets (the
-first three hex digits of the digest) and shifted by broadcast per-bucket
-offsets: the bucket counts are a small table (classes x 4096).
+first three hex digits of the digest) and shifted by per-bucket offsets, which
+meet the rows on the same keys.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ def seeded_rank(df: DataFrame, parts: list[str], key: Column, first: Column | No
     w = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*parts, "_bucket", F.coalesce(F.sum("_c").over(w), F.lit(0)).alias("_off"))
     inner = Window.partitionBy(*parts, "_bucket").orderBy("_key")
-    ranked = d.join(F.broadcast(offsets), [*parts, "_bucket"]).withColumn(
+    ranked = d.join(offsets, [*parts, "_bucket"]).withColumn(
         "_rank", F.row_number().over(inner) + F.col("_off"))
     return ranked.drop("_key", "_first", "_bucket", "_off")
 

@@ -2,14 +2,15 @@
 
 A trailing window is materialised once per forecast as a calendar-bounded
 array of (pos, r) structs, where larger ``pos`` is newer. Every method reads
-the same array: historical and scenario VaR sort it once (native
-``array_sort``) and read all levels from it; age-weighted VaR needs running
-weight sums in return order, which are computed by exploding the window into
-rows and using a running-sum window, so it stays in generated code.
+the same array: historical VaR sorts it once (native ``array_sort``) and reads
+all levels from it, Gaussian and scenario VaR need its moments, and
+age-weighted VaR sums weights in return order over batches of windows in NumPy.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,12 +69,13 @@ def _levels_frame(levels) -> Column:
 
 
 def window_var(windows: DataFrame, keys: list[str], methods, levels,
-               scenario_q: dict[float, float] | None = None) -> DataFrame:
+               scenario_q: dict[float, float] | None = None, gbm: bool = False) -> DataFrame:
     """VaR per window, method and confidence level (positive for a loss).
 
     historical: minus the Hazen alpha-quantile; gaussian: -(mean + sd z_alpha)
     with the sample sd (0 for one value); scenario: -(mean + sd q_alpha) with
-    q_alpha a quantile of standard normal draws; age_weighted: see
+    q_alpha a quantile of standard normal draws, its moments rescaled by
+    :func:`gbm_moments` with ``gbm``; age_weighted: see
     :func:`age_weighted_var`. Empty windows give no VaR rows.
     """
     xs = F.transform("win", lambda e: e["r"])
@@ -99,7 +101,8 @@ def window_var(windows: DataFrame, keys: list[str], methods, levels,
             elif m == "gaussian":
                 v = -(F.col("mu") + F.col("sd") * F.col("L.z"))
             else:
-                v = -(F.col("mu") + F.col("sd") * q_col)
+                mu, sd = gbm_moments(F.col("mu"), F.col("sd")) if gbm else (F.col("mu"), F.col("sd"))
+                v = -(mu + sd * q_col)
             parts.append(lv.select(*keys, "forecast_date", F.lit(m).alias("method"),
                                    F.col("L.level").alias("level"), F.col("L.confidence").alias("confidence"),
                                    v.alias("var")))
@@ -120,9 +123,6 @@ def age_weighted_var(windows: DataFrame, keys: list[str], levels, decay: float =
     levels are answered from one cumulative-weight matrix. No shuffle, and
     no window is ever split into rows.
     """
-    import numpy as np
-    import pandas as pd
-
     wk = [*keys, "forecast_date"]
     levels = [float(c) for c in levels]
     alphas = np.array([1.0 - c for c in levels])
@@ -164,17 +164,62 @@ def age_weighted_var(windows: DataFrame, keys: list[str], levels, decay: float =
     return out.select(*wk, F.lit("age_weighted").alias("method"), "level", "confidence", "var")
 
 
-def _arithmetic(levels: list[float]):
-    if len(levels) <= 10:
-        return None
-    c0 = levels[0]
-    span = levels[-1] - levels[0]
-    count = len(levels)
-    step = span / (count - 1)
-    for k, c in enumerate(levels):
-        if c != c0 + k * span / (count - 1):
-            raise ValueError("long level lists must be an arithmetic grid")
-    return c0, step, count
+def _age_weighted(windows: np.ndarray, alphas: np.ndarray, decay: float) -> np.ndarray:
+    """Per window, the smallest value whose share of the age weights, summed from below, reaches each alpha."""
+    n = windows.shape[1]
+    weights = decay ** np.arange(n - 1, -1, -1.0)
+    order = np.argsort(windows, axis=1, kind="stable")
+    values, reached = np.take_along_axis(windows, order, 1), np.cumsum((weights / weights.sum())[order], 1)
+    out = np.empty((len(windows), len(alphas)))
+    for k, alpha in enumerate(alphas):
+        enough = reached >= alpha
+        at = np.where(enough.any(1), enough.argmax(1), n - 1)
+        out[:, k] = values[np.arange(len(values)), at]
+    return out
+
+
+def sliding_var(series: DataFrame, key: str, order: str, value: str, methods, levels,
+                scenario_q: dict[float, float] | None = None, n: int = 120, decay: float = 0.94) -> DataFrame:
+    """VaR of every key's next value from the ``n`` values before it, in one pass over each key's series.
+
+    The windows are views that slide along the series in memory, so they are
+    neither stored nor joined back: the value forecast comes along as ``r``.
+    Output: key, forecast_date, r, method, level, confidence, var; the methods are those
+    of :func:`window_var`.
+    """
+    levels = [float(c) for c in levels]
+    alphas = np.array([1.0 - c for c in levels])
+    z = {"gaussian": np.array([norm_ppf_value(a) for a in alphas])}
+    if "scenario" in methods:
+        z["scenario"] = np.array([scenario_q[1.0 - c] for c in levels])
+    rank = np.clip(n * alphas + 0.5, 1, n)
+    low = np.floor(rank).astype(int)
+
+    def slide(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(order)
+        x = rows[value].to_numpy(float)
+        found = []
+        if len(x) > n:
+            windows = np.lib.stride_tricks.sliding_window_view(x, n)[:-1]
+            for m in methods:
+                if m == "historical":
+                    s = np.sort(windows, 1)
+                    below, above = s[:, low - 1], s[:, np.minimum(low + 1, n) - 1]
+                    quantile = below + (rank - low) * (above - below)
+                elif m == "age_weighted":
+                    quantile = _age_weighted(windows, alphas, decay)
+                else:
+                    quantile = windows.mean(1)[:, None] + windows.std(1, ddof=1)[:, None] * z[m]
+                found.append(pd.DataFrame({key: rows[key].iloc[0], "forecast_date": rows[order].to_numpy()[n:], "r": x[n:],
+                                           "method": m, "vars": [*-quantile]}))
+        return pd.concat(found) if found else pd.DataFrame(columns=[key, "forecast_date", "r", "method", "vars"])
+
+    kinds = {f.name: f.dataType.simpleString() for f in series.schema.fields}
+    out = series.select(key, order, value).groupBy(key).applyInPandas(
+        slide, f"{key} {kinds[key]}, forecast_date {kinds[order]}, r double, method string, vars array<double>")
+    confidence = F.element_at(F.array(*[F.lit(c) for c in levels]), F.col("level") + 1)
+    return (out.select(key, "forecast_date", "r", "method", F.posexplode("vars").alias("level", "var"))
+            .select(key, "forecast_date", "r", "method", "level", confidence.alias("confidence"), "var"))
 
 
 def scenario_quantiles(shocks: DataFrame, levels, col: str = "z") -> dict[float, float]:
@@ -184,11 +229,10 @@ def scenario_quantiles(shocks: DataFrame, levels, col: str = "z") -> dict[float,
     return q
 
 
-def gbm_scaling(var_inputs: DataFrame, horizon: int = 120, year: int = 250) -> DataFrame:
-    """Optional drift/volatility rescaling of window moments for multi-day simulated returns."""
+def gbm_moments(mu: Column, sd: Column, horizon: int = 120, year: int = 250) -> tuple[Column, Column]:
+    """Drift less half the variance, and volatility, over ``horizon`` days of a ``year``."""
     t = horizon / year
-    return (var_inputs.withColumn("mu", (F.col("mu") - F.col("sd") * F.col("sd") / 2.0) * t)
-            .withColumn("sd", F.col("sd") * F.lit(t ** 0.5)))
+    return (mu - sd * sd / 2.0) * t, sd * F.lit(t ** 0.5)
 
 
 def _xlogy(x: Column, p: Column) -> Column:
@@ -242,3 +286,12 @@ def coverage_tests(hits: DataFrame, keys: list[str], order: str = "forecast_date
             .withColumn("lr_ind", lr_ind)
             .withColumn("lr_cc", F.col("lr_uc") + F.col("lr_ind"))
             .withColumn("p_cc", chi2_sf("lr_cc", 2)))
+
+
+def coverage_summary(forecasts: DataFrame, keys: list[str], alpha: Column) -> DataFrame:
+    """Per key: forecast days, hits (r <= -var), their rate, the mean VaR and the Kupiec test against ``alpha``."""
+    agg = forecasts.groupBy(*keys).agg(F.count(F.lit(1)).alias("days"), F.count_if(F.col("r") <= -F.col("var")).alias("hits"),
+                                       F.avg("var").alias("mean_var"))
+    lr, p = kupiec_columns(F.col("days").cast("double"), F.col("hits").cast("double"), alpha)
+    return agg.select(*keys, "days", "hits", (F.col("hits") / F.col("days")).alias("hit_rate"), "mean_var",
+                      lr.alias("lr_uc"), p.alias("p_value"))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.dist import student_t_pvalue
 from marketlens.operators import bonds as bd
-from marketlens.session import checkpoint_base, materialize
+from marketlens.session import checkpoint_base, materialize, work_dir
+from marketlens.sources.files import read_csv, write_csv
 from marketlens.sources.tables import read_table
 
 SHIFTS = (-0.01, 0.0, 0.01)
@@ -98,10 +99,21 @@ def bond_risk_report(spark: SparkSession, sf_dir: str, out_dir: str | None = Non
               .select("bond_id", "horizon_days", "yield", "exact_var", "delta_var", "dgamma_var",
                       "scenario_var", "scenario_es"))
     report = materialize(report)
-    report.write.mode("overwrite").option("header", True).csv(out_dir)
+    write_csv(report, out_dir)
     return report
 
 
+RISK_REPORT = ("bond_id bigint, horizon_days int, yield double, exact_var double, delta_var double, dgamma_var double, "
+               "scenario_var double, scenario_es double")
+
+
+def bond_risk_report_csv(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the risk report and read it back from its CSV files, whose header must be the declared columns."""
+    out_dir = out_dir or work_dir(spark, "bond_risk_csv")
+    bond_risk_report(spark, sf_dir, out_dir)
+    return read_csv(spark, out_dir, RISK_REPORT)
+
+
 # ---- checking SQL over the raw tables (DuckDB dialect) -----------------------------
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.dist import (chi2_sf_sql, norm_cdf_sql, norm_ppf_start_sql, norm_ppf_step_sql,
@@ -19,8 +19,8 @@ from marketlens.operators import returns as rt
 from marketlens.operators import var as vr
 from marketlens.sources.ingest import (filter_trading_range, latest_closes, merge_equity_closes, merge_audit,
                                        split_equity_closes, write_equity_closes)
-from marketlens.session import checkpoint_base, materialize
-from marketlens.sources.tables import read_table
+from marketlens.session import checkpoint_base, materialize, work_dir
+from marketlens.sources.tables import current_version, read_table, write_version
 
 CONF3 = (0.90, 0.95, 0.99)
 WINDOW = 120
@@ -65,12 +65,26 @@ def filter_range(spark, sf_dir, start="2014-01-01", end="2024-12-31"):
     return filter_trading_range(clean_closes(spark, sf_dir), start, end)
 
 
-def equity_closes_merge(spark, sf_dir, cutoff_epoch: int = 1704067200):
-    """Merge deliveries loaded from the cut-off on into the clean table of earlier loads."""
+def merge_close_batch(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
+    """Merge raw deliveries into the stored close table at ``path`` and return every pair with its action.
+
+    The merged table is written as the next version, so a reader never sees half
+    a merge. Applying a batch again leaves the rows as they are.
+    """
+    target, version = current_version(spark, path)
+    merged = materialize(merge_equity_closes(target, batch))
+    write_version(merged.where(~F.col("action").isin("deleted", "ignored"))
+                  .select("asset_id", "trade_date", "adj_close", "loaded_at"), path, version + 1)
+    return merged
+
+
+def equity_closes_merge(spark, sf_dir, cutoff_epoch: int = 1704067200, path: str | None = None):
+    """Merge deliveries loaded from the cut-off on into the stored table of earlier loads."""
+    path = path or work_dir(spark, "close_table")
     raw = read_table(spark, sf_dir, "equity_closes")
     before = F.unix_seconds("loaded_at") < cutoff_epoch
-    target = split_equity_closes(raw.where(before))[0]
-    return merge_equity_closes(target, raw.where(~before))
+    write_version(split_equity_closes(raw.where(before))[0].select("asset_id", "trade_date", "adj_close", "loaded_at"), path, 0)
+    return merge_close_batch(spark, path, raw.where(~before))
 
 
 def equity_closes_merge_audit(spark, sf_dir):
@@ -161,9 +175,11 @@ def age_weighted_var_rolling(spark, sf_dir):
     return _rolling(spark, sf_dir, "age_weighted")
 
 
-def scenario_var_rolling(spark, sf_dir):
+def scenario_var_rolling(spark, sf_dir, gbm: bool = False):
+    """Scenario VaR of the portfolio; ``gbm`` scales each window's moments as a geometric Brownian motion would."""
     q = vr.scenario_quantiles(read_table(spark, sf_dir, "yield_shocks"), CONF3)
-    return _rolling(spark, sf_dir, "scenario", CONF3, q)
+    out = vr.window_var(_portfolio_windows(spark, sf_dir), [], ["scenario"], CONF3, q, gbm)
+    return out.select("forecast_date", "confidence", "var")
 
 
 def var_forecast_pivot(spark, sf_dir):
@@ -192,8 +208,6 @@ def var_method_comparison(spark, sf_dir):
 
 
 def var_violations(spark, sf_dir):
-    from pyspark.sql import Window
-
     wins = _portfolio_windows(spark, sf_dir)
     fc = vr.window_var(wins, [], ["historical"], CONF3)
     j = wins.select("forecast_date", F.col("r").alias("portfolio_return")).join(fc, "forecast_date")
@@ -215,11 +229,8 @@ def equity_var_backtest(spark, sf_dir, confidence: float = 0.95):
 
 
 def _asset_hits(spark, sf_dir, levels=(0.95, 0.99)):
-    rets = asset_log_returns(spark, sf_dir)
-    wins = materialize(vr.trailing_row_windows(rets, ["asset_id"], "trade_date", "log_return", WINDOW))
-    fc = vr.window_var(wins, ["asset_id"], ["historical"], levels)
-    return (wins.select("asset_id", "forecast_date", "r").join(fc, ["asset_id", "forecast_date"])
-            .withColumn("hit", F.col("r") <= -F.col("var")))
+    fc = vr.sliding_var(asset_log_returns(spark, sf_dir), "asset_id", "trade_date", "log_return", ["historical"], levels)
+    return fc.withColumn("hit", F.col("r") <= -F.col("var"))
 
 
 def kupiec_test(spark, sf_dir):
@@ -252,9 +263,7 @@ def rolling_var_surface(spark, sf_dir):
     """Per asset, every 120-day window, four methods and 100 confidence levels."""
     levels = vr.surface_levels()
     q = vr.scenario_quantiles(read_table(spark, sf_dir, "yield_shocks"), levels)
-    rets = asset_log_returns(spark, sf_dir)
-    wins = materialize(vr.trailing_row_windows(rets, ["asset_id"], "trade_date", "log_return", WINDOW))
-    out = vr.window_var(wins, ["asset_id"], list(vr.METHODS), levels, q)
+    out = vr.sliding_var(asset_log_returns(spark, sf_dir), "asset_id", "trade_date", "log_return", vr.METHODS, levels, q, WINDOW)
     return out.select("asset_id", "forecast_date", "method", "level", "confidence", "var")
 
 
@@ -322,6 +331,53 @@ def allocation_backtest(spark, sf_dir):
     return perf.select("strategy", "sharpe", "max_drawdown", F.col("breaches").alias("var95_breaches"))
 
 
+def allocation_var_backtest(spark: SparkSession, sf_dir: str, confidence: float = 0.95) -> DataFrame:
+    """Daily VaR limits of each fitted allocation, tested on the half of the history the fit never saw.
+
+    The forecasts per strategy, method and date are written, and the tests read them.
+    """
+    methods = ["historical", "gaussian", "age_weighted"]
+    rets, split, weights = allocation_weights(spark, sf_dir)
+    oos = rets.join(F.broadcast(split.where(F.col("sample") == "out")), "trade_date")
+    series = pf.portfolio_series(oos, weights)
+    value = next(c for c in series.columns if c not in ("strategy", "trade_date"))
+    wins = materialize(vr.trailing_row_windows(series, ["strategy"], "trade_date", value, WINDOW))
+    fc = vr.window_var(wins, ["strategy"], methods, [confidence])
+    path = work_dir(spark, "allocation_forecasts")
+    (wins.select("strategy", "forecast_date", "r").join(fc, ["strategy", "forecast_date"])
+     .select("strategy", "method", "forecast_date", "r", "var").write.parquet(path))
+    return vr.coverage_summary(spark.read.parquet(path), ["strategy", "method"], F.lit(1.0 - confidence))
+
+
+def scenario_scaling_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Coverage of the portfolio's scenario VaR with plain and with geometric Brownian scaling."""
+    q = vr.scenario_quantiles(read_table(spark, sf_dir, "yield_shocks"), CONF3)
+    wins = _portfolio_windows(spark, sf_dir)
+    both = [vr.window_var(wins, [], ["scenario"], CONF3, q, gbm).select(
+        F.lit(name).alias("scaling"), "forecast_date", "confidence", "var") for name, gbm in (("plain", False), ("gbm", True))]
+    rows = wins.select("forecast_date", "r").join(both[0].unionByName(both[1]), "forecast_date")
+    return vr.coverage_summary(rows, ["scaling", "confidence"], F.lit(1.0) - F.col("confidence"))
+
+
+def best_var_method(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per confidence level, the method whose share of breaches came closest to the promised one."""
+    report = calendar_var_backtest_report(spark, sf_dir)
+    promised = F.round((F.lit(1.0) - F.col("confidence")) * 100).cast("long")
+    # Whole hundredths of hits, so that rounding decides no tie.
+    off = F.abs(F.col("hits") * 100 - F.col("days") * promised)
+    place = F.array_position(F.array(*[F.lit(m) for m in vr.METHODS]), F.col("method"))
+    best = F.min_by(F.struct("method", "days", "hits"), F.struct(off / F.col("days"), place))
+    return report.where("days > 0").groupBy("confidence").agg(best.alias("b")).select(
+        "confidence", "b.method", "b.days", "b.hits", (F.col("b.hits") / F.col("b.days")).alias("hit_rate"))
+
+
+def worst_portfolio_days(spark: SparkSession, sf_dir: str, days: int = 10) -> DataFrame:
+    """The dates on which the equal-weight portfolio lost most; of equal returns the earlier date comes first."""
+    worst = portfolio_returns(spark, sf_dir).orderBy("portfolio_return", "trade_date").limit(days)
+    rank = F.row_number().over(Window.orderBy("portfolio_return", "trade_date"))
+    return worst.select(rank.alias("rank"), "trade_date", "portfolio_return", "n_assets")
+
+
 def component_var(spark, sf_dir):
     ids, s = pf.covariance_matrix(_calendar_returns(spark, sf_dir))
     return spark.createDataFrame(pf.component_var(ids, s),

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators import factors as fc
-from marketlens.session import checkpoint_base, materialize
+from marketlens.session import checkpoint_base, materialize, work_dir
 from marketlens.sources.tables import read_table
 
 
@@ -49,7 +49,7 @@ def ingest_stock_panel(spark: SparkSession, sf_dir: str, out_dir: str | None = N
         out_dir = os.path.join(checkpoint_base(spark), "marketlens", "tables", "stock_panel")
     panel, bad = split_stock_panel(spark, sf_dir)
     path = f"{out_dir}/panel"
-    (panel.withColumn("year", F.year("week_date")).repartition("year")
+    (panel.withColumn("year", F.year("week_date")).hint("rebalance", "year")
      .write.mode("overwrite").partitionBy("year").parquet(path))
     bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     return spark.read.parquet(path).select("stock_id", "week_date", "ret", "live", "name", "mkt_rf", "smb", "hml")
@@ -103,7 +103,6 @@ def cumulative_premium(spark, sf_dir):
     first = slopes.agg(F.min("week_date").alias("w0"))
     cal = weeks.join(F.broadcast(first), F.col("week_date") >= F.col("w0")).select("week_date")
     s = cal.join(slopes.select("week_date", "slope"), "week_date", "left")
-    from pyspark.sql import Window
     w = Window.orderBy("week_date").rowsBetween(Window.unboundedPreceding, 0)
     return s.select("week_date", "slope", F.sum(F.coalesce(F.col("slope"), F.lit(0.0))).over(w).alias("cum_premium"))
 
@@ -149,6 +148,40 @@ def adjusted_momentum_premium(spark, sf_dir):
     return fc.fama_macbeth(adj, "adjusted")
 
 
+def momentum_spread_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Wealth of the tradable momentum strategy, delisting losses included."""
+    clean = fc.clean_returns(_panel(spark, sf_dir))
+    return fc.spread_backtest(materialize(fc.momentum(clean, keep=("delisted",))))
+
+
+def momentum_premium_comparison(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Yearly return, risk and ratio of the standard and the comomentum-adjusted premium.
+
+    Each over its own weeks and over the weeks both have. Also writes both
+    cumulative premia per week, from the first adjusted week on.
+    """
+    out_dir = out_dir or work_dir(spark, "premium_comparison")
+    both = materialize(momentum_fama_macbeth(spark, sf_dir).select("week_date", F.col("slope").alias("standard")).join(
+        adjusted_momentum_premium(spark, sf_dir).select("week_date", F.col("slope").alias("adjusted")), "week_date", "full"))
+    first = both.where("adjusted IS NOT NULL").agg(F.min("week_date").alias("first"))
+    run = Window.orderBy("week_date").rowsBetween(Window.unboundedPreceding, 0)
+    (both.join(F.broadcast(first), F.col("week_date") >= F.col("first"))
+     .select("week_date", *[F.sum(F.coalesce(c, F.lit(0.0))).over(run).alias(c) for c in ("standard", "adjusted")])
+     .write.mode("overwrite").parquet(f"{out_dir}/cumulative"))
+    shared = F.col("standard").isNotNull() & F.col("adjusted").isNotNull()
+    out = None
+    for premium in ("standard", "adjusted"):
+        for sample, there in (("own", F.col(premium).isNotNull()), ("common", shared)):
+            x, week = F.when(there, F.col(premium)), F.when(there, F.col("week_date"))
+            sd = F.when(F.count(x) >= 2, F.stddev_samp(x) * 52 ** 0.5)
+            row = both.agg(F.min(week).alias("first_week"), F.max(week).alias("last_week"), F.count(x).alias("n_weeks"),
+                           (F.avg(x) * 52).alias("ann_mean"), sd.alias("ann_sd")).select(
+                F.lit(premium).alias("premium"), F.lit(sample).alias("sample"), "*",
+                F.when(F.col("ann_sd") > 0, F.col("ann_mean") / F.col("ann_sd")).alias("ratio"))
+            out = row if out is None else out.unionByName(row)
+    return out
+
+
 # ---- checking SQL over the raw tables (DuckDB dialect) -----------------------------
 
 # Clean weekly returns and momentum, shared by the checks below.
@@ -312,12 +345,14 @@ common AS (SELECT week_date, comom, lag(comom, 1) OVER w AS c1, lag(comom, 2) OV
 sm AS (SELECT m.stock_id, m.week_date, m.live, m.ret_clean, m.momentum,
               lag(m.momentum, 1) OVER s AS k1, lag(m.momentum, 2) OVER s AS k2, lag(m.momentum, 3) OVER s AS k3
        FROM mom m SEMI JOIN common c USING (week_date) WINDOW s AS (PARTITION BY m.stock_id ORDER BY m.week_date)),
-adj AS (SELECT sm.stock_id, sm.week_date, sm.live, sm.ret_clean,
+adjs AS (SELECT sm.stock_id, sm.week_date,
                sign(1 - c.comom) * pow(abs(1 - c.comom), 0.5) * sm.momentum
                + sign(c.comom - c.c1) * pow(abs(c.comom - c.c1), 1.0) * sm.k1
                + sign(c.comom - c.c2) * pow(abs(c.comom - c.c2), 1.5) * sm.k2
                + sign(c.comom - c.c3) * pow(abs(c.comom - c.c3), 2.0) * sm.k3 AS adjusted
         FROM sm JOIN common c USING (week_date)),
+adj AS (SELECT m.stock_id, m.week_date, m.live, m.ret_clean, a.adjusted
+        FROM mom m LEFT JOIN adjs a USING (stock_id, week_date)),
 za AS (SELECT *, CASE WHEN count(adjusted) OVER (PARTITION BY week_date) >= 2
                        AND stddev_samp(adjusted) OVER (PARTITION BY week_date) > 0
                       THEN (adjusted - avg(adjusted) OVER (PARTITION BY week_date))

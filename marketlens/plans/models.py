@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import copy
 import os
+import warnings
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,9 @@ from marketlens.plans import payments as pm
 from marketlens.session import checkpoint_base, materialize
 
 SEED = 42
+BOOST_ROUNDS, GRADIENT_ROUNDS = 50, 100
+#: What a fit raises when a fold lacks a class or its features are degenerate.
+UNFIT = (IllegalArgumentException, KeyError, ValueError, ZeroDivisionError, np.linalg.LinAlgError)
 
 
 class KnnModel:
@@ -30,16 +36,14 @@ class KnnModel:
         return df.join(s, "patient_id")
 
 
-def families(label: str = "chd", quick: bool = True) -> dict:
+def families(label: str = "chd") -> dict:
     """Classifier families: name -> fit(train, features) returning a model with transform(df)."""
-    boost_rounds = 20 if quick else 50
-    gbt_rounds = 50 if quick else 100
     return {
         "logistic": lambda d, f: _logistic(d, f, label),
         "tree": lambda d, f: tr.fit_pruned_tree(d, f, label, 5, 0.01),
         "forest": lambda d, f: tr.fit_forest(d, f, label, 100),
-        "adaboost": lambda d, f: tr.fit_adaboost(d, f, label, boost_rounds, 3),
-        "gradient_boosting": lambda d, f: tr.fit_gbt(d, f, label, gbt_rounds, 3),
+        "adaboost": lambda d, f: tr.fit_adaboost(d, f, label, BOOST_ROUNDS, 3),
+        "gradient_boosting": lambda d, f: tr.fit_gbt(d, f, label, GRADIENT_ROUNDS, 3),
         "knn": lambda d, f: KnnModel(d, f, label, 5),
         "lda": lambda d, f: cl.fit_lda(d, f, label),
         "qda": lambda d, f: cl.fit_qda(d, f, label),
@@ -85,7 +89,8 @@ def leaderboard(train: DataFrame, test: DataFrame, features: list[str], label: s
             model = grids[name][i][1](f.where(F.col("fold") != k).drop("fold"), features)
             sc = model.transform(f.where(F.col("fold") == k).drop("fold"))
             return name, i, mt.binary_metrics(sc, label).first()["f1"]
-        except Exception:
+        except UNFIT as e:
+            warnings.warn(f"{name} ({grids[name][i][0]}), fold {k}, was not fitted: {e}")
             return name, i, None
 
     tasks = [(n, i, k) for n, g in grids.items() for i in range(len(g)) for k in range(1, folds + 1)]
@@ -121,7 +126,7 @@ def leaderboard(train: DataFrame, test: DataFrame, features: list[str], label: s
     board = train.sparkSession.createDataFrame(
         rows, "family STRING, cv_f1 DOUBLE, accuracy DOUBLE, precision DOUBLE, recall DOUBLE, f1 DOUBLE, "
               "roc_auc DOUBLE, chosen BOOLEAN")
-    return board, final[chosen][2]
+    return board, final[chosen][2], (chosen, grids[chosen][best[chosen]][0])
 
 
 def tuned_families(label: str = "chd", n_features: int = 9) -> dict:
@@ -137,6 +142,20 @@ def tuned_families(label: str = "chd", n_features: int = 9) -> dict:
     return fams
 
 
+def load_heart_model(spark: SparkSession, path: str):
+    """The saved model of :func:`heart_model_selection`.
+
+    Some families have no saved form of their own, so what is stored is the
+    family, its setting and the prepared training rows; fitting is seeded, so
+    this gives the model that was chosen.
+    """
+    about = spark.read.parquet(f"{path}/about").first()
+    rows = materialize(spark.read.parquet(f"{path}/rows").orderBy("patient_id").coalesce(1))
+    settings = tuned_families("chd", len(about["features"]))[about["family"]]
+    fit = dict(settings)[about["setting"]] if isinstance(settings, list) else settings
+    return fit(rows, about["features"])
+
+
 def model_leaderboard(spark, sf_dir):
     train, test = cp._split_rows(spark, sf_dir)
     return leaderboard(train, test, cp.FEATURES, "chd", "patient_id", families())[0]
@@ -178,8 +197,11 @@ def heart_model_selection(spark: SparkSession, sf_dir: str, out_dir: str | None
         out_dir = os.path.join(checkpoint_base(spark), "marketlens", "tables", "heart_model_selection")
     train, test, feats, bad = _heart_prepared(spark, sf_dir)
     bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    board, model = leaderboard(train, test, feats, "chd", "patient_id", tuned_families("chd", len(feats)))
-    scored = model.transform(test)
+    board, _, (family, setting) = leaderboard(train, test, feats, "chd", "patient_id", tuned_families("chd", len(feats)))
+    train.write.mode("overwrite").parquet(f"{out_dir}/model/rows")
+    spark.createDataFrame([(family, setting, feats)], "family string, setting string, features array<string>") \
+        .write.mode("overwrite").parquet(f"{out_dir}/model/about")
+    scored = materialize(load_heart_model(spark, f"{out_dir}/model").transform(test))
     mt.classification_report(scored, "chd").write.mode("overwrite").parquet(f"{out_dir}/classification_report")
     mt.confusion_matrix(scored, "chd").write.mode("overwrite").parquet(f"{out_dir}/confusion_matrix")
     scored.select("patient_id", "chd", "score", "prediction").write.mode("overwrite").parquet(f"{out_dir}/chosen_scores")
@@ -188,7 +210,10 @@ def heart_model_selection(spark: SparkSession, sf_dir: str, out_dir: str | None
 
 
 def grid_search(spark, sf_dir, depths=(2, 3, 4, 5, 6), alphas=(0.0, 0.005, 0.01, 0.02)):
-    """Stratified 5-fold CV F1 of pruned trees over depth and complexity; the best is refitted."""
+    """Stratified 5-fold CV F1 of pruned trees over depth and complexity; the best is refitted on all training rows.
+
+    ``test_f1`` is the refitted tree's on the test rows, null for the other settings.
+    """
     train, test = cp._split_rows(spark, sf_dir)
     train = materialize(train)
     grid = [(d, a) for d in depths for a in alphas]
@@ -201,8 +226,10 @@ def grid_search(spark, sf_dir, depths=(2, 3, 4, 5, 6), alphas=(0.0, 0.005, 0.01,
     with ThreadPoolExecutor(4) as pool:
         res = list(pool.map(run, grid))
     best = max(res, key=lambda r: (r[2], -r[0], -r[1]))
-    rows = [(d, a, f, (d, a) == best[:2]) for d, a, f in res]
-    return spark.createDataFrame(rows, "max_depth INT, ccp_alpha DOUBLE, cv_f1 DOUBLE, best BOOLEAN")
+    tree = tr.fit_pruned_tree(train, cp.FEATURES, "chd", *best[:2])
+    test_f1 = float(mt.binary_metrics(tree.transform(test), "chd").first()["f1"])
+    rows = [(d, a, f, (d, a) == best[:2], test_f1 if (d, a) == best[:2] else None) for d, a, f in res]
+    return spark.createDataFrame(rows, "max_depth INT, ccp_alpha DOUBLE, cv_f1 DOUBLE, best BOOLEAN, test_f1 DOUBLE")
 
 
 def _heart_model(spark, sf_dir, fit):
@@ -211,11 +238,11 @@ def _heart_model(spark, sf_dir, fit):
 
 
 def adaboost(spark, sf_dir):
-    return _heart_model(spark, sf_dir, lambda d, f: tr.fit_adaboost(d, f, "chd", 50, 3))
+    return _heart_model(spark, sf_dir, lambda d, f: tr.fit_adaboost(d, f, "chd", BOOST_ROUNDS, 3))
 
 
 def gradient_boosting(spark, sf_dir):
-    return _heart_model(spark, sf_dir, lambda d, f: tr.fit_gbt(d, f, "chd", 100, 3))
+    return _heart_model(spark, sf_dir, lambda d, f: tr.fit_gbt(d, f, "chd", GRADIENT_ROUNDS, 3))
 
 
 def rbf_svm_approx(spark, sf_dir):
@@ -257,6 +284,7 @@ def fraud_tree_job(spark: SparkSession, sf_dir: str, out_dir: str | None = None)
     models = {"tree": tr.fit_pruned_tree(train, pm.CARD_FEATURES, "fraud", 5, 0.01),
               "forest": tr.fit_forest(train, pm.CARD_FEATURES, "fraud", 100)}
     models["forest"].model.write().overwrite().save(f"{out_dir}/models/forest")
+    tr.save_tree(spark, models["tree"], f"{out_dir}/models/tree")
     rows = None
     for name, m in models.items():
         for split, d in (("train", train), ("test", test)):
@@ -295,18 +323,39 @@ def fraud_undersample_job(spark: SparkSession, sf_dir: str, out_dir: str | None
 
 
 def validation_curve(spark, sf_dir):
-    """Train and test accuracy of pruned trees across complexity 0 to 0.2 on the balanced fraud sample."""
+    """Train and test accuracy on the balanced fraud sample, for one parameter at a time.
+
+    Trees over complexity 0 to 0.2 and over depth 1 to 20; forests over the
+    share of features per split, 0 to 0.2, and over 50 to 500 trees.
+    """
     s = _fraud_sample(spark, sf_dir)
-    train, test = materialize(s.where("split = 'train'")), materialize(s.where("split = 'test'"))
+    train = materialize(s.where("split = 'train'"))
     full = tr.fit_pruned_tree(train, pm.CARD_FEATURES, "fraud", 30, 0.0)
-    rows = []
-    import copy
-    for i in range(21):
-        a = i * 0.01
-        t = tr.PrunedTree(tr.prune(copy.deepcopy(full.root), a), pm.CARD_FEATURES)
-        acc = [mt.binary_metrics(t.transform(d), "fraud").first()["accuracy"] for d in (train, test)]
-        rows.append(("ccp_alpha", float(a), float(acc[0]), float(acc[1])))
-    return spark.createDataFrame(rows, "parameter STRING, value DOUBLE, train_accuracy DOUBLE, test_accuracy DOUBLE")
+    p = len(pm.CARD_FEATURES)
+
+    def pruned(alpha):
+        return tr.PrunedTree(tr.prune(copy.deepcopy(full.root), alpha), pm.CARD_FEATURES)
+
+    def forest(n_trees=100, per_split=None):
+        return tr.fit_forest(train, pm.CARD_FEATURES, "fraud", n_trees, per_split=per_split)
+
+    shares = [k / 100 for k in range(21)]
+    # Several shares come to the same number of features, which is fitted once.
+    features = {share: max(1, int(share * p)) for share in shares}
+    fits = {("features", n): (lambda n=n: forest(per_split=n)) for n in set(features.values())}
+    fits |= {("ccp_alpha", k / 100): (lambda a=k / 100: pruned(a)) for k in range(21)}
+    fits |= {("max_depth", d): (lambda d=d: tr.fit_pruned_tree(train, pm.CARD_FEATURES, "fraud", d, 0.0)) for d in range(1, 21)}
+    fits |= {("n_trees", n): (lambda n=n: forest(n)) for n in range(50, 501, 10)}
+
+    def accuracy(fit) -> dict[str, float]:
+        scored = mt.binary_metrics(fit().transform(s), "fraud", keys=["split"]).collect()
+        return {r["split"]: float(r["accuracy"]) for r in scored}
+
+    with ThreadPoolExecutor(8) as pool:
+        found = dict(zip(fits, pool.map(accuracy, fits.values())))
+    found |= {("feature_share", share): found["features", n] for share, n in features.items()}
+    rows = [(name, float(v), a["train"], a["test"]) for (name, v), a in found.items() if name != "features"]
+    return spark.createDataFrame(sorted(rows), "parameter STRING, value DOUBLE, train_accuracy DOUBLE, test_accuracy DOUBLE")
 
 
 def decision_grid(spark, sf_dir, n: int = 200, pad: float = 1.0):

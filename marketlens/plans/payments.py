@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.quantile import order_statistics
+from marketlens.functions.quantile import order_statistics_of
 from marketlens.operators import classifiers as cl
 from marketlens.operators import sampling as sp
-from marketlens.session import materialize
+from marketlens.session import materialize, work_dir
 from marketlens.sources.tables import dedupe_by_id, read_table
 
 CARD_FEATURES = ["distance_from_home", "distance_from_last_transaction", "ratio_to_median_purchase_price",
@@ -84,7 +84,8 @@ def anova_f(df: DataFrame, cols: list[str], label: str) -> DataFrame:
     long = g.select("n", "k", F.explode(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.lit(i + 1).alias("position"), F.col(f"b_{c}").alias("ssb"),
                  F.col(f"w_{c}").alias("ssw")) for i, c in enumerate(cols)])).alias("e"))
-    f = (F.col("e.ssb") / (F.col("k") - 1)) / (F.col("e.ssw") / (F.col("n") - F.col("k")))
+    # A feature that is constant within every class has no F and ranks last.
+    f = F.try_divide(F.try_divide(F.col("e.ssb"), F.col("k") - 1), F.try_divide(F.col("e.ssw"), F.col("n") - F.col("k")))
     return long.select("e.feature", "e.position", f.alias("f"))
 
 
@@ -104,13 +105,8 @@ def selected_features(sel: DataFrame) -> list[str]:
 
 def medians(df: DataFrame, cols: list[str]) -> dict[str, float]:
     """Exact medians (mean of the two middle values for an even count) by distributed selection."""
-    out = {}
-    for c in cols:
-        n, _ = order_statistics(df, c, [])
-        lo, hi = (n + 1) // 2, n // 2 + 1
-        _, st = order_statistics(df, c, [lo, hi])
-        out[c] = (st[lo] + st[hi]) / 2.0
-    return out
+    found = order_statistics_of(df, dict.fromkeys(cols, lambda n: {(n + 1) // 2, n // 2 + 1}))
+    return {c: (at[(n + 1) // 2] + at[n // 2 + 1]) / 2.0 for c, (n, at) in found.items()}
 
 
 def with_strata(df: DataFrame, features: list[str], ref: DataFrame | None = None) -> DataFrame:
@@ -188,3 +184,60 @@ WITH t AS (SELECT DISTINCT ON (txn_id) * FROM pca_card_txns ORDER BY txn_id),
 r AS (SELECT txn_id, class, row_number() OVER (PARTITION BY class ORDER BY md5('42:' || CAST(txn_id AS VARCHAR))) AS k
       FROM t)
 SELECT txn_id, class, CASE WHEN k <= 50 THEN 'test' ELSE 'candidate' END AS role FROM r"""
+
+
+def velocity_features(p: DataFrame) -> DataFrame:
+    """What a card did before each payment: counts over an hour and a day, merchants, and time since the last one.
+
+    Only payments of the card with a strictly smaller time count, whenever they
+    arrived, so later payments never change a row.
+    """
+    second = 1_000_000
+    p = p.select("txn_id", "card_id", "txn_time", "merchant_id", F.unix_micros("txn_time").alias("_t"))
+    card = Window.partitionBy("card_id").orderBy("_t")
+    shop = Window.partitionBy("card_id", "merchant_id").orderBy("_t")
+    ever, hour, day = (card.rangeBetween(a, -1) for a in (Window.unboundedPreceding, -3600 * second, -86400 * second))
+    return p.select(
+        "txn_id", "card_id", "txn_time", F.count("txn_id").over(hour).alias("payments_1h"),
+        F.count("txn_id").over(day).alias("payments_24h"),
+        F.size(F.collect_set("merchant_id").over(day)).cast("long").alias("merchants_24h"),
+        ((F.col("_t") - F.max("_t").over(ever)) / float(second)).alias("since_last_s"),
+        (F.count("txn_id").over(shop.rangeBetween(Window.unboundedPreceding, -1)) > 0).alias("known_merchant"))
+
+
+def card_velocity_features(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
+    """Write the velocity features of every payment as a feature table and return it."""
+    path = path or work_dir(spark, "card_velocity")
+    velocity_features(payments(spark, sf_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def feature_drift_report(spark: SparkSession, sf_dir: str, cutoff: str = "2026-03-01", days: int = 7) -> DataFrame:
+    """Population stability index of each payment feature, per period after the cut-off, against the time before it.
+
+    Bins are cut at the deciles of the earlier payments; nulls are one more bin.
+    """
+    start = F.to_timestamp(F.lit(f"{cutoff} 00:00:00+00:00"))
+    rows = materialize(payments(spark, sf_dir).select("txn_time", *CARD_FEATURES))
+    base = rows.where(F.col("txn_time") < start)
+    period = F.floor((F.unix_micros("txn_time") - F.unix_micros(start)) / (days * 86400 * 1_000_000))
+    deciles = order_statistics_of(base, dict.fromkeys(CARD_FEATURES, lambda n: {-(-j * n // 10) for j in range(1, 10)}))
+    bins = []
+    for c in CARD_FEATURES:
+        edges = sorted(set(deciles[c][1].values()))
+        number = sum((F.when(F.col(c) > F.lit(e), 1).otherwise(0) for e in edges), F.lit(0))
+        bins.append(F.struct(F.lit(c).alias("feature"), F.when(F.col(c).isNotNull(), number).otherwise(-1).alias("bin")))
+    cells = (rows.select(F.greatest(period, F.lit(-1)).alias("period"), F.explode(F.array(*bins)).alias("b"))
+             .groupBy("period", "b.feature", "b.bin").count())
+    cells = materialize(cells.withColumn("all", F.sum("count").over(Window.partitionBy("period", "feature"))))
+    later = cells.where("period >= 0")
+    periods = later.groupBy("period", "feature").agg(
+        F.first("all").alias("payments"), F.sum(F.when(F.col("bin") == -1, F.col("count")).otherwise(0)).alias("missing"))
+    before = cells.where("period < 0").select("feature", "bin", (F.col("count") / F.col("all")).alias("p"))
+    pairs = periods.select("period", "feature").join(before, "feature").join(
+        later.select("period", "feature", "bin", (F.col("count") / F.col("all")).alias("q")), ["period", "feature", "bin"], "full")
+    p, q = (F.greatest(F.coalesce(c, F.lit(0.0)), F.lit(0.0001)) for c in ("p", "q"))
+    psi = pairs.groupBy("period", "feature").agg(F.sum((q - p) * F.log(q / p)).alias("psi"))
+    return periods.join(psi, ["period", "feature"]).select(
+        F.date_add(F.to_date(F.lit(cutoff)), (F.col("period") * days).cast("int")).alias("period_start"), "feature", "payments",
+        (F.col("missing") / F.col("payments")).alias("missing_share"), "psi")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.functions.quantile import hazen_quantiles_of_column
+from marketlens.functions.quantile import hazen_quantiles_of
 from marketlens.session import materialize
 from marketlens.sources.tables import read_table
 
@@ -24,20 +24,22 @@ def profile(df: DataFrame, table_name: str) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("__n")]
     for c in df.columns:
         v = clean(c)
-        aggs += [F.count(v).alias(f"{c}__c"), F.count_distinct(v).alias(f"{c}__d")]
+        aggs += [F.count(v).alias(f"{c}__c")]
         if c in numeric:
             aggs += [F.avg(v).alias(f"{c}__mean"), F.stddev_samp(v).alias(f"{c}__sd"),
                      F.min(v).cast("double").alias(f"{c}__min"), F.max(v).cast("double").alias(f"{c}__max")]
     row = df.agg(*aggs).first()
+    # One row per column and value, made distinct before the shuffle.
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("c"), clean(c).cast("string").alias("v")) for c in df.columns]))
+    distinct = dict(map(tuple, df.select(cells.alias("e")).select("e.*").where("v IS NOT NULL").distinct()
+                        .groupBy("c").count().collect()))
     dups = row["__n"] - df.distinct().count()
+    medians = hazen_quantiles_of(df, [c for c in df.columns if c in numeric], [0.5])
     rows = []
     for c in df.columns:
-        med = None
-        if c in numeric:
-            _, q = hazen_quantiles_of_column(df.select(clean(c).alias(c)), c, [0.5])
-            med = q[0.5]
+        med = medians[c][1][0.5] if c in numeric else None
         get = (lambda k: None if c not in numeric or row[f"{c}__{k}"] is None else float(row[f"{c}__{k}"]))
-        rows.append((table_name, c, int(row["__n"]), int(row["__n"] - row[f"{c}__c"]), int(row[f"{c}__d"]),
+        rows.append((table_name, c, int(row["__n"]), int(row["__n"] - row[f"{c}__c"]), distinct.get(c, 0),
                      get("mean"), get("sd"), get("min"), get("max"), None if med is None else float(med), int(dups)))
     return spark.createDataFrame(rows, "table_name STRING, column_name STRING, n_rows BIGINT, nulls BIGINT, "
                                        "distinct_values BIGINT, mean DOUBLE, sd DOUBLE, min DOUBLE, max DOUBLE, "

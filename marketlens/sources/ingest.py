@@ -47,10 +47,6 @@ def split_equity_closes(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, bad.unionByName(null_close)
 
 
-def clean_equity_closes(raw: DataFrame) -> DataFrame:
-    return split_equity_closes(raw)[0]
-
-
 def latest_closes(raw: DataFrame) -> DataFrame:
     """(asset_id, trade_date, adj_close) of the winning delivery of each pair, for analytics.
 
@@ -65,10 +61,14 @@ def latest_closes(raw: DataFrame) -> DataFrame:
 
 
 def write_equity_closes(clean: DataFrame, quarantine: DataFrame, path: str) -> tuple[str, str]:
-    """Write clean closes partitioned by year and the quarantine; overwriting makes reruns idempotent."""
+    """Write clean closes partitioned by year and the quarantine; overwriting makes reruns idempotent.
+
+    Rows are brought together by year, and adaptive execution splits a year
+    that is too large for one writing task.
+    """
     clean_path, quarantine_path = f"{path}/clean_closes", f"{path}/quarantine"
     (clean.withColumn("year", F.year("trade_date"))
-     .repartition("year")
+     .hint("rebalance", "year")
      .write.mode("overwrite").partitionBy("year").parquet(clean_path))
     quarantine.write.mode("overwrite").parquet(quarantine_path)
     return clean_path, quarantine_path

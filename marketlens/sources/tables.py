@@ -7,6 +7,7 @@ changing downstream arithmetic, and lets Parquet prune columns and push filters.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.session import table_path
@@ -65,3 +66,17 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 def dedupe_by_id(df: DataFrame, key: str) -> DataFrame:
     """One row per id for tables whose repeated ids are identical copies."""
     return df.dropDuplicates([key])
+
+
+def current_version(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
+    """Rows of the latest version of a versioned table, and that version's number."""
+    versions = spark.read.parquet(path)
+    latest = int(versions.agg(F.max("version")).first()[0])
+    return versions.where(F.col("version") == latest).drop("version"), latest
+
+
+def write_version(df: DataFrame, path: str, version: int) -> DataFrame:
+    """Write a whole new version beside the earlier ones, so readers of those are not disturbed, and read it back."""
+    part = f"{path}/version={version}"
+    df.write.mode("overwrite").parquet(part)
+    return df.sparkSession.read.schema(df.schema).parquet(part)

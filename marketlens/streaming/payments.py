@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.session import work_dir
-from marketlens.sources.tables import SCHEMAS, dedupe_by_id, read_table
+from marketlens.sources.tables import SCHEMAS, current_version, dedupe_by_id, read_table, write_version
 
 SCHEMA = SCHEMAS["card_payments"]
 
@@ -106,8 +106,18 @@ def merchant_hourly_fraud_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     return latest_hours(spark, table)
 
 
-def card_payments_upsert(spark: SparkSession, sf_dir: str, cutoff: str = "2026-02-15 00:00:00") -> DataFrame:
-    """Insert-only keyed merge of later payments into the table of earlier ones.
+UPSERT_COLUMNS = ["txn_id", "txn_time", "merchant_id", "fraud"]
+
+
+def insert_new_payments(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
+    """Insert the batch's new txn_ids into the stored table at ``path``, as its next version."""
+    target, version = current_version(spark, path)
+    return write_version(merge_insert_only(target, dedupe_by_id(batch, "txn_id").select(*UPSERT_COLUMNS)), path, version + 1)
+
+
+def card_payments_upsert(spark: SparkSession, sf_dir: str, cutoff: str = "2026-02-15 00:00:00",
+                         path: str | None = None) -> DataFrame:
+    """Insert-only keyed merge of later payments into the stored table of earlier ones.
 
     Target: payments ingested before the cut-off, one row per txn_id. The batch
     (ingested from the cut-off on) adds txn_ids the target lacks; existing
@@ -115,10 +125,10 @@ def card_payments_upsert(spark: SparkSession, sf_dir: str, cutoff: str = "2026-0
     """
     raw = read_table(spark, sf_dir, "card_payments")
     cut = utc_instant(cutoff)
-    cols = ["txn_id", "txn_time", "merchant_id", "fraud"]
-    target = dedupe_by_id(raw.where(F.col("ingested_at") < cut), "txn_id").select(*cols)
-    batch = dedupe_by_id(raw.where(F.col("ingested_at") >= cut), "txn_id").select(*cols)
-    return merge_insert_only(target, batch)
+    path = path or work_dir(spark, "payment_table")
+    target = dedupe_by_id(raw.where(F.col("ingested_at") < cut), "txn_id").select(*UPSERT_COLUMNS)
+    write_version(target.withColumn("source", F.lit("target")), path, 0)
+    return insert_new_payments(spark, path, raw.where(F.col("ingested_at") >= cut))
 
 
 def merge_insert_only(target: DataFrame, batch: DataFrame, key: str = "txn_id") -> DataFrame:
@@ -161,16 +171,18 @@ def run_scoring(spark: SparkSession, source: str, model_path: str, scores: str,
              .withWatermark("ingested_at", "72 hours").dropDuplicatesWithinWatermark(["txn_id"]))
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
-        feats = scoring_features(batch)
-        ok = feats.dropna(subset=SCORING_FEATURES)
-        bad = feats.join(ok.select("txn_id"), "txn_id", "left_anti")
-        scored = model.transform(VectorAssembler(inputCols=SCORING_FEATURES, outputCol="features").transform(ok))
-        scored = scored.select("txn_id", vector_to_array("probability")[1].alias("score"), "fraud")
-        out = scored.unionByName(bad.select("txn_id", F.lit(None).cast("double").alias("score"), "fraud"))
-        out = out.withColumn("alert", F.coalesce(F.col("score") >= 0.5, F.lit(False))).withColumn(
-            "batch_id", F.lit(batch_id))
+        # Both tables are written from one scored copy; rows that lack a feature get no score.
+        whole = F.lit(True)
+        for c in SCORING_FEATURES:
+            whole = whole & F.col(c).isNotNull()
+        feats = scoring_features(batch).withColumn("_whole", whole).fillna(0.0, SCORING_FEATURES)
+        scored = model.transform(VectorAssembler(inputCols=SCORING_FEATURES, outputCol="features").transform(feats))
+        score = F.when(F.col("_whole"), vector_to_array("probability")[1])
+        out = scored.select("txn_id", score.alias("score"), "fraud").withColumn(
+            "alert", F.coalesce(F.col("score") >= 0.5, F.lit(False))).withColumn("batch_id", F.lit(batch_id)).persist()
         out.write.mode("overwrite").parquet(os.path.join(scores, f"batch={batch_id:012d}"))
         out.where("alert").write.mode("overwrite").parquet(os.path.join(alerts, f"batch={batch_id:012d}"))
+        out.unpersist()
 
     q = (later.writeStream.option("checkpointLocation", checkpoint).foreachBatch(score_batch)
          .trigger(availableNow=True).start())

@@ -114,12 +114,23 @@ def test_matches_sql(spark, sf001, name, job, sql, key):
     assert_frames_match(job(spark, sf001), sql, sf001, key)
 
 
-def test_barrier_join_path_matches_broadcast_path(spark, sf0001):
-    from marketlens.operators import bonds as bd
-    from marketlens.sources.tables import read_table
-    priced = bp._priced(spark, sf0001)
-    shocks = read_table(spark, sf0001, "yield_shocks")
-    a = {r["bond_id"]: (r["paths"], r["breaches"]) for r in bd.barrier_breach_rate(priced, shocks).collect()}
-    b = {r["bond_id"]: (r["paths"], r["breaches"]) for r in
-         bd.barrier_breach_rate(priced, shocks, max_broadcast_paths=1).collect()}
-    assert a == b
+def test_decline_probability_from_the_threshold_yield(spark, sf0001, book):
+    """The threshold yield prices the bond at 90% on day 30, and the probability is the normal tail beyond it."""
+    from statistics import NormalDist
+    yields = bp.bond_yield(spark, sf0001).toPandas().set_index("bond_id")["yield"]
+    rows = [r for r in bp.bond_decline_probability(spark, sf0001).collect() if r["threshold_yield"] is not None]
+    assert rows
+    for r in rows:
+        b = book.loc[r["bond_id"]]
+        assert abs(_price(b.face, b.coupon_rate, b.maturity_years, r["threshold_yield"], 30) - 0.9 * b.price) < 1e-6 * b.price
+        z = (r["threshold_yield"] - yields[r["bond_id"]]) / (b.daily_yield_sd * 30 ** 0.5)
+        assert abs(r["probability"] - (1 - NormalDist().cdf(z))) < 1e-9
+
+
+def test_paired_ttest_over_horizons(spark, sf0001):
+    v = bp.bond_scenario_var(spark, sf0001).toPandas().pivot(index=["bond_id", "horizon_days"], columns="method", values="var")
+    d = (v["delta_gamma"] - v["full"]).groupby("bond_id")
+    t = d.mean() / (d.std(ddof=1) / d.count() ** 0.5)
+    for r in bp.paired_var_ttest(spark, sf0001).collect():
+        assert r["n"] == 10 and abs(r["t"] - t[r["bond_id"]]) < 1e-6 * abs(t[r["bond_id"]])
+        assert 0 <= r["p_value"] <= 1 and r["reject"] == (r["p_value"] < 0.05)

@@ -96,3 +96,44 @@ def test_var_surface_fingerprints_match_sql(spark, sf0001):
         assert r["n"] == n
         assert abs(r["s"] - s) <= 1e-9 * max(1.0, abs(s))
         assert abs(r["lo"] - lo) <= 1e-12 and abs(r["hi"] - hi) <= 1e-12
+
+
+def test_close_merge_is_stored_and_idempotent(spark, sf0001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from marketlens.sources.tables import current_version
+    path = str(tmp_path / "closes")
+    eq.equity_closes_merge(spark, sf0001, path=path)
+    first = sorted(map(tuple, current_version(spark, path)[0].collect()))
+    late = spark.read.parquet(f"{sf0001}/equity_closes.parquet").where(F.unix_seconds("loaded_at") >= 1704067200)
+    again = eq.merge_close_batch(spark, path, late)
+    assert {r["action"] for r in again.select("action").distinct().collect()} <= {"kept", "ignored"}
+    assert sorted(map(tuple, current_version(spark, path)[0].collect())) == first
+
+
+def test_a_large_year_is_written_by_several_tasks(spark, sf001, tmp_path):
+    import os
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "16k")
+    try:
+        n = eq.ingest_equity_closes(spark, sf001, str(tmp_path)).count()
+        year = tmp_path / "clean_closes" / "year=2020"
+        assert sum(f.endswith(".parquet") for f in os.listdir(year)) > 1
+        assert eq.ingest_equity_closes(spark, sf001, str(tmp_path)).count() == n
+    finally:
+        spark.conf.set(name, before)
+
+
+def test_gbm_option_rescales_the_moments(spark, sf0001):
+    """Both VaRs are linear in the window's moments, so two levels of the plain one give the other."""
+    from marketlens.operators import var as vr
+    from marketlens.sources.tables import read_table
+    q = vr.scenario_quantiles(read_table(spark, sf0001, "yield_shocks"), (0.90, 0.99))
+    plain = eq.scenario_var_rolling(spark, sf0001).toPandas().pivot(index="forecast_date", columns="confidence", values="var")
+    scaled = eq.scenario_var_rolling(spark, sf0001, gbm=True).toPandas().pivot(index="forecast_date", columns="confidence", values="var")
+    qa, qb = q[1 - 0.90], q[1 - 0.99]
+    sd = (plain[0.99] - plain[0.90]) / (qa - qb)
+    mu = -plain[0.90] - sd * qa
+    t = 120 / 250
+    assert (abs(-((mu - sd ** 2 / 2) * t + sd * t ** 0.5 * qb) - scaled[0.99]) < 1e-9).all()

@@ -67,3 +67,47 @@ def test_pooled_residuals_and_pairwise_correlation_brute_force(spark, sf001):
             assert abs(np.mean(pairs) - got) < 1e-9
         else:
             assert got is None or np.isnan(got)
+
+
+def test_pairwise_correlation_with_unequal_weeks(spark):
+    """Members that lack weeks or never move; compared with every pair written out."""
+    import itertools
+
+    import numpy as np
+    import pandas as pd
+
+    from marketlens.operators import factors as fc
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(7, 20)) + rng.normal(size=20)
+    x[1, 3:9], x[2, 3:9], x[3, 15:], x[5, 1:] = np.nan, np.nan, np.nan, np.nan
+    x[4] = 0.25
+    want = []
+    for a, b in itertools.combinations(x, 2):
+        both = ~np.isnan(a) & ~np.isnan(b)
+        if both.sum() >= 2 and np.ptp(a[both]) > 0 and np.ptp(b[both]) > 0:
+            want.append(np.corrcoef(a[both], b[both])[0, 1])
+    days = pd.date_range("2020-01-03", periods=20, freq="7D").date
+    rows = [(days[-1], "winner", i, days[t], float(x[i, t])) for i in range(7) for t in range(20) if not np.isnan(x[i, t])]
+    rows += [(days[-1], "loser", 1, days[t], float(x[0, t])) for t in range(20)]
+    df = spark.createDataFrame(rows, "week_date date, leg string, stock_id long, window_week date, residual double")
+    got = {r["leg"]: (r["n_members"], r["mean_corr"]) for r in fc.mean_pairwise_correlation(df).collect()}
+    assert got["winner"][0] == 7 and abs(got["winner"][1] - np.mean(want)) < 1e-12
+    assert got["loser"] == (1, None)
+
+
+def test_a_week_without_comomentum_keeps_its_place(spark):
+    """The regression uses the signal of the week before; a gap in comomentum must not be bridged."""
+    import datetime
+
+    from marketlens.operators import factors as fc
+    days = [datetime.date(2021, 1, 1) + datetime.timedelta(7 * k) for k in range(9)]
+    mom = [(s, d, 1, 0.01 * s, 0.1 * s + 0.03 * k * s * s) for s in range(1, 6) for k, d in enumerate(days)]
+    comom = [(d, None if k == 6 else 0.1 + 0.05 * k) for k, d in enumerate(days)]
+    adj = fc.adjusted_momentum(
+        spark.createDataFrame(mom, "stock_id long, week_date date, live int, ret_clean double, momentum double"),
+        spark.createDataFrame(comom, "week_date date, comom double"))
+    assert adj.count() == len(mom)
+    nulls = {r["week_date"] for r in adj.where("adjusted IS NULL").collect()}
+    assert nulls == {*days[:3], days[6]}
+    weeks = {r["week_date"] for r in fc.fama_macbeth(adj, "adjusted").collect()}
+    assert weeks == {days[4], days[5], days[6], days[8]}

@@ -29,6 +29,24 @@ def test_fraud_tree_job(spark, sf001, tmp_path):
                                                               ("tree", "test"), ("tree", "train")]
     assert _in_unit(rows, ["accuracy", "precision", "recall", "f1", "roc_auc"])
     assert all(r["accuracy"] > 0.5 for r in rows if r["split"] == "test")
+    s = md._fraud_sample(spark, sf001).where("split = 'test'")
+    again = mt.binary_metrics(tr.load_tree(spark, f"{tmp_path}/models/tree").transform(s), "fraud").first()
+    assert again["accuracy"] == next(r["accuracy"] for r in rows if (r["model"], r["split"]) == ("tree", "test"))
+
+
+def test_validation_curves(spark, sf001):
+    rows = md.validation_curve(spark, sf001).toPandas()
+    assert rows.groupby("parameter").size().to_dict() == {"ccp_alpha": 21, "feature_share": 21, "max_depth": 20, "n_trees": 46}
+    assert rows[["train_accuracy", "test_accuracy"]].min().min() >= 0 and rows[["train_accuracy", "test_accuracy"]].max().max() <= 1
+    depth = rows[rows.parameter == "max_depth"].sort_values("value").train_accuracy.to_numpy()
+    assert (np.diff(depth) >= -1e-12).all()
+
+
+def test_grid_search_refits_the_best(spark, sf001):
+    rows = md.grid_search(spark, sf001, depths=(2, 3), alphas=(0.0, 0.02)).collect()
+    best = [r for r in rows if r["best"]]
+    assert len(rows) == 4 and len(best) == 1 and best[0]["cv_f1"] == max(r["cv_f1"] for r in rows)
+    assert [r["test_f1"] is None for r in rows].count(False) == 1 and 0 <= best[0]["test_f1"] <= 1
 
 
 def test_pruning_shrinks_with_alpha(spark, sf001):

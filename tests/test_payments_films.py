@@ -133,3 +133,10 @@ def test_complete_linkage_pieces_brute_force(spark):
         assert len(clusters[i]) == size
     labels = cut_labels(history, 30, 3)
     assert len(set(labels.values())) == 3
+
+
+def test_anova_of_a_constant_feature_is_null(spark):
+    from marketlens.plans import payments
+    df = spark.createDataFrame([(i % 2, float(i), 5.0) for i in range(20)], "class int, a double, b double")
+    f = {r["feature"]: r["f"] for r in payments.anova_f(df, ["a", "b"], "class").collect()}
+    assert f["a"] is not None and f["b"] is None

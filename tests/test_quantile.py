@@ -14,7 +14,7 @@ def test_order_statistics_with_hot_value_and_ties(spark):
         F.when(F.col("id") % 3 == 0, F.lit(7.0)).otherwise((F.col("id") * 7919 % 1000).cast("double")).alias("x"))
     vals = np.sort(np.array([r[0] for r in df.collect()]))
     ranks = [1, 2, 500, 6667, 10000, 19999, 20000]
-    n, st = order_statistics(df, "x", ranks, buckets=16, collect_limit=50)
+    n, st = order_statistics(df, "x", ranks, buckets=16)
     assert n == 20000 and all(st[r] == vals[r - 1] for r in ranks)
 
 

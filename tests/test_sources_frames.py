@@ -58,3 +58,15 @@ def test_frame_helpers(spark):
     u = fr.union_tagged(a=df, b=df.limit(1))
     assert u.where(F.col("source") == "b").count() == 1 and u.count() == 5
     assert fr.numeric_columns(df, exclude=("id",)) == ["s"]
+
+
+def test_compare_in_blocks_meets_every_pair_once(spark):
+    from marketlens.functions.frames import compare_in_blocks
+
+    def pairs(a, b):
+        return a.assign(n=len(b), total=b["y"].sum())[["x", "n", "total"]]
+
+    left, right = spark.range(50).withColumnRenamed("id", "x"), spark.range(70).withColumnRenamed("id", "y")
+    got = compare_in_blocks(left, right, "x", "y", pairs, "x long, n long, total long", 7, 9).groupBy("x").sum("n", "total")
+    assert sorted(map(tuple, got.collect())) == [(x, 70, 69 * 35) for x in range(50)]
+    assert compare_in_blocks(left.limit(0), right, "x", "y", pairs, "x long, n long, total long").count() == 0

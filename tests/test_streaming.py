@@ -34,14 +34,16 @@ def test_ingest_restart_exactly_once(spark, sf0001):
     assert out.groupBy("txn_id").count().where("count > 1").count() == 0
 
 
-def test_upsert_is_idempotent(spark, sf0001):
-    merged = sp.card_payments_upsert(spark, sf0001)
+def test_upsert_is_idempotent(spark, sf0001, tmp_path):
+    from marketlens.sources.tables import current_version
+    path = str(tmp_path / "table")
+    merged = sorted(map(tuple, sp.card_payments_upsert(spark, sf0001, path=path).collect()))
     raw = spark.read.parquet(f"{sf0001}/card_payments.parquet")
-    assert merged.count() == raw.select("txn_id").distinct().count()
-    batch = raw.where(F.col("ingested_at") >= "2026-02-15").dropDuplicates(["txn_id"]).select(
-        "txn_id", "txn_time", "merchant_id", "fraud")
-    again = sp.merge_insert_only(merged, batch)
-    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
+    assert len(merged) == raw.select("txn_id").distinct().count()
+    again = sp.insert_new_payments(spark, path, raw.where(F.col("ingested_at") >= "2026-02-15"))
+    assert sorted(map(tuple, again.collect())) == merged
+    stored, version = current_version(spark, path)
+    assert version == 2 and sorted(map(tuple, stored.select(*again.columns).collect())) == merged
 
 
 def test_upsert_matches_sql(spark, sf001):

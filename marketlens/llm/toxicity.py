@@ -12,6 +12,7 @@ from __future__ import annotations
 import functools
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.frames import table, without
+from marketlens.session import materialize
 
 #: What a character of leetspeak may stand for.
 LEET = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
@@ -29,12 +31,12 @@ SEPARATORS = " .-_*~"
 #: Log-probability that the channel adds a separator or one more of a letter, and that it swaps a letter.
 ADDED, SWAPPED = math.log(0.5), math.log(0.3)
 _SIGNS = re.escape("".join(LEET))
-DISGUISED = re.compile(
-    rf"(?<!\w)\w(?:[{re.escape(SEPARATORS)}]\w){{2,}}(?!\w)"           # s t u p i d
-    rf"|(?<![^\W\d_])[^\W\d_]+[{_SIGNS}][\w{_SIGNS}]*[^\W_]"          # st0pid
-    rf"|[{_SIGNS}]+[^\W\d_][\w{_SIGNS}]*")                            # $tupid
-STRETCH = re.compile(r"([^\W\d_])\1\1")
-STRETCHED = re.compile(r"(?<!\w)\w*?([^\W\d_])\1\1\w*")              # stuuupid
+#: Spelt out letters, s t u p i d, and a quick sign that a text may have some.
+SPELT = re.compile(rf"(?<!\w)\w(?:[{re.escape(SEPARATORS)}]\w){{3,}}(?!\w)")
+MAYBE_SPELT = re.compile(rf"[{re.escape(SEPARATORS)}]\w[{re.escape(SEPARATORS)}]\w[{re.escape(SEPARATORS)}]")
+STRETCHED = re.compile(r"(.)\1\1")
+#: Within a token: st0pid, $tupid, and stuuupid.
+DISGUISED = re.compile(rf"[^\W\d_]+[{_SIGNS}][\w{_SIGNS}]*[^\W_]|[{_SIGNS}]+[^\W\d_][\w{_SIGNS}]*|\w*([^\W\d_])\1\1\w*")
 #: Longer spans are not the work of someone hiding a word.
 LONGEST_SPAN = 200
 WORDS = re.compile(r"[^\W\d_]+")
@@ -117,10 +119,17 @@ class Restorer:
             out.append(reading)
         return "".join(reversed(out))
 
-    def restore(self, text: str | None) -> str:
-        """The text in lower case with misspelt spans restored."""
-        text = DISGUISED.sub(self._reading, (text or "").lower())
-        return STRETCHED.sub(self._reading, text) if STRETCH.search(text) else text
+    def tokens(self, text: str | None) -> list[str]:
+        """The text in lower case, cut at white space, with spelt out words put together."""
+        text = (text or "").lower()
+        return (SPELT.sub(self._reading, text) if MAYBE_SPELT.search(text) else text).split()
+
+    def words(self, token: str) -> list[str]:
+        """The words of a token, restored. Most tokens are one plain word, which is quickly seen."""
+        plain = token.strip(".,;:?!")
+        if plain.isalpha() and not STRETCHED.search(plain):
+            return [plain]
+        return WORDS.findall(DISGUISED.sub(self._reading, token))
 
     def _reading(self, found: re.Match) -> str:
         span = found.group()
@@ -141,26 +150,37 @@ class ToxicityModel:
     weights: np.ndarray
 
 
+class Remembered(dict):
+    """What a function returned for each token, forgotten when it grows too large."""
+
+    def __init__(self, find, most: int = 1_000_000):
+        super().__init__()
+        self._find, self._most = find, most
+
+    def __missing__(self, token: str):
+        if len(self) >= self._most:
+            self.clear()
+        found = self[token] = self._find(token)
+        return found
+
+
 class Scorer:
-    """Applies a model to texts, remembering what it found out about words."""
+    """Applies a model to texts, remembering what it found out about tokens."""
 
     def __init__(self, model: ToxicityModel):
-        self._model, self._restorer, self._values = model, Restorer(model.counts), {}
+        self._model, self._restorer, self._evidence = model, Restorer(model.counts), Remembered(self._find)
 
-    def _value(self, word: str) -> float:
-        """Log-odds of the word's most telling feature; zero if it has none."""
-        if word not in self._values:
-            if len(self._values) > 1_000_000:
-                self._values.clear()
-            self._values[word] = max((self._model.telling[f] for f in features(word) if f in self._model.telling),
-                                     default=(0.0, 0.0))[1]
-        return self._values[word]
+    def _find(self, token: str) -> list[float]:
+        """For each telling word of the token, the log-odds of its most telling feature."""
+        telling = self._model.telling
+        own = ([telling[f] for f in features(w) if f in telling] for w in self._restorer.words(token))
+        return [max(found)[1] for found in own if found]
 
     def summary(self, text: str | None) -> list[float]:
         """What the score depends on: evidence, number of telling words, whether there are several, and length."""
-        words = WORDS.findall(self._restorer.restore(text))
-        found = [v for v in map(self._value, words) if v]
-        length = math.log1p(len(words))
+        tokens = self._restorer.tokens(text)
+        found = [v for own in map(self._evidence.__getitem__, tokens) if own for v in own]
+        length = math.log1p(len(tokens))
         return [1.0, min(sum(found), 20.0), math.log1p(len(found)), float(len(found) > 1), length * bool(found), length]
 
     def score(self, text: str | None) -> float:
@@ -196,21 +216,36 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     marks = (labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
              .groupBy(F.col(id_col).alias("id")).agg(F.max(F.col(label_col).cast("int")).alias("label"))
              .orderBy(F.xxhash64("id"), "id").limit(max_labelled))
-    known = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(marks, "id").select("text", "label")
+    # The sample is bounded, so it can go to the texts instead of the texts to it.
+    known = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+             .join(F.broadcast(marks), "id").select("text", "label"))
 
     def found(batches):
-        restorer = Restorer(counts)
+        """Labelled documents and toxic ones with each feature, summed as far as memory allows."""
+        restorer, counted, bad = Restorer(counts), Counter(), Counter()
+        own_features = Remembered(lambda token: [f for w in restorer.words(token) for f in features(w)], 200_000)
+
+        def frame():
+            return pd.DataFrame({"feature": [*counted], "bad": [bad[f] for f in counted], "n": [*counted.values()]})
+
         for batch in batches:
-            yield pd.DataFrame({"label": batch["label"], "features": [
-                ["", *{f for w in set(WORDS.findall(restorer.restore(x))) for f in features(w)}] for x in batch["text"]]})
+            for label, text in zip(batch["label"], batch["text"]):
+                # The empty feature is in every document, so its counts are the classes' sizes.
+                own = {"", *(f for token in set(restorer.tokens(text)) for f in own_features[token])}
+                counted.update(own)
+                if label:
+                    bad.update(own)
+                if len(counted) > 1_000_000:
+                    yield frame()
+                    counted.clear()
+                    bad.clear()
+        yield frame()
 
     def entropy(k: Column, n: Column) -> Column:
         return F.when(k > 0, k * F.log(k / n)).otherwise(0.0)
 
-    # The empty feature is in every document, so its counts are the classes' sizes.
-    table_ = (known.mapInPandas(found, "label int, features array<string>")
-              .select("label", F.explode("features").alias("feature")).groupBy("feature")
-              .agg(F.sum("label").alias("bad"), F.count("*").alias("n")).where("n > 1 OR feature = ''"))
+    table_ = materialize(known.mapInPandas(found, "feature string, bad long, n long").groupBy("feature")
+                         .agg(F.sum("bad").alias("bad"), F.sum("n").alias("n")).where("n > 1 OR feature = ''"))
     total = table_.where("feature = ''").first()
     if total is None or not 0 < total["bad"] < total["n"]:
         share = 0.5 if total is None else (total["bad"] + 0.5) / (total["n"] + 1)

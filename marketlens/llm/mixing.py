@@ -55,7 +55,7 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", te
 
     def profiles(batches):
         for batch in batches:
-            yield pd.DataFrame({"domain": batch["domain"], "x": [profile(t)[1] for t in batch["text"]]})
+            yield pd.DataFrame({"domain": batch["domain"], "x": pd.Series([profile(t)[1] for t in batch["text"]], dtype=object)})
 
     rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(marks), "id")
             .select("domain", "text").mapInPandas(profiles, "domain string, x array<double>").toPandas())

@@ -239,7 +239,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
                     yield frame()
                     counted.clear()
                     bad.clear()
-        yield frame()
+        if counted:
+            yield frame()
 
     def entropy(k: Column, n: Column) -> Column:
         return F.when(k > 0, k * F.log(k / n)).otherwise(0.0)

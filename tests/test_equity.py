@@ -113,16 +113,18 @@ def test_close_merge_is_stored_and_idempotent(spark, sf0001, tmp_path):
 
 def test_a_large_year_is_written_by_several_tasks(spark, sf001, tmp_path):
     import os
-    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    before = spark.conf.get(name)
-    spark.conf.set(name, "16k")
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in small}
     try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
         n = eq.ingest_equity_closes(spark, sf001, str(tmp_path)).count()
         year = tmp_path / "clean_closes" / "year=2020"
         assert sum(f.endswith(".parquet") for f in os.listdir(year)) > 1
         assert eq.ingest_equity_closes(spark, sf001, str(tmp_path)).count() == n
     finally:
-        spark.conf.set(name, before)
+        for k, v in before.items():
+            spark.conf.set(k, v)
 
 
 def test_gbm_option_rescales_the_moments(spark, sf0001):

@@ -91,3 +91,16 @@ def test_stream_scoring_auc(spark, sf001):
     assert out.count() == later.count() and out.select("txn_id").distinct().count() == out.count()
     assert mt.roc_auc(out.where("score IS NOT NULL"), "fraud").first()["auc"] > 0.8
     assert out.where("score IS NULL AND alert").count() == 0
+
+
+def test_the_saved_heart_model_gives_the_reported_metrics(spark, sf001, tmp_path, monkeypatch):
+    """With three quick families in place of ten."""
+    every = md.tuned_families("chd", 5)
+    few = {"logistic": every["logistic"], "lda": every["lda"], "tree": every["tree"][:2]}
+    monkeypatch.setattr(md, "tuned_families", lambda *_: few)
+    board = {r["family"]: r for r in md.heart_model_selection(spark, sf001, str(tmp_path)).collect()}
+    best = next(r for r in board.values() if r["chosen"])
+    assert len(board) == 3 and best["cv_f1"] == max(r["cv_f1"] for r in board.values())
+    test = md._heart_prepared(spark, sf001)[1]
+    again = mt.binary_metrics(md.load_heart_model(spark, f"{tmp_path}/model").transform(test), "chd").first()
+    assert all(abs(again[c] - best[c]) < 1e-9 for c in ("accuracy", "precision", "recall", "f1"))

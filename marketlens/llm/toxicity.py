@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import math
+import os
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -37,8 +38,10 @@ MAYBE_SPELT = re.compile(rf"[{re.escape(SEPARATORS)}]\w[{re.escape(SEPARATORS)}]
 STRETCHED = re.compile(r"(.)\1\1")
 #: Within a token: st0pid, $tupid, and stuuupid.
 DISGUISED = re.compile(rf"[^\W\d_]+[{_SIGNS}][\w{_SIGNS}]*[^\W_]|[{_SIGNS}]+[^\W\d_][\w{_SIGNS}]*|\w*([^\W\d_])\1\1\w*")
-#: Longer spans are not the work of someone hiding a word.
-LONGEST_SPAN = 200
+#: Longer spans are seldom met again, so their readings are not remembered.
+LONGEST_REMEMBERED = 200
+#: Characters decoded before the part of the reading that is settled is written out.
+SETTLE = 1024
 WORDS = re.compile(r"[^\W\d_]+")
 #: Lengths of word beginnings that count as features of their own, so that inflected forms share evidence.
 STEMS = (4, 5, 6, 7)
@@ -77,6 +80,15 @@ def trigram_counts(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     return out.reshape(CLASSES, CLASSES, CLASSES)
 
 
+def _written(path: tuple | None) -> str:
+    """The text of a path, which links each piece to what stands before it."""
+    out = []
+    while path:
+        path, piece = path
+        out.append(piece)
+    return "".join(reversed(out))
+
+
 class Restorer:
     """Restores misspelt spans under a character model given by trigram counts."""
 
@@ -98,9 +110,20 @@ class Restorer:
         return found + [("", ADDED)] if i and span[i - 1] == c else found
 
     def _decode(self, span: str) -> str:
-        """The likeliest reading of a lower-case span."""
-        best = {(0, 0): (0.0, None)}
+        """The likeliest reading of a lower-case span.
+
+        What all paths begin with is settled. It is written out as decoding
+        goes on, so a long span needs little more memory than its text.
+        """
+        best, settled, settle_at = {(0, 0): (0.0, None)}, [], SETTLE
         for i in range(len(span)):
+            if i == settle_at:
+                texts = {state: _written(path) for state, (_, path) in best.items()}
+                shared = os.path.commonprefix([*texts.values()])
+                settled.append(shared)
+                best = {state: (score, (None, texts[state][len(shared):])) for state, (score, _) in best.items()}
+                # Waiting for as long as the open part keeps the work linear even if paths stay apart.
+                settle_at = i + max(SETTLE, max(map(len, texts.values())) - len(shared))
             ahead = {}
             for (a, b), (score, path) in best.items():
                 for reading, cost in self._readings(span, i):
@@ -113,11 +136,7 @@ class Restorer:
                         ahead[state] = (total, way)
             best = ahead
         _, path = max(((s + self._log[a][b][0], p) for (a, b), (s, p) in best.items()), key=lambda x: x[0])
-        out = []
-        while path:
-            path, reading = path
-            out.append(reading)
-        return "".join(reversed(out))
+        return "".join(settled) + _written(path)
 
     def tokens(self, text: str | None) -> list[str]:
         """The text in lower case, cut at white space, with spelt out words put together."""
@@ -133,7 +152,7 @@ class Restorer:
 
     def _reading(self, found: re.Match) -> str:
         span = found.group()
-        return self.decode(span) if len(span) <= LONGEST_SPAN else span
+        return self.decode(span) if len(span) <= LONGEST_REMEMBERED else self._decode(span)
 
 
 def features(word: str) -> list[str]:

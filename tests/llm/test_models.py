@@ -80,6 +80,19 @@ def test_toxicity_on_held_out_documents(spark):
     assert scores == {**dict.fromkeys(range(len(hidden)), 1), 99: 0, 100: 0}
 
 
+@pytest.mark.parametrize("settle", [3, toxicity.SETTLE])
+def test_long_texts_spelt_out_are_restored(spark, monkeypatch, settle):
+    """Made-up prose, letter by letter, reads the same in one long span as in short ones."""
+    monkeypatch.setattr(toxicity, "SETTLE", settle)
+    text = " ".join(["the garden was quiet and the river ran slowly past the old stone bridge"] * 60)
+    restorer = toxicity.Restorer(toxicity.trigram_counts(documents(spark, [(1, text)])))
+    spelt = ".".join(text.replace(" ", ""))
+    assert len(spelt) > 5 * toxicity.SETTLE or settle == 3
+    got = restorer.tokens(spelt)
+    assert "".join(got) == text.replace(" ", "")
+    assert np.mean([w in text.split() for w in got]) > 0.9
+
+
 def test_toxicity_without_labels_or_texts(spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     model = toxicity.train(documents(spark), none)

@@ -29,15 +29,22 @@ from marketlens.session import materialize
 LEET = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
         "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "(": "c", "€": "e"}
 SEPARATORS = " .-_*~"
-#: Log-probability that the channel adds a separator or one more of a letter, and that it swaps a letter.
-ADDED, SWAPPED = math.log(0.5), math.log(0.3)
+#: Log-probability that the channel adds a separator or one more of a letter, that it writes a letter
+#: just twice, and that it swaps a letter. Many words have double letters of their own, so the second is rare.
+ADDED, DOUBLED, SWAPPED = math.log(0.5), math.log(0.001), math.log(0.3)
+#: Signs that may follow a word without being part of it.
+END_SIGNS = "".join(c for c in LEET if not c.isdigit())
+_SIGNS = "".join(c for c in LEET if not c.isdigit())
 _SIGNS = re.escape("".join(LEET))
 #: Spelt out letters, s t u p i d, and a quick sign that a text may have some.
-SPELT = re.compile(rf"(?<!\w)\w(?:[{re.escape(SEPARATORS)}]\w){{3,}}(?!\w)")
-MAYBE_SPELT = re.compile(rf"[{re.escape(SEPARATORS)}]\w[{re.escape(SEPARATORS)}]\w[{re.escape(SEPARATORS)}]")
-STRETCHED = re.compile(r"(.)\1\1")
-#: Within a token: st0pid, $tupid, and stuuupid.
-DISGUISED = re.compile(rf"[^\W\d_]+[{_SIGNS}][\w{_SIGNS}]*[^\W_]|[{_SIGNS}]+[^\W\d_][\w{_SIGNS}]*|\w*([^\W\d_])\1\1\w*")
+SPELT = re.compile(rf"(?<!\w)\w(?:[{re.escape(SEPARATORS)}]\w){{2,}}(?!\w)")
+MAYBE_SPELT = re.compile(rf"[{re.escape(SEPARATORS)}]\w[{re.escape(SEPARATORS)}]\w(?!\w)")
+#: Within a token: letters and signs, and what makes them a likely disguise, as in st0pid, a$$ and stuupid.
+PIECE = re.compile(rf"[\w{_SIGNS}]+")
+LETTER = re.compile(r"[^\W\d_]")
+SIGN = re.compile(rf"[{_SIGNS}]")
+STRETCHED = re.compile(r"([^\W\d_])\1\1")
+DISGUISED = re.compile(rf"[{_SIGNS}]|([^\W\d_])\1")
 #: Longer spans are seldom met again, so their readings are not remembered.
 LONGEST_REMEMBERED = 200
 #: Characters decoded before the part of the reading that is settled is written out.
@@ -107,7 +114,10 @@ class Restorer:
         if c in SEPARATORS:
             return [("", ADDED), (" ", 0.0)]
         found = [(c, 0.0)] if c.isalpha() or c not in LEET else [(r, SWAPPED) for r in LEET[c]]
-        return found + [("", ADDED)] if i and span[i - 1] == c else found
+        if i and span[i - 1] == c:
+            twice = span[i - 2:i - 1] != c and span[i + 1:i + 2] != c
+            return found + [("", DOUBLED if twice else ADDED)]
+        return found
 
     def _decode(self, span: str) -> str:
         """The likeliest reading of a lower-case span.
@@ -141,17 +151,33 @@ class Restorer:
     def tokens(self, text: str | None) -> list[str]:
         """The text in lower case, cut at white space, with spelt out words put together."""
         text = (text or "").lower()
-        return (SPELT.sub(self._reading, text) if MAYBE_SPELT.search(text) else text).split()
+        return (SPELT.sub(self._joined, text) if MAYBE_SPELT.search(text) else text).split()
+
+    def readings(self, token: str) -> list[list[str]]:
+        """The words of a token, restored. Most tokens are one plain word, which is quickly seen.
 
-    def words(self, token: str) -> list[str]:
-        """The words of a token, restored. Most tokens are one plain word, which is quickly seen."""
-        plain = token.strip(".,;:?!")
-        if plain.isalpha() and not STRETCHED.search(plain):
-            return [plain]
-        return WORDS.findall(DISGUISED.sub(self._reading, token))
+        A second reading takes signs at the end for punctuation and double letters for the word's own.
+        """
+        plain = token.strip(".,;:?")
+        if plain.isalpha() and not DISGUISED.search(plain):
+            return [[plain]]
+        restored, usual = (WORDS.findall(PIECE.sub(way, token)) for way in (self._restored, self._usual))
+        return [restored] if restored == usual else [restored, usual]
+
+    def _joined(self, found: re.Match) -> str:
+        """Spelt out letters put together. Three digits are rather a date or a version."""
+        span = found.group()
+        return self._reading(span) if len(span) > 5 or LETTER.search(span) else span
 
-    def _reading(self, found: re.Match) -> str:
+    def _restored(self, found: re.Match) -> str:
         span = found.group()
+        return self._reading(span) if DISGUISED.search(span) and LETTER.search(span) else span
+
+    def _usual(self, found: re.Match) -> str:
+        word = found.group().rstrip(END_SIGNS)
+        return self._reading(word) if (STRETCHED.search(word) or SIGN.search(word)) and LETTER.search(word) else word
+
+    def _reading(self, span: str) -> str:
         return self.decode(span) if len(span) <= LONGEST_REMEMBERED else self._decode(span)
 
 
@@ -190,10 +216,10 @@ class Scorer:
         self._model, self._restorer, self._evidence = model, Restorer(model.counts), Remembered(self._find)
 
     def _find(self, token: str) -> list[float]:
-        """For each telling word of the token, the log-odds of its most telling feature."""
+        """For each telling word of the token, the log-odds of its most telling feature, by the reading that tells most."""
         telling = self._model.telling
-        own = ([telling[f] for f in features(w) if f in telling] for w in self._restorer.words(token))
-        return [max(found)[1] for found in own if found]
+        own = ([[telling[f] for f in features(w) if f in telling] for w in words] for words in self._restorer.readings(token))
+        return max(([max(found)[1] for found in words if found] for words in own), key=sum)
 
     def summary(self, text: str | None) -> list[float]:
         """What the score depends on: evidence, number of telling words, whether there are several, and length."""
@@ -242,7 +268,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     def found(batches):
         """Labelled documents and toxic ones with each feature, summed as far as memory allows."""
         restorer, counted, bad = Restorer(counts), Counter(), Counter()
-        own_features = Remembered(lambda token: [f for w in restorer.words(token) for f in features(w)], 200_000)
+        own_features = Remembered(lambda token: [f for words in restorer.readings(token) for w in words for f in features(w)], 200_000)
 
         def frame():
             return pd.DataFrame({"feature": [*counted], "bad": [bad[f] for f in counted], "n": [*counted.values()]})

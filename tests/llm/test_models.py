@@ -73,13 +73,27 @@ def test_toxicity_on_held_out_documents(spark):
     assert len(got) == len(rows) + 2 and all(0 <= r["score"] <= 1 for r in got.values())
     assert np.mean([got[i]["predicted"] == bad for i, _, bad in rows if i % 2 == 0]) > 0.97
     # The same insults in disguise, which no labelled document has.
-    hidden = ["z0rgfip", "q u a b l a t", "vexxxomiiire", "z.o.r.g.f.i.p", "qu@bl4t"]
+    hidden = ["z0rgfip", "q u a b l a t", "vexxxomiiire", "z.o.r.g.f.i.p", "qu@bl4t", "quabla+", "quuablat", "zorgfip$$$"]
     clean = words(random.Random(5), 20)
     disguised = documents(spark, [(k, f"{clean} {w} {clean} {w}") for k, w in enumerate(hidden)] + [(99, clean), (100, "")])
     scores = {r["doc_id"]: r["predicted"] for r in toxicity.score_toxicity(disguised, model).collect()}
     assert scores == {**dict.fromkeys(range(len(hidden)), 1), 99: 0, 100: 0}
 
 
+def test_short_and_slight_disguises_and_their_look_alikes(spark):
+    """Signs at the end, three spelt out letters and one doubled letter; the prose is made up for the test."""
+    text = " ".join(["the stupid ass sat in the shit as the class will pass less stuff to a book that it has"] * 60)
+    restorer = toxicity.Restorer(toxicity.trigram_counts(documents(spark, [(1, text)])))
+
+    def read(text):
+        return [restorer.readings(token) for token in restorer.tokens(text)]
+
+    assert [read(w)[0][0] for w in ("a$$", "sh!+", "a s s", "a.s.s", "stuupid")] == [["ass"], ["shit"], ["ass"], ["ass"], ["stupid"]]
+    # The usual reading stays for words that only look disguised, and numbers are not spelt out words.
+    assert all([w.rstrip("!$+")] in read(w)[0] for w in ("class", "pass!", "book", "stuff!!", "will$$$", "that+"))
+    assert restorer.tokens("4.5.5 and 4-5-5") == ["4.5.5", "and", "4-5-5"]
+
+
 @pytest.mark.parametrize("settle", [3, toxicity.SETTLE])
 def test_long_texts_spelt_out_are_restored(spark, monkeypatch, settle):
     """Made-up prose, letter by letter, reads the same in one long span as in short ones."""

@@ -67,18 +67,24 @@ def _hashed(tables: int, probes: int):
 
 
 def _nearest(k: int):
-    """The k nearest of a chunk of vectors for each query of a chunk."""
+    """The k nearest ids of a chunk of vectors for each query of a chunk; an id counts by its nearest vector."""
     def nearest(queries: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
         out = []
         ids, sizes = vectors["id"].to_numpy(), vectors["vec"].str.len().to_numpy()
-        same = {s: (ids[sizes == s], np.frombuffer(b"".join(vectors["vec"][sizes == s])).reshape(-1, s // 8))
-                for s in np.unique(sizes)}
+        same = {}
+        for s in np.unique(sizes):
+            at = np.flatnonzero(sizes == s)
+            at = at[np.argsort(ids[at], kind="stable")]
+            near, first = np.unique(ids[at], return_index=True)
+            same[s] = near, first, np.frombuffer(b"".join(vectors["vec"].iloc[at])).reshape(-1, s // 8)
         for query, vec in zip(queries["id"], queries["vec"]):
             if len(vec) not in same:
                 continue
-            near, x = same[len(vec)]
+            near, first, x = same[len(vec)]
             d = x - np.frombuffer(vec)
             score = np.sqrt((d * d).sum(1))
+            if len(near) < len(score):
+                score = np.minimum.reduceat(score, first)
             score[near == query] = np.inf
             within = np.flatnonzero(score <= np.partition(score, min(k, len(score)) - 1)[min(k, len(score)) - 1])
             within = within[np.lexsort((near[within], score[within]))][:k]

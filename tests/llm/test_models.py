@@ -52,6 +52,16 @@ def test_neighbours_of_odd_vectors(spark, monkeypatch):
     assert neighbours.nearest_neighbours(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_repeated_rows_take_no_places_of_other_neighbours(spark):
+    """Every row comes three times, and one id has a farther vector too."""
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=8) + rng.normal(size=(40, 8)) / 1000
+    rows = vectors(spark, x)
+    far = vectors(spark, x[:0], [(7, [50.0] * 8, None)])
+    got = found(neighbours.nearest_neighbours(rows.union(rows).union(rows).union(far), F.col("vec_id") % 10 == 0))
+    assert got == {q: [(i, pytest.approx(s)) for i, s in exact(x, q, 10)] for q in range(0, 40, 10)}
+
+
 def toxic_rows(seed, n):
     """Made-up documents; the insults among them are invented words."""
     rng = random.Random(seed)

@@ -1,10 +1,12 @@
 import hashlib
+import random
 from collections import defaultdict
 
 import numpy as np
 import pytest
 import xxhash
 from corpus_rows import by_text, documents, odd_texts
+from corpus_rows import words as words_of
 
 from marketlens.llm import components, exact_dedup, line_dedup, passages, repeats, simhash
 
@@ -155,6 +157,22 @@ def test_repeated_passages_match_brute_force(spark, monkeypatch, crowd, part):
     assert by_text(rows) == by_text(passages_kept(odd_texts()))
 
 
+def test_no_task_compares_all_contexts_of_a_crowded_anchor(spark, monkeypatch):
+    """Many made-up texts share a passage, with other words before and after it."""
+    rng, compare = random.Random(4), passages._repeated_windows
+    shared = words_of(rng, 40)
+    rows = [(i, f"{words_of(rng, 30)} {shared} {words_of(rng, 30)}") for i in range(300)]
+
+    def bounded(contexts):
+        assert sum(len(b) - passages.LENGTH + 1 for b in contexts["bytes"]) < 2000
+        return compare(contexts)
+
+    monkeypatch.setattr(passages, "CROWD", 16)
+    monkeypatch.setattr(passages, "_repeated_windows", bounded)
+    got = passages.remove_repeated_passages(documents(spark, rows)).collect()
+    assert by_text((r["doc_id"], r["n_bytes"], r["n_removed"], r["n_spans"], sha(bytes(r["rest"]))) for r in got) == by_text(passages_kept(rows))
+
+
 def test_blind_trie_sorts_and_groups_equal_texts():
     rng = np.random.default_rng(1)
     texts = [bytes(rng.integers(97, 99, 9).astype(np.uint8)) for _ in range(300)]

@@ -157,6 +157,18 @@ def test_repeated_passages_match_brute_force(spark, monkeypatch, crowd, part):
     assert by_text(rows) == by_text(passages_kept(odd_texts()))
 
 
+def test_texts_without_ids_keep_their_own_removals(spark):
+    """Texts without an id are told apart by their whole hash: here the low 20 bits of two hashes agree."""
+    rng = random.Random(6)
+    shared, alone = words_of(rng, 40), words_of(rng, 40)
+    low = {xxhash.xxh64_intdigest(f"{alone} {i}".encode(), 42) & 0xFFFFF: f"{alone} {i}" for i in range(3000)}
+    pair = next((f"{shared} {i}", low[h]) for i in range(9000)
+                if (h := xxhash.xxh64_intdigest(f"{shared} {i}".encode(), 42) & 0xFFFFF) in low)
+    rows = [(1, shared), (None, pair[0]), (None, pair[1])]
+    got = passages.remove_repeated_passages(documents(spark, rows)).collect()
+    assert by_text((r["doc_id"], r["n_bytes"], r["n_removed"], r["n_spans"], sha(bytes(r["rest"]))) for r in got) == by_text(passages_kept(rows))
+
+
 def test_no_task_compares_all_contexts_of_a_crowded_anchor(spark, monkeypatch):
     """Many made-up texts share a passage, with other words before and after it."""
     rng, compare = random.Random(4), passages._repeated_windows

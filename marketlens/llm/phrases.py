@@ -1,59 +1,155 @@
 """Phrases whose words occur together far more often than apart, per language.
 
-Texts become one weighted de Bruijn graph for each language. An edge is a run of
-as many words as the longest phrase has, and joins the two runs that are a word
-shorter. Only edges are counted over the texts. A run of fewer words is a
-node: it occurs as often as the edges that leave it, plus the times it ends a
-piece of text, so counts of all shorter phrases follow from the flow.
+Texts become one weighted de Bruijn graph. An edge is a run of as many words as
+the longest phrase has, and joins the two runs that are a word shorter. Only
+edges are counted over the texts. A run of fewer words is a node: it occurs as
+often as the edges that leave it, plus the times it ends a piece of text, so
+counts of all shorter phrases follow from the flow.
+
+Words travel as 64-bit hashes of language and word. They are spelt out again only for phrases
+that are still in question at the end.
 """
 
 from __future__ import annotations
 
 from math import ceil
 
+import numpy as np
+import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from marketlens.llm.frames import ascii_lower, stored, table
+from marketlens.llm.frames import stored, table
+from marketlens.llm.repeats import MAX_WORDS, filter_words, seen_filter, suspected_values
 
-#: What ends a piece of text; no phrase crosses it.
-PIECE_ENDS = r"[.,;:!?\x0A-\x0D]"
 #: Language of texts without one.
 UNKNOWN = "und"
+#: Punctuation and line ends, which no phrase crosses, become line feeds; tabs become blanks; A to Z become small.
+_PLAIN = bytes.maketrans(b".,;:!?\x0b\x0c\r\tABCDEFGHIJKLMNOPQRSTUVWXYZ", b"\n" * 9 + b" abcdefghijklmnopqrstuvwxyz")
+#: Word starts that are counted together before they are sent on, and words whose hashes a task remembers.
+TOGETHER, REMEMBERED = 1 << 21, 1 << 18
 #: Groups of rows that meet in one task when the best of all are looked for, each with its own best.
 FAN = 64
+_END, _GAP = 0, 1
+
+
+class Words(dict):
+    """Hashes of the words of one language. The empty word stands for the language itself."""
+
+    def __init__(self, lang: str):
+        super().__init__({b"\n": _END, b"": _GAP})
+        self._seed = xxhash.xxh64_intdigest(lang.encode())
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > REMEMBERED:
+            self.clear()
+            self.update({b"\n": _END, b"": _GAP})
+        # Small numbers are taken by ends and gaps.
+        h = self[word] = (xxhash.xxh64_intdigest(word, self._seed) | 2) - (1 << 63)
+        return h
+
+    def language(self) -> int:
+        return (self._seed | 2) - (1 << 63)
+
+    def of(self, text: str) -> np.ndarray:
+        """Hashes of the words of a text, with an end after every piece."""
+        tokens = text.encode().translate(_PLAIN).replace(b"\n", b" \n ").split(b" ")
+        h = np.fromiter(map(self.__getitem__, tokens), np.int64, len(tokens))
+        return np.append(h[h != _GAP], _END)
+
+
+def _summed(rows: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Equal rows that lie side by side as one, with the sum of their ``n``."""
+    lead = np.flatnonzero(np.r_[True, (rows[1:] != rows[:-1]).any(1)])
+    return rows[lead], np.add.reduceat(n, lead)
+
+
+def _frame(rows: np.ndarray, n: np.ndarray) -> pd.DataFrame:
+    return pd.DataFrame(rows, columns=[f"w{k}" for k in range(rows.shape[1])]).assign(n=n)
 
 
-def _first(gram: Column, n: int) -> Column:
-    return F.substring_index(gram, " ", n)
+def _edges(longest: int):
+    """Runs of ``longest`` words, and shorter ones that end a piece, filled up with zeros; counted for many texts at once."""
+    mix = np.random.default_rng(3).integers(1 << 62, size=longest) * 2 + 1
 
+    def counted(texts: list[np.ndarray]) -> pd.DataFrame:
+        h = np.concatenate([*texts, np.zeros(longest, np.int64)])
+        runs = np.stack([h[k:len(h) - longest + k] for k in range(longest)], 1)
+        for k in range(1, longest):
+            runs[runs[:, k - 1] == _END, k] = _END
+        runs = runs[runs[:, 0] != _END]
+        # Equal runs have equal mixtures; others with the same one are only counted apart.
+        runs = runs[np.argsort((runs * mix).sum(1))]
+        return _frame(*_summed(runs, np.ones(len(runs), np.int64))) if len(runs) else _frame(runs, np.zeros(0, np.int64))
 
-def edges(docs: DataFrame, longest: int, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """How often every run of ``longest`` words occurs, and every shorter run that ends a piece (``lang``, ``gram``, ``n``).
+    def edges(batches):
+        known: dict[str, Words] = {}
+        for batch in batches:
+            held, size, totals = [], 0, {}
+            for lang, text in zip(batch["lang"], batch["text"]):
+                words = known.setdefault(lang, Words(lang))
+                held.append(words.of(text))
+                size += len(held[-1])
+                totals[words.language()] = totals.get(words.language(), 0) + int((held[-1] != _END).sum())
+                if size > TOGETHER:
+                    yield counted(held)
+                    held, size = [], 0
+            yield counted(held)
+            languages = np.zeros((len(totals), longest), np.int64)
+            languages[:, 0] = [*totals]
+            yield _frame(languages, np.array([*totals.values()], np.int64))
 
-    Each word of a text starts exactly one of these runs.
+    return edges
+
+
+def _flow(longest: int, least: int):
+    """Reads edges sorted by their words, and gives each node the weight of the edges that leave it.
+
+    Only the rows of the node at the end of a batch are held over, as one sum
+    for the node and one for its last edge.
     """
-    text = ascii_lower(F.coalesce(F.col(text_col), F.lit("")))
-    pieces = docs.select(F.coalesce(F.col(lang_col), F.lit(UNKNOWN)).alias("lang"),
-                         F.explode(F.split(text, PIECE_ENDS)).alias("piece"))
-    words = F.split(F.btrim("piece", F.lit(" \t")), r"[\x20\x09]+")
-    grams = F.transform(F.col("words"), lambda _, i: F.array_join(F.slice(F.col("words"), i + 1, longest), " "))
-    return (pieces.select("lang", words.alias("words")).select("lang", F.explode(grams).alias("gram"))
-            .where("gram <> ''").groupBy("lang", "gram").agg(F.count("*").alias("n")))
+    def flow(batches):
+        nodes = [(np.zeros((0, k), np.int64), np.zeros(0, np.int64)) for k in range(longest + 1)]
+        for batch in _and_last(batches):
+            for k in (longest, *range(longest - 1, 0, -1)):
+                if batch is not None:
+                    rows = batch[[f"w{i}" for i in range(k)]].to_numpy()
+                    held = np.r_[nodes[k][0], rows], np.r_[nodes[k][1], batch["n"].to_numpy()]
+                    if not len(held[0]):
+                        continue
+                    rows, n = _summed(*held)
+                    nodes[k] = rows[-1:], n[-1:]
+                    rows, n = rows[:-1], n[:-1]
+                else:
+                    rows, n = nodes[k]
+                # Shorter runs that end a piece are no edges. Nodes below the longest meet their other parts later.
+                keep = (rows[:, -1] != _END) & ((n >= least) | (k < longest - 1) | (k == 1))
+                full = np.zeros((int(keep.sum()), longest), np.int64)
+                full[:, :k] = rows[keep]
+                yield _frame(full, n[keep])
+
+    return flow
+
+
+def _and_last(batches):
+    yield from batches
+    yield None
 
 
-def phrase_counts(counted: DataFrame, longest: int, least: int) -> DataFrame:
+def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
     """Occurrences ``n`` of every single word, and of phrases of up to ``longest`` words found ``least`` times.
 
-    An edge, or the end of a piece, adds its weight to all nodes at its start.
+    ``ws`` lists the hashes of the words. A language as a whole is a phrase of its own hash.
     """
-    size = F.size(F.split("gram", " "))
-    whole = F.when((size == longest) & (F.col("n") >= least), F.col("gram"))
-    nodes = F.array(whole, *[F.when(size >= k, _first(F.col("gram"), k)) for k in range(1, longest)])
-    flow = (counted.select("lang", "n", F.explode(nodes).alias("phrase")).where("phrase IS NOT NULL")
-            .groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
-    return (flow.withColumn("size", F.size(F.split("phrase", " "))).where((F.col("n") >= least) | (F.col("size") == 1)))
+    columns = [f"w{k}" for k in range(longest)]
+    schema = ", ".join(f"{c} long" for c in (*columns, "n"))
+    node = columns[:-1]
+    counts = (docs.mapInPandas(_edges(longest), schema).repartition(*node).sortWithinPartitions(*columns)
+              .mapInPandas(_flow(longest, least), schema).groupBy(*columns).agg(F.sum("n").alias("n")))
+    ws = F.filter(F.array(*columns), lambda w: w != _END)
+    return counts.select(ws.alias("ws"), "n", F.size(ws).alias("size")).where((F.col("n") >= least) | (F.col("size") == 1))
 
 
 def without_compacted(found: DataFrame, share: int) -> DataFrame:
@@ -63,14 +159,12 @@ def without_compacted(found: DataFrame, share: int) -> DataFrame:
     and says nothing that the edge doesn't say: such paths shrink to their
     edges. So do nodes of which one longer phrase takes ``share`` percent.
     """
-    longer = found.where("size > 2")
     inner = F.flatten(F.transform(F.sequence(F.lit(2), F.col("size") - 1), lambda k: F.transform(
-        F.sequence(F.lit(1), F.col("size") - k + 1),
-        lambda at: F.array_join(F.slice(F.split("phrase", " "), at, k), " "))))
-    strongest = (longer.select("lang", F.explode(inner).alias("phrase"), F.col("n").alias("flow"))
-                 .groupBy("lang", "phrase").agg(F.max("flow").alias("flow")))
-    return (found.where("size > 1").join(strongest, ["lang", "phrase"], "left")
-            .where(F.col("flow").isNull() | (F.col("flow").cast("decimal(38,0)") * 100 < F.col("n").cast("decimal(30,0)") * share))
+        F.sequence(F.lit(1), F.col("size") - k + 1), lambda at: F.slice("ws", at, k))))
+    strongest = (found.where("size > 2").select(F.explode(inner).alias("ws"), F.col("n").alias("flow"))
+                 .groupBy("ws").agg(F.max("flow").alias("flow")))
+    return (found.where("size > 1").join(strongest, "ws", "left")
+            .where(F.col("flow").isNull() | (F.col("flow").cast("decimal(30,0)") * 100 < F.col("n").cast("decimal(30,0)") * share))
             .drop("flow"))
 
 
@@ -80,16 +174,46 @@ def scored(phrases: DataFrame, counts: DataFrame) -> DataFrame:
     The score of a cut is a million times n*n / (l*r), rounded down: how often
     the phrase occurs against how often its two parts do.
     """
-    cuts = F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("cut")
-    parts = phrases.select("lang", "phrase", "n", "size", cuts)
-    known = counts.select("lang", F.col("phrase").alias("part"), F.col("n").alias("times"))
-    left = F.expr("substring_index(phrase, ' ', cut)")
-    right = F.expr("substring_index(phrase, ' ', cut - size)")
-    both = (parts.withColumn("part", left).join(known, ["lang", "part"]).withColumnRenamed("times", "l")
-            .withColumn("part", right).join(known, ["lang", "part"]).withColumnRenamed("times", "r"))
+    parts = phrases.select("ws", "n", "size", F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("cut"))
+    left, right = (counts.select(F.col("ws").alias("part"), F.col("n").alias(c)) for c in "lr")
+    both = (parts.withColumn("part", F.slice("ws", F.lit(1), F.col("cut"))).join(left, "part")
+            .withColumn("part", F.slice("ws", F.col("cut") + 1, F.col("size"))).join(right, "part"))
     exact = F.expr("(1000000 * cast(n AS decimal(16,0)) * cast(n AS decimal(16,0))) div (cast(l AS decimal(19,0)) * cast(r AS decimal(19,0)))")
     worst = F.min(F.struct(exact.alias("score"), "cut", "l", "r")).alias("worst")
-    return both.groupBy("lang", "phrase", "n").agg(worst).select("lang", "phrase", "n", "worst.l", "worst.r", "worst.score")
+    return both.groupBy("ws", "n").agg(worst).select("ws", "n", "worst.l", "worst.r", "worst.score")
+
+
+def _spelt(wanted):
+    """Language and spelling of the words whose hashes may be in a filter, and of all languages (as an empty word)."""
+    def spelt(batches):
+        known: dict[str, Words] = {}
+        done: set[int] = set()
+        for batch in batches:
+            out = []
+            for lang, texts in batch.groupby("lang")["text"]:
+                words = known.setdefault(lang, Words(lang))
+                every = [w for w in set(b" ".join(t.encode() for t in texts).translate(_PLAIN).replace(b"\n", b" ").split(b" ")) if w]
+                h = np.array([words[w] for w in every] + [words.language()], np.int64)
+                wanted_here = suspected_values(wanted.value, h.view(np.uint64))
+                wanted_here[-1] = True
+                for i in np.flatnonzero(wanted_here):
+                    if int(h[i]) not in done:
+                        done.add(int(h[i]))
+                        out.append((h[i], lang, every[i].decode() if i < len(every) else ""))
+            yield pd.DataFrame(out, columns=["id", "lang", "word"])
+            if len(done) > REMEMBERED:
+                done.clear()
+
+    return spelt
+
+
+def spellings(docs: DataFrame, phrases: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
+    """``id``, ``lang`` and ``word`` for at least every hash in ``phrases``, from one more pass over the texts."""
+    hashes = stored(phrases.select(F.explode("ws").alias("h")).distinct(), "phrase-words")
+    words = filter_words(hashes.count(), max_words)
+    seen = np.array(seen_filter(hashes, "h", words, times=1).first()["words"], np.int64).view(np.uint64)
+    seen = docs.sparkSession.sparkContext.broadcast(seen)
+    return stored(docs.mapInPandas(_spelt(seen), "id long, lang string, word string").distinct(), "spellings")
 
 
 def first_rows(rows: DataFrame, key: str, order: list[Column], k: int, spread: str) -> DataFrame:
@@ -122,14 +246,21 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, share: int
     language as ``und``. Every row counts, repeated ones too. An empty table
     gives an empty result.
     """
-    counts = stored(phrase_counts(edges(docs, longest, text_col, lang_col), longest, least), "phrase-counts")
-    total = counts.where("size = 1").groupBy("lang").agg(F.sum("n").alias("words"))
+    docs = docs.select(F.coalesce(F.col(lang_col), F.lit(UNKNOWN)).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    counts = stored(phrase_counts(docs, longest, least), "phrase-counts")
     frequent = counts.where(F.col("n") >= least)
     rated = stored(scored(without_compacted(frequent, share), frequent), "phrases")
+    words = spellings(docs, rated)
+    totals = (words.where("word = ''").select("lang", F.array("id").alias("ws")).join(counts.where("size = 1"), "ws")
+              .select("lang", F.col("n").alias("total")))
+    for at in range(longest):
+        word = words.select(F.col("id").alias("at"), F.col("word").alias(f"word{at}"), *([F.col("lang")] if at == 0 else []))
+        rated = rated.withColumn("at", F.get("ws", F.lit(at))).join(word, "at", "inner" if at < 2 else "left").drop("at")
+    rated = stored(rated.withColumn("phrase", F.concat_ws(" ", *[f"word{at}" for at in range(longest)])), "spelt-phrases")
     best = first_rows(rated, "lang", [F.desc("score"), F.desc("n"), F.asc("phrase")], k, "phrase")
-    return best.join(total, "lang").select(
+    return best.join(totals, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", F.col("n").alias("a"), "l", "r",
-        F.col("words").alias("n"), "score")
+        F.col("total").alias("n"), "score")
 
 
 def document_phrases(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,9 +39,12 @@ def made_up_texts():
     return [(rng.choice(["en", "en", "de", None]), t) for t in texts] + [("en", t) for _, t in odd_texts()] + [("fr", None), ("fr", "..")]
 
 
-@pytest.mark.parametrize("longest, k, fan", [(3, 2000, 64), (3, 7, 2), (4, 2000, 64)])
-def test_phrases_match_direct_counts(spark, monkeypatch, longest, k, fan):
-    monkeypatch.setattr(phrases, "FAN", fan)
+@pytest.mark.parametrize("longest, k, few", [(3, 2000, False), (3, 7, True), (4, 2000, False), (2, 2000, True)])
+def test_phrases_match_direct_counts(spark, monkeypatch, longest, k, few):
+    """Also with several rounds of ranking, and with few words counted and remembered at a time."""
+    if few:
+        for name, value in {"FAN": 2, "TOGETHER": 50, "REMEMBERED": 5}.items():
+            monkeypatch.setattr(phrases, name, value)
     rows = made_up_texts()
     docs = spark.createDataFrame([(lang, t, "x", 1, "y") for lang, t in rows], "lang string, text string, phrase string, n int, gram string")
     got = phrases.collocations(docs, longest=longest, least=5, k=k).collect()
@@ -52,7 +55,7 @@ def test_phrases_match_direct_counts(spark, monkeypatch, longest, k, fan):
 def test_scores_beyond_64_bits(spark):
     """Counts of a very large corpus: the product of three of them needs more than 64 bits."""
     a, left, right = 3 * 10**12 + 1, 10**13 + 7, 3 * 10**12 + 5
-    counts = spark.createDataFrame([("en", "x y", a, 2), ("en", "x", left, 1), ("en", "y", right, 1)], "lang string, phrase string, n long, size int")
+    counts = spark.createDataFrame([([7, 8], a, 2), ([7], left, 1), ([8], right, 1)], "ws array<long>, n long, size int")
     row = phrases.scored(counts.where("size = 2"), counts).first()
     assert row["score"] == 10**6 * a * a // (left * right) and (row["l"], row["r"]) == (left, right)
 

@@ -7,6 +7,7 @@ persist tables take an output folder as well.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from marketlens.functions.quantile import hazen_sql
 from marketlens.operators import portfolio as pf
 from marketlens.operators import returns as rt
 from marketlens.operators import var as vr
+from marketlens.operators.allocation import ReturnTable
 from marketlens.sources.ingest import (filter_trading_range, latest_closes, merge_equity_closes, merge_audit,
                                        split_equity_closes, write_equity_closes)
 from marketlens.session import checkpoint_base, materialize, work_dir
@@ -277,45 +279,40 @@ def time_split(spark, sf_dir):
     return pf.time_split(clean_closes(spark, sf_dir))
 
 
-def _in_sample_cov(spark, sf_dir):
+def in_sample_returns(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All calendar returns, the split of the calendar, and the returns of its first half."""
     rets = _calendar_returns(spark, sf_dir)
     split = pf.time_split(clean_closes(spark, sf_dir))
     ins = rets.join(F.broadcast(split.where(F.col("sample") == "in")), "trade_date").select("asset_id", "trade_date", "r")
-    return rets, split, pf.covariance_matrix(ins)
+    return rets, split, ins
 
 
-def min_variance_weights(spark, sf_dir):
-    _, _, (ids, s) = _in_sample_cov(spark, sf_dir)
-    return pf.weights_frame(spark, ids, pf.min_variance(s))
+def min_variance_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Long-only weights with the least variance over the first half of the calendar."""
+    return ReturnTable(in_sample_returns(spark, sf_dir)[2]).min_variance()
 
 
-def risk_parity_weights(spark, sf_dir):
-    _, _, (ids, s) = _in_sample_cov(spark, sf_dir)
-    w = pf.risk_parity(s)
-    share = w * (s @ w) / (w @ s @ w)
-    rows = [(int(a), float(x), float(y)) for a, x, y in zip(ids, w, share)]
-    return spark.createDataFrame(rows, "asset_id BIGINT, weight DOUBLE, risk_share DOUBLE")
+def risk_parity_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Long-only weights that give every asset the same share of risk, with these shares."""
+    table = ReturnTable(in_sample_returns(spark, sf_dir)[2])
+    return table.risk_shares(table.risk_parity()).select("asset_id", "weight", "risk_share")
 
 
-def max_diversification_weights(spark, sf_dir):
-    import numpy as np
+def max_diversification_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Long-only weights with the highest diversification ratio, and that ratio."""
+    table = ReturnTable(in_sample_returns(spark, sf_dir)[2])
+    return table.risk_shares(table.max_diversification()).select("asset_id", "weight", "diversification_ratio")
 
-    _, _, (ids, s) = _in_sample_cov(spark, sf_dir)
-    w = pf.max_diversification(s)
-    ratio = float(w @ np.sqrt(np.diag(s)) / np.sqrt(w @ s @ w))
-    rows = [(int(a), float(x), ratio) for a, x in zip(ids, w)]
-    return spark.createDataFrame(rows, "asset_id BIGINT, weight DOUBLE, diversification_ratio DOUBLE")
 
-
-def allocation_weights(spark, sf_dir):
-    import numpy as np
-
-    rets, split, (ids, s) = _in_sample_cov(spark, sf_dir)
-    n = len(ids)
-    strategies = {"min_variance": pf.min_variance(s), "risk_parity": pf.risk_parity(s),
-                  "max_diversification": pf.max_diversification(s), "equal_weight": np.full(n, 1.0 / n)}
-    rows = [(k, int(a), float(x)) for k, w in strategies.items() for a, x in zip(ids, w)]
-    return rets, split, spark.createDataFrame(rows, "strategy STRING, asset_id BIGINT, weight DOUBLE")
+def allocation_weights(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All returns, the split of the calendar, and the weights of every strategy fitted on its first half."""
+    rets, split, ins = in_sample_returns(spark, sf_dir)
+    table = ReturnTable(ins)
+    strategies = {"min_variance": table.min_variance(), "risk_parity": table.risk_parity(),
+                  "max_diversification": table.max_diversification(),
+                  "equal_weight": table.rows.select("asset_id", F.lit(1.0 / max(table.assets, 1)).alias("weight"))}
+    tagged = [w.select(F.lit(k).alias("strategy"), "asset_id", "weight") for k, w in strategies.items()]
+    return rets, split, reduce(DataFrame.unionByName, tagged)
 
 
 def allocation_weight_table(spark, sf_dir):
@@ -378,10 +375,9 @@ def worst_portfolio_days(spark: SparkSession, sf_dir: str, days: int = 10) -> Da
     return worst.select(rank.alias("rank"), "trade_date", "portfolio_return", "n_assets")
 
 
-def component_var(spark, sf_dir):
-    ids, s = pf.covariance_matrix(_calendar_returns(spark, sf_dir))
-    return spark.createDataFrame(pf.component_var(ids, s),
-                                 "asset_id BIGINT, weight DOUBLE, marginal DOUBLE, component DOUBLE, share DOUBLE")
+def component_var(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Parametric VaR of the equal-weight portfolio, split into what each asset adds."""
+    return pf.component_var(_calendar_returns(spark, sf_dir))
 
 
 def portfolio_performance(spark, sf_dir):

@@ -1,16 +1,25 @@
 """Allocation weights meet their optimality conditions on the in-sample covariance."""
 
+import datetime
+
 import numpy as np
 import pytest
 
-from marketlens.operators import portfolio as pf
+from marketlens.operators import allocation
 from marketlens.plans import equity as eq
+from marketlens.plans import rebalancing
+
+
+def covariance(rets):
+    """Ids and the full covariance matrix, for tables small enough to hold it."""
+    rows = sorted((r["asset_id"], r["trade_date"], r["r"]) for r in rets.collect())
+    ids = sorted({r[0] for r in rows})
+    return ids, np.cov(np.array([r[2] for r in rows]).reshape(len(ids), -1))
 
 
 @pytest.fixture(scope="module")
 def cov(spark, sf001):
-    _, _, (ids, s) = eq._in_sample_cov(spark, sf001)
-    return ids, s
+    return covariance(eq.in_sample_returns(spark, sf001)[2])
 
 
 def test_min_variance_kkt(spark, sf001, cov):
@@ -39,13 +48,80 @@ def test_max_diversification_beats_random_portfolios(spark, sf001, cov):
         assert w @ sig / np.sqrt(w @ s @ w) <= ratio * (1 + 1e-6)
 
 
-def test_solvers_on_built_matrix():
-    rng = np.random.default_rng(3)
-    a = rng.normal(size=(200, 6))
-    s = np.cov(a.T)
-    w = pf.min_variance(s)
-    g = s @ w
-    assert abs(w.sum() - 1) < 1e-12 and np.allclose(g[w > 1e-12], g[w > 1e-12].mean(), rtol=1e-8)
-    rp = pf.risk_parity(s)
-    share = rp * (s @ rp) / (rp @ s @ rp)
-    assert np.allclose(share, 1 / 6, atol=1e-9)
+def made_up_returns(assets, dates, seed=1):
+    """Returns with one common factor; every asset has its own exposure and noise."""
+    rng = np.random.default_rng(seed)
+    return 0.01 * (rng.normal(1, 0.3, (assets, 1)) * rng.normal(size=dates) + rng.normal(size=(assets, dates)) * rng.uniform(0.5, 2, (assets, 1)))
+
+
+def assert_optimal(x, weights):
+    """First-order conditions, without forming the covariance of all pairs."""
+    x = x - x.mean(1, keepdims=True)
+    sd = np.sqrt((x * x).sum(1))
+    for name, w in weights.items():
+        assert (w >= 0).all() and abs(w.sum() - 1) < 1e-9
+        if name == "risk_parity":
+            assert np.allclose(w * (x @ (w @ x)) / ((w @ x) @ (w @ x)), 1 / len(w), rtol=0, atol=1e-6)
+            continue
+        rows, v = (x, w) if name == "min_variance" else (x / sd[:, None], w * sd / (w @ sd))
+        slope, least = rows @ (v @ rows), (v @ rows) @ (v @ rows)
+        assert (slope >= least * (1 - 1e-6)).all() and np.allclose(slope[v > 1e-9], least, rtol=1e-6)
+
+
+def test_more_assets_than_dates(spark):
+    """3,000 assets over 1,400 dates: only columns of returns and sums over dates reach the driver."""
+    x = made_up_returns(3000, 1400)
+    day = datetime.date(2020, 1, 1)
+    rows = spark.range(3000).select("id").mapInPandas(lambda batches: (
+        b.assign(r=list(x[b["id"]])) for b in batches), "id long, r array<double>").selectExpr("id AS asset_id", "posexplode(r) AS (at, r)")
+    rets = rows.selectExpr("asset_id", f"date_add(date'{day}', at) AS trade_date", "r")
+    table = allocation.ReturnTable(rets)
+    found = {}
+    for name in ("min_variance", "max_diversification", "risk_parity"):
+        got = {r["asset_id"]: r["weight"] for r in getattr(table, name)().collect()}
+        found[name] = np.array([got[i] for i in range(3000)])
+    assert_optimal(x, found)
+
+
+@pytest.mark.parametrize("assets, dates", [(1, 30), (6, 200), (150, 120)])
+def test_window_allocations_are_optimal(assets, dates):
+    x = made_up_returns(assets, dates)
+    found = allocation.window_allocations(x)
+    assert len(found) == 3
+    assert_optimal(x, {name: w for name, (w, _) in found.items()})
+
+
+def test_only_minimum_variance_where_risk_can_vanish():
+    x = made_up_returns(4, 60)
+    found = allocation.window_allocations(np.r_[x, -x[:1]])
+    (w, share), = found.values()
+    assert share is None and np.allclose(w, [0.5, 0, 0, 0, 0.5])
+
+
+def test_rebalancing_uses_only_the_window_before(spark, sf001):
+    closes = eq.clean_closes(spark, sf001).where("trade_date < '2015-08-01'")
+    rets, days = rebalancing.carried_returns(closes), rebalancing.rebalance_days(closes)
+    got = rebalancing.rebalanced_weights(rets, days).collect()
+    table = {}
+    for r in rets.collect():
+        table.setdefault(r["asset_id"], {})[r["trade_date"]] = r["r"]
+    calendar = sorted({r["trade_date"] for r in closes.select("trade_date").distinct().collect()})
+    starts = [d for i, d in enumerate(calendar) if i > 120 and (d.month - 1) // 3 != (calendar[i - 1].month - 1) // 3]
+    assert sorted({r["rebalance_date"] for r in got}) == starts and len(starts) > 2
+    for start in starts:
+        at = calendar.index(start)
+        window = {a: [r[d] for d in calendar[at - 120:at]] for a, r in table.items() if all(d in r for d in calendar[at - 120:at])}
+        weights = {}
+        for r in got:
+            if r["rebalance_date"] == start:
+                weights.setdefault(r["strategy"], {})[r["asset_id"]] = r["weight"]
+        assert all(set(w) == set(window) for w in weights.values()) and len(weights) == 3
+        assert_optimal(np.array([window[a] for a in sorted(window)]), {k: np.array([w[a] for a in sorted(w)]) for k, w in weights.items()})
+
+
+def test_rebalancing_writes_returns_and_performance(spark, sf0001, monkeypatch, tmp_path):
+    monkeypatch.setattr(rebalancing, "work_dir", lambda *_: str(tmp_path))
+    assert rebalancing.allocation_rebalancing(spark, sf0001).columns == ["rebalance_date", "strategy", "asset_id", "weight", "risk_share"]
+    series = spark.read.parquet(f"{tmp_path}/returns")
+    assert series.groupBy("strategy").count().where("count > 2000").count() == 3
+    assert spark.read.parquet(f"{tmp_path}/performance").count() == 3

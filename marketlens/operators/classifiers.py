@@ -79,20 +79,27 @@ def _lin(cols: list[str], w: np.ndarray, b: float) -> Column:
 
 
 @dataclass
-class BinaryScorer:
-    """Class-1 posterior as a column expression from a log-odds expression."""
+class QuadraticScorer:
+    """Log-odds of class 1 as a constant, a linear part, and quadratic forms around centres."""
 
-    log_odds: Column
+    features: list[str]
+    bias: float
+    linear: np.ndarray
+    centres: list[np.ndarray]
+    forms: list[np.ndarray]
 
     def score(self) -> Column:
-        return F.lit(1.0) / (F.lit(1.0) + F.exp(-self.log_odds))
+        log_odds = _lin(self.features, self.linear, self.bias)
+        for centre, form in zip(self.centres, self.forms):
+            log_odds = log_odds + _quad(self.features, form, centre)
+        return F.lit(1.0) / (F.lit(1.0) + F.exp(-log_odds))
 
     def transform(self, df: DataFrame, threshold: float = 0.5) -> DataFrame:
         return df.withColumn("score", self.score()).withColumn(
             "prediction", (F.col("score") > threshold).cast("int"))
 
 
-def fit_lda(df: DataFrame, cols: list[str], label: str) -> BinaryScorer:
+def fit_lda(df: DataFrame, cols: list[str], label: str) -> QuadraticScorer:
     """Gaussian classes with one pooled covariance (scatter / (n - classes)) and empirical priors."""
     st = _class_stats(df, cols, label)
     n = sum(v[0] for v in st.values())
@@ -101,10 +108,10 @@ def fit_lda(df: DataFrame, cols: list[str], label: str) -> BinaryScorer:
     (n0, m0, _), (n1, m1, _) = st[0], st[1]
     w = inv @ (m1 - m0)
     b = -0.5 * m1 @ inv @ m1 + 0.5 * m0 @ inv @ m0 + np.log(n1 / n) - np.log(n0 / n)
-    return BinaryScorer(_lin(cols, w, b))
+    return QuadraticScorer(cols, float(b), w, [], [])
 
 
-def fit_qda(df: DataFrame, cols: list[str], label: str) -> BinaryScorer:
+def fit_qda(df: DataFrame, cols: list[str], label: str) -> QuadraticScorer:
     """Gaussian classes, each with its own covariance (scatter / (n_c - 1)), log-determinants included."""
     st = _class_stats(df, cols, label)
     n = sum(v[0] for v in st.values())
@@ -114,12 +121,11 @@ def fit_qda(df: DataFrame, cols: list[str], label: str) -> BinaryScorer:
         cov = s / (nc - 1)
         sign, logdet = np.linalg.slogdet(cov)
         parts[c] = (-0.5 * logdet + np.log(nc / n), np.linalg.pinv(cov), mu)
-    lo = (F.lit(float(parts[1][0] - parts[0][0])) - 0.5 * _quad(cols, parts[1][1], parts[1][2])
-          + 0.5 * _quad(cols, parts[0][1], parts[0][2]))
-    return BinaryScorer(lo)
+    return QuadraticScorer(cols, float(parts[1][0] - parts[0][0]), np.zeros(len(cols)), [parts[1][2], parts[0][2]],
+                           [-0.5 * parts[1][1], 0.5 * parts[0][1]])
 
 
-def fit_gaussian_nb(df: DataFrame, cols: list[str], label: str, var_smoothing: float = 1e-9) -> BinaryScorer:
+def fit_gaussian_nb(df: DataFrame, cols: list[str], label: str, var_smoothing: float = 1e-9) -> QuadraticScorer:
     """Independent Gaussian features per class; variances get var_smoothing x the largest feature variance."""
     g = df.groupBy(label).agg(F.count(F.lit(1)).alias("_n"), *[F.avg(c).alias(f"m_{c}") for c in cols],
                               *[F.var_pop(c).alias(f"v_{c}") for c in cols]).collect()
@@ -128,14 +134,11 @@ def fit_gaussian_nb(df: DataFrame, cols: list[str], label: str, var_smoothing: f
     rows = {r[label]: r for r in g}
     n = sum(r["_n"] for r in g)
 
-    def loglik(r) -> Column:
-        acc = F.lit(float(np.log(r["_n"] / n)))
-        for c in cols:
-            v = float(r[f"v_{c}"]) + eps
-            acc = acc - F.lit(0.5 * np.log(2 * np.pi * v)) - (F.col(c) - F.lit(float(r[f"m_{c}"]))) ** 2 / F.lit(2 * v)
-        return acc
-
-    return BinaryScorer(loglik(rows[1]) - loglik(rows[0]))
+    mean = {c: np.array([r[f"m_{x}"] for x in cols], float) for c, r in rows.items()}
+    var = {c: np.array([r[f"v_{x}"] for x in cols], float) + eps for c, r in rows.items()}
+    constant = {c: np.log(r["_n"] / n) - 0.5 * np.log(2 * np.pi * var[c]).sum() for c, r in rows.items()}
+    return QuadraticScorer(cols, float(constant[1] - constant[0]), np.zeros(len(cols)), [mean[1], mean[0]],
+                           [np.diag(-0.5 / var[1]), np.diag(0.5 / var[0])])
 
 
 def _nearest_rows(cols: list[str], kmax: int):
@@ -183,3 +186,18 @@ def knn_scores(train: DataFrame, test: DataFrame, cols: list[str], label: str, i
     g = per.groupBy(id_col, "k").agg((F.sum("t_y") / F.col("k")).alias("score"))
     return g.select(id_col, F.col("k").cast("int").alias("k"), "score",
                     (F.col("score") > 0.5).cast("int").alias("prediction"))
+
+
+@dataclass
+class KnnModel:
+    """The training rows, which are all that a vote of the ``k`` nearest needs."""
+
+    train: DataFrame
+    features: list[str]
+    label: str
+    k: int
+    id_col: str = "patient_id"
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        s = knn_scores(self.train, df, self.features, self.label, self.id_col, (self.k,)).drop("k")
+        return df.join(s, self.id_col)

@@ -6,9 +6,10 @@ import copy
 import os
 import warnings
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import astuple, dataclass, fields
 
 import numpy as np
-from pyspark.errors import IllegalArgumentException
+from pyspark.errors import AnalysisException, IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from marketlens.operators import decomposition as dc
 from marketlens.operators import metrics as mt
 from marketlens.operators import sampling as sp
 from marketlens.operators import trees as tr
+from marketlens.operators.storage import load_model, save_model
 from marketlens.plans import clinical as cp
 from marketlens.plans import payments as pm
 from marketlens.session import checkpoint_base, materialize
@@ -27,15 +29,6 @@ BOOST_ROUNDS, GRADIENT_ROUNDS = 50, 100
 UNFIT = (IllegalArgumentException, KeyError, ValueError, ZeroDivisionError, np.linalg.LinAlgError)
 
 
-class KnnModel:
-    def __init__(self, train, features, label, k):
-        self.train, self.features, self.label, self.k = train, features, label, k
-
-    def transform(self, df: DataFrame) -> DataFrame:
-        s = cl.knn_scores(self.train, df, self.features, self.label, "patient_id", (self.k,)).drop("k")
-        return df.join(s, "patient_id")
-
-
 def families(label: str = "chd") -> dict:
     """Classifier families: name -> fit(train, features) returning a model with transform(df)."""
     return {
@@ -44,7 +37,7 @@ def families(label: str = "chd") -> dict:
         "forest": lambda d, f: tr.fit_forest(d, f, label, 100),
         "adaboost": lambda d, f: tr.fit_adaboost(d, f, label, BOOST_ROUNDS, 3),
         "gradient_boosting": lambda d, f: tr.fit_gbt(d, f, label, GRADIENT_ROUNDS, 3),
-        "knn": lambda d, f: KnnModel(d, f, label, 5),
+        "knn": lambda d, f: cl.KnnModel(d, f, label, 5),
         "lda": lambda d, f: cl.fit_lda(d, f, label),
         "qda": lambda d, f: cl.fit_qda(d, f, label),
         "naive_bayes": lambda d, f: cl.fit_gaussian_nb(d, f, label),
@@ -116,8 +109,8 @@ def leaderboard(train: DataFrame, test: DataFrame, features: list[str], label: s
     with ThreadPoolExecutor(parallel) as pool:
         final = {n: (m, auc, model) for n, m, auc, model in pool.map(refit, list(grids))}
     cv_f1 = {n: cv[(n, best[n])] for n in grids}
-    order = sorted(grids, key=lambda n: (cv_f1[n] is None, -(cv_f1[n] or 0.0), n))
-    chosen = order[0]
+    # Of equal scores the family named first wins.
+    chosen = min(grids, key=lambda n: (cv_f1[n] is None, -(cv_f1[n] or 0.0)))
     rows = []
     for n in grids:
         m, auc, _ = final[n]
@@ -129,31 +122,80 @@ def leaderboard(train: DataFrame, test: DataFrame, features: list[str], label: s
     return board, final[chosen][2], (chosen, grids[chosen][best[chosen]][0])
 
 
-def tuned_families(label: str = "chd", n_features: int = 9) -> dict:
-    """Families with their tuning grids: tree complexity, forest features per split and neighbours;
-    boosting, the SVM and the closed-form models keep one setting each."""
+def tuned_families(label: str = "chd", n_features: int = 9, thorough: bool = False) -> dict:
+    """Families with their tuning grids: tree complexity, forest features per split and neighbours.
+
+    ``thorough`` also tunes the learning rate of both boosted families, with 100
+    rounds each, and the kernel width and penalty of the SVM: 28 more settings,
+    and by far the most work. Otherwise these keep one setting each.
+    """
     fams = families(label)
-    max_feats = sorted({min(n_features, v) for v in (5, 10, 20, 30, 40, 50)})
-    fams["tree"] = [(f"ccp_alpha={a}", (lambda a: lambda d, f: tr.fit_pruned_tree(d, f, label, 5, a))(a))
-                    for a in (1.0, 0.1, 0.01, 0.001, 0.0001)]
-    fams["forest"] = [(f"max_features={m}", (lambda m: lambda d, f: tr.fit_forest(d, f, label, 100, per_split=m))(m))
-                      for m in max_feats] + [("max_features=sqrt", lambda d, f: tr.fit_forest(d, f, label, 100))]
-    fams["knn"] = [(f"k={k}", (lambda k: lambda d, f: KnnModel(d, f, label, k))(k)) for k in (3, 5, 7, 9)]
+
+    def grid(name: str, values: list, fit) -> list:
+        return [(f"{name}={v}", lambda d, f, v=v: fit(d, f, v)) for v in values]
+
+    fams["tree"] = grid("ccp_alpha", [1.0, 0.1, 0.01, 0.001, 0.0001], lambda d, f, a: tr.fit_pruned_tree(d, f, label, 5, a))
+    fams["forest"] = grid("max_features", [*sorted({min(n_features, v) for v in (5, 10, 20, 30, 40, 50)}), "sqrt"],
+                          lambda d, f, m: tr.fit_forest(d, f, label, 100, per_split=None if m == "sqrt" else m))
+    fams["knn"] = grid("k", [3, 5, 7, 9], lambda d, f, k: cl.KnnModel(d, f, label, k))
+    if thorough:
+        rates = [0.001, 0.01, 0.1, 1.0]
+        fams["adaboost"] = grid("learning_rate", rates, lambda d, f, r: tr.fit_adaboost(d, f, label, 100, 3, r))
+        fams["gradient_boosting"] = grid("learning_rate", rates, lambda d, f, r: tr.fit_gbt(d, f, label, 100, 3, r))
+        fams["rbf_svm"] = grid("gamma,C", [(g, c) for g in (1.0, 0.1, 0.01, 0.001, 0.0001) for c in (1.0, 10.0, 100.0, 1000.0)],
+                               lambda d, f, gc: tr.fit_rbf_svm(d, f, label, *gc))
     return fams
 
 
-def load_heart_model(spark: SparkSession, path: str):
-    """The saved model of :func:`heart_model_selection`.
+@dataclass
+class Preparation:
+    """Scaling and components fitted on training rows, applied to any rows.
 
-    Some families have no saved form of their own, so what is stored is the
-    family, its setting and the prepared training rows; fitting is seeded, so
-    this gives the model that was chosen.
+    Correlated measures are standardised and replaced by the fewest components
+    that explain over 70% of their variance; then all features are min-max scaled.
     """
-    about = spark.read.parquet(f"{path}/about").first()
-    rows = materialize(spark.read.parquet(f"{path}/rows").orderBy("patient_id").coalesce(1))
-    settings = tuned_families("chd", len(about["features"]))[about["family"]]
-    fit = dict(settings)[about["setting"]] if isinstance(settings, list) else settings
-    return fit(rows, about["features"])
+
+    means: list[float]
+    deviations: list[float]
+    loadings: list[list[float]]
+    lows: list[float]
+    highs: list[float]
+
+    @property
+    def features(self) -> list[str]:
+        return [c for c in cp.FEATURES if c not in cp.PCA_INPUTS] + [f"pc{i + 1}" for i in range(len(self.loadings))]
+
+    @classmethod
+    def fit(cls, train: DataFrame) -> Preparation:
+        st = train.agg(*[F.avg(c) for c in cp.PCA_INPUTS], *[F.stddev_pop(c) for c in cp.PCA_INPUTS]).first()
+        n = len(cp.PCA_INPUTS)
+        made = cls([float(v) for v in st[:n]], [float(v) for v in st[n:]], [], [], [])
+        _, vecs, share = dc.components(made._standardized(train), cp.PCA_INPUTS)
+        k = int(np.argmax(np.cumsum(share) > 0.70)) + 1
+        made.loadings = [[float(v) for v in vecs[:, j]] for j in range(k)]
+        parts = made._components(train)
+        ends = parts.agg(*[F.min(c) for c in made.features], *[F.max(c) for c in made.features]).first()
+        made.lows, made.highs = [float(v) for v in ends[:len(made.features)]], [float(v) for v in ends[len(made.features):]]
+        return made
+
+    def _standardized(self, df: DataFrame) -> DataFrame:
+        return df.withColumns({c: (F.col(c) - m) / s if s else F.lit(0.0) for c, m, s in zip(cp.PCA_INPUTS, self.means, self.deviations)})
+
+    def _components(self, df: DataFrame) -> DataFrame:
+        scores = dc.scores(cp.PCA_INPUTS, np.array(self.loadings).T, len(self.loadings))
+        return self._standardized(df).withColumns({f"pc{i + 1}": s for i, s in enumerate(scores)})
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        scaled = {c: (F.col(c) - lo) / (hi - lo) if hi > lo else F.lit(0.0) for c, lo, hi in zip(self.features, self.lows, self.highs)}
+        return self._components(df).withColumns(scaled).select("patient_id", *self.features, "chd")
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        kinds = {f.name: "array<array<double>>" if f.name == "loadings" else "array<double>" for f in fields(self)}
+        spark.createDataFrame([astuple(self)], ", ".join(f"{n} {k}" for n, k in kinds.items())).write.mode("overwrite").parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Preparation:
+        return cls(**spark.read.parquet(path).first().asDict())
 
 
 def model_leaderboard(spark, sf_dir):
@@ -161,54 +203,70 @@ def model_leaderboard(spark, sf_dir):
     return leaderboard(train, test, cp.FEATURES, "chd", "patient_id", families())[0]
 
 
-def _heart_prepared(spark, sf_dir):
-    """Quarantine incomplete records, split, fit scaling and components on training rows only."""
+def heart_records(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Patients with all features, as numbers, and those that lack one."""
     pts = cp.patients(spark, sf_dir).withColumn("famhist_code", cp.famhist_code())
     bad = pts.where(F.greatest(*[F.col(c).isNull().cast("int") for c in cp.FEATURES]) == 1)
-    good = pts.dropna(subset=cp.FEATURES)
-    split = sp.stratified_split(good, "chd", "patient_id", 0.3, SEED)
-    cols = [F.col(c).cast("double").alias(c) for c in cp.FEATURES]
-    train = split.where(F.col("split") == "train").select("patient_id", *cols, "chd")
-    test = split.where(F.col("split") == "test").select("patient_id", *cols, "chd")
-    ztr = cl.standardize(train, cp.PCA_INPUTS)
-    zte = cl.standardize(test, cp.PCA_INPUTS, ref=train)
-    _, vecs, share = dc.components(ztr, cp.PCA_INPUTS)
-    k = int(np.argmax(np.cumsum(share) > 0.70)) + 1
-    pcs = [f"pc{i + 1}" for i in range(k)]
-    keep = [c for c in cp.FEATURES if c not in cp.PCA_INPUTS]
-    proj = dc.scores(cp.PCA_INPUTS, vecs, k)
-    ptr = ztr.select("patient_id", *keep, *[e.alias(n) for e, n in zip(proj, pcs)], "chd")
-    pte = zte.select("patient_id", *keep, *[e.alias(n) for e, n in zip(proj, pcs)], "chd")
-    feats = keep + pcs
-    st = ptr.agg(*[F.min(c).alias(f"lo_{c}") for c in feats], *[F.max(c).alias(f"hi_{c}") for c in feats]).first()
-
-    def scale(d):
-        for c in feats:
-            lo, hi = st[f"lo_{c}"], st[f"hi_{c}"]
-            d = d.withColumn(c, F.lit(0.0) if hi == lo else (F.col(c) - F.lit(lo)) / F.lit(hi - lo))
-        return d
-
-    return scale(ptr), scale(pte), feats, bad
-
-
-def heart_model_selection(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Tune ten families by stratified CV F1, report held-out metrics, save the chosen model's reports."""
-    if out_dir is None:
-        out_dir = os.path.join(checkpoint_base(spark), "marketlens", "tables", "heart_model_selection")
-    train, test, feats, bad = _heart_prepared(spark, sf_dir)
+    return pts.dropna(subset=cp.FEATURES).select("patient_id", *[F.col(c).cast("double").alias(c) for c in cp.FEATURES], "chd"), bad
+
+
+def _selection_folder(spark: SparkSession) -> str:
+    return os.path.join(checkpoint_base(spark), "marketlens", "tables", "heart_model_selection")
+
+
+def heart_model_selection(spark: SparkSession, sf_dir: str, out_dir: str | None = None, thorough: bool = False) -> DataFrame:
+    """Choose among ten classifier families by stratified CV F1 and report held-out metrics.
+
+    The chosen model is stored with its preprocessing and the split of the
+    patients, beside the quarantined records and the chosen model's
+    classification report and confusion matrix. ``thorough`` tunes every family (see :func:`tuned_families`).
+    """
+    out_dir = out_dir or _selection_folder(spark)
+    good, bad = heart_records(spark, sf_dir)
+    split = materialize(sp.stratified_split(good, "chd", "patient_id", 0.3, SEED))
+    prepared = Preparation.fit(split.where("split = 'train'"))
+    train, test = (prepared.transform(split.where(F.col("split") == part)) for part in ("train", "test"))
     bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    board, _, (family, setting) = leaderboard(train, test, feats, "chd", "patient_id", tuned_families("chd", len(feats)))
-    train.write.mode("overwrite").parquet(f"{out_dir}/model/rows")
-    spark.createDataFrame([(family, setting, feats)], "family string, setting string, features array<string>") \
-        .write.mode("overwrite").parquet(f"{out_dir}/model/about")
-    scored = materialize(load_heart_model(spark, f"{out_dir}/model").transform(test))
+    board, model, (family, setting) = leaderboard(train, test, prepared.features, "chd", "patient_id",
+                                                  tuned_families("chd", len(prepared.features), thorough))
+    save_model(spark, model, f"{out_dir}/model")
+    prepared.save(spark, f"{out_dir}/preparation")
+    split.select("patient_id", F.col("split").alias("sample")).write.mode("overwrite").parquet(f"{out_dir}/samples")
+    scored = materialize(load_model(spark, f"{out_dir}/model").transform(test))
     mt.classification_report(scored, "chd").write.mode("overwrite").parquet(f"{out_dir}/classification_report")
     mt.confusion_matrix(scored, "chd").write.mode("overwrite").parquet(f"{out_dir}/confusion_matrix")
-    scored.select("patient_id", "chd", "score", "prediction").write.mode("overwrite").parquet(f"{out_dir}/chosen_scores")
     board.write.mode("overwrite").parquet(f"{out_dir}/leaderboard")
+    spark.createDataFrame([(sf_dir, family, setting)], "data string, family string, setting string").write.mode("overwrite").parquet(f"{out_dir}/chosen")
     return spark.read.parquet(f"{out_dir}/leaderboard")
 
 
+def _chosen_for(spark: SparkSession, out_dir: str) -> str | None:
+    """The data folder on which the stored model was chosen, if there is one."""
+    try:
+        return spark.read.parquet(f"{out_dir}/chosen").first()["data"]
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def heart_risk_scoring(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every patient's risk by the model that :func:`heart_model_selection` stored; nothing is fitted again.
+
+    The selection runs first if it has stored no model for this data folder yet.
+    Patients who lack a feature keep their row, without a score.
+    """
+    out_dir = out_dir or _selection_folder(spark)
+    if _chosen_for(spark, out_dir) != sf_dir:
+        heart_model_selection(spark, sf_dir, out_dir)
+    good, _ = heart_records(spark, sf_dir)
+    model, prepared = load_model(spark, f"{out_dir}/model"), Preparation.load(spark, f"{out_dir}/preparation")
+    scored = model.transform(prepared.transform(good)).select("patient_id", "score", "prediction")
+    samples = spark.read.parquet(f"{out_dir}/samples")
+    return (cp.patients(spark, sf_dir).join(scored, "patient_id", "left").join(samples, "patient_id", "left")
+            .select("patient_id", "sample", "score", F.col("prediction").cast("int").alias("prediction"), F.col("chd").cast("int").alias("chd")))
+
+
 def grid_search(spark, sf_dir, depths=(2, 3, 4, 5, 6), alphas=(0.0, 0.005, 0.01, 0.02)):
     """Stratified 5-fold CV F1 of pruned trees over depth and complexity; the best is refitted on all training rows.
 

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from marketlens.operators import metrics as mt
+from marketlens.operators import storage
 from marketlens.operators import trees as tr
 from marketlens.plans import models as md
 from marketlens.plans import payments as pm
@@ -94,13 +95,49 @@ def test_stream_scoring_auc(spark, sf001):
 
 
 def test_the_saved_heart_model_gives_the_reported_metrics(spark, sf001, tmp_path, monkeypatch):
-    """With three quick families in place of ten."""
+    """With three quick families in place of ten; scoring again must not fit anything."""
     every = md.tuned_families("chd", 5)
     few = {"logistic": every["logistic"], "lda": every["lda"], "tree": every["tree"][:2]}
     monkeypatch.setattr(md, "tuned_families", lambda *_: few)
     board = {r["family"]: r for r in md.heart_model_selection(spark, sf001, str(tmp_path)).collect()}
     best = next(r for r in board.values() if r["chosen"])
     assert len(board) == 3 and best["cv_f1"] == max(r["cv_f1"] for r in board.values())
-    test = md._heart_prepared(spark, sf001)[1]
-    again = mt.binary_metrics(md.load_heart_model(spark, f"{tmp_path}/model").transform(test), "chd").first()
+
+    monkeypatch.setattr(md, "heart_model_selection", None)
+    monkeypatch.setattr(md.Preparation, "fit", None)
+    rows = md.heart_risk_scoring(spark, sf001, str(tmp_path))
+    again = mt.binary_metrics(rows.where("sample = 'test'"), "chd").first()
     assert all(abs(again[c] - best[c]) < 1e-9 for c in ("accuracy", "precision", "recall", "f1"))
+    assert abs(mt.roc_auc(rows.where("sample = 'test'"), "chd").first()["auc"] - best["roc_auc"]) < 1e-9
+    patients = spark.read.parquet(f"{sf001}/heart_patients.parquet").select("patient_id").distinct()
+    assert rows.count() == patients.count() and rows.where("score IS NULL AND (sample IS NOT NULL OR prediction IS NOT NULL)").count() == 0
+
+
+def made_up_patients(spark, n=240):
+    """Two features and a label that depends on them in a curved way."""
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(n, 2))
+    y = ((x ** 2).sum(1) + rng.normal(scale=0.3, size=n) > 1.2).astype(int)
+    return spark.createDataFrame([(i, *map(float, v), int(c)) for i, (v, c) in enumerate(zip(x, y))], "patient_id long, a double, b double, chd int")
+
+
+def test_every_family_is_the_same_after_loading(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(md, "BOOST_ROUNDS", 3)
+    monkeypatch.setattr(md, "GRADIENT_ROUNDS", 5)
+    rows = made_up_patients(spark).cache()
+    for name, fit in md.families().items():
+        model = fit(rows, ["a", "b"])
+        storage.save_model(spark, model, f"{tmp_path}/{name}")
+        before, after = (m.transform(rows).select("patient_id", "score", "prediction").orderBy("patient_id").collect()
+                         for m in (model, storage.load_model(spark, f"{tmp_path}/{name}")))
+        assert before == after, name
+        right = np.mean([r["prediction"] == c["chd"] for r, c in zip(after, rows.orderBy("patient_id").collect())])
+        # The classes differ in spread only, which linear models can't see.
+        assert right > 0.8 or name in ("logistic", "lda"), (name, right)
+
+
+def test_equal_scores_go_to_the_family_named_first(spark):
+    rows = made_up_patients(spark)
+    fit = md.families()["lda"]
+    board = md.leaderboard(rows, rows, ["a", "b"], "chd", "patient_id", {"z": fit, "a": fit}, folds=2)[0]
+    assert [r["family"] for r in board.where("chosen").collect()] == ["z"]

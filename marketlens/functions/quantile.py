@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,64 +37,105 @@ def hazen_ranks(n: int, p: float) -> tuple[int, int, float]:
     return lo, min(lo + 1, n), h - lo
 
 
-def order_statistics_of(df: DataFrame, wanted: dict, buckets: int = 4096) -> dict[str, tuple[int, dict[int, float]]]:
+def _counted(spans: dict[int, np.ndarray], buckets: int):
+    """Per interval and bucket of it: how many values fall in, the smallest and the largest.
+
+    ``spans`` lists the ends of the open intervals of each column, in order and without overlap.
+    """
+    def counted(batches):
+        for batch in batches:
+            for c, v in _inside(batch, spans):
+                at = np.searchsorted(spans[c][:, 0], v, "right") - 1
+                low, high = spans[c][at].T
+                b = at * buckets + np.minimum((v - low) / (high - low) * buckets, buckets - 1).astype(np.int64)
+                order = np.lexsort((v, b))
+                b, v = b[order], v[order]
+                first = np.flatnonzero(np.r_[True, b[1:] != b[:-1]])
+                last = np.r_[first[1:], len(b)] - 1
+                yield pd.DataFrame({"c": np.int32(c), "b": b[first], "n": last - first + 1, "low": v[first], "high": v[last]})
+
+    return counted
+
+
+def _inside(batch: pd.DataFrame, spans: dict[int, np.ndarray]):
+    """The values of each column that lie in one of its open intervals."""
+    columns, values = batch["c"].to_numpy(), batch["v"].to_numpy()
+    for c, ends in spans.items():
+        v = values[columns == c]
+        at = np.searchsorted(ends[:, 0], v, "right") - 1
+        v = v[(at >= 0) & (v <= ends[at, 1])]
+        if len(v):
+            yield c, v
+
+
+def _listed(spans: dict[int, np.ndarray]):
+    """The values inside the open intervals themselves."""
+    def listed(batches):
+        for batch in batches:
+            for c, v in _inside(batch, spans):
+                yield pd.DataFrame({"c": np.int32(c), "v": v})
+
+    return listed
+
+
+def order_statistics_of(df: DataFrame, wanted: dict, buckets: int = 1 << 16, few: int = 1 << 16) -> dict[str, tuple[int, dict[int, float]]]:
     """Exact k-th smallest values of several columns, for 1-based ranks or a function of n giving them.
 
-    Works by equal-width bucketing: each pass is one distributed aggregation
-    over every interval still open in any column, returning at most ``buckets``
-    rows per interval, and buckets holding wanted ranks become the next
-    intervals. A bucket whose values are all equal gives the answer, so neither
-    a task nor the driver ever holds the values themselves. Nulls and NaN do
-    not count. Returns {column: (n, {rank: value})}.
+    The first pass counts. Every further one cuts the intervals that hold wanted ranks
+    into ``buckets`` parts altogether, and goes on with the parts that still hold
+    some. Once these have at most ``few`` values between them, they are read and sorted. That
+    takes three passes for up to some billion values, whatever the number of ranks, and
+    neither a task nor the driver ever holds a column. Nulls and NaN do not count.
+    Returns {column: (n, {rank: value})}.
     """
     cells = [F.struct(F.lit(i).alias("c"), F.col(c).cast("double").alias("v")) for i, c in enumerate(wanted)]
     base = df.select((F.explode(F.array(*cells)) if len(cells) > 1 else cells[0]).alias("e")).select("e.c", "e.v")
     base = base.where(F.col("v").isNotNull() & ~F.isnan("v"))
     ends = {r["c"]: r for r in base.groupBy("c").agg(F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()}
-    out, pending = {}, []
+    names, out = list(wanted), {}
+    # Open intervals: column, ends, values below, values inside, ranks wanted.
+    ahead = []
     for i, (name, ranks) in enumerate(wanted.items()):
         n = int(ends[i]["n"]) if i in ends else 0
         out[name] = (n, {})
         want = sorted({int(r) for r in (ranks(n) if callable(ranks) else ranks) if 1 <= int(r) <= n})
         if want:
-            pending.append((i, float(ends[i]["lo"]), float(ends[i]["hi"]), 0, want))
-    names = list(wanted)
-    while pending:
-        for i, lo, hi, _, rs in pending:
-            if lo == hi:
-                out[names[i]][1].update(dict.fromkeys(rs, lo))
-        pending = [p for p in pending if p[1] != p[2]]
-        if not pending:
-            break
-        # One aggregate for all open intervals: (interval, bucket) -> count, min, max.
-        iv = F.lit(None).cast("int")
-        bk = F.lit(None).cast("int")
-        for k, (i, lo, hi, _, _) in reversed(list(enumerate(pending))):
-            inside = (F.col("c") == i) & F.col("v").between(lo, hi)
-            width = (hi - lo) / buckets
-            b = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1)).cast("int")
-            iv = F.when(inside, F.lit(k)).otherwise(iv)
-            bk = F.when(inside, b).otherwise(bk)
-        rows = (base.select(iv.alias("i"), bk.alias("b"), "v").where(F.col("i").isNotNull())
-                .groupBy("i", "b").agg(F.count("v").alias("c"), F.min("v").alias("mn"), F.max("v").alias("mx"))
-                .collect())
-        found: dict[int, list] = {}
+            ahead.append((i, float(ends[i]["lo"]), float(ends[i]["hi"]), 0, n, want))
+    while True:
+        for i, lo, hi, below, n, want in ahead:
+            # The ends of an interval are values themselves.
+            out[names[i]][1].update({r: lo if r == below + 1 else hi for r in want if lo == hi or r in (below + 1, below + n)})
+        ahead = [(i, lo, hi, below, n, left) for i, lo, hi, below, n, want in ahead if (left := [r for r in want if r not in out[names[i]][1]])]
+        if not ahead:
+            return out
+        spans = {c: np.array([a[1:3] for a in ahead if a[0] == c]) for c in {a[0] for a in ahead}}
+        if sum(a[4] for a in ahead) <= few:
+            rows = base.mapInPandas(_listed(spans), "c int, v double").collect()
+            values = {c: np.sort([r["v"] for r in rows if r["c"] == c]) for c in spans}
+            for i, lo, _, below, _, want in ahead:
+                first = int(np.searchsorted(values[i], lo)) - below - 1
+                out[names[i]][1].update({r: float(values[i][first + r]) for r in want})
+            return out
+        each = max(16, buckets // len(ahead))
+        rows = (base.mapInPandas(_counted(spans, each), "c int, b long, n long, low double, high double").groupBy("c", "b")
+                .agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high")).orderBy("c", "b").collect())
+        parts: dict[tuple, list] = {}
         for r in rows:
-            found.setdefault(r["i"], []).append(r)
-        ahead = []
-        for k, (i, _, _, below, rs) in enumerate(pending):
-            for row in sorted(found.get(k, []), key=lambda r: r["b"]):
-                inside = [r for r in rs if below < r <= below + row["c"]]
-                if inside:
-                    ahead.append((i, float(row["mn"]), float(row["mx"]), below, inside))
-                below += int(row["c"])
-        pending = ahead
-    return out
-
-
-def order_statistics(df: DataFrame, col: str, ranks, buckets: int = 4096) -> tuple[int, dict[int, float]]:
+            parts.setdefault((r["c"], r["b"] // each), []).append(r)
+        place: dict[int, int] = {}
+        further = []
+        for i, _, _, below, _, want in ahead:
+            at = place[i] = place.get(i, -1) + 1
+            for r in parts[i, at]:
+                if inside := [k for k in want if below < k <= below + r["n"]]:
+                    further.append((i, r["low"], r["high"], below, int(r["n"]), inside))
+                below += int(r["n"])
+        ahead = further
+
+
+def order_statistics(df: DataFrame, col: str, ranks, buckets: int = 1 << 16, few: int = 1 << 16) -> tuple[int, dict[int, float]]:
     """(n, {rank: value}) of one column; see :func:`order_statistics_of`."""
-    return order_statistics_of(df, {col: ranks}, buckets)[col]
+    return order_statistics_of(df, {col: ranks}, buckets, few)[col]
 
 
 def hazen_quantiles_of_column(df: DataFrame, col: str, probs) -> tuple[int, dict[float, float]]:

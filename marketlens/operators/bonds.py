@@ -11,6 +11,8 @@ bonds, instead of revaluing every bond under every draw.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -143,71 +145,72 @@ def _monotone(method: str, z_max: float) -> Column:
 
 
 def shock_quantile_plan(shocks: DataFrame, confidence: float, col: str = "z") -> dict:
-    """n, the two order statistics and weight of the Hazen quantile of every shock, and the extremes."""
-    n, stats = order_statistics(shocks, col, lambda n: {*hazen_ranks(n, confidence)[:2], 1, n})
+    """n, the two order statistics and weight of the Hazen quantile of every shock, and others that scenario risk needs.
+
+    ``at`` has the values of all ranks in :func:`_turning_ranks`, found in the same search.
+    """
+    def wanted(n: int) -> set[int]:
+        lo, hi, _ = hazen_ranks(n, confidence)
+        edges, spans = _turning_ranks(n, lo)
+        return {lo, hi, 1, n, *edges, *(r for span in spans for r in span)}
+
+    n, at = order_statistics(shocks, col, wanted)
     lo, hi, frac = hazen_ranks(n, confidence)
-    return {"n": n, "lo": lo, "hi": hi, "frac": frac, "z_lo": stats[lo], "z_hi": stats[hi],
-            "z_min": stats[1], "z_max": stats[n]}
+    return {"n": n, "lo": lo, "hi": hi, "frac": frac, "z_lo": at[lo], "z_hi": at[hi], "z_min": at[1], "z_max": at[n], "at": at}
+
 
+def tail_nodes(tail: DataFrame, low: float, high: float, nodes: int = 24) -> list[tuple[float, float]]:
+    """Shocks and weights whose weighted losses add up to the mean loss over all draws in ``tail`` (column ``z``).
 
-def scenario_var_es(priced: DataFrame, shocks: DataFrame, confidence: float = 0.99,
-                    horizons=HORIZONS, methods=METHODS, col: str = "z") -> DataFrame:
+    A loss is a smooth function of the shock, so a short Chebyshev series on
+    [low, high] gives it to the last digits. Its mean over the draws needs the
+    means of the Chebyshev polynomials only, which one aggregate finds for all bonds.
+    """
+    if high <= low:
+        return [(low, 1.0)]
+    turn = F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), (2 * F.col("z") - (low + high)) / (high - low))))
+    means = np.array([float(v) for v in tail.select(turn.alias("t")).agg(*[F.avg(F.cos(F.lit(k) * F.col("t"))) for k in range(nodes)]).first()])
+    angles = np.pi * (np.arange(nodes) + 0.5) / nodes
+    means[0] /= 2
+    weights = 2 / nodes * np.cos(np.outer(angles, np.arange(nodes))) @ means
+    return [(float((low + high + (high - low) * np.cos(a)) / 2), float(w)) for a, w in zip(angles, weights)]
+
+
+def scenario_var_es(priced: DataFrame, shocks: DataFrame, confidence: float = 0.99, horizons=HORIZONS, methods=METHODS,
+                    col: str = "z", shortfall: bool = True) -> DataFrame:
     """Per bond, horizon and method: Hazen VaR of losses over all shocks and the mean loss at or beyond it.
 
     Where the loss increases with the shock, VaR comes straight from two order
     statistics of the shocks, and the tail is the same set of draws for every
-    bond. Delta and delta-gamma shortfalls then follow from the tail's mean and
-    mean square; full revaluation prices blocks of bonds under blocks of tail
-    draws and adds up the losses. Where the delta-gamma loss turns down within
-    the shock range, the tail surrounds the turning point; see
+    bond. Its mean loss comes from a few weighted shocks (:func:`tail_nodes`), so bonds
+    and draws never meet. Where the delta-gamma loss turns down within the
+    shock range, the tail surrounds the turning point; see
     :func:`_parabola_var_es`. No table of shocks leaves the cluster.
-    Output: bond_id, horizon_days, method, var, n_tail, es.
+    Output: bond_id, horizon_days, method, var and, with ``shortfall``, n_tail and es.
     """
     plan = shock_quantile_plan(shocks, confidence, col)
     g = materialize(horizon_grid(priced, horizons).withColumn(
         "s", F.col("daily_yield_sd") * F.sqrt(F.col("horizon_days").cast("double"))))
-    keys = ["bond_id", "horizon_days"]
-    z_lo, z_hi, frac = F.lit(plan["z_lo"]), F.lit(plan["z_hi"]), F.lit(plan["frac"])
+    columns = ["bond_id", "horizon_days", "method", "var", *(["n_tail", "es"] if shortfall else [])]
     first = plan["z_lo"] if plan["frac"] == 0 else plan["z_hi"]
-    tail = shocks.where(F.col(col) >= F.lit(first)).select(F.col(col).alias("z"))
-    sums = tail.agg(F.count("z").alias("n"), F.avg("z").alias("m1"), F.avg(F.col("z") * F.col("z")).alias("m2")).first()
+    if shortfall:
+        tail = materialize(shocks.where(F.col(col) >= F.lit(first)).select(F.col(col).cast("double").alias("z")))
+        n_tail, nodes = tail.count(), tail_nodes(tail, first, plan["z_max"])
     parts = []
     for m in methods:
         mono = _monotone(m, max(abs(plan["z_max"]), abs(plan["z_min"])))
-        easy = g.where(mono)
-        f_lo, f_hi = loss(m, z_lo), loss(m, z_hi)
-        easy = easy.withColumn("var", f_lo + frac * (f_hi - f_lo)).withColumn("method", F.lit(m))
-        if m == "full":
-            total = compare_in_blocks(easy.select(*keys, *_PRICE_INPUTS), tail, "bond_id", "z", _tail_losses,
-                                      "bond_id bigint, horizon_days int, loss double").groupBy(*keys).agg(F.sum("loss").alias("t"))
-            easy = easy.join(total, keys).withColumn("es", F.col("t") / F.lit(sums["n"]))
-        else:
-            curve = F.lit(0.5 * sums["m2"]) * F.col("gamma") * F.col("s") ** 2 if m == "delta_gamma" else F.lit(0.0)
-            easy = easy.withColumn("es", -F.col("delta") * F.col("s") * F.lit(sums["m1"]) - curve)
-        parts.append(easy.select(*keys, "method", "var", F.lit(sums["n"]).cast("long").alias("n_tail"), "es"))
+        f_lo, f_hi = loss(m, F.lit(plan["z_lo"])), loss(m, F.lit(plan["z_hi"]))
+        easy = g.where(mono).withColumn("var", f_lo + F.lit(plan["frac"]) * (f_hi - f_lo)).withColumn("method", F.lit(m))
+        if shortfall:
+            mean = sum((F.lit(w) * loss(m, F.lit(z)) for z, w in nodes), F.lit(0.0))
+            easy = easy.withColumn("n_tail", F.lit(n_tail).cast("long")).withColumn("es", mean)
+        parts.append(easy.select(columns))
         hard = g.where(~mono)
         if m == "delta_gamma":
-            parts.append(_parabola_var_es(hard, shocks, col, plan))
+            parts.append(_parabola_var_es(hard, shocks, col, plan).select(columns))
         elif m == "full" and not hard.isEmpty():
             raise ValueError("a shock moves a yield below -100%; full revaluation is undefined")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("bond_id", "horizon_days", "method", "var", "n_tail", "es")
-
-
-_PRICE_INPUTS = ["price", "yield", "s", "coupon_rate", "face", "maturity_years"]
-
-
-def _tail_losses(bonds: pd.DataFrame, draws: pd.DataFrame) -> pd.DataFrame:
-    """Sum of full-revaluation losses of each bond and horizon over a block of draws."""
-    z, total = draws["z"].to_numpy(float), np.zeros(len(bonds))
-    price_, y, s, rate, face, years = (bonds[c].to_numpy(float)[:, None] for c in _PRICE_INPUTS)
-    tau = bonds["horizon_days"].to_numpy(float)[:, None] / YEAR_DAYS
-    for at in range(0, len(z), 256):
-        part = z[None, at:at + 256]
-        total += (price_ - _price_np(y + s * part, tau, rate * face, face, years)).sum(1)
-    return pd.DataFrame({"bond_id": bonds["bond_id"], "horizon_days": bonds["horizon_days"], "loss": total})
+    return reduce(DataFrame.unionByName, parts)
 
 
 def decline_probability(priced: DataFrame, drop: float = 0.1, days: int = 30) -> DataFrame:
@@ -280,6 +283,12 @@ def _price_np(y, tau, cpn, face, mat):
 TURNING_RANGES, TURNING_ROWS = 50, 5000
 
 
+def _turning_ranks(n: int, lo: int) -> tuple[list[int], list[tuple[int, int]]]:
+    """Ranks that part n shocks into ranges, and the ranks that each range reaches with a tail on either side."""
+    edges, k = [round(j * n / TURNING_RANGES) for j in range(TURNING_RANGES + 1)], n - lo + 1
+    return [max(e, 1) for e in edges], [(max(1, a - k - 2), min(n, b + k + 2)) for a, b in zip(edges, edges[1:])]
+
+
 def _parabola_var_es(hard: DataFrame, shocks: DataFrame, col: str, plan: dict) -> DataFrame:
     """Delta-gamma VaR and ES where the loss a*z - b*z^2 turns down inside the shock range.
 
@@ -289,11 +298,9 @@ def _parabola_var_es(hard: DataFrame, shocks: DataFrame, col: str, plan: dict) -
     that can be in the tail of any of its rows: its own and as many on either
     side as the tail is long. That is a few hundredths of all draws.
     """
-    n, k = plan["n"], plan["n"] - plan["lo"] + 1
-    edges = [round(j * n / TURNING_RANGES) for j in range(TURNING_RANGES + 1)]
-    spans = [(max(1, a - k - 2), min(n, b + k + 2)) for a, b in zip(edges, edges[1:])]
-    _, at = order_statistics(shocks, col, {max(e, 1) for e in edges} | {r for span in spans for r in span})
-    inner = [at[e] for e in edges[1:-1] if e >= 1]
+    n, at = plan["n"], plan["at"]
+    edges, spans = _turning_ranks(n, plan["lo"])
+    inner = [at[e] for e in edges[1:-1]]
     rows = hard.select("bond_id", "horizon_days", (-F.col("delta") * F.col("s")).alias("a"),
                        (0.5 * F.col("gamma") * F.col("s") ** 2).alias("b"))
     turn = F.col("a") / (2 * F.col("b"))

@@ -50,8 +50,8 @@ def bond_decline_probability(spark, sf_dir):
     return bd.decline_probability(_priced(spark, sf_dir)).select("bond_id", "threshold_yield", "probability")
 
 
-def _scenario(spark, sf_dir, methods=bd.METHODS):
-    return bd.scenario_var_es(_priced(spark, sf_dir), read_table(spark, sf_dir, "yield_shocks"), methods=methods)
+def _scenario(spark, sf_dir, methods=bd.METHODS, shortfall=False):
+    return bd.scenario_var_es(_priced(spark, sf_dir), read_table(spark, sf_dir, "yield_shocks"), methods=methods, shortfall=shortfall)
 
 
 def bond_scenario_var(spark, sf_dir):
@@ -59,7 +59,7 @@ def bond_scenario_var(spark, sf_dir):
 
 
 def bond_expected_shortfall(spark, sf_dir):
-    return _scenario(spark, sf_dir).select("bond_id", "horizon_days", "method", "n_tail", "es")
+    return _scenario(spark, sf_dir, shortfall=True).select("bond_id", "horizon_days", "method", "n_tail", "es")
 
 
 def bond_barrier_breach_rate(spark, sf_dir):

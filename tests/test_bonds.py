@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from marketlens.operators import bonds as bd
 from marketlens.plans import bonds as bp
 
 
@@ -71,6 +72,19 @@ def test_scenario_var_and_es_brute_force(spark, sf0001, book):
         assert e.es >= r["var"] - 1e-12
 
 
+def test_weighted_shocks_give_the_mean_loss_of_the_tail(spark):
+    """Equal to the mean over every draw, also for long bonds with volatile yields."""
+    rng = np.random.default_rng(2)
+    draws = np.sort(rng.normal(size=20000))[-400:]
+    tail = spark.createDataFrame([(float(z),) for z in draws], "z double")
+    nodes = bd.tail_nodes(tail, float(draws[0]), float(draws[-1]))
+    for years, y, s in ((1, 0.01, 0.001), (30, 0.05, 0.02), (30, 0.0, 0.15)):
+        def value(z):
+            return bd._price_np(np.array([y + s * z]), np.array([90 / 360]), 5.0, 100.0, float(years))[0]
+        want = np.mean([100.0 - value(z) for z in draws])
+        assert abs(sum(w * (100.0 - value(z)) for z, w in nodes) / want - 1) < 1e-9
+
+
 def test_barrier_breach_brute_force(spark, sf0001, book):
     shocks = spark.read.parquet(f"{sf0001}/yield_shocks.parquet").toPandas()
     paths = {k: g.sort_values("step").z.to_numpy().cumsum() for k, g in shocks.groupby("scenario_id")}

@@ -3,18 +3,20 @@
 from statistics import NormalDist
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from marketlens.functions.dist import chi2_sf, norm_cdf, norm_ppf
 from marketlens.functions.quantile import hazen_quantiles_of_column, order_statistics
 
 
-def test_order_statistics_with_hot_value_and_ties(spark):
+@pytest.mark.parametrize("few", [0, 100, 1 << 16])
+def test_order_statistics_with_hot_value_and_ties(spark, few):
     df = spark.range(20000).select(
         F.when(F.col("id") % 3 == 0, F.lit(7.0)).otherwise((F.col("id") * 7919 % 1000).cast("double")).alias("x"))
     vals = np.sort(np.array([r[0] for r in df.collect()]))
     ranks = [1, 2, 500, 6667, 10000, 19999, 20000]
-    n, st = order_statistics(df, "x", ranks, buckets=16)
+    n, st = order_statistics(df, "x", ranks, buckets=16, few=few)
     assert n == 20000 and all(st[r] == vals[r - 1] for r in ranks)
 
 

@@ -6,13 +6,16 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 from pyspark.sql.window import Window
 
 from marketlens.llm.frames import stored, table
 
-#: Hash tables, and buckets of each that a query visits, for a recall of at least 0.9 on weakly clustered vectors.
-TABLES = 8
-PROBES = 14
+#: Hash tables, rotations whose axes name a bucket together, and buckets of each table that a query
+#: visits, for a recall of at least 0.9 on weakly clustered vectors with under a tenth of them compared.
+TABLES = 16
+ROTATIONS = 2
+PROBES = 80
 #: Vectors of one bucket that are compared in one task, and queries likewise.
 CHUNK = 4096
 SEED = 17
@@ -32,42 +35,67 @@ def rotate(x: np.ndarray, signs: np.ndarray) -> np.ndarray:
     return x
 
 
-def axes(x: np.ndarray, tables: int, probes: int, seed: int = SEED) -> np.ndarray:
-    """The ``probes`` nearest signed axes of every row in every table, nearest first."""
-    size = 1 << max(1, (x.shape[1] - 1).bit_length())
-    draw = np.random.default_rng(seed)
-    out = []
-    for _ in range(tables):
-        turned = rotate(x, draw.choice([-1.0, 1.0], (3, size)))
-        out.append(np.argsort(-np.hstack([turned, -turned]), 1, kind="stable")[:, :probes])
-    return np.stack(out, 1)
-
+def buckets(x: np.ndarray, tables: int, probes: int = 1, seed: int = SEED) -> tuple[np.ndarray, np.ndarray]:
+    """The ``probes`` best buckets of every row in every table, best first: coarse part and fine part.
 
-def _hashed(tables: int, probes: int):
-    """Id, vector as bytes, and buckets (table times axes) of every usable vector."""
+    A bucket is one signed axis for each rotation; the best have the largest sum
+    of components along their axes. The first axis is the coarse part, the others are the fine one.
+    """
+    x = x / np.abs(x).max(1, keepdims=True)
+    x = x / np.linalg.norm(x, axis=1, keepdims=True)
+    n, size = len(x), 1 << max(1, (x.shape[1] - 1).bit_length())
+    draw, found = np.random.default_rng(seed), []
+    for _ in range(tables):
+        total, code = np.zeros((n, 1)), np.zeros((n, 1), np.int64)
+        for _ in range(ROTATIONS):
+            turned = rotate(x, draw.choice([-1.0, 1.0], (3, size)))
+            total = (total[:, :, None] + np.hstack([turned, -turned])[:, None, :]).reshape(n, -1)
+            code = (code[:, :, None] * (2 * size) + np.arange(2 * size)).reshape(n, -1)
+            # The best buckets continue the best of the rotations before, and never more of them.
+            best = total.argmax(1)[:, None] if probes == 1 else np.argsort(-total, 1, kind="stable")[:, :probes]
+            total, code = np.take_along_axis(total, best, 1), np.take_along_axis(code, best, 1)
+        found.append(code)
+    codes = np.stack(found, 1)
+    return codes // (2 * size) ** (ROTATIONS - 1), codes % (2 * size) ** (ROTATIONS - 1)
+
+
+def _hashed(tables: int, kind: str):
+    """Id, vector as bytes, and bucket in every table of every usable vector."""
     def hashed(batches):
         for batch in batches:
             usable = [i for i, v in enumerate(batch["vec"]) if v is not None and len(v)
                       and np.isfinite(np.asarray(v, float)).all() and np.any(v)]
-            ids = batch["id"].to_numpy()[usable]
             vectors = [np.asarray(batch["vec"].iloc[i], float) for i in usable]
-            buckets = [None] * len(vectors)
+            coarse, fine = [None] * len(vectors), [None] * len(vectors)
             for size in {len(v) for v in vectors}:
                 at = [i for i, v in enumerate(vectors) if len(v) == size]
-                x = np.array([vectors[i] for i in at])
-                # Scaling first keeps very long and very short vectors in range.
-                x = x / np.abs(x).max(1, keepdims=True)
-                found = axes(x / np.linalg.norm(x, axis=1, keepdims=True), tables, probes)
-                for i, a in zip(at, found):
-                    buckets[i] = a.ravel().astype(np.int32)
-            yield pd.DataFrame({"id": ids, "asks": batch["asks"].to_numpy()[usable], "vec": pd.Series([v.tobytes() for v in vectors], dtype=object),
-                                "axes": pd.Series(buckets, dtype=object)})
+                for i, c, f in zip(at, *buckets(np.array([vectors[i] for i in at]), tables)):
+                    coarse[i], fine[i] = c[:, 0].astype(np.int32), f[:, 0]
+            yield pd.DataFrame({"id": batch["id"].to_numpy()[usable], "asks": batch["asks"].to_numpy()[usable],
+                                "vec": pd.Series([v.astype(kind).tobytes() for v in vectors], dtype=object),
+                                "coarse": pd.Series(coarse, dtype=object), "fine": pd.Series(fine, dtype=object)})
 
     return hashed
 
 
-def _nearest(k: int):
-    """The k nearest ids of a chunk of vectors for each query of a chunk; an id counts by its nearest vector."""
+def _probed(tables: int, probes: int, kind: str):
+    """The buckets that a query visits: a row for every coarse part, with the fine parts to look at in it."""
+    def probed(batches):
+        for batch in batches:
+            out = []
+            for i, vec in zip(batch["id"], batch["vec"]):
+                for t, (coarse, fine) in enumerate(zip(*(b[0] for b in buckets(np.frombuffer(vec, kind).astype(float)[None], tables, probes)))):
+                    out += [(i, vec, t, c, fine[coarse == c]) for c in np.unique(coarse)]
+            yield pd.DataFrame(out, columns=["id", "vec", "t", "coarse", "fine"])
+
+    return probed
+
+
+def _nearest(k: int, kind: str):
+    """The k nearest ids of a chunk of vectors for each query of a chunk; an id counts by its nearest vector.
+
+    Only vectors in a fine part that the query looks at are compared; a query without fine parts looks at all.
+    """
     def nearest(queries: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
         out = []
         ids, sizes = vectors["id"].to_numpy(), vectors["vec"].str.len().to_numpy()
@@ -75,13 +103,19 @@ def _nearest(k: int):
         for s in np.unique(sizes):
             at = np.flatnonzero(sizes == s)
             at = at[np.argsort(ids[at], kind="stable")]
-            near, first = np.unique(ids[at], return_index=True)
-            same[s] = near, first, np.frombuffer(b"".join(vectors["vec"].iloc[at])).reshape(-1, s // 8)
-        for query, vec in zip(queries["id"], queries["vec"]):
+            x = np.frombuffer(b"".join(vectors["vec"].iloc[at]), kind).reshape(len(at), -1)
+            same[s] = ids[at], np.array([f[0] if len(f) else 0 for f in vectors["fine"].iloc[at]]), x
+        for query, vec, fine in zip(queries["id"], queries["vec"], queries["fine"]):
             if len(vec) not in same:
                 continue
-            near, first, x = same[len(vec)]
-            d = x - np.frombuffer(vec)
+            own, parts, x = same[len(vec)]
+            if len(fine):
+                met = np.isin(parts, fine)
+                own, x = own[met], x[met]
+            if not len(own):
+                continue
+            near, first = np.unique(own, return_index=True)
+            d = x.astype(float) - np.frombuffer(vec, kind).astype(float)
             score = np.sqrt((d * d).sum(1))
             if len(near) < len(score):
                 score = np.minimum.reduceat(score, first)
@@ -94,11 +128,11 @@ def _nearest(k: int):
     return nearest
 
 
-def _search(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
-    """Nearest vectors in the same bucket (``slot``), compared chunk by chunk.
+def _search(queries: DataFrame, vectors: DataFrame, k: int, kind: str) -> DataFrame:
+    """Nearest vectors in the same coarse part of a table (``slot``), compared chunk by chunk.
 
-    The counts per bucket are few (tables times axes), so they can be broadcast.
-    A bucket that holds very many vectors or queries is spread over many tasks.
+    The counts per part are few (tables times axes), so they can be broadcast.
+    A part that holds very many vectors or queries is spread over many tasks.
     """
     def chunks(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("slot").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias(name))
@@ -109,19 +143,19 @@ def _search(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
         mine = F.pmod(F.xxhash64("id", "vec"), F.col(own)).cast("int").alias(own[0])
         every = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other[0])
         # New names for the columns keep the two sides apart, as both come from one table.
-        return rows.join(parts, "slot").select(*[F.col(c).alias(c) for c in ("slot", "id", "vec")], mine, every)
+        return rows.join(parts, "slot").select(*[F.col(c).alias(c) for c in ("slot", "id", "vec", "fine")], mine, every)
 
     keys = ["slot", "q", "v"]
     return (dealt(queries, "qs", "vs").groupBy(*keys).cogroup(dealt(vectors, "vs", "qs").groupBy(*keys))
-            .applyInPandas(_nearest(k), "query_id long, vec_id long, score double"))
+            .applyInPandas(_nearest(k, kind), "query_id long, vec_id long, score double"))
 
 
 def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10, id_col: str = "vec_id",
                        vector_col: str = "embedding", tables: int = TABLES, probes: int = PROBES) -> DataFrame:
     """The ``k`` nearest other vectors found for each row that satisfies ``queries``.
 
-    Unit vectors are turned by fast pseudo-rotations; the nearest signed axis
-    names the bucket of a vector in each table, and a query visits its
+    Unit vectors are turned by fast pseudo-rotations; the nearest signed axes of
+    ``ROTATIONS`` of them name the bucket of a vector in each table, and a query visits its
     ``probes`` nearest ones. Candidates are ranked by Euclidean distance of the
     original vectors in double precision, ties by the smaller id. A query that
     meets fewer than ``k`` candidates is compared with all vectors, so it
@@ -132,22 +166,24 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10, id_col:
     id. Rows that repeat an id count once, by their nearest vector, and never
     as their own neighbour. Vectors of different lengths are never compared.
     """
+    # Single-precision vectors travel as such; distances are worked out in double precision.
+    kind = "f4" if vectors.schema[vector_col].dataType == ArrayType(FloatType(), vectors.schema[vector_col].dataType.containsNull) else "f8"
     named = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vec"),
                            F.coalesce(queries, F.lit(False)).alias("asks"))
     known = named.where("id IS NOT NULL AND NOT exists(vec, x -> x IS NULL)")
-    hashed = stored(known.mapInPandas(_hashed(tables, probes), "id long, asks boolean, vec binary, axes array<int>"), "axes")
-
-    def slots(rows: DataFrame, visited: int) -> DataFrame:
-        slot = F.struct(F.floor(F.col("at") / probes).alias("table"), F.col("axis"))
-        return (rows.select("id", "vec", F.posexplode("axes").alias("at", "axis")).where(F.col("at") % probes < visited)
-                .select("id", "vec", slot.alias("slot")))
-
-    found = stored(_search(slots(hashed.where("asks"), probes), slots(hashed, 1), k)
+    hashed = stored(known.mapInPandas(_hashed(tables, kind), "id long, asks boolean, vec binary, coarse array<int>, fine array<long>"), "buckets")
+    homes = hashed.select("id", "vec", F.posexplode(F.arrays_zip("coarse", "fine")).alias("t", "b")).select(
+        "id", "vec", F.struct("t", "b.coarse").alias("slot"), F.array("b.fine").alias("fine"))
+    visits = hashed.where("asks").select("id", "vec").mapInPandas(
+        _probed(tables, probes, kind), "id long, vec binary, t int, coarse int, fine array<long>").select(
+        "id", "vec", F.struct("t", "coarse").alias("slot"), "fine")
+    found = stored(_search(stored(visits, "visits"), homes, k, kind)
                    .groupBy("query_id", "vec_id").agg(F.min("score").alias("score")), "neighbours")
     enough = found.groupBy("query_id").count().where(F.col("count") >= k).select(F.col("query_id").alias("id"))
-    short = hashed.where("asks").join(enough, "id", "left_anti").select("id", "vec", F.lit(0).alias("slot"))
+    every = [F.col("id"), F.col("vec"), F.lit(0).alias("slot"), F.array().cast("array<long>").alias("fine")]
+    short = hashed.where("asks").join(enough, "id", "left_anti").select(every)
     if not short.isEmpty():
-        everywhere = _search(short, hashed.select("id", "vec", F.lit(0).alias("slot")), k)
+        everywhere = _search(short, hashed.select(every), k, kind)
         found = found.unionByName(everywhere).groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -8,6 +8,8 @@ import os
 
 #: How the vocabulary's texts are split before byte pairs are merged.
 PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+#: Markers that stand for one id wherever a text holds them.
+MARKERS = {"<|endoftext|>": 50256}
 #: Words whose ids a task remembers before it starts afresh.
 REMEMBERED = 1_000_000
 
@@ -41,6 +43,9 @@ class TextEncoder:
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text; none for a null or empty one."""
+        for marker, number in MARKERS.items():
+            if text and marker in text:
+                return array.array("I", [number]).tobytes().join(map(self.encode, text.split(marker)))
         first, *words = (text or "").split(" ")
         try:
             ids = [*map(self._words.__getitem__, words)]

@@ -14,9 +14,7 @@ from marketlens.llm import chat, packing, tokens
 def tokenizer():
     from tokenizers import Tokenizer
 
-    t = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    t.encode_special_tokens = True
-    return t
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def test_word_by_word_encoding_equals_the_whole_text(tokenizer):

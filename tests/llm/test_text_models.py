@@ -40,6 +40,23 @@ def test_neighbour_recall_on_weakly_clustered_vectors(spark):
     assert hits / (10 * len(want)) >= 0.9
 
 
+def test_few_vectors_are_compared():
+    """A query's buckets hold under a tenth of 100,000 weakly clustered vectors, and nine in ten of its neighbours."""
+    rng = np.random.default_rng(0)
+    x = rng.normal(size=(10, 64))[rng.integers(0, 10, 100_000)] * 0.6 + rng.normal(size=(100_000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    homes = [part[:, :, 0] for part in neighbours.buckets(x, neighbours.TABLES)]
+    shares, hits = [], []
+    for q in range(0, 100_000, 2500):
+        coarse, fine = (part[0] for part in neighbours.buckets(x[q:q + 1], neighbours.TABLES, neighbours.PROBES))
+        met = np.zeros(len(x), bool)
+        for t in range(neighbours.TABLES):
+            met |= np.isin(homes[0][:, t] * 128 + homes[1][:, t], coarse[t] * 128 + fine[t])
+        shares.append(met.mean())
+        hits.append(met[[i for i, _ in exact(x, q, 10)]].mean())
+    assert np.mean(shares) < 0.1 and np.mean(hits) >= 0.9, (np.mean(shares), np.mean(hits))
+
+
 def test_neighbours_of_odd_vectors(spark, monkeypatch):
     """Copies tie by id, unusable vectors take no part, few vectors are all returned; chunks of three change nothing."""
     monkeypatch.setattr(neighbours, "CHUNK", 3)

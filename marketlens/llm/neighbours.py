@@ -12,12 +12,14 @@ from pyspark.sql.window import Window
 from marketlens.llm.frames import stored, table
 
 #: Hash tables, rotations whose axes name a bucket together, and buckets of each table that a query
-#: visits, for a recall of at least 0.9 on weakly clustered vectors with under a tenth of them compared.
+#: visits, for a recall of at least 0.9 on weakly clustered vectors with about a tenth of them compared.
 TABLES = 16
 ROTATIONS = 2
 PROBES = 80
 #: Vectors of one bucket that are compared in one task, and queries likewise.
 CHUNK = 4096
+#: Pairs of a query and a vector whose distances are worked out at once.
+PAIRS = 1 << 16
 SEED = 17
 
 
@@ -91,39 +93,48 @@ def _probed(tables: int, probes: int, kind: str):
     return probed
 
 
-def _nearest(k: int, kind: str):
-    """The k nearest ids of a chunk of vectors for each query of a chunk; an id counts by its nearest vector.
+def _pairs(queries: pd.DataFrame, fine: np.ndarray):
+    """Query and vector numbers of all pairs to compare, some at a time; ``fine`` is sorted.
 
-    Only vectors in a fine part that the query looks at are compared; a query without fine parts looks at all.
+    A query meets the vectors in the fine parts that it looks at, or all if it names none.
     """
+    sizes = queries["fine"].str.len().to_numpy()
+    parts = np.concatenate([*queries["fine"], np.zeros(0, np.int64)]).astype(np.int64)
+    every = np.flatnonzero(sizes == 0)
+    query = np.r_[np.repeat(np.arange(len(queries)), sizes), every]
+    start = np.r_[np.searchsorted(fine, parts, "left"), np.zeros(len(every), np.int64)]
+    count = np.r_[np.searchsorted(fine, parts, "right"), np.full(len(every), len(fine))] - start
+    batch = np.cumsum(count) // PAIRS
+    for b in np.unique(batch[count > 0]):
+        at = np.flatnonzero((batch == b) & (count > 0))
+        n = count[at]
+        yield np.repeat(query[at], n), np.arange(n.sum()) + np.repeat(start[at] - (np.cumsum(n) - n), n)
+
+
+def _nearest(k: int, kind: str):
+    """The k nearest ids of a chunk of vectors for each query of a chunk; an id counts by its nearest vector."""
     def nearest(queries: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        ids, sizes = vectors["id"].to_numpy(), vectors["vec"].str.len().to_numpy()
-        same = {}
-        for s in np.unique(sizes):
-            at = np.flatnonzero(sizes == s)
-            at = at[np.argsort(ids[at], kind="stable")]
-            x = np.frombuffer(b"".join(vectors["vec"].iloc[at]), kind).reshape(len(at), -1)
-            same[s] = ids[at], np.array([f[0] if len(f) else 0 for f in vectors["fine"].iloc[at]]), x
-        for query, vec, fine in zip(queries["id"], queries["vec"], queries["fine"]):
-            if len(vec) not in same:
-                continue
-            own, parts, x = same[len(vec)]
-            if len(fine):
-                met = np.isin(parts, fine)
-                own, x = own[met], x[met]
-            if not len(own):
-                continue
-            near, first = np.unique(own, return_index=True)
-            d = x.astype(float) - np.frombuffer(vec, kind).astype(float)
-            score = np.sqrt((d * d).sum(1))
-            if len(near) < len(score):
-                score = np.minimum.reduceat(score, first)
-            score[near == query] = np.inf
-            within = np.flatnonzero(score <= np.partition(score, min(k, len(score)) - 1)[min(k, len(score)) - 1])
-            within = within[np.lexsort((near[within], score[within]))][:k]
-            out += [(query, near[i], score[i]) for i in within if np.isfinite(score[i])]
-        return pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
+        out = [pd.DataFrame({"query_id": np.zeros(0, np.int64), "vec_id": np.zeros(0, np.int64), "score": np.zeros(0)})]
+        for size in set(queries["vec"].str.len()) & set(vectors["vec"].str.len()):
+            asks, rows = (side[side["vec"].str.len() == size] for side in (queries, vectors))
+            fine = np.array([f[0] if len(f) else 0 for f in rows["fine"]])
+            order = np.argsort(fine, kind="stable")
+            ids, asked = rows["id"].to_numpy()[order], asks["id"].to_numpy()
+            x, z = (np.frombuffer(b"".join(v), kind).reshape(len(v), -1).astype(float) for v in (rows["vec"].iloc[order], asks["vec"]))
+            for q, v in _pairs(asks, fine[order]):
+                d = x[v] - z[q]
+                score = np.sqrt((d * d).sum(1))
+                at = np.lexsort((score, ids[v], asked[q]))
+                i, j, score = asked[q][at], ids[v][at], score[at]
+                # The first row of an id is its nearest one.
+                keep = np.r_[True, (i[1:] != i[:-1]) | (j[1:] != j[:-1])] & (i != j) & np.isfinite(score)
+                i, j, score = i[keep], j[keep], score[keep]
+                at = np.lexsort((j, score, i))
+                i, j, score = i[at], j[at], score[at]
+                place = np.arange(len(i)) - np.searchsorted(i, i, "left")
+                best = place < k
+                out.append(pd.DataFrame({"query_id": i[best], "vec_id": j[best], "score": score[best]}))
+        return pd.concat(out)
 
     return nearest
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlens.session import materialize
+
 
 def numeric_columns(df: DataFrame, exclude=()) -> list[str]:
     """Names of the numeric columns, in order, leaving out ``exclude``."""
@@ -70,6 +72,27 @@ def signed_power(x: Column, p: float) -> Column:
     return F.signum(x) * F.pow(F.abs(x), F.lit(float(p)))
 
 
+def running_totals(df: DataFrame, keys: list[str], order: str, amounts: list[str]) -> DataFrame:
+    """Each row with ``<amount>_to``, its key's sum up to and including it, and ``<amount>_all``, the key's whole sum.
+
+    ``order`` must be unique within a key. Rows are cut into ranges of key and order, so
+    that a key of any size spreads over tasks; one row per key and range moves the
+    sums within a range on.
+    """
+    parts = materialize(df.repartitionByRange(*keys, order).withColumn("_part", F.spark_partition_id()))
+    whole = Window.partitionBy(*keys)
+    earlier = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = parts.groupBy(*keys, "_part").agg(*[F.sum(a).alias(a) for a in amounts]).select(
+        *[F.col(k).alias(f"_{k}") for k in keys], F.col("_part").alias("_at"),
+        *[F.sum(a).over(earlier).alias(f"_{a}_before") for a in amounts], *[F.sum(a).over(whole).alias(f"{a}_all") for a in amounts])
+    within = Window.partitionBy(*keys, "_part").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    inside = parts.select("*", *[F.sum(a).over(within).alias(f"_{a}_inside") for a in amounts])
+    joined = inside.join(sums, [F.col("_part") == F.col("_at"), *[F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]])
+    # The first range of a key has nothing before it.
+    upto = [F.coalesce(F.col(f"_{a}_before") + F.col(f"_{a}_inside"), F.col(f"_{a}_inside")).alias(f"{a}_to") for a in amounts]
+    return joined.select(*df.columns, *upto, *[f"{a}_all" for a in amounts])
+
+
 def compare_in_blocks(left: DataFrame, right: DataFrame, left_key: str, right_key: str, compare, schema: str,
                       left_block: int = 4096, right_block: int = 4096) -> DataFrame:
     """Apply ``compare`` to every pair of a block of ``left`` and a block of ``right``.

@@ -8,11 +8,15 @@ rule, so the interpolation is written out here.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from marketlens.functions.frames import running_totals
 
 
 def hazen_position(n: Column, p) -> Column:
@@ -155,6 +159,36 @@ def hazen_quantiles_of(df: DataFrame, cols: list[str], probs) -> dict[str, tuple
     return out
 
 
+def weighted_quantiles(df: DataFrame, keys: list[str], value: str, weight: str, probs) -> DataFrame:
+    """Per key and p, the smallest value up to which its rows hold at least the share p of its weight.
+
+    Nothing is interpolated. Rows without a value or without a weight above zero do not
+    count, and keys that have no others give no row. Whole-number weights are compared as exact
+    numbers. Equal values are summed before any shuffle and the running sums spread
+    over tasks, so a key may have any number of rows.
+    Output: keys, p, n_rows, total_weight, value.
+    """
+    whole = isinstance(df.schema[weight].dataType, T.IntegralType)
+    held = F.col(weight).cast("decimal(19,0)" if whole else "double")
+    there = F.col(value).isNotNull() & ~F.isnan(F.col(value).cast("double")) & (held > 0) & ~F.isnan(held.cast("double"))
+    by = df.where(there).groupBy(*keys, F.col(value).alias("_value")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(held).alias("_w"))
+    run = running_totals(by, keys, "_value", ["_n", "_w"])
+
+    def reached(p: float) -> Column:
+        share = Fraction(str(p))
+        if whole:
+            return F.col("_w_to") * F.lit(share.denominator) >= F.col("_w_all") * F.lit(share.numerator)
+        return F.col("_w_to") >= F.col("_w_all") * F.lit(float(p))
+
+    # Rounded sums of fractional weights may stay just below the whole at the largest value.
+    found = [F.struct(F.lit(float(p)).alias("p"), F.coalesce(F.min(F.when(reached(p), F.col("_value"))), F.max("_value")).alias("value"))
+             for p in probs]
+    rows = run.groupBy(*keys).agg(F.max("_n_all").alias("n_rows"), F.max("_w_all").alias("total_weight"), F.array(*found).alias("_q"))
+    return rows.select(*keys, "n_rows", "total_weight", F.explode("_q").alias("_q")).select(
+        *keys, "_q.p", "n_rows", "total_weight", "_q.value")
+
+
 def hazen_sql(xs: str, n: str, p: str) -> str:
     """SQL text of the Hazen p-quantile of a sorted 1-based list ``xs`` of length ``n``."""
     h = f"least(greatest(({n}) * ({p}) + 0.5, 1.0), ({n}))"

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.dist import student_t_pvalue
+from marketlens.functions.quantile import weighted_quantiles
 from marketlens.operators import classifiers as cl
 from marketlens.operators import decomposition as dc
 from marketlens.session import materialize
@@ -31,6 +32,18 @@ def impute_revenue(df: DataFrame) -> DataFrame:
             .drop("a", "b"))
 
 
+def voter_rating_quantiles(spark: SparkSession, sf_dir: str, probs=(0.05, 0.25, 0.50, 0.75, 0.95)) -> DataFrame:
+    """How each genre's voters rated its films: quantiles of the rating in which a film weighs as much as its votes.
+
+    A film counts once in every genre that it names. Films without votes or rating are left out.
+    """
+    named = F.filter(F.transform(F.split("genre", ","), F.trim), lambda g: g != "")
+    voted = films(spark, sf_dir).select(F.explode(F.array_distinct(named)).alias("genre"), "rating", "votes")
+    found = weighted_quantiles(voted, ["genre"], "rating", "votes", probs)
+    return found.select("genre", "p", F.col("n_rows").alias("films"), F.col("total_weight").cast("long").alias("votes"),
+                        F.col("value").alias("rating"))
+
+
 def regression_impute_revenue(spark, sf_dir):
     return impute_revenue(films(spark, sf_dir)).select("movie_rank", "votes", "revenue_millions", "imputed")
 
@@ -194,3 +207,14 @@ def complete_linkage(spark: SparkSession, sf_dir: str, start_groups: int = 200,
     rows = [(g, k, cut_labels(history, len(used), k)[pos[g]]) for g in used for k in range(2, 6)]
     lab = spark.createDataFrame(rows, "g INT, k INT, cluster INT")
     return grp.join(F.broadcast(lab), "g").select("movie_rank", "k", "cluster")
+
+VOTER_RATING_QUANTILES_SQL = """
+WITH film AS (SELECT DISTINCT ON (movie_rank) * FROM movies ORDER BY movie_rank),
+named AS (SELECT DISTINCT movie_rank, trim(g) AS genre, rating, votes
+          FROM (SELECT *, unnest(string_split(genre, ',')) AS g FROM film WHERE votes >= 1 AND NOT isnan(rating))
+          WHERE trim(g) <> ''),
+run AS (SELECT genre, rating, sum(votes) OVER (PARTITION BY genre ORDER BY rating) AS upto,
+               sum(votes) OVER (PARTITION BY genre) AS votes, count(*) OVER (PARTITION BY genre) AS films FROM named)
+SELECT genre, q.pc / 100.0::DOUBLE AS p, any_value(films) AS films, CAST(any_value(votes) AS BIGINT) AS votes, min(rating) AS rating
+FROM run CROSS JOIN (SELECT unnest([5, 25, 50, 75, 95]) AS pc) q
+WHERE upto * 100 >= votes * q.pc GROUP BY genre, q.pc"""

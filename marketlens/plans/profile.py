@@ -1,4 +1,4 @@
-"""Per-column table profile: counts, missing, distinct values, moments, quantiles and duplicate rows."""
+"""Table profiles: per column counts, missing, distinct values, moments and quantiles; per pair of columns correlations."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlens.functions.frames import numeric_columns
 from marketlens.functions.quantile import hazen_quantiles_of
+from marketlens.operators.correlation import correlations
 from marketlens.session import materialize
 from marketlens.sources.tables import read_table
 
@@ -51,6 +53,18 @@ def table_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
         profile(read_table(spark, sf_dir, "movies"), "movies"))
 
 
+IDS = ("patient_id", "movie_rank")
+
+
+def column_correlations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which numeric columns of the clinical and the film table move together, linearly or by rank."""
+    found = []
+    for name in ("heart_patients", "movies"):
+        t = read_table(spark, sf_dir, name)
+        found.append(correlations(t, numeric_columns(t, IDS)).select(F.lit(name).alias("table_name"), "*"))
+    return found[0].unionByName(found[1])
+
+
 # ---- checking SQL over the raw tables (DuckDB dialect) -----------------------------
 
 def _profile_sql(table: str) -> str:
@@ -73,3 +87,23 @@ def _profile_sql(table: str) -> str:
 
 
 TABLE_PROFILE_SQL = _profile_sql("heart_patients") + " UNION ALL " + _profile_sql("movies")
+
+
+def _correlation_sql(table: str) -> str:
+    from marketlens.sources.tables import SCHEMAS
+
+    names = [f.name for f in SCHEMAS[table].fields if isinstance(f.dataType, T.NumericType) and f.name not in IDS]
+    parts = []
+    for i, a in enumerate(names):
+        for b in names[i + 1:]:
+            parts.append(f"""
+SELECT '{table}' AS table_name, '{a}' AS column_a, '{b}' AS column_b, count(*) AS n_rows,
+       CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS pearson,
+       CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(rx, ry) END AS spearman
+FROM (SELECT x, y, rank() OVER (ORDER BY x) + (count(*) OVER (PARTITION BY x) - 1) / 2.0 AS rx,
+             rank() OVER (ORDER BY y) + (count(*) OVER (PARTITION BY y) - 1) / 2.0 AS ry
+      FROM (SELECT CAST({a} AS DOUBLE) AS x, CAST({b} AS DOUBLE) AS y FROM {table}) WHERE isfinite(x) AND isfinite(y))""")
+    return " UNION ALL ".join(parts)
+
+
+COLUMN_CORRELATIONS_SQL = _correlation_sql("heart_patients") + " UNION ALL " + _correlation_sql("movies")

@@ -9,6 +9,8 @@ age-weighted VaR sums weights in return order over batches of windows in NumPy.
 
 from __future__ import annotations
 
+import datetime
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -178,6 +180,21 @@ def _age_weighted(windows: np.ndarray, alphas: np.ndarray, decay: float) -> np.n
     return out
 
 
+def _window_quantiles(windows: np.ndarray, method: str, alphas: np.ndarray, z: np.ndarray | None, decay: float) -> np.ndarray:
+    """The quantile that ``method`` gives each window (row) at each alpha; ``z`` holds the standard quantiles of its draws."""
+    n = windows.shape[1]
+    if method == "historical":
+        rank = np.clip(n * alphas + 0.5, 1, n)
+        low = np.floor(rank).astype(int)
+        s = np.sort(windows, 1)
+        below, above = s[:, low - 1], s[:, np.minimum(low + 1, n) - 1]
+        return below + (rank - low) * (above - below)
+    if method == "age_weighted":
+        return _age_weighted(windows, alphas, decay)
+    sd = windows.std(1, ddof=1) if n > 1 else np.zeros(len(windows))
+    return windows.mean(1)[:, None] + sd[:, None] * z
+
+
 def sliding_var(series: DataFrame, key: str, order: str, value: str, methods, levels,
                 scenario_q: dict[float, float] | None = None, n: int = 120, decay: float = 0.94) -> DataFrame:
     """VaR of every key's next value from the ``n`` values before it, in one pass over each key's series.
@@ -192,8 +209,6 @@ def sliding_var(series: DataFrame, key: str, order: str, value: str, methods, le
     z = {"gaussian": np.array([norm_ppf_value(a) for a in alphas])}
     if "scenario" in methods:
         z["scenario"] = np.array([scenario_q[1.0 - c] for c in levels])
-    rank = np.clip(n * alphas + 0.5, 1, n)
-    low = np.floor(rank).astype(int)
 
     def slide(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(order)
@@ -202,14 +217,7 @@ def sliding_var(series: DataFrame, key: str, order: str, value: str, methods, le
         if len(x) > n:
             windows = np.lib.stride_tricks.sliding_window_view(x, n)[:-1]
             for m in methods:
-                if m == "historical":
-                    s = np.sort(windows, 1)
-                    below, above = s[:, low - 1], s[:, np.minimum(low + 1, n) - 1]
-                    quantile = below + (rank - low) * (above - below)
-                elif m == "age_weighted":
-                    quantile = _age_weighted(windows, alphas, decay)
-                else:
-                    quantile = windows.mean(1)[:, None] + windows.std(1, ddof=1)[:, None] * z[m]
+                quantile = _window_quantiles(windows, m, alphas, z.get(m), decay)
                 found.append(pd.DataFrame({key: rows[key].iloc[0], "forecast_date": rows[order].to_numpy()[n:], "r": x[n:],
                                            "method": m, "vars": [*-quantile]}))
         return pd.concat(found) if found else pd.DataFrame(columns=[key, "forecast_date", "r", "method", "vars"])
@@ -222,6 +230,129 @@ def sliding_var(series: DataFrame, key: str, order: str, value: str, methods, le
             .select(key, "forecast_date", "r", "method", "level", confidence.alias("confidence"), "var"))
 
 
+def _months_before(days: np.ndarray, months: int) -> np.ndarray:
+    """The same day of the month ``months`` earlier, or that month's last day where it is shorter."""
+    month = days.astype("datetime64[M]")
+    earlier = month - months
+    length = (earlier + 1).astype("datetime64[D]") - earlier.astype("datetime64[D]")
+    return earlier.astype("datetime64[D]") + np.minimum(days - month.astype("datetime64[D]"), length - 1)
+
+
+def calendar_var(series: DataFrame, key: str, order: str, value: str, methods, levels, first: datetime.date,
+                 last: datetime.date, months: int = 6, years: int = 4, decay: float = 0.94) -> DataFrame:
+    """VaR of every key for every calendar day from ``first`` to ``last``, from the values of the ``months`` before it.
+
+    The window of day d holds the values dated in [d - months, d); days with an empty one give
+    no row. Each series is cut into spans of ``years`` that overlap by one window, so a
+    long series spreads over tasks, and a span's days are worked out together.
+    Dates are unique within a key; null and NaN values do not count. ``months`` may
+    not exceed a span. Output: key, day, confidence, n (values in the window), one column
+    per method, r (the value dated d, null if there is none).
+    """
+    if months > 12 * years:
+        raise ValueError("a window must fit into one span")
+    levels = [float(c) for c in levels]
+    alphas = np.array([1.0 - c for c in levels])
+    z = np.array([norm_ppf_value(a) for a in alphas])
+    begin, end = np.datetime64(first, "D"), np.datetime64(last, "D")
+
+    def spans(at: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(order)
+        x, dates = rows[value].to_numpy(float), rows[order].to_numpy().astype("datetime64[D]")
+        opening = np.datetime64(f"{int(at[1]) * years:04d}-01-01")
+        days = np.arange(max(begin, opening), min(end + 1, np.datetime64(f"{(int(at[1]) + 1) * years:04d}-01-01")))
+        low, high = np.searchsorted(dates, _months_before(days, months)), np.searchsorted(dates, days)
+        some = high > low
+        days, low, high = days[some], low[some], high[some]
+        # Days without trade share the window of the next one.
+        windows, at_day = np.unique(np.column_stack([low, high]), axis=0, return_inverse=True)
+        lengths = windows[:, 1] - windows[:, 0]
+        found = np.empty((len(methods), len(windows), len(levels)))
+        for n in np.unique(lengths):
+            chosen = lengths == n
+            held = np.lib.stride_tricks.sliding_window_view(x, n)[windows[chosen, 0]]
+            for i, m in enumerate(methods):
+                found[i, chosen] = -_window_quantiles(held, m, alphas, z, decay)
+        there = np.minimum(high, max(len(x) - 1, 0))
+        now = np.where(dates[there] == days, x[there], np.nan)
+        return pd.concat([pd.DataFrame({key: rows[key].iloc[0], "day": days.astype("datetime64[s]"), "confidence": c, "n": high - low,
+                                        **{m: found[i, at_day.ravel(), k] for i, m in enumerate(methods)}, "r": now})
+                          for k, c in enumerate(levels)])
+
+    span = F.floor(F.year(order) / years).cast("int")
+    follows = F.col(order) >= F.add_months(F.make_date((span + 1) * years, F.lit(1), F.lit(1)), -months)
+    there = F.col(value).isNotNull() & ~F.isnan(value)
+    cut = series.where(there).select(key, order, value, F.explode(
+        F.when(follows, F.array(span, span + 1)).otherwise(F.array(span))).alias("_span"))
+    kind = series.schema[key].dataType.simpleString()
+    out = cut.groupBy(key, "_span").applyInPandas(spans, f"{key} {kind}, day date, confidence double, n long, "
+                                                  + "".join(f"{m} double, " for m in methods) + "r double")
+    return out.withColumn("r", F.nanvl("r", F.lit(None).cast("double")))
+
+
+def restated_var(deliveries: DataFrame, n: int = 120, alpha: float = 0.05) -> DataFrame:
+    """Each asset's historical VaR and return as known at the time, beside those by all deliveries.
+
+    ``deliveries`` has asset_id, trade_date, adj_close and loaded_at. What was known on a date
+    are the deliveries loaded before its midnight (UTC), the latest of a trading date
+    replacing earlier ones and a latest null close taking the date out. The forecast of
+    t uses the last ``n`` returns dated before t that were known on t; the return of t is that known the
+    day after. Only the last delivery of a day matters, so an asset's task holds at most
+    one row per trading date and loading day. A delivery without loading time was never known.
+    Output: asset_id, forecast_date, known_return, known_var, final_return, final_var.
+    """
+    rank = np.clip(n * alpha + 0.5, 1, n)
+    low = int(rank)
+
+    def value_at_risk(logs: np.ndarray) -> float:
+        """From n + 1 log closes; NaN if there are fewer."""
+        if len(logs) <= n:
+            return np.nan
+        s = np.sort(np.diff(logs[-n - 1:]))
+        return -(s[low - 1] + (rank - low) * (s[min(low, n - 1)] - s[low - 1]))
+
+    def replay(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("load_day", na_position="first", kind="stable")
+        dates, place = np.unique(rows["trade_day"].to_numpy(), return_inverse=True)
+        logs, loads = rows["log_close"].to_numpy(float), rows["load_day"].to_numpy(float)
+        final, known = np.full(len(dates), np.nan), np.full(len(dates), np.nan)
+        # Of several deliveries for a date the last one assigned, the latest, stays.
+        for at, x in zip(place, logs):
+            final[at] = x
+        held = np.flatnonzero(~np.isnan(final))
+        arrived, found = int(np.isnan(loads).sum()), []
+
+        def arrive(before: float) -> None:
+            nonlocal arrived
+            while arrived < len(loads) and loads[arrived] < before:
+                known[place[arrived]] = logs[arrived]
+                arrived += 1
+
+        for k in range(n + 1, len(held)):
+            i = held[k]
+            arrive(dates[i])
+            earlier = known[:i]
+            var = value_at_risk(earlier[~np.isnan(earlier)])
+            arrive(dates[i] + 1)
+            earlier = known[:i][~np.isnan(known[:i])]
+            found.append((dates[i], known[i] - earlier[-1] if len(earlier) else np.nan, var,
+                          final[i] - final[held[k - 1]], value_at_risk(final[held[k - n - 1:k]])))
+        out = pd.DataFrame(found, columns=["day", "known_return", "known_var", "final_return", "final_var"])
+        out.insert(0, "asset_id", rows["asset_id"].iloc[0])
+        return out
+
+    latest = F.struct("loaded_at", F.col("adj_close").isNotNull(), "adj_close")
+    days = deliveries.where("trade_date IS NOT NULL").groupBy(
+        "asset_id", F.unix_date("trade_date").alias("trade_day"), F.floor(F.unix_seconds("loaded_at") / 86400).alias("load_day")).agg(
+        F.log(F.max_by("adj_close", latest)).alias("log_close"))
+    out = days.groupBy("asset_id").applyInPandas(
+        replay, f"asset_id {deliveries.schema['asset_id'].dataType.simpleString()}, day int, known_return double, known_var double, "
+                "final_return double, final_var double")
+    nothing = F.lit(None).cast("double")
+    return out.select("asset_id", F.date_from_unix_date("day").alias("forecast_date"),
+                      *[F.nanvl(c, nothing).alias(c) for c in ("known_return", "known_var", "final_return", "final_var")])
+
+
 def scenario_quantiles(shocks: DataFrame, levels, col: str = "z") -> dict[float, float]:
     """Hazen alpha-quantiles of every draw in a shock table (exact, distributed)."""
     alphas = [1.0 - float(c) for c in levels]

@@ -154,6 +154,28 @@ def momentum_spread_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
     return fc.spread_backtest(materialize(fc.momentum(clean, keep=("delisted",))))
 
 
+def crowded_momentum_returns(spark: SparkSession, sf_dir: str, horizons=(1, 4, 13, 52)) -> DataFrame:
+    """Mean momentum spread of the weeks after a week, by fifths of that week's comomentum (5 is the most crowded).
+
+    Weeks without comomentum, or without a spread in each of the weeks that follow, are left out
+    for that horizon. All tables here have one row per week.
+    """
+    mom = materialize(fc.momentum(fc.clean_returns(_panel(spark, sf_dir)), keep=("delisted",)))
+    weeks = materialize(mom.select("week_date").distinct()
+                        .join(comomentum_from(spark, sf_dir, mom=mom).select("week_date", "comom"), "week_date", "left")
+                        .join(fc.spread_backtest(mom).select("week_date", "spread"), "week_date", "left"))
+    order = Window.orderBy("week_date")
+    later = [F.struct(F.lit(h).alias("horizon_weeks"), F.when(F.count("spread").over(order.rowsBetween(1, h)) == h,
+                                                              F.avg("spread").over(order.rowsBetween(1, h))).alias("later")) for h in horizons]
+    left = weeks.select("week_date", "comom", F.array(*later).alias("later")).select("week_date", "comom", F.inline("later")).where(
+        "comom IS NOT NULL AND later IS NOT NULL")
+    horizon = Window.partitionBy("horizon_weeks")
+    rank, n = F.row_number().over(horizon.orderBy("comom", "week_date")), F.count(F.lit(1)).over(horizon)
+    return left.withColumn("fifth", F.ceil(5 * rank / n).cast("int")).groupBy("horizon_weeks", "fifth").agg(
+        F.count(F.lit(1)).alias("weeks"), F.avg("comom").alias("mean_comom"), F.avg("later").alias("mean_spread"),
+        F.avg((F.col("later") < 0).cast("double")).alias("loss_share"))
+
+
 def momentum_premium_comparison(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Yearly return, risk and ratio of the standard and the comomentum-adjusted premium.
 
@@ -364,6 +386,28 @@ FROM fa WHERE live = 1 AND ret_clean IS NOT NULL AND zl IS NOT NULL
 GROUP BY week_date HAVING count(*) >= 2 AND var_pop(zl) > 0"""
 
 
+CROWDED_MOMENTUM_RETURNS_SQL = "WITH " + RESIDUALS_CTE + """,
+cm AS (SELECT week_date, (max(CASE WHEN leg = 'winner' THEN mean_corr END) + max(CASE WHEN leg = 'loser' THEN mean_corr END)) / 2 AS comom
+       FROM legcorr GROUP BY week_date),
+tr AS (SELECT week_date, stock_id, count(*) OVER (PARTITION BY week_date) AS n,
+              row_number() OVER (PARTITION BY week_date ORDER BY momentum DESC, stock_id) AS rw,
+              row_number() OVER (PARTITION BY week_date ORDER BY momentum ASC, stock_id) AS rl
+       FROM mom WHERE momentum IS NOT NULL AND live = 1 AND NOT delisted),
+sp AS (SELECT b.week_date, avg(c.ret_clean) FILTER (t.rw <= greatest(floor(t.n * 0.1), 1))
+                           - avg(c.ret_clean) FILTER (t.rl <= greatest(floor(t.n * 0.1), 1)) AS spread
+       FROM tr t JOIN widx a ON a.week_date = t.week_date JOIN widx b ON b.wi = a.wi + 1
+       JOIN clean c ON c.stock_id = t.stock_id AND c.week_date = b.week_date WHERE t.n >= 10 GROUP BY b.week_date),
+ahead AS (SELECT h AS horizon_weeks, a.wi, any_value(cm.comom) AS comom, avg(sp.spread) AS later
+          FROM widx a JOIN cm ON cm.week_date = a.week_date CROSS JOIN (SELECT unnest([1, 4, 13, 52]) AS h)
+          JOIN widx b ON b.wi BETWEEN a.wi + 1 AND a.wi + h JOIN sp ON sp.week_date = b.week_date
+          WHERE a.wi > 52 AND cm.comom IS NOT NULL GROUP BY h, a.wi HAVING count(sp.spread) = h),
+placed AS (SELECT *, CAST(ceil(5.0 * row_number() OVER (PARTITION BY horizon_weeks ORDER BY comom, wi)
+                               / count(*) OVER (PARTITION BY horizon_weeks)) AS INTEGER) AS fifth FROM ahead)
+SELECT horizon_weeks, fifth, count(*) AS weeks, avg(comom) AS mean_comom, avg(later) AS mean_spread,
+       avg(CASE WHEN later < 0 THEN 1.0 ELSE 0.0 END) AS loss_share
+FROM placed GROUP BY ALL"""
+
+
 def momentum_premium_summary(spark, sf_dir):
     """Annualised mean, volatility and ratio of the weekly momentum premium (one row)."""
     return premium_summary(momentum_fama_macbeth(spark, sf_dir))

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.session import work_dir
+from marketlens.operators.metrics import roc_auc
+from marketlens.session import checkpoint_base, materialize, work_dir
 from marketlens.sources.tables import SCHEMAS, current_version, dedupe_by_id, read_table, write_version
 
 SCHEMA = SCHEMAS["card_payments"]
@@ -178,7 +180,7 @@ def run_scoring(spark: SparkSession, source: str, model_path: str, scores: str,
         feats = scoring_features(batch).withColumn("_whole", whole).fillna(0.0, SCORING_FEATURES)
         scored = model.transform(VectorAssembler(inputCols=SCORING_FEATURES, outputCol="features").transform(feats))
         score = F.when(F.col("_whole"), vector_to_array("probability")[1])
-        out = scored.select("txn_id", score.alias("score"), "fraud").withColumn(
+        out = scored.select("txn_id", "txn_time", score.alias("score"), "fraud").withColumn(
             "alert", F.coalesce(F.col("score") >= 0.5, F.lit(False))).withColumn("batch_id", F.lit(batch_id)).persist()
         out.write.mode("overwrite").parquet(os.path.join(scores, f"batch={batch_id:012d}"))
         out.where("alert").write.mode("overwrite").parquet(os.path.join(alerts, f"batch={batch_id:012d}"))
@@ -189,14 +191,61 @@ def run_scoring(spark: SparkSession, source: str, model_path: str, scores: str,
     q.awaitTermination()
 
 
+def _runs_table(spark: SparkSession) -> str:
+    return os.path.join(checkpoint_base(spark), "marketlens", "tables", "fraud_scoring_run")
+
+
+def _score_table(spark: SparkSession, sf_dir: str) -> str | None:
+    """Where the last scoring run over this data folder wrote its scores, if there was one."""
+    try:
+        run = spark.read.parquet(_runs_table(spark)).first()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return run["scores"] if run["data"] == sf_dir else None
+
+
+def latest_scores(spark: SparkSession, table: str) -> DataFrame:
+    """One row per scored payment; a batch written again after a failure replaces the earlier one."""
+    latest = spark.read.parquet(table).groupBy("txn_id").agg(F.max_by(F.struct("txn_time", "score", "alert", "fraud"), "batch_id").alias("v"))
+    return latest.select("txn_id", "v.*")
+
+
 def fraud_stream_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Train on earlier payments, then score the later ones as a stream; the place of the scores is kept for reviews."""
     base = work_dir(spark, "fraud_stream_scoring")
     model = train_fraud_model(spark, sf_dir, os.path.join(base, "model"))
     scores = os.path.join(base, "scores")
     run_scoring(spark, sf_dir, model, scores, os.path.join(base, "alerts"), os.path.join(base, "checkpoint"))
-    t = spark.read.parquet(scores)
-    latest = t.groupBy("txn_id").agg(F.max_by(F.struct("score", "alert", "fraud"), "batch_id").alias("v"))
-    return latest.select("txn_id", "v.score", "v.alert", "v.fraud")
+    spark.createDataFrame([(sf_dir, scores)], "data string, scores string").write.mode("overwrite").parquet(_runs_table(spark))
+    return latest_scores(spark, scores).select("txn_id", "score", "alert", "fraud")
+
+
+def review_scores(scores: DataFrame, first_day: str = "2026-03-01", days: int = 7) -> DataFrame:
+    """Per period of ``days``: payments, alerts, frauds caught, precision, recall and the exact AUC of the scores.
+
+    A payment counts in the period in which it happened, whenever it arrived. One without a score is
+    no alert, so a fraud among them counts as missed. Ratios without a denominator are null.
+    """
+    since = F.unix_seconds("txn_time") - F.unix_seconds(utc_instant(first_day))
+    start = F.date_add(F.to_date(F.lit(first_day)), (F.floor(since / (days * 86400)) * days).cast("int"))
+    placed = scores.withColumn("period_start", start)
+    fraud = F.coalesce(F.col("fraud") == 1, F.lit(False))
+    counts = placed.groupBy("period_start").agg(
+        F.count(F.lit(1)).alias("payments"), F.count_if(F.col("score").isNull()).alias("unscored"), F.count_if(fraud).alias("frauds"),
+        F.count_if("alert").alias("alerts"), F.count_if(F.col("alert") & fraud).alias("caught"))
+    auc = roc_auc(placed.where("score IS NOT NULL").withColumn("is_fraud", fraud.cast("int")), "is_fraud", "score", ["period_start"])
+    return counts.join(auc.select("period_start", "auc"), "period_start", "left").select(
+        "period_start", "payments", "unscored", "frauds", "alerts", "caught", F.try_divide("caught", "alerts").alias("precision"),
+        F.try_divide("caught", "frauds").alias("recall"), "auc")
+
+
+def fraud_scoring_review(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Weekly review of the scores that :func:`fraud_stream_scoring` wrote; it runs first only if it never has."""
+    if _score_table(spark, sf_dir) is None:
+        fraud_stream_scoring(spark, sf_dir)
+    return review_scores(materialize(latest_scores(spark, _score_table(spark, sf_dir))))
 
 
 # ---- checking SQL over the raw tables (DuckDB dialect) -----------------------------

@@ -22,6 +22,7 @@ CASES = [
     ("pairwise_correlation", fp.mean_pairwise_correlation, fp.MEAN_PAIRWISE_CORRELATION_SQL, ["week_date", "leg"]),
     ("comomentum", fp.comomentum_series, fp.COMOMENTUM_SERIES_SQL, ["week_date"]),
     ("adjusted_premium", fp.adjusted_momentum_premium, fp.ADJUSTED_MOMENTUM_PREMIUM_SQL, ["week_date"]),
+    ("crowded_returns", fp.crowded_momentum_returns, fp.CROWDED_MOMENTUM_RETURNS_SQL, ["horizon_weeks", "fifth"]),
     ("premium_summary", fp.momentum_premium_summary, fp.MOMENTUM_PREMIUM_SUMMARY_SQL, ["n"]),
 ]
 

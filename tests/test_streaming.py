@@ -1,5 +1,6 @@
 """Streaming ingest survives a stop and restart; the upsert is idempotent."""
 
+import datetime
 import os
 import tempfile
 
@@ -61,3 +62,23 @@ def test_hourly_fraud_matches_sql(spark, sf001):
     from conftest import assert_frames_match
     assert_frames_match(sp.merchant_hourly_fraud_stream(spark, sf001), sp.MERCHANT_HOURLY_FRAUD_STREAM_SQL, sf001,
                         ["merchant_id", "window_start"])
+
+
+def test_review_counts_missed_and_unscored_frauds(spark):
+    utc = datetime.timezone.utc
+    rows = [(1, datetime.datetime(2026, 3, 1, tzinfo=utc), 0.9, True, 1.0), (2, datetime.datetime(2026, 3, 7, 23, 59, tzinfo=utc), 0.6, True, 0.0),
+            (3, datetime.datetime(2026, 3, 4, tzinfo=utc), 0.2, False, 1.0), (4, datetime.datetime(2026, 3, 4, tzinfo=utc), 0.2, False, 0.0),
+            (5, datetime.datetime(2026, 3, 5, tzinfo=utc), None, False, 1.0), (6, datetime.datetime(2026, 3, 8, tzinfo=utc), 0.1, False, 0.0)]
+    got = sp.review_scores(spark.createDataFrame(rows, "txn_id long, txn_time timestamp, score double, alert boolean, fraud double"))
+    # Of four pairs, two are in order and one is a tie.
+    assert sorted(map(tuple, got.collect())) == [
+        (datetime.date(2026, 3, 1), 5, 1, 3, 2, 1, 0.5, 1 / 3, 0.625), (datetime.date(2026, 3, 8), 1, 0, 0, 0, 0, None, None, None)]
+
+
+def test_review_reads_the_stored_scores(spark, sf0001, monkeypatch):
+    scores = sp.fraud_stream_scoring(spark, sf0001).toPandas()
+    monkeypatch.setattr(sp, "train_fraud_model", None)
+    week = sp.fraud_scoring_review(spark, sf0001).toPandas()
+    assert week["payments"].sum() == len(scores) and week["unscored"].sum() == scores["score"].isna().sum()
+    assert week["alerts"].sum() == scores["alert"].sum() and week["frauds"].sum() == (scores["fraud"] == 1).sum()
+    assert week["caught"].sum() == (scores["alert"] & (scores["fraud"] == 1)).sum()

@@ -13,6 +13,8 @@ import functools
 import math
 import os
 import re
+import string
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,22 +31,23 @@ from marketlens.session import materialize
 LEET = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
         "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "(": "c", "€": "e"}
 SEPARATORS = " .-_*~"
+#: Stands for the asterisk of a masked letter, as in f*ck, which may be any letter.
+MASKED = "\x1a"
 #: Log-probability that the channel adds a separator or one more of a letter, that it writes a letter
 #: just twice, and that it swaps a letter. Many words have double letters of their own, so the second is rare.
 ADDED, DOUBLED, SWAPPED = math.log(0.5), math.log(0.001), math.log(0.3)
 #: Signs that may follow a word without being part of it.
 END_SIGNS = "".join(c for c in LEET if not c.isdigit())
-_SIGNS = "".join(c for c in LEET if not c.isdigit())
 _SIGNS = re.escape("".join(LEET))
-#: Spelt out letters, s t u p i d, and a quick sign that a text may have some.
-SPELT = re.compile(rf"(?<!\w)\w(?:[{re.escape(SEPARATORS)}]\w){{2,}}(?!\w)")
-MAYBE_SPELT = re.compile(rf"[{re.escape(SEPARATORS)}]\w[{re.escape(SEPARATORS)}]\w(?!\w)")
-#: Within a token: letters and signs, and what makes them a likely disguise, as in st0pid, a$$ and stuupid.
-PIECE = re.compile(rf"[\w{_SIGNS}]+")
+#: Spelt out letters, s t u p i d or s - t - u - p - i - d, and a quick sign that a text may have some.
+SPELT = re.compile(rf"(?<!\w)\w(?:[{re.escape(SEPARATORS)}]{{1,3}}\w){{2,}}(?!\w)")
+MAYBE_SPELT = re.compile(rf"[{re.escape(SEPARATORS)}]\w[{re.escape(SEPARATORS)}]{{1,3}}\w(?!\w)")
+#: Within a token: letters and signs, and what makes them a likely disguise, as in st0pid, a$$, stuupid and sh*t.
+PIECE = re.compile(rf"[\w{_SIGNS}]+(?:\*+[\w{_SIGNS}]+)*")
 LETTER = re.compile(r"[^\W\d_]")
 SIGN = re.compile(rf"[{_SIGNS}]")
 STRETCHED = re.compile(r"([^\W\d_])\1\1")
-DISGUISED = re.compile(rf"[{_SIGNS}]|([^\W\d_])\1")
+DISGUISED = re.compile(rf"[{_SIGNS}*]|([^\W\d_])\1")
 #: Longer spans are seldom met again, so their readings are not remembered.
 LONGEST_REMEMBERED = 200
 #: Characters decoded before the part of the reading that is settled is written out.
@@ -59,10 +62,11 @@ CLASSES = 28
 RESULT = ("score", "predicted")
 
 
+@functools.cache
 def _class_table() -> np.ndarray:
-    codes = np.zeros(256, np.int32)
+    """The class of every character."""
+    codes = np.fromiter((27 * chr(c).isalpha() for c in range(sys.maxunicode + 1)), np.int32)
     codes[ord("a"):ord("z") + 1] = codes[ord("A"):ord("Z") + 1] = range(1, 27)
-    codes[128:] = 27
     return codes
 
 
@@ -72,7 +76,7 @@ def trigram_counts(docs: DataFrame, text_col: str = "text") -> np.ndarray:
         total, codes = np.zeros(CLASSES ** 3, np.int64), _class_table()
         for batch in batches:
             for text in batch["text"]:
-                c = codes[np.frombuffer(f" {text or ''} ".encode(), np.uint8)]
+                c = codes[np.frombuffer(f" {text or ''} ".encode("utf-32-le"), np.uint32)]
                 for at in range(0, len(c) - 2, 1 << 20):
                     part = c[at:at + (1 << 20) + 2]
                     total += np.bincount((part[:-2] * CLASSES + part[1:-1]) * CLASSES + part[2:], minlength=len(total))
@@ -112,7 +116,10 @@ class Restorer:
         """What the channel's character ``i`` may stand for, and the cost; an empty reading drops it."""
         c = span[i]
         if c in SEPARATORS:
-            return [("", ADDED), (" ", 0.0)]
+            # A run of separators counts as its first one.
+            return [("", 0.0)] if i and span[i - 1] in SEPARATORS else [("", ADDED), (" ", 0.0)]
+        if c == MASKED:
+            return [(r, 0.0) for r in string.ascii_lowercase]
         found = [(c, 0.0)] if c.isalpha() or c not in LEET else [(r, SWAPPED) for r in LEET[c]]
         if i and span[i - 1] == c:
             twice = span[i - 2:i - 1] != c and span[i + 1:i + 2] != c
@@ -167,11 +174,11 @@ class Restorer:
     def _joined(self, found: re.Match) -> str:
         """Spelt out letters put together. Three digits are rather a date or a version."""
         span = found.group()
-        return self._reading(span) if len(span) > 5 or LETTER.search(span) else span
+        return self._reading(span) if LETTER.search(span) or sum(map(str.isalnum, span)) > 3 else span
 
     def _restored(self, found: re.Match) -> str:
         span = found.group()
-        return self._reading(span) if DISGUISED.search(span) and LETTER.search(span) else span
+        return self._reading(span.replace("*", MASKED)) if DISGUISED.search(span) and LETTER.search(span) else span
 
     def _usual(self, found: re.Match) -> str:
         word = found.group().rstrip(END_SIGNS)

@@ -121,6 +121,23 @@ def test_short_and_slight_disguises_and_their_look_alikes(spark):
     assert restorer.tokens("4.5.5 and 4-5-5") == ["4.5.5", "and", "4-5-5"]
 
 
+def test_runs_of_separators_masked_letters_and_accents(spark):
+    """The prose is made up for the test, and so are the disguised words."""
+    text = " ".join(["the stupid ass sat in the shit and said that his idea is a good one - or so - but der blöde Möwe hört schöne Töne"] * 60)
+    restorer = toxicity.Restorer(toxicity.trigram_counts(documents(spark, [(1, text)])))
+
+    def first(text):
+        return [restorer.readings(token)[0] for token in restorer.tokens(text)]
+
+    for spelt in ("s  t  u  p  i  d", "s - t - u - p - i - d", "s--t--u--p--i--d", "s*t*u*p*i*d", "st*pid", "st**id"):
+        assert first(spelt) == [["stupid"]], spelt
+    assert first("sh*t blöööde mööwe") == [["shit"], ["blöde"], ["möwe"]]
+    # Emphasis, dashes between words and numbers in a row are no disguise.
+    assert first("**stupid** idea - or so") == [["stupid"], ["idea"], [], ["or"], ["so"]]
+    assert restorer.tokens("4 - 5 - 5") == ["4", "-", "5", "-", "5"]
+    assert restorer.readings("4*5") == [[]]
+
+
 @pytest.mark.parametrize("settle", [3, toxicity.SETTLE])
 def test_long_texts_spelt_out_are_restored(spark, monkeypatch, settle):
     """Made-up prose, letter by letter, reads the same in one long span as in short ones."""

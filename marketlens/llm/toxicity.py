@@ -14,7 +14,6 @@ import math
 import os
 import re
 import string
-import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -62,10 +61,9 @@ CLASSES = 28
 RESULT = ("score", "predicted")
 
 
-@functools.cache
 def _class_table() -> np.ndarray:
-    """The class of every character."""
-    codes = np.fromiter((27 * chr(c).isalpha() for c in range(sys.maxunicode + 1)), np.int32)
+    """The class of every character of the basic plane. Its last one is no letter and stands for all beyond."""
+    codes = np.fromiter((27 * chr(c).isalpha() for c in range(1 << 16)), np.int32)
     codes[ord("a"):ord("z") + 1] = codes[ord("A"):ord("Z") + 1] = range(1, 27)
     return codes
 
@@ -76,7 +74,7 @@ def trigram_counts(docs: DataFrame, text_col: str = "text") -> np.ndarray:
         total, codes = np.zeros(CLASSES ** 3, np.int64), _class_table()
         for batch in batches:
             for text in batch["text"]:
-                c = codes[np.frombuffer(f" {text or ''} ".encode("utf-32-le"), np.uint32)]
+                c = codes[np.minimum(np.frombuffer(f" {text or ''} ".encode("utf-32-le"), np.uint32), len(codes) - 1)]
                 for at in range(0, len(c) - 2, 1 << 20):
                     part = c[at:at + (1 << 20) + 2]
                     total += np.bincount((part[:-2] * CLASSES + part[1:-1]) * CLASSES + part[2:], minlength=len(total))

@@ -401,7 +401,7 @@ versions AS (
   FROM dated WHERE trade_date IS NOT NULL GROUP BY ALL),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY asset_id, trade_date
-                            ORDER BY loaded_at DESC, adj_close IS NULL, adj_close DESC) AS rn
+                            ORDER BY loaded_at DESC, adj_close IS NULL, adj_close DESC, ticker) AS rn
   FROM dated WHERE trade_date IS NOT NULL),
 clean AS (
   SELECT r.asset_id, r.trade_date, r.ticker, r.adj_close, r.loaded_at, v.n_versions

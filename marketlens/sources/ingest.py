@@ -18,14 +18,21 @@ def _latest():
     return F.struct("loaded_at", F.col("adj_close").isNotNull(), "adj_close")
 
 
+def _preferred():
+    """The same choice as an ordering whose smallest row wins, so that the first ticker can settle what is left."""
+    close = F.col("adj_close")
+    return F.struct(F.col("loaded_at").isNull(), -F.unix_micros("loaded_at"), close.isNull(), ~F.isnan(close), -close,
+                    F.col("ticker").isNull(), "ticker")
+
+
 def split_equity_closes(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Clean closes and quarantined rows from raw close deliveries.
 
     Per (asset_id, trade_date) the delivery with the latest ``loaded_at`` wins, so
     exact repeats collapse and revisions replace older closes. Should two
     different rows share the latest ``loaded_at``, a present close beats a
-    missing one and then the larger close wins, so reruns agree. The winner is
-    picked with a partial (map-side) ``max_by`` aggregate, so a pair delivered
+    missing one, then the larger close and then the first ticker wins, so reruns agree. The winner is
+    picked with a partial (map-side) ``min_by`` aggregate, so a pair delivered
     many times never gathers its rows in one place. A winning NULL close drops
     the pair; rows whose text parts are not a date are rejected.
     """
@@ -35,8 +42,8 @@ def split_equity_closes(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
                    F.lit("bad_date").alias("reason")))
     win = (dated.where(F.col("trade_date").isNotNull())
            .groupBy("asset_id", "trade_date")
-           .agg(F.max_by(F.struct("ticker", "adj_close", "loaded_at", "month", "day", "year"),
-                         _latest()).alias("w"),
+           .agg(F.min_by(F.struct("ticker", "adj_close", "loaded_at", "month", "day", "year"),
+                         _preferred()).alias("w"),
                 F.count_distinct("loaded_at").cast("int").alias("n_versions")))
     win = win.select("asset_id", "trade_date", "w.*", "n_versions")
     null_close = (win.where(F.col("adj_close").isNull())

@@ -139,3 +139,11 @@ def test_gbm_option_rescales_the_moments(spark, sf0001):
     mu = -plain[0.90] - sd * qa
     t = 120 / 250
     assert (abs(-((mu - sd ** 2 / 2) * t + sd * t ** 0.5 * qb) - scaled[0.99]) < 1e-9).all()
+
+
+def test_equal_deliveries_keep_the_first_ticker(spark):
+    from marketlens.sources.ingest import split_equity_closes
+    rows = [(1, t, "1", "2", "2020", x, "2020-01-03 00:00:00") for t, x in (("B", 5.0), ("A", 5.0), ("a", 5.0), ("0", 4.0), ("0", None), (None, 5.0))]
+    raw = spark.createDataFrame(rows, "asset_id long, ticker string, month string, day string, year string, adj_close double, at string").select(
+        "*", F.to_timestamp("at").alias("loaded_at"))
+    assert [(r["ticker"], r["adj_close"]) for r in split_equity_closes(raw)[0].collect()] == [("A", 5.0)]

@@ -119,7 +119,8 @@ def _negatives(k: int, low: int, high: int):
 def _meet(anchors: DataFrame, rows: DataFrame, parts: tuple[int, int], heaps, schema: str) -> DataFrame:
     """Every anchor meets every candidate with as many components, in tiles of bounded size."""
     def dealt(side: DataFrame, own: int, others: int, names: tuple[str, str]) -> DataFrame:
-        mine = F.pmod(F.xxhash64("id"), F.lit(own)).alias(names[0])
+        # Of the same type as the other side's number: whole numbers of 32 and 64 bits are sent to different tasks.
+        mine = F.pmod(F.xxhash64("id"), F.lit(own)).cast("int").alias(names[0])
         every = F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(names[1])
         return side.select(F.size("vec").alias("size"), mine, every, *[F.col(c).alias(c) for c in side.columns])
 

@@ -53,6 +53,21 @@ def test_negatives_match_direct_scores(spark, monkeypatch, tile):
     assert len(want) > 300 and by_text(got) == by_text(want)
 
 
+def test_tiles_meet_when_tasks_stay_apart(spark, monkeypatch):
+    """As on large tables, where the tiles are spread over many tasks."""
+    for name, size in zip(("ANCHORS", "CANDIDATES", "STEP"), (9, 17, 4)):
+        monkeypatch.setattr(negatives, name, size)
+    rng = random.Random(3)
+    rows = [(i, [rng.choice([0.25, 0.5, 0.75]) for _ in range(6)], rng.randrange(3)) for i in range(120)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        got = negatives.hard_negatives(table, table["vec_id"] % 4 == 0).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert by_text(got) == by_text(list(mined_directly(rows)))
+
+
 def test_no_vectors_no_negatives(spark):
     table = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert negatives.hard_negatives(table, table["vec_id"] % 4 == 0).count() == 0

@@ -117,7 +117,8 @@ def hamming_links(prints: DataFrame, max_bits: int = MAX_BITS, block: int = BLOC
     shared = (looked.groupBy("seg", "val").agg(F.count("*").alias("n"), F.min("pos").alias("own"))
               .where("n > 1 AND own = 0").select("seg", "val", F.ceil(F.col("n") / block).cast("int").alias("blocks")))
     mine = F.pmod(F.xxhash64("fp"), F.col("blocks")).cast("int")
-    pairs = (looked.join(shared, ["seg", "val"])
+    # Spark's size estimate misses the rows that exploding adds, so without the hint it may broadcast millions of them.
+    pairs = (looked.join(shared.hint("merge"), ["seg", "val"])
              .select("seg", "val", "fp", mine.alias("mine"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
              .select("seg", "val", F.least("mine", "other").alias("one"), F.greatest("mine", "other").alias("two"), "fp"))
     group = ["seg", "val", "one", "two"]
@@ -140,7 +141,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                               F.xxhash64(text_col).alias("text_hash")), "fingerprints")
     prints = rows.groupBy("fp").agg(F.min(id_col).alias("least"))
     parts = connected_components(hamming_links(prints.select("fp"), max_bits))
-    placed = prints.join(parts, prints["fp"] == parts["node"], "left").select(
+    placed = prints.join(parts.hint("merge"), prints["fp"] == parts["node"], "left").select(
         "fp", "least", F.coalesce("component", "fp").alias("component"))
     ids = placed.groupBy("component").agg(F.min("least").alias("component_id"))
     named = placed.join(ids, "component").select("fp", "component_id")

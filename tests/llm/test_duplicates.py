@@ -7,6 +7,7 @@ import pytest
 import xxhash
 from corpus_rows import by_text, documents, odd_texts
 from corpus_rows import words as words_of
+from pyspark.sql import functions as F
 
 from marketlens.llm import components, exact_dedup, line_dedup, passages, repeats, simhash
 
@@ -197,3 +198,10 @@ def test_blind_trie_sorts_and_groups_equal_texts():
     exact_dedup.exact_duplicates, line_dedup.drop_repeated_lines, simhash.near_duplicates, passages.remove_repeated_passages])
 def test_empty_tables_give_empty_results(spark, job):
     assert job(documents(spark, [])).count() == 0
+
+
+def test_looked_up_fingerprints_are_never_broadcast(spark):
+    """Each is filed under some thirty values, which Spark's size estimate doesn't count."""
+    prints = spark.range(1000).select(F.xxhash64("id").alias("fp"))
+    plan = simhash.hamming_links(prints)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

@@ -12,13 +12,14 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Every node passes its smallest known neighbour on to its larger neighbours."""
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     least = both.groupBy("src").agg(F.min("dst").alias("m")).select("src", F.least("m", "src").alias("m"))
-    return both.where("dst > src").join(least, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst")).distinct()
+    return both.where("dst > src").join(least.hint("merge"), "src").select(
+        F.col("dst").alias("src"), F.col("m").alias("dst")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node and its smaller neighbours are tied to the smallest of them."""
     least = edges.groupBy("src").agg(F.min("dst").alias("m"))
-    tied = edges.join(least, "src").where("dst > m").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+    tied = edges.join(least.hint("merge"), "src").where("dst > m").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
     return tied.unionByName(least.withColumnRenamed("m", "dst")).distinct()
 
 
@@ -33,7 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``node`` and ``component`` for nodes with a link to another node. Each
     round contracts stars with sums taken before the shuffle and is written to
     the shared checkpoint folder; the number of rounds grows with the logarithm
-    of the longest chain. Links with a null end and links of a node to itself
+    of the longest chain. Joins are merged, never broadcast, so the driver holds no links. Links with a null end and links of a node to itself
     say nothing and are ignored.
     """
     edges = materialize(links.where("src <> dst").select(

@@ -205,3 +205,10 @@ def test_looked_up_fingerprints_are_never_broadcast(spark):
     prints = spark.range(1000).select(F.xxhash64("id").alias("fp"))
     plan = simhash.hamming_links(prints)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_links_are_never_broadcast(spark):
+    links = spark.range(1000).selectExpr("id + 1 AS src", "id AS dst")
+    for star in (components._large_star, components._small_star):
+        plan = star(links)._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan

@@ -30,11 +30,11 @@ def utc_instant(text: str):
 
 def payment_stream(spark: SparkSession, folder: str, pattern: str = "card_payments*.parquet",
                    max_files: int | None = None) -> DataFrame:
-    """Payment files arriving in ``folder`` (names matching ``pattern``) as a stream."""
-    r = spark.readStream.schema(SCHEMA).option("pathGlobFilter", pattern)
+    """Payments arriving in ``folder`` as a stream: files, and files in folders, whose names match ``pattern``."""
+    r = spark.readStream.schema(SCHEMA)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
-    return r.parquet(folder)
+    return r.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def clean_payments(stream: DataFrame, watermark: str = "72 hours") -> DataFrame:

@@ -4,6 +4,7 @@ import datetime
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketlens.streaming import payments as sp
@@ -64,6 +65,18 @@ def test_hourly_fraud_matches_sql(spark, sf001):
                         ["merchant_id", "window_start"])
 
 
+@pytest.fixture(scope="module")
+def in_parts(spark, sf0001, tmp_path_factory):
+    """The payments as Spark writes a larger table: a folder of part files."""
+    folder = tmp_path_factory.mktemp("parts")
+    spark.read.parquet(f"{sf0001}/card_payments.parquet").repartition(3).write.parquet(str(folder / "card_payments.parquet"))
+    return str(folder)
+
+
+def test_ingest_reads_a_table_of_several_files(spark, sf0001, in_parts):
+    assert sorted(sp.card_payments_stream_ingest(spark, in_parts).collect()) == sorted(sp.card_payments_stream_ingest(spark, sf0001).collect())
+
+
 def test_review_counts_missed_and_unscored_frauds(spark):
     utc = datetime.timezone.utc
     rows = [(1, datetime.datetime(2026, 3, 1, tzinfo=utc), 0.9, True, 1.0), (2, datetime.datetime(2026, 3, 7, 23, 59, tzinfo=utc), 0.6, True, 0.0),

@@ -77,6 +77,12 @@ def test_ingest_reads_a_table_of_several_files(spark, sf0001, in_parts):
     assert sorted(sp.card_payments_stream_ingest(spark, in_parts).collect()) == sorted(sp.card_payments_stream_ingest(spark, sf0001).collect())
 
 
+def test_hourly_fraud_reads_a_table_of_several_files(spark, sf0001, in_parts):
+    # Shares are compared as counts, since sums of doubles depend on the order of the rows.
+    got, want = (sorted(sp.merchant_hourly_fraud_stream(spark, f).drop("online_share").collect()) for f in (in_parts, sf0001))
+    assert got == want
+
+
 def test_review_counts_missed_and_unscored_frauds(spark):
     utc = datetime.timezone.utc
     rows = [(1, datetime.datetime(2026, 3, 1, tzinfo=utc), 0.9, True, 1.0), (2, datetime.datetime(2026, 3, 7, 23, 59, tzinfo=utc), 0.6, True, 0.0),

@@ -88,6 +88,11 @@ def test_scoring_reads_a_table_of_several_files(spark, sf0001, in_parts):
     assert sorted(sp.fraud_stream_scoring(spark, in_parts).select("txn_id").collect()) == sorted(later.collect())
 
 
+def test_review_reads_a_table_of_several_files(spark, sf0001, in_parts):
+    later = spark.read.parquet(f"{sf0001}/card_payments.parquet").where(F.col("txn_time") >= "2026-03-01").select("txn_id").distinct()
+    assert sp.fraud_scoring_review(spark, in_parts).agg(F.sum("payments")).first()[0] == later.count()
+
+
 def test_review_counts_missed_and_unscored_frauds(spark):
     utc = datetime.timezone.utc
     rows = [(1, datetime.datetime(2026, 3, 1, tzinfo=utc), 0.9, True, 1.0), (2, datetime.datetime(2026, 3, 7, 23, 59, tzinfo=utc), 0.6, True, 0.0),

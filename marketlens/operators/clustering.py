@@ -1,10 +1,9 @@
-"""Exact silhouettes by a blocked distance pass.
+"""Exact silhouettes and cluster distances by a blocked distance pass.
 
-Points are split into hash blocks. Each (block a, block b) pair meets in one
-co-grouped task, where NumPy computes the a x b Euclidean distances and emits
-only, for every point of a, the sum and count of its distances to each
-cluster of b. The per-point sums are then added up over blocks, so no pair of
-points becomes a row and each task holds two blocks of bounded size.
+Points are split into hash blocks. Each unordered pair of blocks meets in one
+task, where NumPy forms the distances tile by tile and keeps only their sums
+or maxima per cluster. So no pair of points becomes a row, each task holds two
+blocks of bounded size, and each point is sent once per block, not per point.
 """
 
 from __future__ import annotations
@@ -16,88 +15,103 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SUMS_SCHEMA = "pid BIGINT, other_cluster INT, dist_sum DOUBLE, n BIGINT"
-
-
-def silhouette(points: DataFrame, id_col: str, cluster: str, features: list[str], block_rows: int = 2000
-               ) -> DataFrame:
-    """Per point: (b - a) / max(a, b) with Euclidean distances; 0 for a point alone in its cluster."""
-    n = points.count()
-    blocks = max(1, math.ceil(n / block_rows))
-    base = points.select(F.col(id_col).cast("long").alias("pid"), F.col(cluster).cast("int").alias("c"),
-                         F.array(*[F.col(f).cast("double") for f in features]).alias("x"),
-                         (F.abs(F.xxhash64(id_col)) % blocks).cast("int").alias("blk"))
-    others = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    left = base.select("pid", "c", "x", F.col("blk").alias("a"), others.alias("b"))
-    right = base.select(F.col("pid").alias("rpid"), F.col("c").alias("rc"), F.col("x").alias("rx"),
-                        others.alias("a"), F.col("blk").alias("b"))
-
-    def block_sums(lp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
-        if lp.empty or rp.empty:
-            return pd.DataFrame({"pid": [], "other_cluster": [], "dist_sum": [], "n": []})
-        xa = np.stack(lp["x"].to_numpy())
-        xb = np.stack(rp["rx"].to_numpy())
-        d = np.sqrt(np.maximum(((xa[:, None, :] - xb[None, :, :]) ** 2).sum(-1), 0.0))
-        same = lp["pid"].to_numpy()[:, None] == rp["rpid"].to_numpy()[None, :]
-        d = np.where(same, 0.0, d)
-        cnt = (~same).astype(np.int64)
-        out = []
-        for c in np.unique(rp["rc"].to_numpy()):
-            m = rp["rc"].to_numpy() == c
-            out.append(pd.DataFrame({"pid": lp["pid"].to_numpy(), "other_cluster": int(c),
-                                     "dist_sum": d[:, m].sum(1), "n": cnt[:, m].sum(1)}))
-        return pd.concat(out, ignore_index=True)
-
-    sums = left.groupBy("a", "b").cogroup(right.groupBy("a", "b")).applyInPandas(block_sums, SUMS_SCHEMA)
-    per = sums.groupBy("pid", "other_cluster").agg(F.sum("dist_sum").alias("s"), F.sum("n").alias("n"))
-    own = base.select("pid", "c")
-    j = per.join(own, "pid")
-    mean = F.when(F.col("n") > 0, F.col("s") / F.col("n"))
-    g = j.groupBy("pid", "c").agg(
-        F.max(F.when(F.col("other_cluster") == F.col("c"), mean)).alias("a"),
-        F.max(F.when(F.col("other_cluster") == F.col("c"), F.col("n"))).alias("n_own"),
-        F.min(F.when(F.col("other_cluster") != F.col("c"), mean)).alias("b"))
-    s = F.when(F.coalesce(F.col("n_own"), F.lit(0)) == 0, F.lit(0.0)).otherwise(
-        (F.col("b") - F.col("a")) / F.greatest(F.col("a"), F.col("b")))
-    return g.select(F.col("pid").alias(id_col), F.col("c").alias(cluster), s.alias("silhouette"))
+#: Points of a block, and the sides of the tiles in which a task forms distances, small enough for a core's cache.
+BLOCK_ROWS, TILE_ROWS, TILE_COLUMNS = 32768, 128, 2048
 
 
-MAX_SCHEMA = "pid BIGINT, other_cluster INT, dist_max DOUBLE"
+def _squared_distances(a: np.ndarray, b: np.ndarray):
+    """Squared distances of all rows of ``a`` (a few) to those of ``b``, in tiles of some columns: (first column, tile).
 
+    What lies within the rounding of the products counts as zero, so that equal points have no distance.
+    """
+    for at in range(0, len(b), TILE_COLUMNS):
+        some = b[at:at + TILE_COLUMNS]
+        la, lb = (a * a).sum(1), (some * some).sum(1)
+        d = np.column_stack([-2 * a, la, np.ones(len(a))]) @ np.column_stack([some, np.ones(len(some)), lb]).T
+        d *= ~(d <= 1e-14 * (la.max() + lb.max()))
+        yield at, d
+
+
+def _over_block_pairs(points: DataFrame, id_col: str, cluster: str, features: list[str], block_rows: int, reduce, schema: str) -> DataFrame:
+    """``reduce`` applied to every unordered pair of blocks: ids, clusters and features of both, rows sorted by cluster."""
+    blocks = max(1, math.ceil(points.count() / block_rows))
+    xs = [f"x{i}" for i in range(len(features))]
+    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other")
+    dealt = points.select(F.col(id_col).cast("long").alias("pid"), F.col(cluster).cast("int").alias("c"),
+                          *[F.col(f).cast("double").alias(x) for f, x in zip(features, xs)],
+                          F.pmod(F.xxhash64(id_col), F.lit(blocks)).cast("int").alias("blk"), other)
+    # A given number of partitions keeps Spark from joining small ones, which hold much work.
+    pairs = (dealt.withColumn("a", F.least("blk", "other")).withColumn("b", F.greatest("blk", "other")).drop("other")
+             .repartition(blocks * (blocks + 1) // 2, "a", "b"))
+
+    def both(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("c", kind="stable")
+        sides = [rows[rows["blk"] == rows[side].iloc[0]] for side in ("a", "b")]
+        parts = [(s["pid"].to_numpy(), s["c"].to_numpy(), s[xs].to_numpy()) for s in sides if len(s)]
+        # A block may be empty if there are few points.
+        return reduce(*parts, rows["a"].iloc[0] == rows["b"].iloc[0]) if len(parts) == 2 else pd.DataFrame(
+            {part.split()[0]: [] for part in schema.split(", ")})
+
+    return pairs.groupBy("a", "b").applyInPandas(both, schema)
+
+
+def _distance_sums(a, b, alike: bool) -> pd.DataFrame:
+    """For every point of two blocks, the sum of its distances to each cluster of the other block."""
+    (ids_a, c_a, x_a), (ids_b, c_b, x_b) = a, b
+    names_a, names_b = np.unique(c_a), np.unique(c_b)
+    in_a, in_b = (c_a[:, None] == names_a).astype(float), (c_b[:, None] == names_b).astype(float)
+    sums_a, sums_b = np.zeros((len(x_a), len(names_b))), np.zeros((len(x_b), len(names_a)))
+    for i in range(0, len(x_a), TILE_ROWS):
+        rows = slice(i, i + TILE_ROWS)
+        for j, d in _squared_distances(x_a[rows], x_b):
+            np.sqrt(d, out=d)
+            columns = slice(j, j + TILE_COLUMNS)
+            sums_a[rows] += d @ in_b[columns]
+            if not alike:
+                sums_b[columns] += d.T @ in_a[rows]
+    found = [(ids_a, names_b, sums_a)] + ([] if alike else [(ids_b, names_a, sums_b)])
+    return pd.concat([pd.DataFrame({"pid": np.repeat(ids, len(names)), "other_cluster": np.tile(names, len(ids)),
+                                    "dist_sum": sums.ravel()}) for ids, names, sums in found])
+
+
+def silhouette(points: DataFrame, id_col: str, cluster: str, features: list[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Per point: (b - a) / max(a, b) with Euclidean distances; 0 for a point alone in its cluster. Ids must be unique."""
+    sums = _over_block_pairs(points, id_col, cluster, features, block_rows, _distance_sums,
+                             "pid BIGINT, other_cluster INT, dist_sum DOUBLE")
+    per = sums.groupBy("pid", "other_cluster").agg(F.sum("dist_sum").alias("s"))
+    own = points.select(F.col(id_col).cast("long").alias("pid"), F.col(cluster).cast("int").alias("c"))
+    sizes = own.groupBy(F.col("c").alias("other_cluster")).agg(F.count(F.lit(1)).alias("n"))
+    j = per.join(own, "pid").join(sizes, "other_cluster")
+    mine = F.col("other_cluster") == F.col("c")
+    g = j.groupBy("pid", "c").agg(
+        F.max(F.when(mine & (F.col("n") > 1), F.col("s") / (F.col("n") - 1))).alias("a"),
+        F.min(F.when(~mine, F.col("s") / F.col("n"))).alias("b"))
+    s = F.when(F.col("a").isNull(), F.lit(0.0)).otherwise((F.col("b") - F.col("a")) / F.greatest(F.col("a"), F.col("b")))
+    return g.select(F.col("pid").alias(id_col), F.col("c").alias(cluster), s.alias("silhouette"))
 
-def cluster_max_distances(points: DataFrame, id_col: str, cluster: str, features: list[str],
-                          block_rows: int = 2000) -> DataFrame:
-    """Largest Euclidean distance between members of every pair of clusters (cluster_a, cluster_b, d).
 
-    The same blocked pass as :func:`silhouette`, keeping maxima instead of sums.
-    """
-    n = points.count()
-    blocks = max(1, math.ceil(n / block_rows))
-    base = points.select(F.col(id_col).cast("long").alias("pid"), F.col(cluster).cast("int").alias("c"),
-                         F.array(*[F.col(f).cast("double") for f in features]).alias("x"),
-                         (F.abs(F.xxhash64(id_col)) % blocks).cast("int").alias("blk"))
-    others = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    left = base.select("pid", "c", "x", F.col("blk").alias("a"), others.alias("b"))
-    right = base.select(F.col("pid").alias("rpid"), F.col("c").alias("rc"), F.col("x").alias("rx"),
-                        others.alias("a"), F.col("blk").alias("b"))
-
-    def block_max(lp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
-        if lp.empty or rp.empty:
-            return pd.DataFrame({"pid": [], "other_cluster": [], "dist_max": []})
-        xa = np.stack(lp["x"].to_numpy())
-        xb = np.stack(rp["rx"].to_numpy())
-        d = np.sqrt(np.maximum(((xa[:, None, :] - xb[None, :, :]) ** 2).sum(-1), 0.0))
-        out = []
-        for c in np.unique(rp["rc"].to_numpy()):
-            m = rp["rc"].to_numpy() == c
-            out.append(pd.DataFrame({"pid": lp["pid"].to_numpy(), "other_cluster": int(c),
-                                     "dist_max": d[:, m].max(1)}))
-        return pd.concat(out, ignore_index=True)
-
-    per = left.groupBy("a", "b").cogroup(right.groupBy("a", "b")).applyInPandas(block_max, MAX_SCHEMA)
-    j = per.join(base.select("pid", "c"), "pid")
-    return j.groupBy(F.col("c").alias("cluster_a"), F.col("other_cluster").alias("cluster_b")).agg(
-        F.max("dist_max").alias("d"))
+def _largest_distances(a, b, alike: bool) -> pd.DataFrame:
+    """The largest distance between members of each cluster of one block and each of another, in both orders."""
+    (_, c_a, x_a), (_, c_b, x_b) = a, b
+    names_a, starts_a = np.unique(c_a, return_index=True)
+    names_b, starts_b = np.unique(c_b, return_index=True)
+    most = np.zeros((len(names_a), len(names_b)))
+    for k, (first, end) in enumerate(zip(starts_a, [*starts_a[1:], len(c_a)])):
+        far = np.zeros(len(x_b))
+        for i in range(first, end, TILE_ROWS):
+            for j, d in _squared_distances(x_a[i:min(end, i + TILE_ROWS)], x_b):
+                columns = slice(j, j + TILE_COLUMNS)
+                far[columns] = np.maximum(far[columns], d.max(0))
+        most[k] = np.sqrt(np.maximum.reduceat(far, starts_b))
+    one, two = np.repeat(names_a, len(names_b)), np.tile(names_b, len(names_a))
+    return pd.concat([pd.DataFrame({"cluster_a": p, "cluster_b": q, "d": most.ravel()}) for p, q in ((one, two), (two, one))])
+
+
+def cluster_max_distances(points: DataFrame, id_col: str, cluster: str, features: list[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Largest Euclidean distance between members of every pair of clusters (cluster_a, cluster_b, d)."""
+    found = _over_block_pairs(points, id_col, cluster, features, block_rows, _largest_distances,
+                              "cluster_a INT, cluster_b INT, d DOUBLE")
+    return found.groupBy("cluster_a", "cluster_b").agg(F.max("d").alias("d"))
 
 
 def complete_linkage_merges(dist: np.ndarray, sizes: np.ndarray):

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Points of a block, and the sides of the tiles in which a task forms distances, small enough for a core's cache.
-BLOCK_ROWS, TILE_ROWS, TILE_COLUMNS = 32768, 128, 2048
+BLOCK_ROWS, TILE_ROWS, TILE_COLUMNS = 32768, 128, 512
 
 
 def _squared_distances(a: np.ndarray, b: np.ndarray):

@@ -1,8 +1,34 @@
-"""The blocked distance pass."""
+"""The blocked distance pass against all pairs formed at once."""
+
+import numpy as np
+import pytest
 
 from marketlens.operators import clustering
 
 
+@pytest.fixture(scope="module")
+def points():
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(300, 3))
+    x[40:60] = x[40]
+    return x, np.r_[np.arange(299) % 4, 9]
+
+
+@pytest.mark.parametrize("block_rows", [1000, 40])
+def test_blocks_match_all_pairs(spark, points, block_rows):
+    x, c = points
+    d = np.sqrt(((x[:, None] - x[None]) ** 2).sum(-1))
+    table = spark.createDataFrame([(i, int(k), *map(float, p)) for i, (k, p) in enumerate(zip(c, x))], "id long, c int, x double, y double, z double")
+    got = clustering.silhouette(table, "id", "c", ["x", "y", "z"], block_rows).collect()
+    assert sorted(r["id"] for r in got) == list(range(300))
+    for i, k, s in got:
+        means = {q: d[i, c == q].sum() / ((c == q).sum() - (q == k) or 1) for q in set(c.tolist())}
+        a, b = means.pop(k), min(means.values())
+        assert s == pytest.approx((b - a) / max(a, b) if k != 9 else 0, abs=1e-9)
+    far = clustering.cluster_max_distances(table, "id", "c", ["x", "y", "z"], block_rows).collect()
+    assert len(far) == 25 and all(m == pytest.approx(d[np.ix_(c == a, c == b)].max(), abs=1e-7) for a, b, m in far)
+
+
 def test_a_point_is_sent_once_per_block(spark):
     """Pairs of blocks are formed once, and blocks are large, so a big table isn't copied hundreds of times."""
     table = spark.range(100_000).selectExpr("id", "int(id % 3) c", "double(id % 1000) x")

@@ -12,6 +12,7 @@ from marketlens.operators import classifiers as cl
 from marketlens.operators import decomposition as dc
 from marketlens.operators import metrics as mt
 from marketlens.operators import sampling as sp
+from marketlens.session import materialize
 from marketlens.sources.tables import dedupe_by_id, read_table
 
 NUMERIC = ["sbp", "tobacco", "ldl", "adiposity", "typea", "obesity", "alcohol", "age"]
@@ -63,7 +64,8 @@ def stratified_split(spark, sf_dir):
 
 def _split_rows(spark, sf_dir):
     split = stratified_split(spark, sf_dir).select("patient_id", "split")
-    rows = complete_rows(patients(spark, sf_dir)).join(split, "patient_id")
+    # Joined once and without a broadcast: scores read these rows several times, and the driver shouldn't hold all patients.
+    rows = materialize(complete_rows(patients(spark, sf_dir)).join(split.hint("merge"), "patient_id"))
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     return cl.standardize(train, FEATURES), cl.standardize(test, FEATURES, ref=train)

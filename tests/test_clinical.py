@@ -126,3 +126,8 @@ def test_matches_sql(spark, request, name, job, sql, key, which):
     from conftest import assert_frames_match
     folder = request.getfixturevalue(which)
     assert_frames_match(job(spark, folder), sql, folder, key)
+
+
+def test_scores_do_not_join_patients_again(spark, sf0001):
+    plan = cp.scored_test(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "HashJoin" not in plan and "SortMergeJoin" not in plan

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.frames import BLANKS, stored, table, without
+from marketlens.llm.frames import BLANKS, release_memory, stored, table, without
 
 #: Share of the tokens that each language should have.
 LANGUAGE_WEIGHTS = {"en": 0.60, "de": 0.14, "fr": 0.14, "es": 0.12}
@@ -126,9 +127,12 @@ def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], id_col:
     model = fit_domains(docs, labelled, id_col, text_col, domain_col)
 
     @F.pandas_udf("tokens long, shares array<double>")
-    def describe(texts: pd.Series) -> pd.DataFrame:
-        found = [profile(t) for t in texts]
-        return pd.DataFrame({"tokens": [n for n, _ in found], "shares": [model.posterior(x) for _, x in found]})
+    def describe(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            # A profile is much larger than the shares made from it, so none is kept.
+            found = [(n, model.posterior(x)) for n, x in map(profile, texts)]
+            yield pd.DataFrame({"tokens": [n for n, _ in found], "shares": [shares for _, shares in found]})
+        release_memory()
 
     steps = fit_rates(stored(docs.select(describe(text_col).alias("d")).select("d.*"), "domain-shares"), model.names, weights)
     rows = without(docs, *RESULT)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from marketlens.llm.frames import stored, table
+from marketlens.llm.frames import release_memory, stored, table
 from marketlens.llm.tokens import TextEncoder
 
 CAPACITY = 1024
@@ -140,6 +140,7 @@ def _pieces(folder: str, capacity: int, end: int, keep_ids: bool):
                     part = ids[4 * start:4 * (start + length)]
                     rows.append((key, k, start, length, zlib.crc32(part), part if keep_ids else None))
             yield pd.DataFrame(rows, columns=["key", "piece", "start", "length", "ids_crc32", "ids"])
+        release_memory()
 
     return pieces
 

@@ -11,7 +11,7 @@ PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(
 #: Markers that stand for one id wherever a text holds them.
 MARKERS = {"<|endoftext|>": 50256}
 #: Words whose ids a task remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 100_000
 
 
 class TextEncoder:

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.frames import table, without
+from marketlens.llm.frames import release_memory, table, without
 from marketlens.session import materialize
 
 #: What a character of leetspeak may stand for.
@@ -334,6 +334,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
         scorer = Scorer(model)
         for texts in batches:
             yield pd.Series([scorer.score(x) for x in texts], dtype=float)
+        del scorer
+        release_memory()
 
     return without(docs, *RESULT).withColumn("score", score(F.col(text_col))).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))

@@ -1,5 +1,6 @@
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -26,6 +27,16 @@ def test_word_by_word_encoding_equals_the_whole_text(tokenizer):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want.ids, repr(text)
 
 
+def test_encoder_stays_small_over_many_words(tokenizer):
+    encoder = tokens.TextEncoder(os.environ["TOKENIZER_DIR"])
+    tracemalloc.start()
+    for k in range(0, 300_000, 1000):
+        encoder.encode(" ".join(f"w{n}" for n in range(k, k + 1000)))
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 30e6
+
+
 def test_packing_places_every_token_once(spark, tokenizer):
     capacity, rows = 64, odd_texts()
     got = packing.pack_documents(documents(spark), capacity=capacity, keep_ids=True).collect()

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.frames import compare_in_blocks
+from marketlens.session import materialize
 
 
 def standardize(df: DataFrame, cols: list[str], ref: DataFrame | None = None) -> DataFrame:
@@ -141,46 +141,129 @@ def fit_gaussian_nb(df: DataFrame, cols: list[str], label: str, var_smoothing: f
                            [np.diag(-0.5 / var[1]), np.diag(0.5 / var[0])])
 
 
-def _nearest_rows(cols: list[str], kmax: int):
-    """The ``kmax`` nearest training rows of a block for each test row of a block."""
+#: Test rows that a task compares at once.
+SOME_ROWS = 128
+
+
+def _nearest_rows(kmax: int):
+    """The ``kmax`` nearest training rows of a block for each test row of a block, no farther than its bound."""
     def nearest(test: pd.DataFrame, train: pd.DataFrame) -> pd.DataFrame:
-        ids, labels, out = train["id"].to_numpy(), train["y"].to_numpy(), []
-        x = [train[c].to_numpy(float) for c in cols]
-        points = [test[c].to_numpy(float) for c in cols]
-        for i, row in enumerate(test["id"].to_numpy()):
-            d = np.zeros(len(ids))
-            for c in range(len(cols)):
-                d += (points[c][i] - x[c]) ** 2
+        ids, labels, x = train["t_id"].to_numpy(), train["t_y"].to_numpy(), np.stack(train["x"].to_numpy())
+        points, bounds, sizes, out = np.stack(test["x"].to_numpy()), test["bound"].to_numpy(float), (x * x).sum(1), []
+        for at in range(0, len(points), SOME_ROWS):
+            some, bound = points[at:at + SOME_ROWS], bounds[at:at + SOME_ROWS]
+            own = (some * some).sum(1)
+            # Matrix products find the candidates, with room for their rounding; only those are measured exactly.
+            rough = own[:, None] + sizes - 2 * (some @ x.T)
+            room, limit = 1e-12 * (own.max() + sizes.max()), bound * bound
+            if len(x) > kmax and np.isinf(bound).any():
+                limit = np.minimum(limit, np.partition(rough, kmax - 1, axis=1)[:, kmax - 1] + room)
+            i, j = np.nonzero(rough <= (limit * (1 + 1e-12) + room)[:, None])
+            d = np.zeros(len(i))
+            for c in range(x.shape[1]):
+                d += (some[i, c] - x[j, c]) ** 2
             d = np.sqrt(d)
-            k = min(kmax, len(d))
-            near = np.flatnonzero(d <= np.partition(d, k - 1)[k - 1])
-            near = near[np.lexsort((ids[near], d[near]))][:k]
-            out.append(pd.DataFrame({"id": row, "d": d[near], "t_id": ids[near], "t_y": labels[near]}))
+            order = np.lexsort((ids[j], d, i))
+            i, j, d = i[order], j[order], d[order]
+            kept = np.arange(len(i)) - np.searchsorted(i, i) < kmax
+            out.append(pd.DataFrame({"id": test["id"].to_numpy()[at + i[kept]], "d": d[kept], "t_id": ids[j[kept]], "t_y": labels[j[kept]]}))
         return pd.concat(out, ignore_index=True)
 
     return nearest
 
 
+def _in_cells(test: DataFrame, train: DataFrame, kmax: int, block: int, cells: int, schema: str) -> DataFrame:
+    """Each test row's nearest training rows of the cell that it names; large cells are shared among tasks."""
+    def crowd(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias(name))
+
+    sizes = F.broadcast(crowd(test, "_tests").join(crowd(train, "_trains"), "cell"))
+
+    def dealt(df: DataFrame, key: str, own: str, other: str) -> DataFrame:
+        shared = df.join(sizes, "cell").withColumn(own + "_at", F.pmod(F.xxhash64(key), F.col(own)).cast("int"))
+        # A given number of partitions keeps Spark from joining small ones, which hold much work.
+        return (shared.withColumn(other + "_at", F.explode(F.sequence(F.lit(0), F.col(other) - 1))).drop(own, other)
+                .repartition(3 * cells, "cell", "_tests_at", "_trains_at").groupBy("cell", "_tests_at", "_trains_at"))
+
+    nearest = _nearest_rows(kmax)
+
+    def both(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        return nearest(a, b) if len(a) and len(b) else pd.DataFrame({"id": [], "d": [], "t_id": [], "t_y": []})
+
+    return dealt(test, "id", "_tests", "_trains").cogroup(dealt(train, "t_id", "_trains", "_tests")).applyInPandas(both, schema)
+
+
+def _closest_pivot(pivots: np.ndarray):
+    """The cell of a row: the number of the pivot nearest to it."""
+    @F.pandas_udf("int")
+    def cell(rows: pd.Series) -> pd.Series:
+        if not len(rows):
+            return pd.Series([], dtype="int32")
+        x, sizes = np.stack(rows.to_numpy()), (pivots * pivots).sum(1)
+        return pd.Series(np.concatenate([(sizes - 2 * (x[at:at + 1024] @ pivots.T)).argmin(1) for at in range(0, len(x), 1024)]).astype("int32"))
+
+    return cell
+
+
+def _cells_within(pivots: np.ndarray, numbers: np.ndarray, lows: np.ndarray, highs: np.ndarray):
+    """The other cells that may hold a row within the bound.
+
+    A cell's rows lie within its box, and nearer to its pivot than to that of the point's own cell.
+    """
+    @F.pandas_udf("array<int>")
+    def reached(rows: pd.Series, own: pd.Series, bounds: pd.Series) -> pd.Series:
+        out = []
+        for point, mine, bound in zip(rows, own, bounds):
+            box = np.maximum(np.maximum(lows - point, point - highs), 0.0)
+            to_pivots = ((pivots - point) ** 2).sum(1)
+            apart = np.sqrt(((pivots - pivots[mine]) ** 2).sum(1))
+            border = (to_pivots - to_pivots[mine])[numbers] / (2 * np.where(apart > 0, apart, np.inf))[numbers]
+            least = np.maximum(np.sqrt((box * box).sum(1)), border)
+            out.append(numbers[(least <= bound + 1e-9 * (1 + bound)) & (numbers != mine)])
+        return pd.Series(out, dtype=object)
+
+    return reached
+
+
 def knn_scores(train: DataFrame, test: DataFrame, cols: list[str], label: str, id_col: str,
-               ks=(1, 3, 5, 7, 9), block: int = 4096) -> DataFrame:
+               ks=(1, 3, 5, 7, 9), block: int = 8192) -> DataFrame:
     """Share of class 1 among the k nearest training rows (Euclidean; ties by smaller id).
 
-    Both tables are dealt into blocks by a hash of the id, and every pair of
-    blocks is compared in a task of its own that keeps max(ks) rows per test
-    row. No task holds more than two blocks, and only those nearest rows are
-    shuffled to be ranked again.
+    Training rows are dealt into cells of about ``block`` rows, each around one
+    of them. A test row first searches its own cell. The distance of its
+    max(ks)-th nearest row there bounds the search, so that it goes on only to
+    cells that can hold a nearer one. The result is exact. No task holds more than about ``block``
+    rows of each table, and only nearest rows are shuffled to be ranked.
     """
     kmax = max(ks)
-
-    def rows(df: DataFrame, *more) -> DataFrame:
-        return df.select(F.col(id_col).alias("id"), *[F.col(c).cast("double").alias(c) for c in cols], *more)
-
-    near = compare_in_blocks(rows(test), rows(train, F.col(label).cast("int").alias("y")), "id", "id",
-                             _nearest_rows(cols, kmax),
-                             f"id {test.schema[id_col].dataType.simpleString()}, d double, "
-                             f"t_id {train.schema[id_col].dataType.simpleString()}, t_y int", block, block)
-    w = Window.partitionBy(id_col).orderBy("d", "t_id")
-    near = near.withColumnRenamed("id", id_col).withColumn("r", F.row_number().over(w)).where(F.col("r") <= kmax)
+    x = F.array(*[F.col(c).cast("double") for c in cols]).alias("x")
+    kind, train_kind = (df.schema[id_col].dataType.simpleString() for df in (test, train))
+    schema = f"id {kind}, d double, t_id {train_kind}, t_y int"
+    rows = test.select(F.col(id_col).alias("id"), x)
+    known = train.select(F.col(id_col).alias("t_id"), F.col(label).cast("int").alias("t_y"), x)
+    cells = -(-known.count() // block) or 1
+    w = Window.partitionBy("id").orderBy("d", "t_id")
+
+    def ranked(found: DataFrame) -> DataFrame:
+        return found.withColumn("r", F.row_number().over(w)).where(F.col("r") <= kmax)
+
+    if cells == 1:
+        near = _in_cells(rows.withColumn("cell", F.lit(0)).withColumn("bound", F.lit(float("inf"))), known.withColumn("cell", F.lit(0)),
+                         kmax, block, 1, schema)
+    else:
+        pivots = np.unique([r["x"] for r in known.orderBy(F.xxhash64("t_id"), "t_id").limit(cells).collect()], axis=0)
+        cell = _closest_pivot(pivots)
+        rows, known = (materialize(df.withColumn("cell", cell("x"))) for df in (rows, known))
+        ends = known.groupBy("cell").agg(*[f(F.col("x")[i]) for f in (F.min, F.max) for i in range(len(cols))]).collect()
+        edges = np.array([r[1:] for r in ends], float)
+        reached = _cells_within(pivots, np.array([r["cell"] for r in ends]), edges[:, :len(cols)], edges[:, len(cols):])
+        first = materialize(ranked(_in_cells(rows.withColumn("bound", F.lit(float("inf"))), known, kmax, block, cells, schema)).drop("r"))
+        bounds = first.groupBy("id").agg(F.when(F.count(F.lit(1)) >= kmax, F.max("d")).otherwise(float("inf")).alias("bound"))
+        # Rows whose cell lost its members to rounding have no bound yet.
+        far = rows.join(bounds, "id", "left").fillna(float("inf"), ["bound"])
+        far = materialize(far.withColumn("cell", F.explode(reached("x", "cell", "bound"))))
+        near = first.unionByName(_in_cells(far, known, kmax, block, cells, schema))
+    near = ranked(near).withColumnRenamed("id", id_col)
     kk = F.explode(F.array(*[F.lit(int(k)) for k in ks])).alias("k")
     per = near.select(id_col, "r", "t_y", kk).where(F.col("r") <= F.col("k"))
     g = per.groupBy(id_col, "k").agg((F.sum("t_y") / F.col("k")).alias("score"))

@@ -38,3 +38,21 @@ def test_a_point_is_sent_once_per_block(spark):
 
     dealt = clustering._over_block_pairs(table, "id", "c", ["x"], clustering.BLOCK_ROWS, count, "n BIGINT")
     assert dealt.groupBy().sum("n").first()[0] == 4 * 100_000
+
+
+def test_nearest_rows_match_all_pairs_without_comparing_them(spark, points, monkeypatch):
+    from marketlens.operators import classifiers
+
+    x, _ = points
+    x = np.r_[x, x + 50, x + 100]
+    rows = [(i, i % 3 % 2, *map(float, p)) for i, p in enumerate(x)]
+    table = spark.createDataFrame(rows, "id long, y int, x double, y2 double, z double")
+    train, test = table.where("id % 4 > 0"), table.where("id % 4 = 0")
+    sent, in_cells = [], classifiers._in_cells
+    monkeypatch.setattr(classifiers, "_in_cells", lambda a, b, *more: sent.append(a.join(b, "cell").count()) or in_cells(a, b, *more))
+    got = {(r["id"], r["k"]): r["score"] for r in classifiers.knn_scores(train, test, ["x", "y2", "z"], "y", "id", (1, 5), block=25).collect()}
+    known = [r for r in rows if r[0] % 4]
+    for i, _, *p in rows[::4]:
+        near = sorted((float(np.sqrt(sum((a - b) ** 2 for a, b in zip(p, r[2:])))), r[0], r[1]) for r in known)
+        assert [got[i, k] for k in (1, 5)] == [sum(y for *_, y in near[:k]) / k for k in (1, 5)]
+    assert len(got) == 2 * len(rows[::4]) and sum(sent) < 0.4 * len(known) * len(rows[::4])

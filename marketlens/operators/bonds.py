@@ -280,7 +280,7 @@ def _price_np(y, tau, cpn, face, mat):
 
 
 #: Ranges of shocks that turning points are sorted into, and bonds of one range handled in a task.
-TURNING_RANGES, TURNING_ROWS = 50, 5000
+TURNING_RANGES, TURNING_ROWS = 50, 100_000
 
 
 def _turning_ranks(n: int, lo: int) -> tuple[list[int], list[tuple[int, int]]]:
@@ -289,6 +289,44 @@ def _turning_ranks(n: int, lo: int) -> tuple[list[int], list[tuple[int, int]]]:
     return [max(e, 1) for e in edges], [(max(1, a - k - 2), min(n, b + k + 2)) for a, b in zip(edges, edges[1:])]
 
 
+def _first(holds, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """For each row the first position from ``low`` on where ``holds(positions)`` is true, or ``high``."""
+    low, high = low.copy(), high.copy()
+    while (open_ := low < high).any():
+        middle = (low + high) // 2
+        # Rows that are done ask again for a valid position, whose answer is not used.
+        found = holds(np.where(open_, middle, 0))
+        low, high = np.where(open_ & ~found, middle + 1, low), np.where(open_ & found, middle, high)
+    return low
+
+
+def _parabola_tails(z: np.ndarray, a: np.ndarray, b: np.ndarray, k_lo: int, k_hi: int, frac: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """VaR between the ``k_lo``-th and ``k_hi``-th highest loss a*z - b*z^2 over sorted draws, and the number and mean of losses from it on.
+
+    The highest losses belong to consecutive draws around the turning point. Their ends are found by
+    bisection and their mean from running sums, so a row's work hardly grows with the number of draws.
+    """
+    def value(at: np.ndarray) -> np.ndarray:
+        return a * z[at] - b * z[at] * z[at]
+
+    turn, none = a / (2 * b), np.zeros(len(a), np.int64)
+
+    def highest(k: int) -> np.ndarray:
+        start = _first(lambda at: turn - z[at] <= z[np.minimum(at + k, len(z) - 1)] - turn, none, none + len(z) - k)
+        return np.minimum(value(start), value(start + k - 1))
+
+    x_lo = highest(k_lo)
+    var = x_lo + frac * (highest(k_hi) - x_lo)
+    peak = np.searchsorted(z, turn)
+    start = _first(lambda at: value(at) >= var, none, peak)
+    end = _first(lambda at: value(at) < var, peak, none + len(z))
+    centre = z[len(z) // 2]
+    u = z - centre
+    count = end - start
+    one, two = ((total[end] - total[start]) / count for total in (np.r_[0, np.cumsum(u)], np.r_[0, np.cumsum(u * u)]))
+    return var, count, a * centre - b * centre * centre + (a - 2 * b * centre) * one - b * two
+
+
 def _parabola_var_es(hard: DataFrame, shocks: DataFrame, col: str, plan: dict) -> DataFrame:
     """Delta-gamma VaR and ES where the loss a*z - b*z^2 turns down inside the shock range.
 
@@ -315,16 +353,12 @@ def _parabola_var_es(hard: DataFrame, shocks: DataFrame, col: str, plan: dict) -
     frac, top, next_ = plan["frac"], n - plan["lo"], n - plan["hi"]
 
     def tails(bonds: pd.DataFrame, near: pd.DataFrame) -> pd.DataFrame:
-        z, out = np.sort(near["z"].to_numpy(float)), []
-        for bond, days, a, b in zip(bonds["bond_id"], bonds["horizon_days"], bonds["a"], bonds["b"]):
-            losses = a * z - b * z * z
-            highest = -np.partition(-losses, top)[:top + 1]
-            x_lo = highest.min()
-            x_hi = np.sort(highest)[::-1][next_]
-            var = x_lo + frac * (x_hi - x_lo)
-            tail = losses[losses >= var]
-            out.append((bond, days, "delta_gamma", var, len(tail), tail.mean()))
-        return pd.DataFrame(out, columns=["bond_id", "horizon_days", "method", "var", "n_tail", "es"])
+        if not len(bonds):
+            return pd.DataFrame({c: [] for c in ("bond_id", "horizon_days", "method", "var", "n_tail", "es")})
+        var, count, mean = _parabola_tails(np.sort(near["z"].to_numpy(float)), bonds["a"].to_numpy(float), bonds["b"].to_numpy(float),
+                                           top + 1, next_ + 1, frac)
+        return pd.DataFrame({"bond_id": bonds["bond_id"], "horizon_days": bonds["horizon_days"], "method": "delta_gamma",
+                             "var": var, "n_tail": count, "es": mean})
 
     return rows.groupBy("part", "share").cogroup(draws.groupBy("part", "share")).applyInPandas(
         tails, "bond_id bigint, horizon_days int, method string, var double, n_tail bigint, es double")

@@ -148,3 +148,26 @@ def test_paired_ttest_over_horizons(spark, sf0001):
     for r in bp.paired_var_ttest(spark, sf0001).collect():
         assert r["n"] == 10 and abs(r["t"] - t[r["bond_id"]]) < 1e-6 * abs(t[r["bond_id"]])
         assert 0 <= r["p_value"] <= 1 and r["reject"] == (r["p_value"] < 0.05)
+
+
+def test_tails_around_a_turning_point_take_no_pass_over_all_draws():
+    import time
+
+    import numpy as np
+
+    from marketlens.operators.bonds import _parabola_tails
+
+    rng = np.random.default_rng(3)
+    z = np.sort(np.round(rng.normal(size=3000), 2))
+    b = rng.uniform(0.5, 2, 50)
+    a = 2 * b * rng.uniform(-4, 4, 50)
+    for k_lo, k_hi, frac in ((31, 30, 0.3), (31, 31, 0.0), (1, 1, 0.0)):
+        for i, (var, n, mean) in enumerate(zip(*_parabola_tails(z, a, b, k_lo, k_hi, frac))):
+            losses = np.sort(a[i] * z - b[i] * z * z)[::-1]
+            want = losses[k_lo - 1] + frac * (losses[k_hi - 1] - losses[k_lo - 1])
+            tail = losses[losses >= want]
+            assert var == want and n == len(tail) and abs(mean - tail.mean()) < 1e-10
+    # Every loss of these would be 200 billion numbers.
+    start = time.monotonic()
+    _parabola_tails(np.sort(rng.normal(size=1_000_000)), np.tile(a, 4000), np.tile(b, 4000), 10_001, 10_000, 0.5)
+    assert time.monotonic() - start < 60

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from marketlens.functions.dist import student_t_pvalue
 from marketlens.functions.quantile import weighted_quantiles
 from marketlens.operators import classifiers as cl
 from marketlens.operators import decomposition as dc
+from marketlens.operators.clustering import Centres, kmeans, silhouette
 from marketlens.session import materialize
 from marketlens.sources.tables import dedupe_by_id, read_table
 
@@ -79,80 +78,45 @@ def pca_components(spark, sf_dir):
     return dc.loadings_frame(spark, FEATURES, vecs, share)
 
 
-def kmeans_runs(z: DataFrame, ks=range(2, 6), restarts: int = 20, parallel: int = 4):
-    """k-means (MLlib) for each k and seed, run as concurrent Spark jobs; returns {k: best model}."""
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import VectorAssembler
-
-    data = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(z).select(
-        "movie_rank", "features").cache()
-
-    def fit(args):
-        k, seed = args
-        m = KMeans(k=k, seed=seed, maxIter=100, tol=1e-6, featuresCol="features").fit(data)
-        return k, seed, m.summary.trainingCost, m
-
-    with ThreadPoolExecutor(parallel) as pool:
-        runs = list(pool.map(fit, [(k, s) for k in ks for s in range(restarts)]))
-    best = {}
-    for k, seed, cost, m in runs:
-        if k not in best or cost < best[k][0]:
-            best[k] = (cost, seed, m)
-    return data, best
+def clustered_films(z: DataFrame, ks=range(2, 6), restarts: int = 20) -> tuple[DataFrame, dict[int, Centres]]:
+    """Films with their cluster for each k (``cluster_<k>``) from the best of several k-means runs, and its centres."""
+    best = kmeans(z, "movie_rank", FEATURES, ks, restarts)
+    return z.withColumns({f"cluster_{k}": found.nearest() for k, found in best.items()}), best
 
 
 def kmeans_sweep(spark, sf_dir):
     """Cluster of every film for k = 2..5 from the best of 20 restarts, with that run's within-cluster SS."""
-    z = standardized_films(spark, sf_dir)
-    data, best = kmeans_runs(z)
-    parts = []
-    for k, (cost, seed, m) in best.items():
-        parts.append(m.transform(data).select("movie_rank", F.lit(k).alias("k"),
-                                              F.col("prediction").cast("int").alias("cluster"),
-                                              F.lit(float(cost)).alias("wcss")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    films_, best = clustered_films(standardized_films(spark, sf_dir))
+    each = [F.struct(F.lit(k).alias("k"), F.col(f"cluster_{k}").alias("cluster"), F.lit(found.cost).alias("wcss")) for k, found in best.items()]
+    return films_.select("movie_rank", F.inline(F.array(*each)))
 
 
 def silhouette_scores(spark, sf_dir, k: int = 3):
     """Silhouette of every film under the best k-means labelling for k = 3."""
-    from marketlens.operators.clustering import silhouette
-
-    z = standardized_films(spark, sf_dir)
-    data, best = kmeans_runs(z, ks=[k])
-    labels = best[k][2].transform(data).select("movie_rank", F.col("prediction").cast("int").alias("cluster"))
-    pts = materialize(z.join(labels, "movie_rank"))
-    return silhouette(pts, "movie_rank", "cluster", FEATURES)
+    labelled, _ = clustered_films(standardized_films(spark, sf_dir), [k])
+    return silhouette(materialize(labelled.withColumnRenamed(f"cluster_{k}", "cluster")), "movie_rank", "cluster", FEATURES)
 
 
 def movie_segmentation(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Impute, standardise, project on two components and cluster films, choosing k by mean silhouette."""
     import os
 
-    from marketlens.operators.clustering import silhouette
     from marketlens.session import checkpoint_base
 
     if out_dir is None:
         out_dir = os.path.join(checkpoint_base(spark), "marketlens", "tables", "movie_segmentation")
     z = standardized_films(spark, sf_dir)
     _, vecs, _ = dc.components(z, FEATURES)
-    data, best = kmeans_runs(z)
-    summary, labels = [], {}
-    for k, (cost, seed, m) in sorted(best.items()):
-        lab = materialize(m.transform(data).select("movie_rank", F.col("prediction").cast("int").alias("cluster")))
-        sil = silhouette(z.join(lab, "movie_rank"), "movie_rank", "cluster", FEATURES)
-        mean = sil.agg(F.avg("silhouette")).first()[0]
-        summary.append((k, float(cost), float(mean)))
-        labels[k] = lab
+    labelled, best = clustered_films(z)
+    labelled = materialize(labelled)
+    means = [silhouette(labelled, "movie_rank", f"cluster_{k}", FEATURES).agg(F.avg("silhouette")).first()[0] for k in best]
+    summary = [(k, found.cost, float(mean)) for (k, found), mean in zip(best.items(), means)]
     spark.createDataFrame(summary, "k INT, wcss DOUBLE, mean_silhouette DOUBLE").write.mode("overwrite").parquet(
         f"{out_dir}/cluster_summary")
     k_best = max(summary, key=lambda r: (r[2], -r[0]))[0]
     pcs = dc.scores(FEATURES, vecs, 2)
-    return z.join(labels[k_best], "movie_rank").select(
-        "movie_rank", "imputed", F.col("revenue_raw").alias("revenue_millions"),
-        pcs[0].alias("pc1"), pcs[1].alias("pc2"), "cluster")
+    return labelled.select("movie_rank", "imputed", F.col("revenue_raw").alias("revenue_millions"),
+                           pcs[0].alias("pc1"), pcs[1].alias("pc2"), F.col(f"cluster_{k_best}").alias("cluster"))
 
 
 # ---- checking SQL over the raw tables (DuckDB dialect) -----------------------------

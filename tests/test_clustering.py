@@ -56,3 +56,20 @@ def test_nearest_rows_match_all_pairs_without_comparing_them(spark, points, monk
         near = sorted((float(np.sqrt(sum((a - b) ** 2 for a, b in zip(p, r[2:])))), r[0], r[1]) for r in known)
         assert [got[i, k] for k in (1, 5)] == [sum(y for *_, y in near[:k]) / k for k in (1, 5)]
     assert len(got) == 2 * len(rows[::4]) and sum(sent) < 0.4 * len(known) * len(rows[::4])
+
+
+def test_all_runs_share_each_pass_over_the_rows(spark, points, monkeypatch):
+    """Twenty starts for each k take no more passes than the longest of them, and every result is a local optimum."""
+    x = points[0] + np.repeat([0, 6, 12], 100)[:, None]
+    table = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(x)], "id long, x double, y double, z double")
+    passes, sums = [], clustering._centre_sums
+    monkeypatch.setattr(clustering, "_centre_sums", lambda runs: passes.append(len(runs)) or sums(runs))
+    best = clustering.kmeans(table, "id", ["x", "y", "z"], [2, 3])
+    assert passes[:2] == [20, 20] and len(passes) <= 200
+    for k, found in best.items():
+        d = ((x[:, None] - found.at) ** 2).sum(-1)
+        assert found.cost == pytest.approx(d.min(1).sum()) and len(found.at) == k
+        assert np.allclose([x[d.argmin(1) == c].mean(0) for c in range(k)], found.at)
+        got = [r[0] for r in table.orderBy("id").select(found.nearest()).collect()]
+        assert got == d.argmin(1).tolist()
+    assert set(map(tuple, np.split(np.array(got), 3))) == {(c,) * 100 for c in range(3)}

@@ -9,7 +9,7 @@ from marketlens.functions.dist import student_t_pvalue
 from marketlens.functions.quantile import weighted_quantiles
 from marketlens.operators import classifiers as cl
 from marketlens.operators import decomposition as dc
-from marketlens.operators.clustering import Centres, kmeans, silhouette
+from marketlens.operators.clustering import Centres, kmeans, silhouette, silhouettes
 from marketlens.session import materialize
 from marketlens.sources.tables import dedupe_by_id, read_table
 
@@ -109,7 +109,8 @@ def movie_segmentation(spark: SparkSession, sf_dir: str, out_dir: str | None = N
     _, vecs, _ = dc.components(z, FEATURES)
     labelled, best = clustered_films(z)
     labelled = materialize(labelled)
-    means = [silhouette(labelled, "movie_rank", f"cluster_{k}", FEATURES).agg(F.avg("silhouette")).first()[0] for k in best]
+    means = silhouettes(labelled, "movie_rank", [f"cluster_{k}" for k in best], FEATURES).agg(
+        *[F.avg(f"silhouette_cluster_{k}") for k in best]).first()
     summary = [(k, found.cost, float(mean)) for (k, found), mean in zip(best.items(), means)]
     spark.createDataFrame(summary, "k INT, wcss DOUBLE, mean_silhouette DOUBLE").write.mode("overwrite").parquet(
         f"{out_dir}/cluster_summary")

@@ -73,3 +73,16 @@ def test_all_runs_share_each_pass_over_the_rows(spark, points, monkeypatch):
         got = [r[0] for r in table.orderBy("id").select(found.nearest()).collect()]
         assert got == d.argmin(1).tolist()
     assert set(map(tuple, np.split(np.array(got), 3))) == {(c,) * 100 for c in range(3)}
+
+
+def test_labellings_share_one_pass_over_the_distances(spark, points, monkeypatch):
+    x, c = points
+    rows = [(i, int(k), i % 2, *map(float, p)) for i, (k, p) in enumerate(zip(c, x))]
+    table = spark.createDataFrame(rows, "id long, c int, e int, x double, y double, z double")
+    passes, over = [], clustering._over_block_pairs
+    monkeypatch.setattr(clustering, "_over_block_pairs", lambda *a: passes.append(1) or over(*a))
+    both = {r["id"]: r for r in clustering.silhouettes(table, "id", ["c", "e"], ["x", "y", "z"], 40).collect()}
+    assert len(passes) == 1 and len(both) == len(x)
+    for name in ("c", "e"):
+        for r in clustering.silhouette(table, "id", name, ["x", "y", "z"]).collect():
+            assert r["silhouette"] == pytest.approx(both[r["id"]][f"silhouette_{name}"], abs=1e-9)

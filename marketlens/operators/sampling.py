@@ -33,7 +33,8 @@ def seeded_rank(df: DataFrame, parts: list[str], key: Column, first: Column | No
     w = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*parts, "_bucket", F.coalesce(F.sum("_c").over(w), F.lit(0)).alias("_off"))
     inner = Window.partitionBy(*parts, "_bucket").orderBy("_key")
-    ranked = d.join(offsets, [*parts, "_bucket"]).withColumn(
+    # Ranking needs the rows dealt by these keys anyway; otherwise Spark may send all rows through the driver to join them.
+    ranked = d.hint("merge").join(offsets, [*parts, "_bucket"]).withColumn(
         "_rank", F.row_number().over(inner) + F.col("_off"))
     return ranked.drop("_key", "_first", "_bucket", "_off")
 

@@ -131,3 +131,11 @@ def test_matches_sql(spark, request, name, job, sql, key, which):
 def test_scores_do_not_join_patients_again(spark, sf0001):
     plan = cp.scored_test(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "HashJoin" not in plan and "SortMergeJoin" not in plan
+
+
+def test_ranking_sends_no_rows_through_the_driver(spark, capsys):
+    rows = spark.createDataFrame([(i, i % 2) for i in range(50)], "id long, side int")
+    ranked = sp.seeded_rank(rows, ["side"], sp.seeded_key("id", 1))
+    ranked.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert sorted(r["_rank"] for r in ranked.where("side = 1").collect()) == list(range(1, 26))

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_frames_match
+from marketlens.operators import returns
 from marketlens.plans import equity as eq
 
 CASES = [
@@ -147,3 +148,8 @@ def test_equal_deliveries_keep_the_first_ticker(spark):
     raw = spark.createDataFrame(rows, "asset_id long, ticker string, month string, day string, year string, adj_close double, at string").select(
         "*", F.to_timestamp("at").alias("loaded_at"))
     assert [(r["ticker"], r["adj_close"]) for r in split_equity_closes(raw)[0].collect()] == [("A", 5.0)]
+
+
+def test_covariance_is_the_same_in_small_blocks(spark, sf001, monkeypatch):
+    monkeypatch.setattr(returns, "PAIR_ASSETS", 2)
+    assert_frames_match(eq.asset_covariance(spark, sf001), eq.ASSET_COVARIANCE_SQL, sf001, ["asset_i", "asset_j"])

@@ -227,27 +227,33 @@ def barrier_breach_rate(priced: DataFrame, shocks: DataFrame, drop: float = 0.1,
     Price falls as the yield rises, so a path breaches on day s exactly when
     its cumulative shock reaches the bond's day-s threshold (y*_s - y) / sd,
     with y*_s the yield pricing the bond at the barrier on that day (bisection
-    on a wide bracket). The running shock sums are computed by a window per
-    path. Blocks of bonds meet blocks of paths, and each pair of blocks gives
-    one count per bond.
+    on a wide bracket, once per bond). The running shock sums are computed by a
+    window per path. Blocks of bonds meet blocks of paths, and each pair of
+    blocks gives one count per bond.
     """
     w = Window.partitionBy("scenario_id").orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
     walks = materialize(shocks.where(F.col("step").between(1, days))
                         .select("scenario_id", "step", F.sum("z").over(w).alias("cz")).groupBy("scenario_id")
                         .agg(F.transform(F.array_sort(F.collect_list(F.struct("step", "cz"))), lambda e: e["cz"]).alias("walk")))
     book = priced.select("bond_id", "price", "yield", "daily_yield_sd", "coupon_rate", "face", "maturity_years")
-    counted = compare_in_blocks(book, walks, "bond_id", "scenario_id", _breaches(drop, days),
-                                "bond_id bigint, paths bigint, breaches bigint", 2048, 1024)
+    # A given number of partitions keeps Spark from joining small ones, which hold much work.
+    limits = materialize(book.repartition(-(-book.count() // 4096) or 1, "bond_id").mapInPandas(_barriers(drop, days), "bond_id bigint, cuts array<double>"))
+    # Large blocks keep the copies of rows few, small ones keep all tasks busy.
+    blocks = [min(BARRIER_BLOCKS[1], max(BARRIER_BLOCKS[0], df.count() // 6)) for df in (limits, walks)]
+    counted = compare_in_blocks(limits, walks, "bond_id", "scenario_id", _breaches, "bond_id bigint, paths bigint, breaches bigint", *blocks)
     out = counted.groupBy("bond_id").agg(F.sum("paths").alias("paths"), F.sum("breaches").alias("breaches"))
     return out.select("bond_id", "paths", "breaches", (F.col("breaches") / F.col("paths")).alias("rate"))
 
 
-def _breaches(drop: float, days: int):
-    """Number of a block's paths that breach each bond's barrier."""
+#: Least and most bonds, or yield paths, that a task compares at once.
+BARRIER_BLOCKS = (2048, 65536)
+
+
+def _barriers(drop: float, days: int):
+    """Each bond's cumulative shock, per day, from which on its price is at or below the barrier."""
     lo, hi = -0.9, 5.0
 
-    def count(bonds: pd.DataFrame, paths: pd.DataFrame) -> pd.DataFrame:
-        walk = np.stack(paths["walk"].to_numpy())
+    def cuts(bonds: pd.DataFrame) -> np.ndarray:
         price_, y, sd, rate, face, years = (bonds[c].to_numpy(float)[:, None] for c in
                                             ("price", "yield", "daily_yield_sd", "coupon_rate", "face", "maturity_years"))
         target = (1.0 - drop) * price_
@@ -262,11 +268,32 @@ def _breaches(drop: float, days: int):
             above = value(mid) > target
             a, b = np.where(above, mid, a), np.where(above, b, mid)
         cut = ((a + b) / 2.0 - y) / sd
-        cut = np.where(target > value(np.full(tau.shape, lo)), -np.inf, np.where(target < value(np.full(tau.shape, hi)), np.inf, cut))
-        hits = np.concatenate([(walk[None, :, :] >= cut[i:i + 64, None, :]).any(2).sum(1) for i in range(0, len(cut), 64)])
-        return pd.DataFrame({"bond_id": bonds["bond_id"], "paths": len(walk), "breaches": hits})
+        return np.where(target > value(np.full(tau.shape, lo)), -np.inf, np.where(target < value(np.full(tau.shape, hi)), np.inf, cut))
+
+    def found(batches):
+        for bonds in batches:
+            for at in range(0, len(bonds), 1024):
+                some = bonds.iloc[at:at + 1024]
+                yield pd.DataFrame({"bond_id": some["bond_id"], "cuts": list(cuts(some))})
+
+    return found
 
-    return count
+
+def _breaches(bonds: pd.DataFrame, paths: pd.DataFrame) -> pd.DataFrame:
+    """Number of a block's paths that breach each bond's barrier.
+
+    A path whose peak reaches a bond's highest threshold breaches for certain, and one that stays
+    below the lowest never does. Only the few peaks in between are compared day by day.
+    """
+    walk, cuts = np.stack(paths["walk"].to_numpy()), np.stack(bonds["cuts"].to_numpy())
+    peak = walk.max(1)
+    order = np.argsort(peak)
+    walk, peak = walk[order], peak[order]
+    start, end = np.searchsorted(peak, cuts.min(1)), np.searchsorted(peak, cuts.max(1))
+    hits = len(walk) - end
+    for i in np.flatnonzero(start < end):
+        hits[i] += np.count_nonzero((walk[start[i]:end[i]] >= cuts[i]).any(1))
+    return pd.DataFrame({"bond_id": bonds["bond_id"], "paths": len(walk), "breaches": hits})
 
 
 def _price_np(y, tau, cpn, face, mat):

@@ -1,6 +1,7 @@
 """Bond jobs against brute-force NumPy revaluation and known identities."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -171,3 +172,11 @@ def test_tails_around_a_turning_point_take_no_pass_over_all_draws():
     start = time.monotonic()
     _parabola_tails(np.sort(rng.normal(size=1_000_000)), np.tile(a, 4000), np.tile(b, 4000), 10_001, 10_000, 0.5)
     assert time.monotonic() - start < 60
+
+
+def test_barrier_hits_between_the_lowest_and_highest_threshold():
+    rng = np.random.default_rng(3)
+    walks, cuts = rng.normal(size=(400, 30)).cumsum(1), 4 + rng.normal(scale=0.5, size=(50, 30))
+    cuts[0], cuts[1], cuts[2, :7], cuts[3, 9:] = np.inf, -np.inf, np.inf, -np.inf
+    got = bd._breaches(pd.DataFrame({"bond_id": range(50), "cuts": list(cuts)}), pd.DataFrame({"walk": list(walks)}))
+    assert got["breaches"].tolist() == (walks[None] >= cuts[:, None]).any(2).sum(1).tolist() and set(got["paths"]) == {400}

@@ -125,3 +125,16 @@ def test_rebalancing_writes_returns_and_performance(spark, sf0001, monkeypatch,
     series = spark.read.parquet(f"{tmp_path}/returns")
     assert series.groupBy("strategy").count().where("count > 2000").count() == 3
     assert spark.read.parquet(f"{tmp_path}/performance").count() == 3
+
+
+def test_only_assets_that_lower_the_variance_are_fetched(spark):
+    rng = np.random.default_rng(8)
+    day = datetime.date(2024, 1, 1)
+    rows = [(a, day + datetime.timedelta(d), float(v)) for a in range(40) for d, v in enumerate(rng.normal(size=30) * (1 + a / 10))]
+    table = allocation.ReturnTable(spark.createDataFrame(rows, "asset_id long, trade_date date, r double"))
+    cheapest = table._cheapest(False)
+    ids, x = cheapest(np.zeros(0))
+    assert len(ids) == 40
+    u = x[:5].mean(0)
+    few, returns = cheapest(u)
+    assert 0 < len(few) < 40 and set(few) == set(ids[x @ u < u @ u]) and np.array_equal(returns, np.array([x[list(ids).index(i)] for i in few]))

@@ -141,3 +141,16 @@ def test_equal_scores_go_to_the_family_named_first(spark):
     fit = md.families()["lda"]
     board = md.leaderboard(rows, rows, ["a", "b"], "chd", "patient_id", {"z": fit, "a": fit}, folds=2)[0]
     assert [r["family"] for r in board.where("chosen").collect()] == ["z"]
+
+
+def test_settings_scored_together_get_the_scores_of_separate_fits(spark):
+    rows, every = made_up_patients(spark), md.tuned_families("chd", 2)
+    for name in ("tree", "knn"):
+        grid = every[name]
+        assert isinstance(grid, md.SharedGrid)
+        together = grid.scores(rows.where("patient_id >= 80"), rows.where("patient_id < 80"), ["a", "b"])
+        alone = [fit(rows.where("patient_id >= 80"), ["a", "b"]).transform(rows.where("patient_id < 80")) for _, fit in grid]
+        assert together == [mt.binary_metrics(scored, "chd").first()["f1"] for scored in alone]
+    boards = [md.leaderboard(rows, rows, ["a", "b"], "chd", "patient_id", {"tree": grid}, folds=2)[0].first()
+              for grid in (every["tree"], list(every["tree"]))]
+    assert boards[0] == boards[1]
